@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varloom.functions.overlaps import count_slots
-from varloom.functions.values import ascii_upper, null_free
+from varloom.functions.values import ascii_upper, null_free, or_default
 from varloom.functions.variants import is_bases
 from varloom.operators import lookups
 from varloom.operators.context import CONSERVATION_FLAGS, with_site_context
 from varloom.operators.coverage import site_profiles, with_cover_flags
 from varloom.operators.intervals import join_covering
 from varloom.operators.joins import join_lookup
-from varloom.operators.names import counted_tracks, with_slots
+from varloom.operators.names import counted_tracks, small_table, with_slots
 from varloom.operators.variants import distinct_complete
 from varloom.schema import (
     CHANGE,
@@ -144,6 +144,7 @@ def block_annotation_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = {"variants": F.count("*")} | {
         f"{kind}_variants": F.count_if(kind) for kind in ("open", "conserved", "element", "scored")
     }
+    genome = small_table(spark, [("genome", "*", "*")], "grain string, chrom string, block_id string")
     grains = "stack(3, 'block', chrom, block_id, 'chrom', chrom, '*', 'genome', '*', '*')"
     return (
         join_lookup(listings, scored, ["variant_id"])
@@ -151,8 +152,9 @@ def block_annotation_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(*(count.alias(name) for name, count in counts.items()))
         .selectExpr(f"{grains} AS (grain, chrom, block_id)", "is_first", *counts)
         .where(F.col("is_first") | (F.col("grain") == "block"))
-        .groupBy("grain", "chrom", "block_id")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        .unionByName(genome, allowMissingColumns=True)
+        .groupBy(*genome.columns)
+        .agg(*(F.sum(or_default(name, 0)).alias(name) for name in counts))
     )
 
 

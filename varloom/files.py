@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from varloom.errors import InputError
 
+# Requests about many files are sent this many at a time, since each mostly waits.
+REQUEST_THREADS = 8
 
-class Entry(NamedTuple):
-    """A file or folder in a listing."""
 
-    name: str
+class Status(NamedTuple):
+    """What the file system knows about a file or folder."""
+
     is_file: bool
     size: int
     modified: int
@@ -23,9 +26,12 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm
-        self._path_type = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_type = self._java("hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
 
+    def _java(self, name: str):
+        return getattr(self._jvm, f"org.apache.{name}")
+
     def _locate(self, path: str):
         located = self._path_type(str(path))
         return located.getFileSystem(self._settings), located
@@ -45,26 +51,41 @@ class Files:
             raise InputError(f"the input {path} does not exist")
         return str(path)
 
-    def describe(self, path: str) -> Entry:
+    def describe(self, path: str) -> Status:
         system, located = self._locate(path)
-        return _entry(system.getFileStatus(located))
+        status = system.getFileStatus(located)
+        return Status(status.isFile(), status.getLen(), status.getModificationTime())
 
-    def entries(self, folder: str) -> list[Entry]:
-        """What ``folder`` holds, by name; nothing if it does not exist."""
+    def names(self, folder: str) -> list[str]:
+        """The sorted names of what ``folder`` holds; none if it does not exist."""
         system, located = self._locate(folder)
         if not system.exists(located):
             return []
-        return sorted(_entry(status) for status in system.listStatus(located))
+        return sorted(status.getPath().getName() for status in system.listStatus(located))
 
-    def total_bytes(self, folder: str) -> int:
-        """The size of all files below ``folder``; 0 if it does not exist."""
+    def sizes(self, folder: str) -> dict[str, int]:
+        """The bytes at or below each entry of ``folder``; none if it does not exist."""
         system, located = self._locate(folder)
-        return system.getContentSummary(located).getLength() if system.exists(located) else 0
+        if not system.exists(located):
+            return {}
+        paths = self._java("hadoop.fs.FileUtil").stat2Paths(system.listStatus(located))
+
+        def measure(index: int) -> tuple[str, int]:
+            path = paths[index]
+            return path.getName(), system.getContentSummary(path).getLength()
+
+        with ThreadPoolExecutor(REQUEST_THREADS) as pool:
+            return dict(pool.map(measure, range(len(paths))))
+
+    def total_bytes(self, path: str) -> int | None:
+        """The bytes at or below ``path``; None if it does not exist."""
+        system, located = self._locate(path)
+        return system.getContentSummary(located).getLength() if system.exists(located) else None
 
     def parquet_layout(self, path: str) -> str:
         """The schema in a Parquet file's footer, as text."""
         _, located = self._locate(path)
-        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = self._java("parquet.hadoop.ParquetFileReader")
         return reader.readFooter(self._settings, located).getFileMetaData().getSchema().toString()
 
     def read_text(self, path: str) -> str:
@@ -94,9 +115,3 @@ class Files:
             raise FileExistsError(path)
         system.mkdirs(located)
         system.deleteOnExit(located)
-
-
-def _entry(status) -> Entry:
-    return Entry(
-        status.getPath().getName(), status.isFile(), status.getLen(), status.getModificationTime()
-    )

@@ -1 +1,5 @@
-"""Column expressions."""
+"""Column expressions.
+
+Most are written as SQL text, which Spark parses in one call. Built operator by operator, the same
+expressions would add noticeably to the start-up time of every job.
+"""

@@ -11,101 +11,90 @@ Most counts are zero, so the wide forms are only built just before a row is writ
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from varloom.functions.values import total
-
 WORD_BITS = 64
 
+_ZEROS_BEFORE_ENTRY = "entry.slot - coalesce(get(overlaps, place - 1).slot, -1) - 1"
+
 
 def dense_counts(slots: int) -> Column:
     """``overlaps`` as an array with one count per slot."""
-    runs = F.transform(
-        "overlaps",
-        lambda entry, index: F.array_append(
-            F.array_repeat(F.lit(0), _zeros_before(entry, index)), entry["depth"]
-        ),
-    )
-    counts = F.concat(F.flatten(runs), F.array_repeat(F.lit(0), _zeros_after(slots)))
-    return F.coalesce(counts, F.array_repeat(F.lit(0), slots))
+    run = f"array_append(array_repeat(0, {_ZEROS_BEFORE_ENTRY}), entry.depth)"
+    runs = f"flatten(transform(overlaps, (entry, place) -> {run}))"
+    rest = f"array_repeat(0, {_zeros_after_entries(slots)})"
+    return F.expr(f"coalesce(concat({runs}, {rest}), array_repeat(0, {slots}))")
 
 
 def count_fields(slots: int) -> Column:
     """``overlaps`` as text: a tab and a count for every slot."""
-    zero = F.lit("\t0")
-    runs = F.transform(
-        "overlaps",
-        lambda entry, index: F.concat(
-            F.repeat(zero, _zeros_before(entry, index)), F.lit("\t"), entry["depth"].cast("string")
-        ),
-    )
-    fields = F.concat(F.array_join(runs, ""), F.repeat(zero, _zeros_after(slots)))
-    return F.coalesce(fields, F.repeat(zero, slots))
+    run = f"concat(repeat('\t0', {_ZEROS_BEFORE_ENTRY}), '\t', string(entry.depth))"
+    runs = f"array_join(transform(overlaps, (entry, place) -> {run}), '')"
+    rest = f"repeat('\t0', {_zeros_after_entries(slots)})"
+    return F.expr(f"coalesce(concat({runs}, {rest}), repeat('\t0', {slots}))")
 
 
 def deepest_overlap() -> Column:
     """The greatest count in ``overlaps``."""
-    return F.coalesce(F.array_max("overlaps.depth"), F.lit(0))
-
-
-def _zeros_before(entry: Column, index: Column) -> Column:
-    previous = F.coalesce(F.get("overlaps", index - 1)["slot"], F.lit(-1))
-    return entry["slot"] - previous - 1
-
-
-def _zeros_after(slots: int) -> Column:
-    return slots - 1 - F.element_at("overlaps", -1)["slot"]
+    return F.expr("coalesce(array_max(overlaps.depth), 0)")
 
 
 def empty_profile(slots: int) -> Column:
-    return F.array_repeat(F.lit(0).cast("bigint"), len(_words(slots)))
+    return _array("0L" for _ in _words(slots))
 
 
 def slot_bits(slots: int) -> list[Column]:
     """The words of the profile that holds just the row's ``slot``."""
-    return [
-        F.expr(f"if(slot div {WORD_BITS} = {word}, shiftleft(1L, slot % {WORD_BITS}), 0L)")
-        for word in _words(slots)
-    ]
+    return [F.expr(_slot_bit_in(word)) for word in _words(slots)]
 
 
 def collect_profile(slots: int) -> Column:
     """Aggregate: the profile of the group's ``slot`` values."""
-    return F.array(*(F.bit_or(bits) for bits in slot_bits(slots)))
+    return _array(f"bit_or({_slot_bit_in(word)})" for word in _words(slots))
 
 
 def unite_profiles(slots: int) -> Column:
     """Aggregate: the union of the group's ``profile`` values."""
-    return F.array(*(F.bit_or(F.col("profile")[word]) for word in _words(slots)))
-
-
-def has_slot(slot: int) -> Column:
-    """True where ``profile`` holds the slot."""
-    word, bit = divmod(slot, WORD_BITS)
-    return F.getbit(F.col("profile")[word], F.lit(bit)) == 1
+    return _array(f"bit_or(profile[{word}])" for word in _words(slots))
 
 
-def slot_bit(slot: Column) -> Column:
-    """1 where ``profile`` holds the slot that a column names, else 0."""
-    return F.getbit(F.get("profile", (slot / WORD_BITS).cast("int")), slot % WORD_BITS)
+def has_slot(slot: int | str) -> Column:
+    """True where ``profile`` holds the slot, given as a number or as the name of a column."""
+    return F.expr(f"getbit(profile[int({slot} div {WORD_BITS})], {slot} % {WORD_BITS}) = 1")
 
 
 def count_slots(slots: int, profile: str = "profile") -> Column:
     """How many of the first ``slots`` slots a profile holds."""
     whole, rest = divmod(slots, WORD_BITS)
-    words = [F.col(profile)[word] for word in range(whole)]
+    words = [f"{profile}[{word}]" for word in range(whole)]
     if rest:
-        words.append(F.col(profile)[whole].bitwiseAND(F.lit((1 << rest) - 1).cast("bigint")))
-    return total(F.bit_count(word) for word in words)
+        words.append(f"{profile}[{whole}] & {(1 << rest) - 1}L")
+    return _bit_count(words)
 
 
 def count_shared_slots(slots: int, first: str, second: str) -> Column:
     """How many slots two profiles both hold."""
-    return total(
-        F.bit_count(F.col(first)[word].bitwiseAND(F.col(second)[word])) for word in _words(slots)
-    )
+    return _bit_count(f"{first}[{word}] & {second}[{word}]" for word in _words(slots))
+
+
+def _zeros_after_entries(slots: int) -> str:
+    return f"{slots - 1} - element_at(overlaps, -1).slot"
 
 
 def _words(slots: int) -> range:
     return range(max(slots - 1, 0) // WORD_BITS + 1)
+
+
+def _slot_bit_in(word: int) -> str:
+    return f"if(slot div {WORD_BITS} = {word}, shiftleft(1L, slot % {WORD_BITS}), 0L)"
+
+
+def _array(items: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(items)})")
+
+
+def _bit_count(words: Iterable[str]) -> Column:
+    return F.expr(" + ".join(f"bit_count({word})" for word in words) or "0")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import re
 import string
 from collections.abc import Iterable
 from functools import reduce
@@ -13,7 +14,13 @@ from pyspark.sql import functions as F
 
 def null_free(*names: str) -> Column:
     """True where none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+
+
+def one_of(name: str, values: Iterable[str]) -> Column:
+    """True where the column equals one of the values, of which there may be none."""
+    listed = ", ".join(map(literal, values))
+    return F.expr(f"{quoted(name)} IN ({listed})" if listed else "false")
 
 
 def total(terms: Iterable[Column]) -> Column:
@@ -23,13 +30,13 @@ def total(terms: Iterable[Column]) -> Column:
 
 def in_unit_range(name: str) -> Column:
     """The value if it lies within [0, 1]; null for anything else, NaN included."""
-    value = F.col(quoted(name))
-    return F.when(value.between(0, 1), value)
+    value = quoted(name)
+    return F.expr(f"CASE WHEN {value} >= 0 AND {value} <= 1 THEN {value} END")
 
 
 def or_default(name: str, default: bool | int | float | str) -> Column:
     """The column under its own name, with nulls replaced. Unlike ``fillna``, this keeps NaN."""
-    return F.coalesce(F.col(quoted(name)), F.lit(default)).alias(name)
+    return F.expr(f"coalesce({quoted(name)}, {literal(default)}) AS {quoted(name)}")
 
 
 def ascii_upper(text: Column | str) -> Column:
@@ -53,3 +60,10 @@ def utc_day(timestamp: str) -> Column:
 def quoted(name: str) -> str:
     """A column name from the data, made safe to use where Spark parses names."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: bool | int | float | str) -> str:
+    """A value as SQL text."""
+    if isinstance(value, str):
+        return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
+    return f"{value!r}D" if isinstance(value, float) else str(value)

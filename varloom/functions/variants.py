@@ -12,10 +12,7 @@ def block_id() -> Column:
 
 
 def change_id(
-    chrom: Column | str = "chrom",
-    pos: Column | str = "pos",
-    ref: Column | str = "ref_allele",
-    alt: Column | str = "alt_allele",
+    chrom: str = "chrom", pos: str = "pos", ref: str = "ref_allele", alt: str = "alt_allele"
 ) -> Column:
     """A variant's usual id, such as ``chr2_1500_A_G``; null if any part is."""
     return _joined(chrom, pos, ref, alt)
@@ -34,6 +31,5 @@ def shared_padding(first: Column, second: Column) -> Column:
     return F.when(limit > 0, F.least(first_difference - 1, limit)).otherwise(0).cast("int")
 
 
-def _joined(*parts: Column | str) -> Column:
-    texts = [(F.col(part) if isinstance(part, str) else part).cast("string") for part in parts]
-    return F.concat(texts[0], *(piece for text in texts[1:] for piece in (F.lit("_"), text)))
+def _joined(*parts: str) -> Column:
+    return F.expr(" || '_' || ".join(f"string({part})" for part in parts))

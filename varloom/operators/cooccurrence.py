@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varloom.functions.overlaps import slot_bit
+from varloom.functions.overlaps import has_slot
 from varloom.operators.names import slot_table
 
 _SUMS = ("shared", "size_a", "size_b", "everything")
@@ -31,7 +31,7 @@ def profile_unpacker(slots: int) -> Callable[[pa.Array], np.ndarray]:
 def with_each_slot(profiles: DataFrame, slots: int) -> DataFrame:
     """Repeat each row per ``slot`` that its ``profile`` holds."""
     every_slot = F.sequence(F.lit(0), F.lit(max(slots - 1, 0)))
-    return profiles.withColumn("slot", F.explode(every_slot)).where(slot_bit(F.col("slot")) == 1)
+    return profiles.withColumn("slot", F.explode(every_slot)).where(has_slot("slot"))
 
 
 def slot_totals(

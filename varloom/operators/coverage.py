@@ -36,7 +36,7 @@ def site_depths(variants: DataFrame, slotted: DataFrame, bits: int = BIN_BITS) -
         F.lead("at").over(sweep).alias("end_pos"),
         depth.alias("depth"),
     )
-    return _matched(sites, stretches.where(F.col("depth") > 0))
+    return _matched(sites, stretches.where("depth > 0"))
 
 
 def site_overlaps(variants: DataFrame, slotted: DataFrame, bits: int = BIN_BITS) -> DataFrame:
@@ -58,7 +58,7 @@ def with_overlaps(variants: DataFrame, intervals: DataFrame, tracks: Sequence[st
 def with_cover_counts(variants: DataFrame, **interval_sets: DataFrame) -> DataFrame:
     """Add one column per named interval set: how many of its intervals cover the row."""
     sums = [
-        F.sum(F.when(F.col("slot") == slot, F.col("depth"))).cast("int").alias(name)
+        F.expr(f"int(sum(depth) FILTER (WHERE slot = {slot})) AS {name}")
         for slot, name in enumerate(interval_sets)
     ]
     slotted = stack_interval_sets(interval_sets.values())
@@ -124,8 +124,8 @@ def _sites_and_pieces(
     sites = with_site_bin(distinct_complete(variants, *SITE), bits)
     pieces = spread_over_bins(slotted.select(*INTERVAL, "slot"), sites, bits).withColumns(
         {
-            "start_pos": F.greatest("start_pos", F.shiftleft("bin", bits)),
-            "end_pos": F.least("end_pos", F.shiftleft(F.col("bin") + 1, bits)),
+            "start_pos": F.expr(f"greatest(start_pos, shiftleft(bin, {bits}))"),
+            "end_pos": F.expr(f"least(end_pos, shiftleft(bin + 1, {bits}))"),
         }
     )
     return sites, pieces

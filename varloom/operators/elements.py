@@ -30,14 +30,14 @@ def distinct_elements(elements: DataFrame) -> DataFrame:
 def label_flags() -> list[Column]:
     """One flag per standard class, telling whether ``labels`` holds it. Never null."""
     return [
-        F.coalesce(F.array_contains("labels", label), F.lit(False)).alias(flag)
+        F.expr(f"coalesce(array_contains(labels, '{label}'), false) AS {flag}")
         for label, flag in zip(ELEMENT_LABELS, LABEL_FLAGS)
     ]
 
 
 def inside_span() -> Column:
     """True where the row's interval lies strictly inside the row's span."""
-    return (F.col("start_pos") > F.col("span_start")) & (F.col("end_pos") < F.col("span_end"))
+    return F.expr("start_pos > span_start AND end_pos < span_end")
 
 
 def with_span(variants: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def with_elements(variants: DataFrame, elements: DataFrame, edges: EdgePolicy) -
     return (
         join_covering(variants, distinct_elements(elements), "left", condition=condition)
         .withColumnsRenamed({"start_pos": "element_start", "end_pos": "element_end"})
-        .withColumn("labels", F.coalesce("labels", F.array().cast("array<string>")))
+        .withColumn("labels", F.expr("coalesce(labels, array())"))
         .drop("span_start", "span_end")
     )
 

@@ -7,13 +7,10 @@ Results never depend on the bin width, which is ``2 ** bits`` bases.
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varloom.functions.values import null_free
+from varloom.functions.values import literal, null_free
 from varloom.schema import SITE
 
 # Several times the length of a typical peak or element, so that few of them straddle two bins.
@@ -31,12 +28,12 @@ MAX_EXTENT_TERMS = 100
 
 def sound_intervals(intervals: DataFrame) -> DataFrame:
     """Leave out null, empty and reversed intervals, which hold no base."""
-    return intervals.where(F.col("chrom").isNotNull() & (F.col("start_pos") < F.col("end_pos")))
+    return intervals.where("chrom IS NOT NULL AND start_pos < end_pos")
 
 
 def with_site_bin(sites: DataFrame, bits: int = BIN_BITS) -> DataFrame:
     """Add the ``bin`` of each 1-based ``pos``."""
-    return sites.withColumn("bin", F.shiftright(F.col("pos") - 1, bits))
+    return sites.withColumn("bin", F.expr(f"shiftright(pos - 1, {bits})"))
 
 
 def spread_over_bins(intervals: DataFrame, needed: DataFrame, bits: int = BIN_BITS) -> DataFrame:
@@ -46,14 +43,13 @@ def spread_over_bins(intervals: DataFrame, needed: DataFrame, bits: int = BIN_BI
     which are found by the same join at a coarser scale. Its cost thus follows the data, not its
     length. One narrow scan checks whether there is such an interval at all.
     """
-    first = F.shiftright("start_pos", bits)
-    last = F.shiftright(F.col("end_pos") - 1, bits)
-    is_long = last - first >= 2**FAN_OUT_BITS
+    first, last = f"shiftright(start_pos, {bits})", f"shiftright(end_pos - 1, {bits})"
+    is_long = f"{last} - {first} >= {2**FAN_OUT_BITS}"
+    every_bin = F.expr(f"explode(sequence({first}, {last}))")
     intervals = sound_intervals(intervals)
-    spread = intervals.where(~is_long).withColumn("bin", F.explode(F.sequence(first, last)))
     long_intervals = intervals.where(is_long)
     if long_intervals.isEmpty():
-        return spread
+        return intervals.withColumn("bin", every_bin)
 
     fine_bins = needed.select(
         "chrom", F.col("bin").alias("fine_bin"), F.shiftright("bin", FAN_OUT_BITS).alias("bin")
@@ -61,16 +57,16 @@ def spread_over_bins(intervals: DataFrame, needed: DataFrame, bits: int = BIN_BI
     spread_long = (
         spread_over_bins(long_intervals, fine_bins, bits + FAN_OUT_BITS)
         .join(fine_bins, ["chrom", "bin"])
-        .where(F.col("fine_bin").between(first, last))
+        .where(f"fine_bin >= {first} AND fine_bin <= {last}")
         .drop("bin")
         .withColumnRenamed("fine_bin", "bin")
     )
-    return spread.unionByName(spread_long)
+    return intervals.where(f"NOT ({is_long})").withColumn("bin", every_bin).unionByName(spread_long)
 
 
 def covers() -> Column:
     """True where the row's interval holds the row's ``pos``."""
-    return (F.col("start_pos") < F.col("pos")) & (F.col("pos") <= F.col("end_pos"))
+    return F.expr("start_pos < pos AND pos <= end_pos")
 
 
 def join_covering(
@@ -89,7 +85,7 @@ def join_covering(
     spread = spread_over_bins(intervals, sites, bits).withColumnsRenamed(
         {"chrom": "interval_chrom", "bin": "interval_bin"}
     )
-    meet = [F.col("bin") == F.col("interval_bin"), F.col("chrom") == F.col("interval_chrom")]
+    meet = [F.expr("bin = interval_bin AND chrom = interval_chrom")]
     meet.append(covers() if condition is None else covers() & condition)
     return sites.join(spread, meet, how).drop("bin", "interval_bin", "interval_chrom")
 
@@ -128,7 +124,7 @@ def within_reach(intervals: DataFrame, sites: DataFrame) -> DataFrame:
     if len(extents) > MAX_EXTENT_TERMS:
         return intervals
     terms = (
-        (F.col("chrom") == chrom) & (F.col("end_pos") >= least) & (F.col("start_pos") < greatest)
+        f"(chrom = {literal(chrom)} AND end_pos >= {least} AND start_pos < {greatest})"
         for chrom, least, greatest in extents
     )
-    return intervals.where(reduce(operator.or_, terms, F.lit(False)))
+    return intervals.where(" OR ".join(terms) or "false")

@@ -31,13 +31,13 @@ def population_columns(frequencies: DataFrame) -> list[str]:
 
 def narrow_frequency(name: str) -> Column:
     """A frequency column in single precision."""
-    return F.col(quoted(name)).cast("float").alias(name)
+    return F.expr(f"float({quoted(name)}) AS {quoted(name)}")
 
 
 def filled_frequency(name: str) -> Column:
     """A frequency column in single precision, with the default for null. 0 and NaN stay."""
-    default = F.lit(DEFAULT_FREQUENCY).cast("float")
-    return F.coalesce(narrow_frequency(name), default).alias(name)
+    column = quoted(name)
+    return F.expr(f"coalesce(float({column}), float({DEFAULT_FREQUENCY})) AS {column}")
 
 
 def filled_evidence() -> list[Column]:
@@ -96,7 +96,7 @@ def frequency_versions(frequencies: DataFrame) -> DataFrame:
     separate versions.
     """
     compared = [
-        filled_frequency(name) if FREQUENCY_PREFIX in name.lower() else F.col(quoted(name))
+        filled_frequency(name) if FREQUENCY_PREFIX in name.lower() else quoted(name)
         for name in frequencies.columns
     ]
     return (

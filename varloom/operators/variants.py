@@ -48,7 +48,7 @@ def block_bounds(manifest: DataFrame) -> DataFrame:
             F.col("chrom").alias("block_chrom"),
             F.col("start_pos").alias("block_start"),
             F.col("end_pos").alias("block_end"),
-        )
+        ).distinct()
     )
 
 

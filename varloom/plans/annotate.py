@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from varloom.plans.lookups import stored_keyed_evidence, stored_keyed_scores
 from varloom.plans.overlaps import listed_variants, set_aside_variants
 from varloom.plans.stamps import list_checksums, stamped_with
 from varloom.schema import LIST_FIELDS, SITE
-from varloom.session import materialize, run_together
+from varloom.session import concurrent_steps, materialize, run_together
 from varloom.sinks import layout, text
 from varloom.sinks.outputs import Outputs
 from varloom.sources import deliveries
@@ -105,8 +105,11 @@ def annotate_delivery(
 class AnnotationRun:
     """Brings the outputs of an annotation up to date with its inputs.
 
-    Overlaps are counted once per site. Two branches then run side by side: the annotated BED of
-    each block and the combined BED; and the Parquet of each block and the collated table.
+    Overlap counting and enrichment run side by side, and meet only when rows are written::
+
+        overlaps per site -+-> annotated BED per block -> combined BED
+                           |
+        keyed lookups -> enriched rows -> Parquet per block -> collated table
     """
 
     def __init__(self, tables: Tables, outputs: Outputs, edges: EdgePolicy = "strict"):
@@ -117,11 +120,14 @@ class AnnotationRun:
         self._beds = outputs.text_per_block("annotated_bed")
         self._blocks = outputs.partitioned("blocks")
 
-        # Opening every input here stops a run with a missing table or column before any work.
-        counted_from = tables.fingerprint(*_COUNTED_FROM)
-        enriched_from = tables.fingerprint(*_ENRICHED_FROM)
-        self._tracks = counted_tracks(tables.cell_types)
-        lists = list_checksums(tables["block_variants"], tables.blocks)
+        # Opening every input here stops a run with a missing table or column before any write.
+        self._tracks, lists, counted_from, enriched_from = run_together(
+            self._spark,
+            lambda: counted_tracks(tables.cell_types),
+            lambda: list_checksums(tables["block_variants"], tables.blocks),
+            lambda: tables.fingerprint(*_COUNTED_FROM),
+            lambda: tables.fingerprint(*_ENRICHED_FROM),
+        )
         self._bed_stamps = stamped_with(lists, self._tracks, counted_from)
         self._block_stamps = stamped_with(self._bed_stamps, enriched_from, edges)
 
@@ -129,71 +135,79 @@ class AnnotationRun:
         """Write whatever is not current, and return the collated rows with ``cell_counts``."""
         bed_work = self._beds.outdated(self._bed_stamps)
         block_work = self._blocks.outdated(self._block_stamps)
-        overlaps, keyed_evidence, keyed_scores, _ = run_together(
-            self._spark,
-            lambda: self._count_overlaps({*bed_work, *block_work}),
-            lambda: stored_keyed_evidence(self._tables, self._outputs),
-            lambda: stored_keyed_scores(self._tables, self._outputs),
-            self._set_aside,
-        )
-        sources = Sources(
-            manifest=self._tables["ld_blocks"],
-            frequencies=self._tables["allele_frequencies"],
-            keyed_evidence=keyed_evidence,
-            keyed_scores=keyed_scores,
-            elements=self._tables["regulatory_elements"],
-        )
-        collated, _ = run_together(
-            self._spark,
-            lambda: self._write_tables(block_work, overlaps, sources),
-            lambda: self._write_beds(bed_work, overlaps),
-        )
+        write_beds = bed_work or not self._beds.exists
+        write_blocks = block_work or not self._blocks.exists
+        with concurrent_steps(self._spark) as start:
+            if write_beds or write_blocks:
+                overlaps = start(self._count_overlaps, {*bed_work, *block_work})
+            evidence = start(stored_keyed_evidence, self._tables, self._outputs)
+            scores = start(stored_keyed_scores, self._tables, self._outputs)
+            start(self._set_aside)
+
+            def text_outputs() -> None:
+                if write_beds:
+                    self._write_beds(bed_work, overlaps.result())
+                self._combine_beds()
+
+            start(text_outputs)
+            if write_blocks:
+                enriched = self._enrich(block_work, evidence.result(), scores.result())
+                self._write_blocks(block_work, enriched, overlaps.result())
+            collated = self._collate()
         rows = layout.with_counts_array(collated, "alt_allele", len(self._tracks))
         return layout.with_cell_counts(rows, self._tables.cell_types)
 
-    def _count_overlaps(self, blocks: set[str]) -> DataFrame:
-        variants = listed_variants(self._tables, blocks)
-        intervals = self._tables["track_intervals"]
-        if len(blocks) < len(self._tables.blocks):
-            intervals = within_reach(intervals, variants)
-        return materialize(site_overlaps(variants, with_slots(intervals, self._tracks)), "overlaps")
-
     def _set_aside(self) -> None:
         self._outputs.quarantine("variants").refresh(
             self._tables.fingerprint("block_variants"),
             lambda: set_aside_variants(self._tables["block_variants"]),
         )
 
+    def _count_overlaps(self, blocks: Collection[str]) -> DataFrame:
+        variants = listed_variants(self._tables, blocks)
+        intervals = self._tables["track_intervals"]
+        if len(blocks) < len(self._tables.blocks):
+            intervals = within_reach(intervals, variants)
+        return materialize(site_overlaps(variants, with_slots(intervals, self._tracks)), "overlaps")
+
     def _write_beds(self, work: Mapping[str, str], overlaps: DataFrame) -> None:
-        if work or not self._beds.exists:
-            counted = join_lookup(listed_variants(self._tables, work), overlaps, SITE)
-            lines = text.annotated_beds(counted, self._tracks, block_table(self._spark, work))
-            self._beds.replace(lines, work)
+        counted = join_lookup(listed_variants(self._tables, work), overlaps, SITE)
+        lines = text.annotated_beds(counted, self._tracks, block_table(self._spark, work))
+        self._beds.replace(lines, work)
+
+    def _combine_beds(self) -> None:
         self._outputs.text("combined_bed", "gzip").refresh(
             digest(self._tracks, self._bed_stamps),
             lambda: text.recombined_bed(self._beds.read(self._tables.blocks), self._tracks),
         )
 
-    def _write_tables(
-        self, work: Mapping[str, str], overlaps: DataFrame, sources: Sources
-    ) -> DataFrame:
-        if work or not self._blocks.exists:
-            self._blocks.replace(self._annotated(work, overlaps, sources), work)
-        collated = self._outputs.collated().refresh(
-            digest(self._tracks, self._block_stamps),
-            lambda: self._blocks.read(self._tables.blocks).drop("block_id"),
+    def _enrich(self, blocks: Collection[str], evidence: DataFrame, scores: DataFrame) -> DataFrame:
+        sources = Sources(
+            manifest=self._tables["ld_blocks"],
+            frequencies=self._tables["allele_frequencies"],
+            keyed_evidence=evidence,
+            keyed_scores=scores,
+            elements=self._tables["regulatory_elements"],
         )
-        return collated.read()
+        variants = listed_variants(self._tables, blocks)
+        return materialize(enrich(variants, sources, self._edges), "enriched")
 
-    def _annotated(
-        self, work: Mapping[str, str], overlaps: DataFrame, sources: Sources
-    ) -> DataFrame:
-        """The stored form of blocks. Counts join last and widen only after the final shuffle."""
+    def _write_blocks(
+        self, work: Mapping[str, str], enriched: DataFrame, overlaps: DataFrame
+    ) -> None:
+        """Counts stay sparse through the last shuffle, and only then become columns."""
         greatest = overlaps.agg(F.max(deepest_overlap())).first()[0] or 0
-        enriched = enrich(listed_variants(self._tables, work), sources, self._edges)
         variant_columns = ["block_id", *LIST_FIELDS]
         rows = join_lookup(enriched, overlaps, SITE).select(
             *variant_columns, "overlaps", *map(quoted, enriched.columns[len(variant_columns) :])
         )
         rows = layout.with_dense_counts(as_intervals(layout.in_block_order(rows)), self._tracks)
-        return layout.with_track_columns(rows, self._tracks, layout.count_type(greatest))
+        wide = layout.with_track_columns(rows, self._tracks, layout.count_type(greatest))
+        self._blocks.replace(wide, work)
+
+    def _collate(self) -> DataFrame:
+        collated = self._outputs.collated().refresh(
+            digest(self._tracks, self._block_stamps),
+            lambda: self._blocks.read(self._tables.blocks).drop("block_id"),
+        )
+        return collated.read()

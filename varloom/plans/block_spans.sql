@@ -1,6 +1,6 @@
 -- The span of each list on each chromosome, set against the manifest.
 WITH
-blocks AS (SELECT chrom || '_' || start_pos || '_' || end_pos AS block_id, * FROM ld_blocks),
+blocks AS (SELECT DISTINCT chrom || '_' || start_pos || '_' || end_pos AS block_id, * FROM ld_blocks),
 usable AS (SELECT * FROM block_variants WHERE COLUMNS(*) IS NOT NULL AND pos >= 1),
 spans AS (
     SELECT block_id, chrom, min(pos) - 1 AS span_start, max(pos) AS span_end,

@@ -1,6 +1,6 @@
 -- The overlap totals of each manifest block's current list.
 WITH
-blocks AS (SELECT chrom || '_' || start_pos || '_' || end_pos AS block_id, * FROM ld_blocks),
+blocks AS (SELECT DISTINCT chrom || '_' || start_pos || '_' || end_pos AS block_id, * FROM ld_blocks),
 newest AS (SELECT block_id, max(revision_id) AS revision_id FROM list_revisions GROUP BY ALL),
 lists AS (
     SELECT DISTINCT block_id, revision_id, chrom, pos, variant_id, ref_allele, alt_allele

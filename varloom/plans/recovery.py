@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from varloom.files import Files
 from varloom.functions.overlaps import deepest_overlap
-from varloom.functions.values import null_free, or_default
+from varloom.functions.values import null_free, one_of, or_default
 from varloom.operators.coverage import with_cover_counts, with_overlaps
 from varloom.operators.intervals import within_reach
 from varloom.operators.names import collect_listing, small_table
@@ -36,7 +36,7 @@ def with_overlap_totals(variants: DataFrame, tables: Tables, nearby_only: bool)
         intervals = within_reach(intervals, variants)
     groups = {"cell_total": tables.cell_types} | {name.lower(): [name] for name in CONSERVATION_TRACKS}
     interval_sets = {
-        column: intervals.where(F.col("track").isin(tracks)) for column, tracks in groups.items()
+        column: intervals.where(one_of("track", tracks)) for column, tracks in groups.items()
     }
     return with_cover_counts(variants, **interval_sets).select(*variants.columns, *groups)
 
@@ -70,7 +70,7 @@ class OverlapRun:
     def begin_attempt(self) -> int:
         """Record that a new attempt has begun, and return its number."""
         files = Files(self._tables.spark)
-        attempt = len(files.entries(self._attempts)) + 1
+        attempt = len(files.names(self._attempts)) + 1
         files.publish_text(f"{self._attempts}/{attempt}", "")
         return attempt
 

@@ -1,6 +1,6 @@
 -- The outcome of every manifest block.
 WITH
-blocks AS (SELECT chrom || '_' || start_pos || '_' || end_pos AS block_id, * FROM ld_blocks),
+blocks AS (SELECT DISTINCT chrom || '_' || start_pos || '_' || end_pos AS block_id, * FROM ld_blocks),
 depths AS (
     SELECT s.chrom, s.pos, t.track, count(*) AS depth
     FROM (SELECT DISTINCT chrom, pos FROM block_variants) s

@@ -1,6 +1,6 @@
 -- Each distinct variant with the first manifest block that holds its position.
 WITH
-blocks AS (SELECT chrom || '_' || start_pos || '_' || end_pos AS block_id, * FROM ld_blocks),
+blocks AS (SELECT DISTINCT chrom || '_' || start_pos || '_' || end_pos AS block_id, * FROM ld_blocks),
 variants AS (
     SELECT chrom, pos, variant_id, ref_allele, alt_allele, list(DISTINCT block_id) AS filed_under
     FROM block_variants WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varloom.functions.values import one_of
 from varloom.operators.coverage import with_overlaps
 from varloom.operators.lookups import best_scores
 from varloom.operators.variants import distinct_complete
@@ -44,7 +45,7 @@ class OverlapTable:
 
     def _extend(self, rows: DataFrame, old: list[str], intervals: DataFrame, new: list[str]) -> None:
         rows = rows.withColumnRenamed("counts", "stored")
-        rows = with_overlaps(rows, intervals.where(F.col("track").isin(new)), new)
+        rows = with_overlaps(rows, intervals.where(one_of("track", new)), new)
         sources = {track: f"stored[{slot}]" for slot, track in enumerate(old)}
         sources |= {track: f"counts[{slot}]" for slot, track in enumerate(new)}
         tracks = sorted(sources)

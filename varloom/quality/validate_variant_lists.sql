@@ -1,6 +1,6 @@
 -- The distinct faulty list rows with all their faults.
 WITH
-blocks AS (SELECT chrom || '_' || start_pos || '_' || end_pos AS block_id, * FROM ld_blocks),
+blocks AS (SELECT DISTINCT chrom || '_' || start_pos || '_' || end_pos AS block_id, * FROM ld_blocks),
 tallied AS (SELECT *, count(*) AS copies FROM block_variants GROUP BY ALL),
 described AS (
     SELECT *, chrom || '_' || pos || '_' || ref_allele || '_' || alt_allele AS usual_id,

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from varloom.functions.values import in_unit_range, null_free, or_default
+from varloom.functions.values import in_unit_range, null_free, one_of, or_default
 from varloom.functions.variants import change_id, is_bases
-from varloom.operators.names import distinct_names
+from varloom.operators.names import distinct_names, small_table
 from varloom.operators.variants import block_bounds
 from varloom.schema import FREQUENCY_COLUMNS, INTERVAL, LIST_FIELDS
 from varloom.session import materialize, run_together
@@ -111,7 +111,7 @@ def validate_intervals(spark: SparkSession, tables_dir: str, output: str | None
     verdict = (
         F.when(~null_free(*INTERVAL), "null")
         .when((F.col("start_pos") < 0) | (F.col("end_pos") <= F.col("start_pos")), "bad_range")
-        .when(~F.col("chrom").isin(distinct_names(tables["ld_blocks"], "chrom")), "foreign")
+        .when(~one_of("chrom", distinct_names(tables["ld_blocks"], "chrom")), "foreign")
         .otherwise("sound")
     )
     rows = (
@@ -123,13 +123,15 @@ def validate_intervals(spark: SparkSession, tables_dir: str, output: str | None
     is_sound = F.col("reason") == "sound"
     Outputs(spark, output).quarantine("intervals").write(rows.where(~is_sound))
 
+    expected = [("elements",), *((f"track:{name}",) for name in tables.cell_types)]
+
     def rows_where(condition: Column, count: Column = F.col("count")) -> Column:
         return F.coalesce(F.sum(F.when(condition, count)), F.lit(0))
 
     return (
         rows.groupBy(*rows.columns)
         .count()
-        .unionByName(tables["cell_types"].select(track_name), allowMissingColumns=True)
+        .unionByName(small_table(spark, expected, "source_name string"), allowMissingColumns=True)
         .groupBy("source_name")
         .agg(
             rows_where(F.lit(True)).alias("total_rows"),

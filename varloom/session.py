@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,8 +20,16 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One run compiles several hundred classes, which the default cache would keep evicting.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every expression doubles the time spent building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A block's folder holds few files, so listing it is not worth a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
+MAX_CONCURRENT_STEPS = 16
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -63,8 +72,27 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+@contextmanager
+def concurrent_steps(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yields ``start(function, *args)``, which runs Spark actions beside those of the caller.
+
+    While one step waits for its last tasks, the others keep the cluster busy. Leaving the block
+    waits for all steps and raises the first failure.
+    """
+    started: list[Future] = []
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+
+        def start(step: Callable, *args: Any) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(step), *args))
+            return started[-1]
+
+        yield start
+    for future in started:
+        future.result()
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at the same time, and return their results in order."""
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+    """Run independent steps at the same time, and return their results in order."""
+    with concurrent_steps(spark) as start:
+        running = [start(step) for step in steps]
+    return [step.result() for step in running]

@@ -68,12 +68,12 @@ class _Store:
         return [f"{self.root}/{name}" for name in self._versions() if name not in self._schemas]
 
     def _versions(self) -> list[str]:
-        names = {entry.name for entry in self._files.entries(self.root)} | set(self._schemas)
+        names = {*self._files.names(self.root), *self._schemas}
         return sorted(name for name in names if name.startswith(_VERSION))
 
     def _load(self) -> None:
-        entries = self._files.entries(f"{self.root}/_complete")
-        records = [entry.name for entry in entries if entry.name.endswith(".json")]
+        names = self._files.names(f"{self.root}/_complete")
+        records = [name for name in names if name.endswith(".json")]
         if records:
             record = json.loads(self._files.read_text(f"{self.root}/_complete/{records[-1]}"))
             self._parts = {key: Part(**part) for key, part in record["parts"].items()}
@@ -191,11 +191,10 @@ class PartitionedStore(_Store):
     ) -> PartitionedStore:
         version = self._save(rows, self.key)
         parts = {**kept, **{key: Part(version, None, 0, stamps[key]) for key in stamps}}
-        for entry in self._files.entries(f"{self.root}/{version}"):
-            if entry.name.startswith(f"{self.key}="):
-                key = partition_value(entry.name)
-                size = self._files.total_bytes(f"{self.root}/{version}/{entry.name}")
-                parts[key] = Part(version, entry.name, size, stamps.get(key))
+        for name, size in self._files.sizes(f"{self.root}/{version}").items():
+            if name.startswith(f"{self.key}="):
+                key = partition_value(name)
+                parts[key] = Part(version, name, size, stamps.get(key))
         self._record(version, rows.schema, parts, stamp)
         return self
 

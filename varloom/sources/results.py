@@ -10,9 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.errors import InputError
-from varloom.files import Files
-
-_FOOTER_THREADS = 16
+from varloom.files import REQUEST_THREADS, Files
 
 
 def union_by_name(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -48,7 +46,7 @@ def _read_by_layout(spark: SparkSession, paths: Sequence[str]) -> dict[str, Data
         raise InputError("no inputs were given")
     paths = [str(path) for path in paths]
     files = Files(spark)
-    with ThreadPoolExecutor(_FOOTER_THREADS) as pool:
+    with ThreadPoolExecutor(REQUEST_THREADS) as pool:
         layouts = pool.map(lambda path: files.parquet_layout(_data_file(files, path)), paths)
         groups = defaultdict(list)
         for path, layout in zip(paths, layouts):
@@ -62,9 +60,9 @@ def _data_file(files: Files, path: str) -> str:
     """The input itself if it is a file, else its first data file."""
     if files.describe(files.require(path)).is_file:
         return path
-    for entry in files.entries(path):
-        if entry.is_file and not entry.name.startswith(("_", ".")):
-            return f"{path}/{entry.name}"
+    for name in files.names(path):
+        if not name.startswith(("_", ".")):
+            return _data_file(files, f"{path}/{name}")
     raise InputError(f"the input {path} holds no data file")
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varloom.errors import InputError
-from varloom.files import Entry, Files
+from varloom.files import Files, Status
+from varloom.functions.values import one_of
 from varloom.functions.variants import block_id
 from varloom.operators.names import collect_listing, distinct_names
 from varloom.schema import CONSERVATION_TRACKS, REQUIRED_COLUMNS
@@ -62,7 +63,7 @@ class Tables:
         return distinct_names(self["track_intervals"], "track")
 
     def intervals_of(self, tracks: Sequence[str]) -> DataFrame:
-        return self["track_intervals"].where(F.col("track").isin(*tracks))
+        return self["track_intervals"].where(one_of("track", tracks))
 
     @property
     def open_chromatin(self) -> DataFrame:
@@ -83,14 +84,14 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Open a Parquet file, or the ``*.parquet`` files of a folder."""
     files = Files(spark)
     path = files.require(path)
-    entry = files.describe(path)
-    if entry.is_file:
-        return spark.read.schema(_file_schema(spark, path, entry)).parquet(path)
+    status = files.describe(path)
+    if status.is_file:
+        return spark.read.schema(_file_schema(spark, path, status)).parquet(path)
     return spark.read.parquet(path, pathGlobFilter="*.parquet")
 
 
 @lru_cache(maxsize=256)
-def _file_schema(spark: SparkSession, path: str, state: Entry) -> StructType:
+def _file_schema(spark: SparkSession, path: str, status: Status) -> StructType:
     """Finding a schema takes a Spark job, so it is done once for each state of a file."""
     return spark.read.parquet(path).schema
 
