@@ -23,7 +23,7 @@ def read_frequency_files(spark: SparkSession, prefix: str, chroms: Iterable[str]
     """
     folder, _, stem = str(prefix).rpartition("/")
     folder = folder or "."
-    present = {unquote(entry.name): entry.name for entry in Files(spark).entries(folder)}
+    present = {unquote(name): name for name in Files(spark).names(folder)}
     wanted = {chrom: f"{stem}{chrom}.parquet" for chrom in chroms}
     paths = {chrom: f"{folder}/{present[name]}" for chrom, name in wanted.items() if name in present}
     if not paths:
