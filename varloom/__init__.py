@@ -5,4 +5,11 @@ and ``sinks`` the file formats. Jobs that tie them together live in ``plans`` (t
 and its upkeep), ``quality``, ``analysis``, ``learning`` and ``streaming``.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Code that runs in tasks travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,25 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.functions.values import or_default
-from varloom.operators.joins import join_lookup
-from varloom.operators.lookups import best_frequencies, best_scores
+from varloom.operators.keyed import Side
+from varloom.operators.lookups import best_frequencies, presence, valid_scores, with_best
 from varloom.operators.running import with_count_from_top
-from varloom.operators.variants import distinct_complete
 from varloom.schema import DEFAULT_FREQUENCY
+from varloom.session import materialize
 from varloom.sources.tables import Tables
 
 
 def transcript_burden(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each transcript's possible and observed substitutions, and their frequency-weighted harm."""
     tables = Tables(spark, tables_dir)
-    observed = (
-        distinct_complete(tables["block_variants"], "variant_id")
-        .join(best_frequencies(tables["allele_frequencies"], "af"), "variant_id", "left")
-        .select("variant_id", or_default("af", DEFAULT_FREQUENCY))
+    substitutions = with_best(
+        Side(valid_scores(tables["missense_scores"], "transcript_id")),
+        presence(tables["block_variants"], "is_listed"),
+        best_frequencies(tables["allele_frequencies"], "af"),
     )
-    score, frequency = F.col("am_pathogenicity"), F.col("af")
+    if_observed = F.when(F.col("is_listed"), or_default("af", DEFAULT_FREQUENCY))
+    score, frequency = F.col("score"), F.col("frequency")
     return (
-        join_lookup(best_scores(tables["missense_scores"], "transcript_id"), observed, ["variant_id"])
+        substitutions.groupBy("variant_id", "transcript_id")
+        .agg(F.max("am_pathogenicity").alias("score"), F.max(if_observed).alias("frequency"))
         .groupBy("transcript_id")
         .agg(
             F.count("*").alias("possible"),
@@ -41,7 +43,8 @@ def pathogenicity_rank_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Tied scores share the larger rank. A ``phred`` of 10 marks the top tenth, 20 the top hundredth.
     """
-    scores = best_scores(Tables(spark, tables_dir)["missense_scores"])
+    by_id = valid_scores(Tables(spark, tables_dir)["missense_scores"]).groupBy("variant_id")
+    scores = materialize(by_id.agg(F.max("am_pathogenicity").alias("am_pathogenicity")), "scores")
     ranked, scored = with_count_from_top(scores, "am_pathogenicity", "score_rank")
     phred = 10 * F.log10(F.lit(scored) / F.col("score_rank"))
     return ranked.select("variant_id", "am_pathogenicity", "score_rank", phred.alias("phred"))

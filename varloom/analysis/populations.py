@@ -7,10 +7,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.functions.values import null_free
-from varloom.operators.joins import join_lookup
-from varloom.operators.lookups import best_frequencies
-from varloom.operators.variants import distinct_complete
+from varloom.functions.values import null_free, total
+from varloom.operators.keyed import Side
+from varloom.operators.lookups import best_frequencies, presence, with_best
 from varloom.schema import FREQUENCY_COLUMNS, POPULATIONS
 from varloom.sources.tables import Tables
 
@@ -32,10 +31,10 @@ def population_differentiation(spark: SparkSession, tables_dir: str) -> DataFram
                 F.expr(fst).alias("fst"),
             )
         )
-    listed = distinct_complete(tables["block_variants"], "block_id", "variant_id")
+    listed = Side(tables["block_variants"].select("block_id", "variant_id"), "distinct")
     frequencies = best_frequencies(tables["allele_frequencies"], *FREQUENCY_COLUMNS)
     return (
-        join_lookup(listed, frequencies, ["variant_id"], "inner")
+        with_best(listed, frequencies, how="inner")
         .groupBy("block_id")
         .agg(F.array(*pairs).alias("pairs"))
         .select("block_id", F.inline("pairs"))
@@ -53,14 +52,22 @@ def population_specific_variants(
         *(F.when(F.col(column) == own, name) for name, column in _COLUMN_OF.items())
     )
     runner_up = F.sort_array(F.array(*FREQUENCY_COLUMNS), asc=False)[1]
-    return (
-        best_frequencies(tables["allele_frequencies"], *FREQUENCY_COLUMNS)
-        .where(null_free(*FREQUENCY_COLUMNS) & (own >= common_from) & (runner_up < absent_below))
-        .join(distinct_complete(tables["block_variants"], "variant_id"), "variant_id")
-        .select(
-            "variant_id",
-            population.alias("population"),
-            own.alias("own_frequency"),
-            runner_up.alias("highest_other"),
-        )
+    # The row that makes a variant common in one population must have it absent from all others.
+    frequencies = tables["allele_frequencies"]
+    common, present = (
+        total(F.col(name).between(least, 1).eqNullSafe(True).cast("int") for name in FREQUENCY_COLUMNS)
+        for least in (common_from, absent_below)
+    )
+    candidates = with_best(
+        Side(frequencies.where((common >= 1) & (present <= 1)).select("variant_id"), "distinct"),
+        best_frequencies(frequencies, *FREQUENCY_COLUMNS),
+        presence(tables["block_variants"], "is_listed"),
+        how="inner",
+    )
+    is_specific = null_free(*FREQUENCY_COLUMNS) & (own >= common_from) & (runner_up < absent_below)
+    return candidates.where(is_specific).select(
+        "variant_id",
+        population.alias("population"),
+        own.alias("own_frequency"),
+        runner_up.alias("highest_other"),
     )

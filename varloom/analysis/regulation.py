@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from varloom.functions.overlaps import collect_profile, count_shared_slots, count_slots
-from varloom.functions.values import null_free, or_default
-from varloom.operators.elements import with_each_label
-from varloom.operators.intervals import join_covering, join_overlapping, sound_intervals
-from varloom.operators.joins import join_lookup
-from varloom.operators.lookups import best_evidence, best_frequencies
-from varloom.operators.names import slot_table, with_slots
-from varloom.operators.running import merge_intervals, running_max, running_min, with_running
+from varloom.functions.values import null_free, or_default, total
+from varloom.operators.coverage import Coverage
+from varloom.operators.intervals import join_covering, sound_intervals
+from varloom.operators.keyed import Side
+from varloom.operators.lookups import best_evidence, best_frequencies, with_best
+from varloom.operators.names import distinct_names
+from varloom.operators.running import running_max, running_min, with_running
+from varloom.operators.sweeps import covered_bases
 from varloom.operators.variants import distinct_complete
 from varloom.schema import (
     DEFAULT_FREQUENCY,
@@ -88,36 +88,24 @@ def _candidate(element: str, distance: Column) -> Column:
 def element_cell_type_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per element: in how many cell types it is open, in which most, and its conserved bases."""
     tables = Tables(spark, tables_dir)
-    elements = sound_intervals(tables["regulatory_elements"]).select(*INTERVAL).distinct()
-    intervals = sound_intervals(with_slots(tables["track_intervals"], [*tables.cell_types, "RoCC"]))
-    # A track's runs do not overlap, so their shares of an element simply add up.
-    runs = materialize(merge_intervals(intervals, ["slot"]), "runs")
-    shared_bases = F.least("end_pos", "other_end") - F.greatest("start_pos", "other_start")
-    is_cell_type = F.col("slot") < len(tables.cell_types)
-    ranked = F.struct((-F.col("bases")).alias("rank"), "slot", "bases")
+    cell_types = len(tables.cell_types)
+    coverage = tables.coverage([*tables.cell_types, "RoCC"])
     activity = (
-        join_overlapping(elements, runs)
-        .groupBy(*INTERVAL, "slot")
-        .agg(F.sum(shared_bases).alias("bases"))
-        .groupBy(*INTERVAL)
-        .agg(
-            F.count_if(is_cell_type).cast("int").alias("open_cell_types"),
-            F.min(F.when(is_cell_type, ranked)).alias("top"),
-            F.max(F.when(~is_cell_type, F.col("bases"))).alias("conserved_bases"),
-        )
-    )
-    names = F.broadcast(slot_table(spark, tables.cell_types, "top_track"))
-    return (
-        elements.join(activity, list(INTERVAL), "left")
-        .withColumns({"slot": F.col("top.slot"), "top_bases": F.col("top.bases")})
-        .join(names, "slot", "left")
-        .select(
+        covered_bases(tables["regulatory_elements"], coverage)
+        .selectExpr(
             *INTERVAL,
-            or_default("open_cell_types", 0),
-            "top_track",
-            or_default("top_bases", 0),
-            or_default("conserved_bases", 0),
+            f"filter(overlaps, entry -> entry.slot < {cell_types}) AS cells",
+            f"get(filter(overlaps, entry -> entry.slot = {cell_types}), 0).depth AS conserved_bases",
         )
+        .withColumn("top_bases", F.array_max("cells.depth"))
+        .withColumn("slot", F.expr("get(cells.slot, int(array_position(cells.depth, top_bases)) - 1)"))
+    )
+    return coverage.named(activity, "top_track").select(
+        *INTERVAL,
+        F.size("cells").alias("open_cell_types"),
+        "top_track",
+        or_default("top_bases", 0),
+        or_default("conserved_bases", 0),
     )
 
 
@@ -130,20 +118,14 @@ def link_enhancers_to_promoters(
 ) -> DataFrame:
     """Pair promoters with the enhancers that start within ``reach`` and are open alongside them."""
     tables = Tables(spark, tables_dir)
-    slots = len(tables.cell_types)
     label = F.col("ccre_label")
-    elements = (
-        sound_intervals(tables["regulatory_elements"])
-        .where(label.isin(PROMOTER_LABEL, *ENHANCER_LABELS))
-        .select(*INTERVAL, (label == PROMOTER_LABEL).alias("is_promoter"))
-        .distinct()
-    )
-    peaks = sound_intervals(with_slots(tables["track_intervals"], tables.cell_types))
+    elements = tables["regulatory_elements"].where(label.isin(PROMOTER_LABEL, *ENHANCER_LABELS))
+    roles = elements.select(*INTERVAL, (label == PROMOTER_LABEL).alias("is_promoter")).distinct()
     active = materialize(
-        join_overlapping(elements, materialize(merge_intervals(peaks, ["slot"]), "runs"))
-        .groupBy(*elements.columns)
-        .agg(collect_profile(slots).alias("profile"))
-        .where(count_slots(slots) >= min_shared),
+        covered_bases(elements, tables.coverage(tables.cell_types))
+        .select(*INTERVAL, F.col("overlaps.slot").alias("cells"))
+        .where(F.size("cells") >= min_shared)
+        .join(roles, list(INTERVAL)),
         "active-elements",
     )
     promoter_surroundings = active.where("is_promoter").select(
@@ -156,18 +138,24 @@ def link_enhancers_to_promoters(
         "chrom", F.col("start_pos").alias("pos"), *_described_as("enhancer")
     )
     bounds = ["promoter_start", "promoter_end", "enhancer_start", "enhancer_end"]
-    shared = count_shared_slots(slots, "promoter_cells", "enhancer_cells")
-    union = count_slots(slots, "promoter_cells") + count_slots(slots, "enhancer_cells") - shared
+    sizes = F.size("promoter_cells"), F.size("enhancer_cells")
+    shared = F.size(F.array_intersect("promoter_cells", "enhancer_cells"))
+    union = total(sizes) - shared
+    # Sets of very different size cannot be alike, and are not compared.
+    alike = F.when(
+        F.least(*sizes) >= min_jaccard * F.greatest(*sizes),
+        (shared >= min_shared) & (shared >= min_jaccard * union),
+    )
     return (
         join_covering(enhancers, promoter_surroundings, bits=reach.bit_length())
         .where("promoter_start != enhancer_start OR promoter_end != enhancer_end")
-        .where((shared >= min_shared) & (shared >= min_jaccard * union))
+        .where(alike)
         .select("chrom", *bounds, shared.alias("shared_cell_types"), (shared / union).alias("jaccard"))
     )
 
 
 def _described_as(role: str) -> list[Column]:
-    names = {"start_pos": "start", "end_pos": "end", "profile": "cells"}
+    names = {"start_pos": "start", "end_pos": "end", "cells": "cells"}
     return [F.col(column).alias(f"{role}_{name}") for column, name in names.items()]
 
 
@@ -177,15 +165,14 @@ def element_variant_sets(spark: SparkSession, tables_dir: str, rare_below: float
     A variant of unknown frequency counts as rare.
     """
     tables = Tables(spark, tables_dir)
-    variants = distinct_complete(tables["block_variants"], *VARIANT)
-    rare = (
-        join_lookup(variants, best_frequencies(tables["allele_frequencies"], "af"), ["variant_id"])
-        .withColumn("af", or_default("af", DEFAULT_FREQUENCY))
-        .where(F.col("af") < rare_below)
-    )
+    variants = tables["block_variants"].where(null_free(*VARIANT)).select(*VARIANT)
+    elements = distinct_complete(tables["regulatory_elements"], *INTERVAL)
+    inside = Side(materialize(join_covering(variants, elements), "in-elements"), "distinct")
     members = F.sort_array(F.collect_list(F.struct("pos", "variant_id")))
     return (
-        join_covering(rare, distinct_complete(tables["regulatory_elements"], *INTERVAL))
+        with_best(inside, best_frequencies(tables["allele_frequencies"], "af"))
+        .withColumn("af", or_default("af", DEFAULT_FREQUENCY))
+        .where(F.col("af") < rare_below)
         .groupBy(*INTERVAL)
         .agg(
             F.count("*").cast("int").alias("variants"),
@@ -199,8 +186,6 @@ def element_variant_sets(spark: SparkSession, tables_dir: str, rare_below: float
 def frequency_spectrum_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the variants of each element class divide over bins of minor allele frequency."""
     tables = Tables(spark, tables_dir)
-    variants = distinct_complete(tables["block_variants"], *VARIANT)
-    labelled = with_each_label(variants, tables["regulatory_elements"])
     maf = F.least("af", 1 - F.col("af"))
     maf_bin = (
         F.when(maf.isNull(), "unknown")
@@ -212,7 +197,7 @@ def frequency_spectrum_by_label(spark: SparkSession, tables_dir: str) -> DataFra
     )
     label_total = F.sum("variants").over(Window.partitionBy("ccre_label"))
     return (
-        join_lookup(labelled, best_frequencies(tables["allele_frequencies"], "af"), ["variant_id"])
+        _by_label(tables, best_frequencies(tables["allele_frequencies"], "af"))
         .groupBy("ccre_label", maf_bin.alias("maf_bin"))
         .agg(F.count("*").alias("variants"))
         .withColumn("label_share", F.col("variants") / label_total)
@@ -222,13 +207,9 @@ def frequency_spectrum_by_label(spark: SparkSession, tables_dir: str) -> DataFra
 def evidence_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each kind of experimental evidence supports the variants of each element class."""
     tables = Tables(spark, tables_dir)
-    variants = distinct_complete(tables["block_variants"], *VARIANT)
-    labelled = with_each_label(variants, tables["regulatory_elements"])
-    evidence = best_evidence(
-        tables["regulatory_evidence"], tables["rsid_crosswalk"], *EVIDENCE_FLAGS
-    ).withColumn("reached", F.lit(True))
+    evidence = tables["regulatory_evidence"].withColumn("reached", F.lit(True))
     return (
-        join_lookup(labelled, evidence, ["variant_id"])
+        _by_label(tables, best_evidence(evidence, tables["rsid_crosswalk"], "reached", *EVIDENCE_FLAGS))
         .groupBy("ccre_label")
         .agg(
             F.count("*").alias("variants"),
@@ -240,3 +221,12 @@ def evidence_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .withColumn("qtl_rate", F.try_divide("with_qtl", "with_evidence"))
     )
+
+
+def _by_label(tables: Tables, answers: Side) -> DataFrame:
+    """Each distinct variant with its answers, once per ``ccre_label`` that covers it, or 'none'."""
+    listed, elements = tables["block_variants"], tables["regulatory_elements"]
+    classes = Coverage.of_tracks(elements, distinct_names(elements, "ccre_label"), "ccre_label")
+    variants = with_best(Side(classes.slot_lists(listed, VARIANT), like=listed), answers)
+    labelled = classes.named(variants.withColumn("slot", F.explode_outer("slots")), "ccre_label")
+    return labelled.withColumn("ccre_label", or_default("ccre_label", "none"))

@@ -5,15 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from varloom.functions.overlaps import has_slot
 from varloom.functions.values import or_default, total
 from varloom.operators import lookups
 from varloom.operators.clumping import with_leads
-from varloom.operators.cooccurrence import with_each_slot
-from varloom.operators.coverage import with_cover_flags, with_profile
-from varloom.operators.joins import join_lookup
-from varloom.operators.names import small_table, with_slots
-from varloom.operators.variants import distinct_complete
+from varloom.operators.keyed import Side
+from varloom.operators.names import small_table
 from varloom.schema import EVIDENCE_FLAGS, VARIANT
 from varloom.session import materialize
 from varloom.sources.tables import Tables
@@ -22,26 +18,21 @@ from varloom.sources.tables import Tables
 def top_variants_per_block(spark: SparkSession, tables_dir: str, per_block: int = 10) -> DataFrame:
     """Each block's variants with the most lines of support, of three by position and four by id."""
     tables = Tables(spark, tables_dir)
-    positional = {
-        "is_open": tables.open_chromatin,
-        "is_conserved": tables.conserved_regions,
-        "in_element": tables["regulatory_elements"],
-    }
-    variants = distinct_complete(tables["block_variants"], "block_id", *VARIANT)
-    facts = lookups.side_by_side(
-        lookups.best_evidence(
-            tables["regulatory_evidence"], tables["rsid_crosswalk"], *EVIDENCE_FLAGS
-        ),
+    listed, positional = tables["block_variants"], tables.open_or_conserved + tables.in_element
+    evidence = tables["regulatory_evidence"].where(" OR ".join(EVIDENCE_FLAGS))
+    variants = lookups.with_best(
+        Side(positional.flags(listed, ["block_id", *VARIANT]), like=listed),
+        lookups.best_evidence(evidence, tables["rsid_crosswalk"], *EVIDENCE_FLAGS),
         lookups.best_scores(tables["missense_scores"]),
     )
-    support = total(or_default(name, False).cast("int") for name in (*positional, *EVIDENCE_FLAGS))
+    facts = (*positional.names, *EVIDENCE_FLAGS)
+    support = total(or_default(name, False).cast("int") for name in facts)
     # Spark applies the rank limit in every task before the shuffle, so a large block stays small.
     best_first = Window.partitionBy("block_id").orderBy(
         F.desc("support"), F.desc("am_pathogenicity"), "pos", "chrom", "variant_id"
     )
     return (
-        join_lookup(with_cover_flags(variants, **positional), facts, ["variant_id"])
-        .select("block_id", *VARIANT, support.alias("support"), lookups.filled_pathogenicity())
+        variants.select("block_id", *VARIANT, support.alias("support"), lookups.filled_pathogenicity())
         .withColumn("block_rank", F.row_number().over(best_first))
         .where(F.col("block_rank") <= per_block)
         .select("block_id", "block_rank", *VARIANT, "support", "am_pathogenicity")
@@ -55,8 +46,7 @@ def clump_lead_variants(
     tables = Tables(spark, tables_dir)
     strong = tables["regulatory_evidence"].where(F.col("evidence_score").between(min_score, 1))
     scores = lookups.best_evidence(strong, tables["rsid_crosswalk"], "evidence_score")
-    scored = join_lookup(tables["block_variants"], scores, ["variant_id"], "inner")
-    candidates = distinct_complete(scored, "block_id", *VARIANT, "evidence_score")
+    candidates = lookups.answered(tables["block_variants"], ["block_id", *VARIANT], scores)
     is_lead = (F.col("lead_pos") == F.col("pos")) & (F.col("lead_id") == F.col("variant_id"))
     return with_leads(candidates, "evidence_score", reach).withColumn("is_lead", is_lead)
 
@@ -64,25 +54,30 @@ def clump_lead_variants(
 def greedy_cell_type_panel(spark: SparkSession, tables_dir: str, panel_size: int = 10) -> DataFrame:
     """Choose, one by one, the cell types whose open chromatin adds most trait-linked variants.
 
-    Variants with equal profiles are merged once, so each choice scans only distinct profiles.
+    Variants that are open in the same cell types are merged once, before the choices begin.
     """
     tables = Tables(spark, tables_dir)
     names = tables.cell_types
-    linked = lookups.trait_linked_ids(tables["regulatory_evidence"], tables["rsid_crosswalk"])
-    targets = join_lookup(tables["block_variants"], linked, ["variant_id"], "left_semi")
-    targets = materialize(distinct_complete(targets, *VARIANT), "targets")
-    profiles = with_profile(targets, with_slots(tables["track_intervals"], names), len(names))
-    uncovered = materialize(profiles.groupBy("profile").count(), "profiles")
+    linked = lookups.trait_links(tables["regulatory_evidence"], tables["rsid_crosswalk"])
+    targets = materialize(lookups.answered(tables["block_variants"], VARIANT, linked), "targets")
+    kinds = tables.coverage(names).slot_lists(targets, VARIANT).groupBy("slots").count()
+    kinds = materialize(kinds, "kinds")
 
-    all_targets, covered, picks = targets.count(), 0, []
+    all_targets, covered, chosen, picks = targets.count(), 0, [], []
     while len(picks) < panel_size:
-        gains = with_each_slot(uncovered, len(names)).groupBy("slot").agg(F.sum("count").alias("gain"))
-        best = gains.orderBy(F.desc("gain"), "slot").first()
+        best = (
+            kinds.where(~F.arrays_overlap("slots", F.lit(chosen)))
+            .select(F.explode("slots").alias("slot"), "count")
+            .groupBy("slot")
+            .agg(F.sum("count").alias("gain"))
+            .orderBy(F.desc("gain"), "slot")
+            .first()
+        )
         if best is None:
             break
         covered += best.gain
-        picks.append((len(picks) + 1, names[best.slot], best.gain, covered, covered / all_targets))
-        uncovered = uncovered.where(~has_slot(best.slot))
+        chosen.append(best.slot)
+        picks.append((len(chosen), names[best.slot], best.gain, covered, covered / all_targets))
     return small_table(
         spark,
         picks,

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.operators.cooccurrence import with_each_slot
-from varloom.operators.coverage import site_profiles, with_cover_flags
-from varloom.operators.joins import join_lookup
-from varloom.operators.lookups import best_frequencies
-from varloom.operators.names import distinct_names, slot_table, with_slots
-from varloom.operators.variants import distinct_complete
-from varloom.schema import FREQUENCY_COLUMNS, POPULATIONS, SITE, VARIANT
+from varloom.functions.depths import SLOTS
+from varloom.functions.values import null_free
+from varloom.operators.coverage import Coverage
+from varloom.operators.keyed import Side
+from varloom.operators.lookups import best_frequencies, with_best
+from varloom.operators.names import distinct_names, slot_table
+from varloom.schema import CONSERVATION_TRACKS, FREQUENCY_COLUMNS, POPULATIONS, SITE, VARIANT
 from varloom.sinks.outputs import Outputs
 from varloom.sources.tables import Tables
 
@@ -35,18 +35,9 @@ def approx_variants_per_track(
     Stores one sketch per track and chromosome; ``estimate_variants`` unites any choice of them.
     """
     tables = Tables(spark, tables_dir)
-    variants = tables["block_variants"]
-    covered = join_lookup(
-        distinct_complete(variants, *VARIANT),
-        _covered_sites(variants, tables["track_intervals"], tables.tracks),
-        SITE,
-        "inner",
-    )
-    sketches = (
-        _with_each_track(covered.withColumn("key", F.xxhash64(*VARIANT)), tables.tracks)
-        .groupBy("track", "chrom")
-        .agg(F.hll_sketch_agg("key", COUNT_SKETCH_BITS).alias("sketch"))
-    )
+    keys = _covered_keys(tables["block_variants"], VARIANT, tables.coverage(tables.tracks))
+    sketch = F.hll_sketch_agg("key", COUNT_SKETCH_BITS)
+    sketches = keys.groupBy("track", "chrom").agg(sketch.alias("sketch"))
     stored = Outputs(spark, output).table("variant_sketches").write(sketches).read()
     at_both_grains = stored.selectExpr(
         "track", "stack(2, 'chrom', chrom, 'genome', '*') AS (grain, chrom)", "sketch"
@@ -74,16 +65,16 @@ def approx_track_similarity(
 
 def sketch_tracks(variants: DataFrame, intervals: DataFrame) -> DataFrame:
     """``(track, sketch)``: a theta sketch of the variant sites that each track covers, if any."""
-    tracks = distinct_names(intervals, "track")
-    sites = _covered_sites(variants, intervals, tracks).withColumn("key", F.xxhash64(*SITE))
+    coverage = Coverage.of_tracks(intervals, distinct_names(intervals, "track"))
     sketch = F.theta_sketch_agg("key", SITE_SKETCH_BITS)
-    return _with_each_track(sites, tracks).groupBy("track").agg(sketch.alias("sketch"))
+    return _covered_keys(variants, SITE, coverage).groupBy("track").agg(sketch.alias("sketch"))
 
 
 def compare_sketches(sketches: DataFrame) -> DataFrame:
     """``approx_jaccard`` for every two track sketches. It is exact while their union is small."""
     tracks = distinct_names(sketches, "track")
-    numbered = with_slots(sketches, tracks).select("slot", "track", "sketch")
+    slots = F.broadcast(slot_table(sketches.sparkSession, tracks))
+    numbered = sketches.join(slots, "track").select("slot", "track", "sketch")
     later_slots = F.sequence(F.col("slot_a") + 1, F.lit(len(tracks)))
     pairs = (
         numbered.toDF("slot_a", "track_a", "sketch_a")
@@ -103,14 +94,14 @@ def approx_frequency_quantiles(
 ) -> DataFrame:
     """Estimate each population's frequency quantiles, inside and outside conserved regions."""
     tables = Tables(spark, tables_dir)
-    variants = with_cover_flags(
-        distinct_complete(tables["block_variants"], *VARIANT), is_conserved=tables.conserved_regions
-    )
+    listed = tables["block_variants"]
+    conserved = Coverage.of_groups(tables["track_intervals"], is_conserved=CONSERVATION_TRACKS)
     frequencies = best_frequencies(tables["allele_frequencies"], *FREQUENCY_COLUMNS)
     quantiles = F.percentile_approx("value", [pct / 100 for pct in percents], QUANTILE_ACCURACY)
     labelled = F.arrays_zip(F.lit(list(percents)).alias("pct"), "approx_frequency")
     return (
-        join_lookup(variants, frequencies.toDF("variant_id", *POPULATIONS), ["variant_id"], "inner")
+        with_best(Side(conserved.flags(listed, VARIANT), like=listed), frequencies, how="inner")
+        .withColumnsRenamed(dict(zip(FREQUENCY_COLUMNS, POPULATIONS)))
         .unpivot("is_conserved", list(POPULATIONS), "population", "value")
         .where(F.col("value").isNotNull())
         .groupBy("population", "is_conserved")
@@ -120,10 +111,7 @@ def approx_frequency_quantiles(
     )
 
 
-def _covered_sites(variants: DataFrame, intervals: DataFrame, tracks: Sequence[str]) -> DataFrame:
-    return site_profiles(variants, with_slots(intervals, tracks), len(tracks))
-
-
-def _with_each_track(profiles: DataFrame, tracks: Sequence[str]) -> DataFrame:
-    names = slot_table(profiles.sparkSession, tracks)
-    return with_each_slot(profiles, len(tracks)).join(F.broadcast(names), "slot")
+def _covered_keys(variants: DataFrame, columns: Sequence[str], coverage: Coverage) -> DataFrame:
+    """A hash of ``columns`` as ``key``, once per covering ``track``. Sketches ignore repeats."""
+    keys = variants.where(null_free(*columns)).select(*SITE, F.xxhash64(*columns).alias("key"))
+    return coverage.named(coverage.measure(keys, SLOTS).withColumn("slot", F.explode("slots")))

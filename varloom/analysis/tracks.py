@@ -8,86 +8,60 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.functions.overlaps import count_slots, slot_bits, unite_profiles
-from varloom.functions.values import or_default
-from varloom.operators.cooccurrence import co_occurrence_matrix, slot_totals, track_pairs
-from varloom.operators.coverage import depth_steps, site_profiles, with_profile
-from varloom.operators.intervals import sound_intervals
-from varloom.operators.names import slot_table, small_table, with_slots
-from varloom.operators.running import (
-    merge_intervals,
-    running_max,
-    running_sum,
-    running_xor,
-    with_running,
+from varloom.functions.profiles import count_slots
+from varloom.operators.cooccurrence import (
+    shared_bases,
+    shared_rows,
+    shared_rows_matrix,
+    track_pairs,
 )
-from varloom.operators.variants import distinct_complete
+from varloom.operators.intervals import sound_intervals
+from varloom.operators.names import slot_table, small_table
+from varloom.operators.sweeps import slot_extents, united_intervals
 from varloom.schema import INTERVAL, VARIANT
-from varloom.session import materialize
 from varloom.sources.tables import Tables
 
 
 def track_coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per track: its intervals, the runs and bases they cover, their deepest pile, variants hit."""
     tables = Tables(spark, tables_dir)
-    intervals = sound_intervals(with_slots(tables["track_intervals"], tables.tracks))
-    steps = depth_steps(intervals, "slot", "chrom")
-    steps = with_running(steps, ["slot", "chrom"], ["at"], before=running_sum("step"))
-    before, after = F.col("before"), F.col("before") + F.col("step")
-    opens, closes = (before == 0) & (after > 0), (before > 0) & (after == 0)
-    sweeps = steps.groupBy("slot").agg(
-        F.count_if(opens).alias("merged_runs"),
-        F.sum(F.when(opens, -F.col("at")).when(closes, F.col("at"))).alias("bases_covered"),
-        F.max(after).cast("int").alias("max_depth"),
-    )
-    rows = intervals.groupBy("slot").agg(F.count("*").alias("interval_rows"))
-    hits = slot_totals(_variant_profiles(tables), len(tables.tracks), sums=["weight"])
-    measures = ["interval_rows", "merged_runs", "bases_covered", "max_depth", "variants_covered"]
+    variants = tables["block_variants"]
+    coverage = tables.coverage(tables.tracks).prepared_for(variants)
+    rows = sound_intervals(coverage.intervals).groupBy("slot").agg(F.count("*").alias("intervals"))
+    hits = coverage.slot_lists(variants, VARIANT).select(F.explode("slots").alias("slot"))
     return (
         slot_table(spark, tables.tracks)
         .join(rows, "slot", "left")
-        .join(sweeps, "slot", "left")
-        .join(hits.withColumnRenamed("weight", "variants_covered"), "slot", "left")
-        .select("track", *(or_default(name, 0) for name in measures))
+        .join(slot_extents(coverage), "slot", "left")
+        .join(hits.groupBy("slot").count(), "slot", "left")
+        .selectExpr(
+            "track",
+            "intervals AS interval_rows",
+            "runs AS merged_runs",
+            "bases AS bases_covered",
+            "int(deepest) AS max_depth",
+            "count AS variants_covered",
+        )
+        .fillna(0)
     )
 
 
 def consensus_open_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The peaks of all cell types united into regions, with the support behind each."""
     tables = Tables(spark, tables_dir)
-    slots = len(tables.cell_types)
-    peaks = sound_intervals(with_slots(tables["track_intervals"], tables.cell_types)).select(
-        *INTERVAL, F.lit(1).alias("interval_rows"), F.array(*slot_bits(slots)).alias("profile")
-    )
-    regions = merge_intervals(
-        peaks, interval_rows=F.sum("interval_rows"), profile=unite_profiles(slots)
+    return united_intervals(tables.coverage(tables.cell_types)).select(
+        *INTERVAL,
+        F.col("members").alias("interval_rows"),
+        count_slots(len(tables.cell_types)).alias("open_cell_types"),
     )
-    return regions.select(*INTERVAL, "interval_rows", count_slots(slots).alias("open_cell_types"))
 
 
 def track_base_jaccard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every two tracks that share a base: the bases they share, and their Jaccard index.
-
-    The genome is cut wherever a track turns on or off, and each piece counts by its length.
-    """
+    """For every two tracks that share a base: the bases they share, and their Jaccard index."""
     tables = Tables(spark, tables_dir)
-    intervals = sound_intervals(with_slots(tables["track_intervals"], tables.tracks))
-    toggles = {f"word{word}": bits for word, bits in enumerate(slot_bits(len(tables.tracks)))}
-    cuts = (
-        merge_intervals(intervals, ["slot"])
-        .withColumn("at", F.explode(F.array("start_pos", "end_pos")))
-        .groupBy("chrom", "at")
-        .agg(*(F.bit_xor(bits).alias(word) for word, bits in toggles.items()))
-    )
-    active = {f"active_{word}": running_xor(word) for word in toggles}
-    pieces = with_running(
-        materialize(cuts, "cuts"), ["chrom"], ["at"], since=running_max("at"), **active
-    ).select(F.array(*active).alias("profile"), (F.col("at") - F.col("since")).alias("weight"))
-    covered = pieces.where(count_slots(len(tables.tracks)) > 0)
-
     union = F.col("size_a") + F.col("size_b") - F.col("shared")
     return (
-        track_pairs(covered, tables.tracks)
+        track_pairs(shared_bases(tables.coverage(tables.tracks)), tables.tracks)
         .where(F.col("shared") > 0)
         .select(
             "track_a",
@@ -107,7 +81,8 @@ def track_annotation_correlation(spark: SparkSession, tables_dir: str) -> DataFr
         F.col(name).cast("decimal(18, 0)") for name in ("everything", "size_a", "size_b", "shared")
     )
     spread = F.sqrt((a * (n - a)).cast("double") * (b * (n - b)).cast("double"))
-    return track_pairs(_variant_profiles(tables), tables.tracks).select(
+    profiles = tables.coverage(tables.tracks).profiles(tables["block_variants"], VARIANT)
+    return track_pairs(shared_rows(profiles, len(tables.tracks)), tables.tracks).select(
         "track_a",
         "track_b",
         F.col("size_a").alias("covered_a"),
@@ -121,9 +96,8 @@ def cell_type_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A complete-linkage hierarchy of cell types by the variant sites they share, as its merges."""
     tables = Tables(spark, tables_dir)
     names = tables.cell_types
-    slotted = with_slots(tables["track_intervals"], names)
-    sites = site_profiles(tables["block_variants"], slotted, len(names))
-    shared, _ = co_occurrence_matrix(sites.withColumn("weight", F.lit(1)), len(names))
+    sites = tables.coverage(names).covered(tables["block_variants"])
+    shared, _ = shared_rows_matrix(sites, len(names))
 
     used = np.flatnonzero(shared.diagonal())
     shared = shared[np.ix_(used, used)]
@@ -147,10 +121,3 @@ def _complete_linkage(similarity: np.ndarray, names: Sequence[str]) -> Iterator[
         yield merge_no, names[a], names[b], float(similarity[a, b]), members[a]
         similarity[a, :] = similarity[:, a] = np.minimum(similarity[a], similarity[b])
         similarity[b, :] = similarity[:, b] = -1
-
-
-def _variant_profiles(tables: Tables) -> DataFrame:
-    """The profile over all tracks of every distinct variant, covered or not, with weight 1."""
-    variants = distinct_complete(tables["block_variants"], *VARIANT)
-    slotted = with_slots(tables["track_intervals"], tables.tracks)
-    return with_profile(variants, slotted, len(tables.tracks)).withColumn("weight", F.lit(1))

@@ -6,13 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varloom.functions.values import null_free, or_default, total
-from varloom.operators.cooccurrence import slot_totals
-from varloom.operators.coverage import with_cover_flags, with_profile
-from varloom.operators.joins import join_lookup
-from varloom.operators.lookups import best_frequencies, side_by_side, trait_linked_ids
-from varloom.operators.names import slot_table, with_slots
-from varloom.operators.running import running_sum, with_running
-from varloom.operators.variants import distinct_complete
+from varloom.operators.joins import join_listing, tasks_for
+from varloom.operators.keyed import Side
+from varloom.operators.lookups import answered, best_frequencies, trait_links, with_best
 from varloom.schema import VARIANT
 from varloom.session import materialize
 from varloom.sources.tables import Tables
@@ -20,9 +16,10 @@ from varloom.sources.tables import Tables
 # A variant's frequency bin is the number of these that its frequency reaches.
 FREQUENCY_BIN_EDGES = (0.001, 0.01, 0.05, 0.2)
 
-# A draw is ordered in 2 ** DRAW_CHUNK_BITS equal chunks per stratum.
-DRAW_CHUNK_BITS = 10
+# A stratum's draw is put in order in about this many chunks per task.
+DRAW_CHUNKS_PER_TASK = 2
 
+_STRATUM = ("chrom", "frequency_bin", "in_element")
 _CELLS = ("positive_in", "negative_in", "positive_out", "negative_out")
 
 
@@ -32,22 +29,31 @@ def qtl_track_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     Variants of one block are not independent, so the jackknife leaves out whole blocks.
     """
     tables = Tables(spark, tables_dir)
-    slots = len(tables.tracks)
-    variants = distinct_complete(tables["block_variants"], "block_id", *VARIANT)
-    variants = with_profile(variants, with_slots(tables["track_intervals"], tables.tracks), slots)
-    linked = trait_linked_ids(tables["regulatory_evidence"], tables["rsid_crosswalk"])
-    profiles = materialize(
-        join_lookup(variants, linked, ["variant_id"])
-        .groupBy("block_id", "profile")
-        .agg(F.count("qtl").alias("positive_in"), F.count_if(F.isnull("qtl")).alias("negative_in")),
-        "profiles",
+    coverage, columns = tables.coverage(tables.tracks), ["block_id", *VARIANT]
+    listed = tables["block_variants"]
+    linked = trait_links(tables["regulatory_evidence"], tables["rsid_crosswalk"])
+    # The few linked variants are counted a second time, which saves joining all the others by id.
+    positives = materialize(answered(listed, columns, linked), "positives")
+    both = positives.union(listed.select(*columns, F.lit(False)))
+    # One further slot, which every variant gets, counts the variants of the whole block.
+    whole_block = coverage.slots
+    counts = materialize(
+        coverage.slot_lists(both, both.columns)
+        .withColumn("slot", F.explode(F.array_append("slots", whole_block)))
+        .groupBy("block_id", "slot")
+        .agg(
+            F.count_if("qtl").alias("positive_in"),
+            (F.count_if(~F.col("qtl")) - F.count_if("qtl")).alias("negative_in"),
+        ),
+        "counts",
     )
     # Every block counts for every track, also where the track covers none of its variants.
     per_block = (
-        profiles.groupBy("block_id")
-        .agg(F.sum("positive_in").alias("positive"), F.sum("negative_in").alias("negative"))
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-        .join(slot_totals(profiles, slots, _CELLS[:2], ["block_id"]), ["block_id", "slot"], "left")
+        counts.where(F.col("slot") == whole_block)
+        .selectExpr("block_id", "positive_in AS positive", "negative_in AS negative")
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(whole_block))))
+        .where(F.col("slot") < whole_block)
+        .join(counts, ["block_id", "slot"], "left")
         .withColumns({name: or_default(name, 0) for name in _CELLS[:2]})
         .withColumn("positive_out", F.col("positive") - F.col("positive_in"))
         .withColumn("negative_out", F.col("negative") - F.col("negative_in"))
@@ -63,7 +69,7 @@ def qtl_track_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("slot", *_CELLS)
         .agg(F.sqrt((F.count("*") - 1) * F.var_pop("left_out")).alias("std_error"))
         .where(F.col("positive_in") + F.col("negative_in") > 0)
-        .join(F.broadcast(slot_table(spark, tables.tracks)), "slot")
+        .transform(coverage.named)
         .select("track", *_CELLS, _log_odds(*map(F.col, _CELLS)).alias("log_odds"), "std_error")
     )
 
@@ -81,35 +87,46 @@ def matched_control_variants(spark: SparkSession, tables_dir: str, seed: int = 0
     n-th case gets the n-th candidate. No candidate serves twice, and the draw repeats exactly.
     """
     tables = Tables(spark, tables_dir)
-    variants = with_cover_flags(
-        distinct_complete(tables["block_variants"], *VARIANT),
-        in_element=tables["regulatory_elements"],
-    )
-    facts = side_by_side(
+    listed = tables["block_variants"]
+    variants = with_best(
+        Side(tables.in_element.flags(listed, VARIANT), like=listed),
         best_frequencies(tables["allele_frequencies"], "af"),
-        trait_linked_ids(tables["regulatory_evidence"], tables["rsid_crosswalk"]),
+        trait_links(tables["regulatory_evidence"], tables["rsid_crosswalk"]),
     )
     frequency_bin = total((F.col("af") >= edge).cast("int") for edge in FREQUENCY_BIN_EDGES)
-    pool = join_lookup(variants, facts.where(null_free("af")), ["variant_id"], "inner").select(
+    pool = variants.where(null_free("af")).select(
         *VARIANT,
         frequency_bin.alias("frequency_bin"),
         "in_element",
         F.col("qtl").isNotNull().alias("is_case"),
-        F.xxhash64(F.lit(seed), *VARIANT).alias("lot"),
-    )
-    stratum = ["chrom", "frequency_bin", "in_element"]
-    queued = with_running(
-        materialize(pool, "pool"),
-        [*stratum, "is_case"],
-        ["lot", "pos", "variant_id"],
-        chunk=F.shiftright("lot", 64 - DRAW_CHUNK_BITS),
-        turn=running_sum(F.lit(1)),
     )
+    queued = _queued(materialize(pool, "pool"), seed)
     controls = queued.where("NOT is_case").selectExpr(
-        *stratum, "turn", "pos AS control_pos", "variant_id AS control_id"
+        *_STRATUM, "turn", "pos AS control_pos", "variant_id AS control_id"
     )
     return (
         queued.where("is_case")
-        .join(controls, [*stratum, "turn"], "left")
+        .join(controls, ["turn", *_STRATUM], "left")
         .select(*VARIANT, "frequency_bin", "in_element", "control_pos", "control_id")
     )
+
+
+def _queued(pool: DataFrame, seed: int) -> DataFrame:
+    """Number the cases and the candidates of each stratum in a seeded random order, as ``turn``.
+
+    A stratum is too large for one task, so it is numbered in chunks. Chunks of candidates that
+    begin after the last case's turn would not be drawn from, and are not sorted at all.
+    """
+    lot = F.xxhash64(F.lit(seed), *VARIANT)
+    pool = pool.withColumn("chunk", F.pmod(lot, DRAW_CHUNKS_PER_TASK * tasks_for(pool)))
+    chunk = [*_STRATUM, "is_case", "chunk"]
+    so_far = F.sum("count").over(Window.partitionBy(*_STRATUM, "is_case").orderBy("chunk"))
+    cases = F.sum(F.when(F.col("is_case"), F.col("count"))).over(Window.partitionBy(*_STRATUM))
+    chunks = (
+        pool.groupBy(*chunk)
+        .count()
+        .select(*chunk, (so_far - F.col("count")).alias("before"), cases.alias("cases"))
+        .where("before < cases")
+    )
+    place = F.row_number().over(Window.partitionBy(*chunk).orderBy(lot, "pos", "variant_id"))
+    return join_listing(pool, chunks, chunk, "inner").withColumn("turn", F.col("before") + place)

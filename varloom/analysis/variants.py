@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from varloom.functions.overlaps import count_slots
 from varloom.functions.values import ascii_upper, null_free, or_default
 from varloom.functions.variants import is_bases
 from varloom.operators import lookups
-from varloom.operators.context import CONSERVATION_FLAGS, with_site_context
-from varloom.operators.coverage import site_profiles, with_cover_flags
-from varloom.operators.intervals import join_covering
+from varloom.operators.context import CONSERVATION_FLAGS, variant_context
+from varloom.operators.intervals import join_overlapping
 from varloom.operators.joins import join_lookup
-from varloom.operators.names import counted_tracks, small_table, with_slots
-from varloom.operators.variants import distinct_complete
+from varloom.operators.keyed import Side
+from varloom.operators.names import counted_tracks, small_table
 from varloom.schema import (
     CHANGE,
     EVIDENCE_FLAGS,
@@ -24,6 +22,7 @@ from varloom.schema import (
     SITE,
     VARIANT,
 )
+from varloom.session import materialize
 from varloom.sinks.outputs import Outputs
 from varloom.sources.tables import Tables
 
@@ -38,20 +37,16 @@ def one_row_per_variant(
     Numbers take their greatest valid value and flags are true if any source row says so.
     """
     tables = Tables(spark, tables_dir)
-    variants = with_site_context(
-        distinct_complete(tables["block_variants"], *VARIANT),
-        tables["track_intervals"],
-        tables.cell_types,
-        tables["regulatory_elements"],
+    listed, evidence = tables["block_variants"], tables["regulatory_evidence"]
+    variants = variant_context(
+        listed, tables["track_intervals"], tables.cell_types, tables["regulatory_elements"]
     )
-    facts = lookups.side_by_side(
+    rows = lookups.with_best(
+        Side(variants, like=listed),
         lookups.best_frequencies(tables["allele_frequencies"], *FREQUENCY_COLUMNS),
-        lookups.best_evidence(
-            tables["regulatory_evidence"], tables["rsid_crosswalk"], *EVIDENCE_FLAGS
-        ),
+        lookups.best_evidence(evidence, tables["rsid_crosswalk"], *EVIDENCE_FLAGS),
         lookups.best_scores(tables["missense_scores"]),
-    )
-    rows = join_lookup(variants, facts, ["variant_id"]).select(
+    ).select(
         *VARIANT,
         "open_cell_types",
         *CONSERVATION_FLAGS,
@@ -66,22 +61,23 @@ def one_row_per_variant(
 def cell_type_specific_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The variants in open chromatin of exactly one cell type, with its strongest peak there."""
     tables = Tables(spark, tables_dir)
-    tracks, cell_types = counted_tracks(tables.cell_types), len(tables.cell_types)
-    is_conserved = count_slots(len(tracks)) > count_slots(cell_types)
-    sites = (
-        site_profiles(tables["block_variants"], with_slots(tables["track_intervals"], tracks), len(tracks))
-        .where(count_slots(cell_types) == 1)
-        .select(*SITE, is_conserved.alias("is_conserved"))
-    )
-    score = F.when(~F.isnan("peak_score"), F.col("peak_score"))
-    peaks = tables.open_chromatin.groupBy("track", *INTERVAL).agg(F.max(score).alias("score"))
+    cell_types = len(tables.cell_types)
+    coverage = tables.coverage(counted_tracks(tables.cell_types))
+    # Slots come in order, and those of the conservation tracks follow the cell types.
     specific = (
-        join_covering(sites, peaks)
-        .groupBy(*SITE, "track", "is_conserved")
-        .agg(F.max("score").alias("best_peak_score"))
+        coverage.slot_lists(tables["block_variants"], VARIANT)
+        .where(f"get(slots, 0) < {cell_types} AND (get(slots, 1) < {cell_types}) IS NOT TRUE")
+        .selectExpr(*VARIANT, "slots[0] AS slot", f"array_max(slots) >= {cell_types} AS is_conserved")
+    )
+    specific = materialize(coverage.named(specific), "specific")
+    bases = specific.selectExpr("track", "chrom", "pos - 1 AS start_pos", "pos AS end_pos")
+    peaks = tables["track_intervals"].where(~F.isnan("peak_score"))
+    scores = (
+        join_overlapping(bases.distinct(), peaks.select("track", *INTERVAL, "peak_score"), ["track"])
+        .groupBy("chrom", F.col("end_pos").alias("pos"))
+        .agg(F.max("peak_score").alias("best_peak_score"))
     )
-    variants = distinct_complete(tables["block_variants"], *VARIANT)
-    return join_lookup(variants, specific, SITE, "inner").select(
+    return join_lookup(specific, scores, SITE).select(
         *VARIANT, "track", "best_peak_score", "is_conserved"
     )
 
@@ -94,11 +90,7 @@ def neighbourhood_annotation_counts(
     Blocks are cut into stretches, and each stretch also sees the sites just beyond its borders.
     """
     tables = Tables(spark, tables_dir)
-    sites = with_cover_flags(
-        distinct_complete(tables["block_variants"], "block_id", *SITE),
-        is_open=tables.open_chromatin,
-        is_conserved=tables.conserved_regions,
-    )
+    sites = tables.open_or_conserved.flags(tables["block_variants"], ["block_id", *SITE])
     pos, stretch_bits = F.col("pos"), (16 * reach).bit_length()
     stretches = F.sequence(
         F.shiftright(pos - reach, stretch_bits), F.shiftright(pos + reach, stretch_bits)
@@ -131,23 +123,23 @@ def block_annotation_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     A variant that two blocks list counts in both, but only once at the coarser grains.
     """
     tables = Tables(spark, tables_dir)
+    listed = tables["block_variants"]
+    listings = (tables.open_or_conserved + tables.in_element).flags(listed, ["block_id", *VARIANT])
+    scored = lookups.presence(lookups.valid_scores(tables["missense_scores"]), "is_scored")
     # A variant has at most one row per block here; its first stands for it at coarser grains.
-    first_block = F.min("block_id").over(Window.partitionBy(*VARIANT))
-    listings = distinct_complete(tables["block_variants"], "block_id", *VARIANT)
-    listings = with_cover_flags(
-        listings.withColumn("is_first", F.col("block_id") == first_block),
-        open=tables.open_chromatin,
-        conserved=tables.conserved_regions,
-        element=tables["regulatory_elements"],
-    )
-    scored = lookups.best_scores(tables["missense_scores"]).withColumn("scored", F.lit(True))
-    counts = {"variants": F.count("*")} | {
-        f"{kind}_variants": F.count_if(kind) for kind in ("open", "conserved", "element", "scored")
+    by_block = Window.partitionBy("pos", "chrom", "variant_id").orderBy("block_id")
+    counts = {
+        "variants": F.count("*"),
+        "open_variants": F.count_if("is_open"),
+        "conserved_variants": F.count_if("is_conserved"),
+        "element_variants": F.count_if("in_element"),
+        "scored_variants": F.count_if("is_scored"),
     }
     genome = small_table(spark, [("genome", "*", "*")], "grain string, chrom string, block_id string")
     grains = "stack(3, 'block', chrom, block_id, 'chrom', chrom, '*', 'genome', '*', '*')"
     return (
-        join_lookup(listings, scored, ["variant_id"])
+        lookups.with_best(Side(listings, like=listed), scored)
+        .withColumn("is_first", F.row_number().over(by_block) == 1)
         .groupBy("chrom", "block_id", "is_first")
         .agg(*(count.alias(name) for name, count in counts.items()))
         .selectExpr(f"{grains} AS (grain, chrom, block_id)", "is_first", *counts)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -115,3 +116,8 @@ class Files:
             raise FileExistsError(path)
         system.mkdirs(located)
         system.deleteOnExit(located)
+
+
+def literal_path(path: str) -> str:
+    """A path for Spark's readers, which would otherwise take some characters as wildcards."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(path))

@@ -49,7 +49,8 @@ def ascii_lower(text: Column | str) -> Column:
 
 def breaks_a_line(*names: str) -> Column:
     """True where a column holds a tab or line break, and so cannot be a field of a text file."""
-    return F.concat_ws("", *names).rlike(r"[\t\n\r]")
+    tests = (f"contains({name}, '\\{mark}')" for name in names for mark in "tnr")
+    return F.expr(" OR ".join(tests))
 
 
 def utc_day(timestamp: str) -> Column:
@@ -62,8 +63,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(value: bool | int | float | str) -> str:
+def literal(value: bool | int | float | str | None) -> str:
     """A value as SQL text."""
+    if value is None:
+        return "NULL"
     if isinstance(value, str):
         return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
     return f"{value!r}D" if isinstance(value, float) else str(value)

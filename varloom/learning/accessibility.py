@@ -11,12 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.functions.overlaps import count_slots
+from varloom.functions.profiles import count_slots, unpack_profiles
 from varloom.learning.kmeans import fit_clusters
-from varloom.operators.cooccurrence import co_occurrence_matrix, profile_unpacker
-from varloom.operators.coverage import site_profiles, with_profile
-from varloom.operators.names import small_table, with_slots
-from varloom.operators.variants import distinct_complete
+from varloom.operators.cooccurrence import shared_rows_matrix
+from varloom.operators.names import small_table
 from varloom.schema import SITE
 from varloom.session import materialize, run_together
 from varloom.sinks.outputs import Outputs
@@ -36,8 +34,7 @@ def learn_accessibility_clusters(
     """Group open sites by k-means on their profiles, and store each cluster's size and mean."""
     tables = Tables(spark, tables_dir)
     names = tables.cell_types
-    slotted = with_slots(tables["track_intervals"], names)
-    sites = materialize(site_profiles(tables["block_variants"], slotted, len(names)), "profiles")
+    sites = materialize(tables.coverage(names).covered(tables["block_variants"]), "profiles")
     model = fit_clusters(sites, len(names), clusters, seed)
 
     means = [
@@ -61,13 +58,8 @@ def annotation_principal_components(
     """
     tables, outputs = Tables(spark, tables_dir), Outputs(spark, output)
     names = tables.cell_types
-    sites = with_profile(
-        distinct_complete(tables["block_variants"], *SITE),
-        with_slots(tables["track_intervals"], names),
-        len(names),
-    )
-    sites = materialize(sites, "profiles")
-    shared, site_count = co_occurrence_matrix(sites.withColumn("weight", F.lit(1)), len(names))
+    sites = materialize(tables.coverage(names).profiles(tables["block_variants"], SITE), "profiles")
+    shared, site_count = shared_rows_matrix(sites, len(names))
     moments = shared / max(site_count, 1)
     mean = moments.diagonal()
     variances, loadings = _leading_directions(moments - np.outer(mean, mean), components)
@@ -103,14 +95,13 @@ def _leading_directions(covariance: np.ndarray, wanted: int) -> tuple[np.ndarray
 
 
 def _projection(mean: np.ndarray, loadings: np.ndarray, scores: list[str]) -> Column:
-    unpack = profile_unpacker(len(mean))
-
     @F.arrow_udf(", ".join(f"{name} double" for name in scores))
     def project(profiles: pa.Array) -> pa.Array:
         # Adding track by track gives equal profiles equal bits, which a matrix product may not.
-        totals = np.tile(-mean @ loadings, (len(profiles), 1))
-        for is_open, loading in zip(unpack(profiles).T, loadings):
-            totals[is_open == 1] += loading
-        return pa.StructArray.from_arrays(list(totals.T), scores)
+        site, slot = np.nonzero(unpack_profiles(profiles, len(mean)))
+        totals = [
+            np.bincount(site, loading[slot], len(profiles)) - mean @ loading for loading in loadings.T
+        ]
+        return pa.StructArray.from_arrays(totals, scores)
 
     return project("profile")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varloom.operators.cooccurrence import profile_unpacker
+from varloom.functions.profiles import unpack_profiles
 from varloom.session import materialize
 
 SAMPLE_PROFILES = 4_096
@@ -48,12 +48,11 @@ class Clustering:
     def placement(self) -> Column:
         """For ``profile``: its ``cluster_no``, and its ``squared_distance`` to the cluster mean."""
         centres, means = self.centres, self.means
-        unpack, nearest = profile_unpacker(centres.shape[1]), _nearest_finder()
 
         @F.arrow_udf("cluster_no int, squared_distance double")
         def place(profiles: pa.Array) -> pa.Array:
-            points = unpack(profiles)
-            clusters = nearest(points, centres).astype(np.int32)
+            points = unpack_profiles(profiles, centres.shape[1])
+            clusters = _nearest(points, centres).astype(np.int32)
             distances = ((points - means[clusters]) ** 2).sum(axis=1)
             return pa.StructArray.from_arrays([clusters, distances], ["cluster_no", "squared_distance"])
 
@@ -67,7 +66,7 @@ def fit_clusters(sites: DataFrame, slots: int, clusters: int, seed: int = 0) ->
     if not len(points):
         return Clustering(points, weights, points)
     random = np.random.default_rng(seed)
-    on_sample = partial(_tally_maker(), points, weights)
+    on_sample = partial(_tally, points, weights)
     starts = (_lloyd(_seeds(points, weights, clusters, random), on_sample) for _ in range(STARTS))
     best = max(starts, key=lambda start: start.explained)
     return _lloyd(best.centres, partial(_tally_all, profiles))
@@ -89,12 +88,12 @@ def _lloyd(centres: np.ndarray, tally: Tally) -> Clustering:
 def _tally_all(profiles: DataFrame, centres: np.ndarray, previous: np.ndarray) -> np.ndarray:
     """The tally of all profiles. Each task sends only its own few sums into the shuffle."""
     shape = (len(centres), centres.shape[1] + 2)
-    unpack, tally = profile_unpacker(centres.shape[1]), _tally_maker()
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
         for batch in batches:
-            totals += tally(unpack(batch["profile"]), batch["weight"].to_numpy(), centres, previous)
+            points = unpack_profiles(batch["profile"], centres.shape[1]).astype(float)
+            totals += _tally(points, batch["weight"].to_numpy(), centres, previous)
         yield pa.record_batch([np.arange(totals.size), totals.ravel()], names=["cell", "total"])
 
     cells = profiles.mapInArrow(add_up, "cell bigint, total double").groupBy("cell").sum("total")
@@ -114,7 +113,7 @@ def _sample(profiles: DataFrame, slots: int, seed: int) -> tuple[np.ndarray, np.
         return np.zeros((0, slots)), np.zeros(0)
     floor = drawn["priority"][-1].as_py() if drawn.num_rows > SAMPLE_PROFILES else 0.0
     drawn = drawn.slice(0, SAMPLE_PROFILES)
-    points = profile_unpacker(slots)(drawn["profile"].combine_chunks())
+    points = unpack_profiles(drawn["profile"].combine_chunks(), slots)
     return points.astype(float), np.maximum(drawn["weight"].to_numpy(), floor)
 
 
@@ -134,27 +133,16 @@ def _seeds(
     return points[chosen]
 
 
-def _nearest_finder() -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A closure, shipped with tasks, that finds the nearest centre of each point."""
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    # On this grid all sums are exact, so every task decides a close call in the same way.
+    centres = np.rint(centres * 2**16) / 2**16
+    return ((centres**2).sum(axis=1) - 2 * (points @ centres.T)).argmin(axis=1)
 
-    def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        # On this grid all sums are exact, so every task decides a close call in the same way.
-        centres = np.rint(centres * 2**16) / 2**16
-        return ((centres**2).sum(axis=1) - 2 * (points @ centres.T)).argmin(axis=1)
 
-    return nearest
-
-
-def _tally_maker() -> Callable[..., np.ndarray]:
-    """A closure, shipped with tasks, that tallies weighted points."""
-    nearest = _nearest_finder()
-
-    def tally(
-        points: np.ndarray, weights: np.ndarray, centres: np.ndarray, previous: np.ndarray
-    ) -> np.ndarray:
-        clusters = nearest(points, centres)
-        members = (np.arange(len(centres))[:, None] == clusters) * weights.astype(float)
-        moved = clusters != nearest(points, previous)
-        return np.column_stack([members @ points, members.sum(axis=1), members @ moved])
-
-    return tally
+def _tally(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, previous: np.ndarray
+) -> np.ndarray:
+    clusters = _nearest(points, centres)
+    members = (np.arange(len(centres))[:, None] == clusters) * weights.astype(float)
+    moved = clusters != _nearest(points, previous)
+    return np.column_stack([members @ points, members.sum(axis=1), members @ moved])

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from varloom.functions.values import null_free
 from varloom.learning import HELD_OUT_CHROMS
 from varloom.learning.linear import LinearModel
-from varloom.operators.context import CONSERVATION_FLAGS, with_site_context
-from varloom.operators.joins import join_lookup
-from varloom.operators.lookups import best_evidence, best_frequencies
-from varloom.operators.variants import distinct_complete
+from varloom.operators.context import CONSERVATION_FLAGS, variant_context
+from varloom.operators.keyed import Side
+from varloom.operators.lookups import best_evidence, best_frequencies, with_best
 from varloom.schema import LABEL_FLAGS, VARIANT
 from varloom.session import materialize
 from varloom.sinks.outputs import Outputs
@@ -33,13 +32,12 @@ def learn_qtl_probability(
 ) -> DataFrame:
     """Fit and store a logistic model of trait links, and score all variants, tested or not."""
     tables = Tables(spark, tables_dir)
-    described = describe_variants(tables["block_variants"], tables)
     labels = best_evidence(tables["regulatory_evidence"], tables["rsid_crosswalk"], "qtl")
-    variants = materialize(join_lookup(described, labels, ["variant_id"]), "features")
+    facts = materialize(_variant_facts(tables["block_variants"], tables, labels), "facts")
+    variants = facts.withColumns(_features())
     held_out = F.col("chrom").isin(*HELD_OUT_CHROMS)
 
-    features = [name for name in described.columns if name not in VARIANT]
-    model = _fit(variants.where(null_free("qtl") & ~held_out), features)
+    model = _fit(variants.where(null_free("qtl") & ~held_out), list(_features()))
     model.save(Outputs(spark, output).table("qtl_model"))
     return variants.select(
         *VARIANT, F.col("qtl").alias("qtl_label"), held_out.alias("held_out"), _probability(model)
@@ -49,17 +47,20 @@ def learn_qtl_probability(
 def score_variants(variants: DataFrame, tables: Tables, outputs: Outputs) -> DataFrame:
     """Score further variants with the model that ``learn_qtl_probability`` left in ``outputs``."""
     model = LinearModel.load(outputs.table("qtl_model"))
-    return describe_variants(variants, tables).select(*VARIANT, _probability(model))
+    described = _variant_facts(variants, tables).withColumns(_features())
+    return described.select(*VARIANT, _probability(model))
 
 
-def describe_variants(variants: DataFrame, tables: Tables) -> DataFrame:
-    """The distinct variants with their numeric features, none of which comes from evidence."""
-    variants = with_site_context(
-        distinct_complete(variants, *VARIANT),
-        tables["track_intervals"],
-        tables.cell_types,
-        tables["regulatory_elements"],
+def _variant_facts(variants: DataFrame, tables: Tables, *further: Side) -> DataFrame:
+    context = variant_context(
+        variants, tables["track_intervals"], tables.cell_types, tables["regulatory_elements"]
     )
+    frequencies = best_frequencies(tables["allele_frequencies"], "af")
+    return with_best(Side(context, like=variants), frequencies, *further)
+
+
+def _features() -> dict[str, Column]:
+    """The numbers that describe a variant, none of which comes from evidence."""
     frequency = F.col("af")
     features = {
         "log_open_cell_types": F.log1p("open_cell_types"),
@@ -68,10 +69,7 @@ def describe_variants(variants: DataFrame, tables: Tables) -> DataFrame:
         "in_element": F.greatest(*LABEL_FLAGS),
         **{flag: F.col(flag) for flag in (*CONSERVATION_FLAGS, *LABEL_FLAGS)},
     }
-    frequencies = best_frequencies(tables["allele_frequencies"], "af")
-    return join_lookup(variants, frequencies, ["variant_id"]).select(
-        *VARIANT, *(value.cast("double").alias(name) for name, value in features.items())
-    )
+    return {name: value.cast("double") for name, value in features.items()}
 
 
 def _fit(training: DataFrame, features: list[str]) -> LinearModel:

@@ -1,4 +1,4 @@
-"""A compact description of what covers each site."""
+"""A compact description of what covers each variant."""
 
 from __future__ import annotations
 
@@ -6,26 +6,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from varloom.functions.overlaps import count_slots, has_slot
-from varloom.operators.coverage import with_profile
-from varloom.operators.names import counted_tracks, with_slots
-from varloom.schema import CONSERVATION_TRACKS, ELEMENT_LABELS, INTERVAL, LABEL_FLAGS
+from varloom.functions.profiles import count_slots, has_slot
+from varloom.operators.coverage import Coverage
+from varloom.operators.names import counted_tracks
+from varloom.schema import CONSERVATION_TRACKS, ELEMENT_LABELS, LABEL_FLAGS, VARIANT
 
 CONSERVATION_FLAGS = tuple(f"in_{track.lower()}" for track in CONSERVATION_TRACKS)
 
 
-def with_site_context(
+def variant_context(
     variants: DataFrame, intervals: DataFrame, cell_types: Sequence[str], elements: DataFrame
 ) -> DataFrame:
-    """Add ``open_cell_types`` and a flag per conservation track and per standard element class."""
-    tracks = counted_tracks(cell_types)
-    # Element classes take the slots after the tracks, so one interval join serves both.
-    classes = with_slots(elements, ELEMENT_LABELS, "ccre_label", first_slot=len(tracks))
-    slotted = with_slots(intervals, tracks).select(*INTERVAL, "slot")
-    slotted = slotted.union(classes.select(*INTERVAL, "slot"))
+    """The distinct variants, with ``open_cell_types`` and a flag per conserved track and class."""
+    coverage = Coverage.of_tracks(intervals, counted_tracks(cell_types))
+    coverage += Coverage.of_tracks(elements, ELEMENT_LABELS, "ccre_label")
     flags = enumerate((*CONSERVATION_FLAGS, *LABEL_FLAGS), len(cell_types))
-    return with_profile(variants, slotted, len(tracks) + len(ELEMENT_LABELS)).select(
-        *variants.columns,
+    return coverage.profiles(variants, VARIANT).select(
+        *VARIANT,
         count_slots(len(cell_types)).alias("open_cell_types"),
         *(has_slot(slot).alias(flag) for slot, flag in flags),
     )

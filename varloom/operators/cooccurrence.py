@@ -2,98 +2,98 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varloom.functions.overlaps import has_slot
+from varloom.functions.profiles import WORD_BITS, list_array, unpack_profiles, word_count
+from varloom.operators.coverage import MATRIX_CELLS, Coverage
 from varloom.operators.names import slot_table
+from varloom.operators.packs import END, SLOT, START
 
 _SUMS = ("shared", "size_a", "size_b", "everything")
+_PAIR_SCHEMA = ", ".join(f"{name} bigint" for name in ("slot_a", "slot_b", *_SUMS))
 
 
-def profile_unpacker(slots: int) -> Callable[[pa.Array], np.ndarray]:
-    """A function from an Arrow array of profiles to a 0/1 matrix with one column per slot.
+def shared_rows(profiles: DataFrame, slots: int) -> DataFrame:
+    """Count rows by ``profile`` for every pair of slots ``slot_a <= slot_b``.
 
-    As a closure it is shipped with the task, so executors need not have this package installed.
+    ``shared`` counts the rows that hold both slots, ``size_a`` and ``size_b`` those that hold each,
+    and ``everything`` all rows. Each task multiplies its 0/1 matrix with itself and emits one
+    triangle, so the shuffle depends on the number of tracks alone.
     """
 
-    def unpack(profiles: pa.Array) -> np.ndarray:
-        words = profiles.flatten().to_numpy().reshape(len(profiles), -1)
-        return np.unpackbits(words.view(np.uint8), axis=1, count=slots, bitorder="little")
-
-    return unpack
-
-
-def with_each_slot(profiles: DataFrame, slots: int) -> DataFrame:
-    """Repeat each row per ``slot`` that its ``profile`` holds."""
-    every_slot = F.sequence(F.lit(0), F.lit(max(slots - 1, 0)))
-    return profiles.withColumn("slot", F.explode(every_slot)).where(has_slot("slot"))
-
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared, rows = np.zeros((slots, slots), np.int64), 0
+        for batch in batches:
+            shared += _weighted_products(batch["profile"], np.ones(len(batch), np.int64), slots)
+            rows += len(batch)
+        if rows:
+            yield _triangle(shared, rows)
 
-def slot_totals(
-    profiles: DataFrame, slots: int, sums: Sequence[str], keys: Sequence[str] = ()
-) -> DataFrame:
-    """Per ``keys`` and slot, the ``sums`` of the rows whose ``profile`` holds that slot."""
-    totals = [F.sum(name).alias(name) for name in sums]
-    merged = profiles.groupBy(*keys, "profile").agg(*totals)
-    return with_each_slot(merged, slots).groupBy(*keys, "slot").agg(*totals)
+    return _summed(profiles.select("profile").mapInArrow(add_up, _PAIR_SCHEMA))
 
 
-def co_occurrence(profiles: DataFrame, slots: int) -> DataFrame:
-    """Sum the ``weight`` of the ``profile`` rows for every pair of slots ``slot_a <= slot_b``.
+def shared_bases(coverage: Coverage) -> DataFrame:
+    """Like ``shared_rows``, counting the bases that the intervals of each slot cover."""
+    return _summed(coverage.sweep(partial(_base_triangle, slots=coverage.slots), _PAIR_SCHEMA))
 
-    ``shared`` sums the rows that hold both slots, ``size_a`` and ``size_b`` those that hold each,
-    and ``everything`` all rows. Each task multiplies its 0/1 matrix with itself and emits one
-    triangle, so the shuffle depends on the number of tracks alone. The sums are exact.
-    """
-    names = ["slot_a", "slot_b", *_SUMS]
-    unpack = profile_unpacker(slots)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared = np.zeros((slots, slots), np.int64)
-        everything = 0
-        for batch in batches:
-            bits = unpack(batch["profile"])
-            weights = batch["weight"].to_numpy()
-            # Floating point multiplies much faster, and is exact while the sums stay below 2**53.
-            held = bits.astype(np.float64 if weights.sum() < 2**53 else np.int64)
-            shared += (held.T @ (held * weights[:, None])).astype(np.int64)
-            everything += weights.sum()
-        if everything:
-            a, b = np.triu_indices(slots)
-            sizes = shared.diagonal()
-            sums = [shared[a, b], sizes[a], sizes[b], np.full(len(a), everything)]
-            yield pa.record_batch([a.astype(np.int32), b.astype(np.int32), *sums], names=names)
-
-    schema = ", ".join(["slot_a int", "slot_b int", *(f"{name} bigint" for name in _SUMS)])
+def track_pairs(pairs: DataFrame, tracks: Sequence[str]) -> DataFrame:
+    """The pairs of different tracks that occur at all, named as ``track_a`` and ``track_b``."""
+    names = slot_table(pairs.sparkSession, tracks)
     return (
-        profiles.groupBy("profile")
-        .agg(F.sum("weight").alias("weight"))
-        .mapInArrow(add_up, schema)
-        .groupBy("slot_a", "slot_b")
-        .agg(*(F.sum(name).alias(name) for name in _SUMS))
-    )
-
-
-def track_pairs(profiles: DataFrame, tracks: Sequence[str]) -> DataFrame:
-    """``co_occurrence`` of the different tracks that occur at all, as ``track_a``, ``track_b``."""
-    pairs = co_occurrence(profiles, len(tracks)).where(
-        (F.col("slot_a") < F.col("slot_b")) & (F.col("size_a") > 0) & (F.col("size_b") > 0)
-    )
-    names = slot_table(profiles.sparkSession, tracks)
-    return pairs.join(F.broadcast(names.toDF("slot_a", "track_a")), "slot_a").join(
-        F.broadcast(names.toDF("slot_b", "track_b")), "slot_b"
+        pairs.where("slot_a < slot_b AND size_a > 0 AND size_b > 0")
+        .join(F.broadcast(names.toDF("slot_a", "track_a")), "slot_a")
+        .join(F.broadcast(names.toDF("slot_b", "track_b")), "slot_b")
     )
 
 
-def co_occurrence_matrix(profiles: DataFrame, slots: int) -> tuple[np.ndarray, int]:
-    """``co_occurrence`` as a symmetric matrix of ``shared``, and the weight of all rows."""
-    pairs = co_occurrence(profiles, slots).toArrow()
+def shared_rows_matrix(profiles: DataFrame, slots: int) -> tuple[np.ndarray, int]:
+    """``shared_rows`` as a symmetric matrix, and the number of all rows."""
+    pairs = shared_rows(profiles, slots).toArrow()
     a, b = pairs["slot_a"].to_numpy(), pairs["slot_b"].to_numpy()
     matrix = np.zeros((slots, slots), np.int64)
     matrix[a, b] = matrix[b, a] = pairs["shared"].to_numpy()
     return matrix, pairs["everything"][0].as_py() if pairs.num_rows else 0
+
+
+def _base_triangle(chrom: str, intervals: np.ndarray, slots: int) -> pa.RecordBatch:
+    """Cut the genome wherever a slot turns on or off, and weigh each piece by its length."""
+    cuts, places = np.unique(intervals[:, [START, END]].ravel(), return_inverse=True)
+    word, bit = np.divmod(np.repeat(intervals[:, SLOT], 2), WORD_BITS)
+    toggles = np.zeros((len(cuts), word_count(slots)), np.int64)
+    np.bitwise_xor.at(toggles.ravel(), places * word_count(slots) + word, 1 << bit)
+    words = np.bitwise_xor.accumulate(toggles)[:-1]
+    lengths = np.diff(cuts) * words.any(axis=1)
+    return _triangle(_weighted_products(list_array(words), lengths, slots), lengths.sum())
+
+
+def _weighted_products(profiles: pa.Array, weights: np.ndarray, slots: int) -> np.ndarray:
+    products = np.zeros((slots, slots), np.int64)
+    step = max(MATRIX_CELLS // max(slots, 1), 1)
+    for first in range(0, len(profiles), step):
+        bits = unpack_profiles(profiles[first : first + step], slots)
+        filled = bits.any(axis=1)
+        counted = weights[first : first + step][filled]
+        # Floating point multiplies much faster, and is exact while the sums fit its mantissa.
+        total = counted.sum()
+        exact = np.float32 if total < 2**24 else np.float64 if total < 2**53 else np.int64
+        held = bits[filled].astype(exact)
+        products += (held.T @ (held * counted.astype(exact)[:, None])).astype(np.int64)
+    return products
+
+
+def _triangle(shared: np.ndarray, everything: int) -> pa.RecordBatch:
+    a, b = np.triu_indices(len(shared))
+    sizes = shared.diagonal()
+    sums = [shared[a, b], sizes[a], sizes[b], np.full(len(a), everything)]
+    return pa.record_batch([a, b, *sums], names=["slot_a", "slot_b", *_SUMS])
+
+
+def _summed(triangles: DataFrame) -> DataFrame:
+    return triangles.groupBy("slot_a", "slot_b").agg(*(F.sum(name).alias(name) for name in _SUMS))

@@ -1,137 +1,224 @@
 """How many intervals of each track cover a site, or just whether any does.
 
-Both sides are reduced before they meet: variants to their distinct sites, and intervals to at
-most one row per track and base. A bin therefore holds a bounded number of rows, however deep the
-intervals pile up or however often a variant is repeated.
+Rows and packed intervals meet in one shuffle and are sorted along the genome. Each task then walks
+through them in Arrow batches, keeping only the intervals that reach further. No pair of a row and
+an interval is ever listed, so the cost is the sum of the two sizes, however deep intervals pile up
+or however often a variant is repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varloom.functions.overlaps import collect_profile, empty_profile, has_slot
-from varloom.functions.values import or_default
-from varloom.operators.intervals import BIN_BITS, covers, spread_over_bins, with_site_bin
-from varloom.operators.joins import join_lookup
-from varloom.operators.names import with_slots
-from varloom.operators.variants import distinct_complete
+from varloom.functions import depths
+from varloom.functions.batches import runs_of, without_repeats
+from varloom.functions.depths import Form
+from varloom.functions.profiles import count_slots, has_slot
+from varloom.functions.values import null_free, one_of, quoted
+from varloom.operators import packs
+from varloom.operators.joins import tasks_for
+from varloom.operators.names import slot_table, small_table
+from varloom.operators.packs import DEPTH, END, START
+from varloom.operators.tiling import Tiling
 from varloom.schema import INTERVAL, SITE
-
-
-def site_depths(variants: DataFrame, slotted: DataFrame, bits: int = BIN_BITS) -> DataFrame:
-    """``(bin, chrom, pos, slot, depth)``: how many intervals of a slot cover a site, if any."""
-    sites, pieces = _sites_and_pieces(variants, slotted, bits)
-    # Each slot's steps add up to zero within a bin, so one running sum serves all its slots.
-    sweep = Window.partitionBy("bin", "chrom").orderBy("slot", "at")
-    depth = F.sum("step").over(sweep.rowsBetween(Window.unboundedPreceding, 0))
-    stretches = depth_steps(pieces, "bin", "chrom", "slot").select(
-        "bin",
-        "chrom",
-        "slot",
-        F.col("at").alias("start_pos"),
-        F.lead("at").over(sweep).alias("end_pos"),
-        depth.alias("depth"),
-    )
-    return _matched(sites, stretches.where("depth > 0"))
-
-
-def site_overlaps(variants: DataFrame, slotted: DataFrame, bits: int = BIN_BITS) -> DataFrame:
-    """``(chrom, pos, overlaps)`` for every covered site; repeated intervals each count."""
-    entries = F.collect_list(F.struct("slot", F.col("depth").cast("int").alias("depth")))
-    return (
-        site_depths(variants, slotted, bits)
-        .groupBy("bin", *SITE)
-        .agg(F.sort_array(entries).alias("overlaps"))
-        .drop("bin")
-    )
-
-
-def with_overlaps(variants: DataFrame, intervals: DataFrame, tracks: Sequence[str]) -> DataFrame:
-    """Add ``overlaps``: the counts of covering intervals of each of ``tracks``."""
-    return join_lookup(variants, site_overlaps(variants, with_slots(intervals, tracks)), SITE)
-
-
-def with_cover_counts(variants: DataFrame, **interval_sets: DataFrame) -> DataFrame:
-    """Add one column per named interval set: how many of its intervals cover the row."""
-    sums = [
-        F.expr(f"int(sum(depth) FILTER (WHERE slot = {slot})) AS {name}")
-        for slot, name in enumerate(interval_sets)
-    ]
-    slotted = stack_interval_sets(interval_sets.values())
-    counts = site_depths(variants, slotted).groupBy("bin", *SITE).agg(*sums).drop("bin")
-    return join_lookup(variants, counts, SITE).withColumns(
-        {name: or_default(name, 0) for name in interval_sets}
-    )
-
-
-def site_profiles(
-    variants: DataFrame, slotted: DataFrame, slots: int, bits: int = BIN_BITS
-) -> DataFrame:
-    """``(chrom, pos, profile)`` for every covered site: the slots with a covering interval."""
-    sites, pieces = _sites_and_pieces(variants, slotted, bits)
-    longest = pieces.groupBy("bin", "chrom", "slot", "start_pos").agg(
-        F.max("end_pos").alias("end_pos")
-    )
-    by_site = _matched(sites, longest).groupBy("bin", *SITE)
-    return by_site.agg(collect_profile(slots).alias("profile")).drop("bin")
-
-
-def with_profile(variants: DataFrame, slotted: DataFrame, slots: int) -> DataFrame:
-    """Add ``profile``, which is empty where nothing covers the row."""
-    return join_lookup(variants, site_profiles(variants, slotted, slots), SITE).withColumn(
-        "profile", F.coalesce("profile", empty_profile(slots))
-    )
-
-
-def with_cover_flags(variants: DataFrame, **interval_sets: DataFrame) -> DataFrame:
-    """Add one column per named interval set: whether any of its intervals covers the row."""
-    slotted = stack_interval_sets(interval_sets.values())
-    return (
-        with_profile(variants, slotted, len(interval_sets))
-        .withColumns({name: has_slot(slot) for slot, name in enumerate(interval_sets)})
-        .drop("profile")
-    )
-
-
-def stack_interval_sets(interval_sets: Iterable[DataFrame], first_slot: int = 0) -> DataFrame:
-    """One table of all the intervals, with each set's place as ``slot``."""
-    return reduce(
-        DataFrame.unionByName,
-        (
-            intervals.select(*INTERVAL, F.lit(slot).alias("slot"))
-            for slot, intervals in enumerate(interval_sets, first_slot)
-        ),
-    )
-
-
-def depth_steps(intervals: DataFrame, *keys: str) -> DataFrame:
-    """The net ``step`` in depth at each coordinate ``at`` where an interval starts or ends."""
-    return (
-        intervals.select(*keys, F.expr("stack(2, start_pos, 1, end_pos, -1) AS (at, step)"))
-        .groupBy(*keys, "at")
-        .agg(F.sum("step").alias("step"))
-    )
-
-
-def _sites_and_pieces(
-    variants: DataFrame, slotted: DataFrame, bits: int
-) -> tuple[DataFrame, DataFrame]:
-    """The distinct sites with their bins, and the intervals cut at the bin borders."""
-    sites = with_site_bin(distinct_complete(variants, *SITE), bits)
-    pieces = spread_over_bins(slotted.select(*INTERVAL, "slot"), sites, bits).withColumns(
-        {
-            "start_pos": F.expr(f"greatest(start_pos, shiftleft(bin, {bits}))"),
-            "end_pos": F.expr(f"least(end_pos, shiftleft(bin + 1, {bits}))"),
-        }
-    )
-    return sites, pieces
-
-
-def _matched(sites: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Matching pairs. Grouped by bin and site, they stay where the join made them."""
-    pairs = sites.join(pieces.hint("merge"), ["bin", "chrom"]).where(covers())
-    return pairs.drop("start_pos", "end_pos")
+from varloom.session import materialize, run_together
+
+# Rows are counted in slices of at most this many rows times tracks.
+MATRIX_CELLS = 2_000_000
+
+# A choice of up to this many tracks is also stated as a filter, which reaches the scan.
+PUSHED_NAMES = 10
+
+# From sorted rows, the intervals near them and the number of slots to a matrix of rows by slots.
+Gauge = Callable[[pa.RecordBatch, np.ndarray, int], np.ndarray]
+
+
+@dataclass(frozen=True)
+class Coverage:
+    """Named sets of intervals. An interval's ``slot`` is the place of its set among ``names``."""
+
+    intervals: DataFrame
+    names: Sequence[str]
+    packed: DataFrame | None = None
+
+    @classmethod
+    def of_tracks(
+        cls, intervals: DataFrame, tracks: Sequence[str], column: str = "track"
+    ) -> Coverage:
+        """One set for each of these values of ``column``."""
+        return cls(_slotted(intervals, column, [[track] for track in tracks]), tracks)
+
+    @classmethod
+    def of_groups(cls, intervals: DataFrame, **groups: Sequence[str]) -> Coverage:
+        """One set for each named group of tracks."""
+        return cls(_slotted(intervals, "track", list(groups.values())), list(groups))
+
+    @classmethod
+    def of_all(cls, intervals: DataFrame, name: str) -> Coverage:
+        """All the intervals as one set."""
+        return cls(intervals.selectExpr(*INTERVAL, "0 AS slot"), [name])
+
+    def __add__(self, other: Coverage) -> Coverage:
+        later = other.intervals.withColumn("slot", F.col("slot") + self.slots)
+        return Coverage(self.intervals.union(later), [*self.names, *other.names])
+
+    @property
+    def slots(self) -> int:
+        return len(self.names)
+
+    def prepared_for(self, sites: DataFrame) -> Coverage:
+        """Read and pack the intervals once, for several uses with rows at these sites."""
+        packed = packs.pack_intervals(self.intervals, sites)
+        return replace(self, packed=materialize(packed, "packs"))
+
+    def measure(
+        self,
+        rows: DataFrame,
+        form: Form,
+        tiling: Tiling | None = None,
+        distinct: bool = False,
+        gauge: Gauge = packs.site_depths,
+    ) -> DataFrame:
+        """Add a column that tells, in ``form``, how many intervals of each set cover the row.
+
+        The rows stay in the tasks of ``tiling``. With ``distinct`` they must hold no null, and
+        equal ones are returned once. Another ``gauge`` measures something else than counts.
+        """
+        tiling, packed = run_together(
+            rows.sparkSession, lambda: tiling or Tiling(rows), partial(self._packs, rows)
+        )
+        if distinct and tiling.crowded:
+            rows = rows.distinct()
+        ties = [quoted(name) for name in rows.columns if distinct and name not in SITE]
+        together = tiling.distribute(rows, packed).sortWithinPartitions(*SITE, *ties)
+        return together.mapInArrow(
+            partial(_measure_rows, slots=self.slots, form=form, distinct=distinct, gauge=gauge),
+            f"{together.drop('pack').schema.toDDL()}, {form.name} {form.data_type}",
+        )
+
+    def with_totals(self, rows: DataFrame, tiling: Tiling | None = None) -> DataFrame:
+        """Add a column named after each set: how many of its intervals cover the row."""
+        return self._as_totals(self.measure(rows, depths.COUNTS, tiling))
+
+    def of_distinct(self, table: DataFrame, columns: Sequence[str], form: Form) -> DataFrame:
+        """``measure`` the distinct null-free values of ``columns``, which include the site."""
+        return self.measure(table.where(null_free(*columns)).select(*columns), form, distinct=True)
+
+    def totals(self, table: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The distinct ``columns``, with a count named after each set."""
+        return self._as_totals(self.of_distinct(table, columns, depths.COUNTS))
+
+    def profiles(self, table: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The distinct ``columns``, with the ``profile`` of the sets that cover them."""
+        return self.of_distinct(table, columns, depths.PROFILE)
+
+    def slot_lists(self, table: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The distinct ``columns``, with the ``slots`` of the sets that cover them, in order."""
+        return self.of_distinct(table, columns, depths.SLOTS)
+
+    def flags(self, table: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The distinct ``columns``, with a flag named after each set: whether it covers them."""
+        flags = (has_slot(slot).alias(name) for slot, name in enumerate(self.names))
+        return self.profiles(table, columns).select(*columns, *flags)
+
+    def covered(self, table: DataFrame, columns: Sequence[str] = SITE) -> DataFrame:
+        """Those ``profiles`` that are not empty."""
+        return self.profiles(table, columns).where(count_slots(self.slots) > 0)
+
+    def deepest(self, rows: DataFrame, at_least: int) -> int:
+        """The greatest count of one set over one of ``rows``, or ``at_least`` if that is more.
+
+        The rows are only read if intervals pile up that deep anywhere.
+        """
+        piles = self.sweep(_deepest_pile, "deepest bigint")
+        if (piles.agg(F.max("deepest")).first()[0] or 0) <= at_least:
+            return at_least
+        sites = self.of_distinct(rows, SITE, depths.DEEPEST)
+        return max(sites.agg(F.max("deepest")).first()[0] or 0, at_least)
+
+    def sweep(
+        self, summarise: Callable[[str, np.ndarray], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        """Call ``summarise(chrom, intervals)`` on the flattened intervals of a few whole regions."""
+        return (
+            self._packs(None)
+            .repartition(tasks_for(self.intervals), "chrom", "region")
+            .sortWithinPartitions(*SITE)
+            .mapInArrow(partial(_summarise_regions, summarise=summarise), schema)
+        )
+
+    def named(self, rows: DataFrame, name: str = "track") -> DataFrame:
+        """Add the name of the set that each row's ``slot`` stands for; null where that is null."""
+        return rows.join(F.broadcast(slot_table(rows.sparkSession, self.names, name)), "slot", "left")
+
+    def _packs(self, sites: DataFrame | None) -> DataFrame:
+        return packs.pack_intervals(self.intervals, sites) if self.packed is None else self.packed
+
+    def _as_totals(self, counted: DataFrame) -> DataFrame:
+        totals = {name: F.col("counts")[slot] for slot, name in enumerate(self.names)}
+        return counted.withColumns(totals).drop("counts")
+
+
+def _slotted(intervals: DataFrame, column: str, groups: Sequence[Sequence[str]]) -> DataFrame:
+    members = [(slot, name) for slot, names in enumerate(groups) for name in names]
+    if len(members) <= PUSHED_NAMES:
+        intervals = intervals.where(one_of(column, (name for _, name in members)))
+    slots = small_table(intervals.sparkSession, members, f"slot int, {column} string")
+    return intervals.join(F.broadcast(slots), column).select(*INTERVAL, "slot")
+
+
+def _measure_rows(
+    batches: Iterator[pa.RecordBatch], slots: int, form: Form, distinct: bool, gauge: Gauge
+) -> Iterator[pa.RecordBatch]:
+    slice_rows = max(MATRIX_CELLS // max(slots, 1), 1)
+    previous = None
+    for rows, intervals in _rows_with_intervals(batches):
+        if distinct:
+            rows, previous = without_repeats(rows, previous), rows[-1:]
+        for first in range(0, len(rows), slice_rows):
+            part = rows.slice(first, slice_rows)
+            yield part.append_column(form.name, form.encode(gauge(part, intervals, slots)))
+
+
+def _rows_with_intervals(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Runs of sorted rows, each with the intervals of its regions that have not yet ended."""
+    current, held = None, packs.NO_INTERVALS
+    for chrom, run in runs_of("chrom", batches):
+        held = packs.with_unpacked(held if chrom == current else packs.NO_INTERVALS, run)
+        rows = run.drop_columns("pack").filter(run["pack"].is_null())
+        if len(rows):
+            yield rows, held
+        current, held = chrom, held[held[:, END] >= (run["pos"][-1].as_py() or 0)]
+        if len(held) > packs.PILE_INTERVALS and len(rows) < len(run):
+            held = packs.flattened(held)
+
+
+def _summarise_regions(
+    batches: Iterator[pa.RecordBatch], summarise: Callable[[str, np.ndarray], pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    current, held = None, packs.NO_INTERVALS
+    for chrom, run in runs_of("chrom", batches):
+        if chrom != current and len(held):
+            yield summarise(current, held)
+            held = packs.NO_INTERVALS
+        intervals = packs.flattened(packs.with_unpacked(held, run))
+        # More packs of the last region may follow in the next batch.
+        is_open = intervals[:, START] >= run["pos"][-1].as_py()
+        if not is_open.all():
+            yield summarise(chrom, intervals[~is_open])
+        current, held = chrom, intervals[is_open]
+    if len(held):
+        yield summarise(current, held)
+
+
+def _deepest_pile(chrom: str, intervals: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"deepest": [intervals[:, DEPTH].max()]})

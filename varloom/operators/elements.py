@@ -7,11 +7,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varloom.functions.values import or_default
 from varloom.operators.intervals import BLOCK_BIN_BITS, join_covering, sound_intervals
-from varloom.operators.joins import broadcast_if_small, join_lookup
-from varloom.operators.variants import distinct_complete, variant_spans
-from varloom.schema import ELEMENT_LABELS, INTERVAL, LABEL_FLAGS, SITE
+from varloom.operators.joins import join_listing
+from varloom.operators.variants import variant_spans
+from varloom.schema import ELEMENT_LABELS, INTERVAL, LABEL_FLAGS
 from varloom.session import materialize
 
 # "strict" ignores elements that reach a block's outermost variants; "keep" uses them too.
@@ -42,8 +41,7 @@ def inside_span() -> Column:
 
 def with_span(variants: DataFrame) -> DataFrame:
     """Add the span of the variants that share the row's block and chromosome."""
-    spans = broadcast_if_small(variant_spans(variants))
-    return join_lookup(variants, spans, ["block_id", "chrom"], "inner")
+    return join_listing(variants, variant_spans(variants), ["block_id", "chrom"], "inner")
 
 
 def elements_inside_blocks(variants: DataFrame, elements: DataFrame) -> DataFrame:
@@ -78,12 +76,3 @@ def with_elements(variants: DataFrame, elements: DataFrame, edges: EdgePolicy) -
         .withColumn("labels", F.expr("coalesce(labels, array())"))
         .drop("span_start", "span_end")
     )
-
-
-def with_each_label(variants: DataFrame, elements: DataFrame) -> DataFrame:
-    """Repeat each row per distinct ``ccre_label`` that covers it; 'none' where there is none."""
-    labelled = distinct_complete(elements, *INTERVAL, "ccre_label")
-    labels = join_covering(distinct_complete(variants, *SITE), labelled)
-    return join_lookup(variants, labels.select(*SITE, "ccre_label").distinct(), SITE).withColumn(
-        "ccre_label", or_default("ccre_label", "none")
-    )

@@ -9,48 +9,59 @@ from pyspark.sql import DataFrame
 from varloom.functions.values import quoted
 from varloom.operators import lookups
 from varloom.operators.elements import EdgePolicy, label_flags, with_elements
-from varloom.operators.joins import join_every_match, join_lookup
-from varloom.operators.variants import block_bounds
+from varloom.operators.keyed import KeyedJoin, Side
+from varloom.operators.tiling import Tiling
+from varloom.operators.variants import with_block_bounds
+from varloom.session import materialize, run_together
 
 
 @dataclass(frozen=True)
 class Sources:
-    """What variants are enriched from. Evidence and scores are keyed by variant id."""
+    """What variants are enriched from. ``evidence`` is made by ``lookups.evidence_versions``."""
 
     manifest: DataFrame
     frequencies: DataFrame
-    keyed_evidence: DataFrame
+    evidence: Side
     keyed_scores: DataFrame
     elements: DataFrame
 
 
-def enrich(variants: DataFrame, sources: Sources, edges: EdgePolicy = "strict") -> DataFrame:
-    """Annotate usable list rows. Their columns come first, then the annotations.
+def enrich(
+    variants: DataFrame, sources: Sources, edges: EdgePolicy = "strict"
+) -> tuple[DataFrame, Tiling]:
+    """Annotate usable list rows, and plan how to write the result block by block.
 
     A variant gets one row per combination of the distinct answers that the sources have for it,
     and frequencies come only from the chromosome of its block. Each source is made distinct on
     its own, so repeats never multiply and the wide result needs no ``distinct``.
     """
     own_columns = [quoted(name) for name in variants.columns]
-    block_chroms = block_bounds(sources.manifest).select("block_id", "block_chrom")
-    frequencies = lookups.frequency_versions(sources.frequencies)
-
-    rows = with_elements(variants, sources.elements, edges)
-    rows = rows.select(*own_columns, "labels").distinct()
-    rows = join_lookup(rows, lookups.evidence_versions(sources.keyed_evidence), ["variant_id"])
-    rows = join_every_match(
-        rows, lookups.score_versions(sources.keyed_scores), ["variant_id"], keys_from=variants
+    labelled, tiling = run_together(
+        variants.sparkSession,
+        lambda: with_elements(variants, sources.elements, edges),
+        lambda: Tiling(variants, "block_id"),
     )
-    rows = join_every_match(
-        rows.join(block_chroms, "block_id"),
-        frequencies.withColumnRenamed("chrom", "block_chrom"),
-        ["variant_id", "block_chrom"],
-        keys_from=variants.join(block_chroms, "block_id"),
+    labelled = with_block_bounds(labelled, sources.manifest)
+    frequencies = lookups.frequency_versions(sources.frequencies).rows
+    joined = KeyedJoin(
+        "variant_id",
+        Side(labelled.select(*own_columns, "block_chrom", "labels"), "distinct", like=variants),
+        sources.evidence,
+        lookups.score_versions(sources.keyed_scores),
+        Side(
+            frequencies.withColumnRenamed("chrom", "block_chrom"),
+            "distinct",
+            also_on=["block_chrom"],
+        ),
     )
-    return rows.select(
+    rows = joined.rows.select(
         *own_columns,
-        *map(lookups.filled_frequency, lookups.population_columns(frequencies)),
+        *map(lookups.filled_frequency, lookups.population_columns(sources.frequencies)),
         *lookups.filled_evidence(),
         lookups.filled_pathogenicity(),
         *label_flags(),
     )
+    if joined.multiplies:
+        rows = materialize(rows, "enriched")
+        tiling = Tiling(rows, "block_id")
+    return rows, tiling

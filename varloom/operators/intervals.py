@@ -7,10 +7,13 @@ Results never depend on the bin width, which is ``2 ** bits`` bases.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varloom.functions.values import literal, null_free
+from varloom.operators.keyed import KeyedJoin, Side, agree
 from varloom.schema import SITE
 
 # Several times the length of a typical peak or element, so that few of them straddle two bins.
@@ -36,6 +39,17 @@ def with_site_bin(sites: DataFrame, bits: int = BIN_BITS) -> DataFrame:
     return sites.withColumn("bin", F.expr(f"shiftright(pos - 1, {bits})"))
 
 
+def bin_range(bits: int) -> tuple[Column, Column]:
+    """The first and the last bin that the row's interval touches."""
+    return F.expr(f"shiftright(start_pos, {bits})"), F.expr(f"shiftright(end_pos - 1, {bits})")
+
+
+def is_long(bits: int) -> Column:
+    """True for an interval that touches too many bins to be copied into each."""
+    first, last = bin_range(bits)
+    return last - first >= 2**FAN_OUT_BITS
+
+
 def spread_over_bins(intervals: DataFrame, needed: DataFrame, bits: int = BIN_BITS) -> DataFrame:
     """Copy each sound interval into the bins it touches, as ``bin``.
 
@@ -43,11 +57,10 @@ def spread_over_bins(intervals: DataFrame, needed: DataFrame, bits: int = BIN_BI
     which are found by the same join at a coarser scale. Its cost thus follows the data, not its
     length. One narrow scan checks whether there is such an interval at all.
     """
-    first, last = f"shiftright(start_pos, {bits})", f"shiftright(end_pos - 1, {bits})"
-    is_long = f"{last} - {first} >= {2**FAN_OUT_BITS}"
-    every_bin = F.expr(f"explode(sequence({first}, {last}))")
+    first, last = bin_range(bits)
+    every_bin = F.explode(F.sequence(first, last))
     intervals = sound_intervals(intervals)
-    long_intervals = intervals.where(is_long)
+    long_intervals = intervals.where(is_long(bits))
     if long_intervals.isEmpty():
         return intervals.withColumn("bin", every_bin)
 
@@ -57,11 +70,11 @@ def spread_over_bins(intervals: DataFrame, needed: DataFrame, bits: int = BIN_BI
     spread_long = (
         spread_over_bins(long_intervals, fine_bins, bits + FAN_OUT_BITS)
         .join(fine_bins, ["chrom", "bin"])
-        .where(f"fine_bin >= {first} AND fine_bin <= {last}")
+        .where(F.col("fine_bin").between(first, last))
         .drop("bin")
         .withColumnRenamed("fine_bin", "bin")
     )
-    return intervals.where(f"NOT ({is_long})").withColumn("bin", every_bin).unionByName(spread_long)
+    return intervals.where(~is_long(bits)).withColumn("bin", every_bin).unionByName(spread_long)
 
 
 def covers() -> Column:
@@ -90,23 +103,30 @@ def join_covering(
     return sites.join(spread, meet, how).drop("bin", "interval_bin", "interval_chrom")
 
 
-def join_overlapping(intervals: DataFrame, others: DataFrame, bits: int = BIN_BITS) -> DataFrame:
+def join_overlapping(
+    intervals: DataFrame, others: DataFrame, also_on: Sequence[str] = (), bits: int = BIN_BITS
+) -> DataFrame:
     """Pair intervals that share a base; the second's bounds are ``other_start``, ``other_end``.
 
-    A pair is reported only in the bin of its first shared base, so it appears exactly once.
+    A pair is reported only in the bin of its first shared base, so it appears exactly once. Both
+    tables are scanned more than once, so they should be stored ones.
     """
     start_bin = F.shiftright("start_pos", bits).alias("bin")
     needed = intervals.select("chrom", start_bin).union(others.select("chrom", start_bin))
-    spread_others = spread_over_bins(others, needed, bits).withColumnsRenamed(
-        {"start_pos": "other_start", "end_pos": "other_end"}
+    keys = ["bin", "chrom", *also_on]
+    left, right = (
+        spread_over_bins(table, needed, bits).withColumn("cell", F.xxhash64(*keys))
+        for table in (intervals, others)
     )
+    theirs = {"start_pos": "other_start", "end_pos": "other_end"}
+    right = right.withColumnsRenamed(theirs | {key: f"other_{key}" for key in keys})
     first_shared = F.greatest("start_pos", "other_start")
     return (
-        spread_over_bins(intervals, needed, bits)
-        .join(spread_others, ["bin", "chrom"])
-        .where(first_shared < F.least("end_pos", "other_end"))
+        KeyedJoin("cell", Side(left), Side(right), how="inner")
+        .rows.where(first_shared < F.least("end_pos", "other_end"))
         .where(F.shiftright(first_shared, bits) == F.col("bin"))
-        .drop("bin")
+        .where(agree({key: f"other_{key}" for key in keys}))
+        .drop("cell", "bin", *(f"other_{key}" for key in keys))
     )
 
 

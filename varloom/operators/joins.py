@@ -1,21 +1,29 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Joins to lookups with few rows per key, and the size checks that choose a strategy."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from statistics import fmean
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varloom.functions.values import null_free
+from varloom.files import Files
 
-# A table of at most this size cannot overload a task, however its keys are spread.
-TASK_BYTES = 64 * 1024 * 1024
+# Files of at most this size cannot overload a task, so measuring their rows would not pay.
+SMALL_BYTES = 3 * 1024 * 1024
 
-# Limits for broadcasting a table of narrow rows.
-BROADCAST_BYTES = 10 * 1024 * 1024
+# The compressed input that one task can comfortably take after a shuffle.
+TASK_BYTES = 32 * 1024 * 1024
+
+# The most narrow rows that are fetched and broadcast.
 BROADCAST_ROWS = 200_000
 
+# The size of a table is estimated from at most this many of its files.
+MEASURED_FILES = 16
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -35,35 +43,39 @@ def join_lookup(
     )
 
 
-def join_every_match(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], keys_from: DataFrame | None = None
+def join_listing(
+    rows: DataFrame, listing: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Left join in which either side may hold very many rows of one key.
+    """Like ``join_lookup``, for a table with a row per block or file: broadcast if it is short."""
+    if not is_small(listing):
+        fetched = listing.limit(BROADCAST_ROWS + 1).toArrow()
+        if fetched.num_rows > BROADCAST_ROWS:
+            return join_lookup(rows, listing, keys, how)
+        listing = rows.sparkSession.createDataFrame(fetched, listing.schema)
+    return rows.join(F.broadcast(listing), list(keys), how)
 
-    Spark never splits the right side of a left join. A large lookup is therefore padded with an
-    empty row for each key it lacks and joined as an inner join, which splits on both sides.
-    ``keys_from`` may name a cheaper table than ``rows`` that holds all their keys.
-    """
-    if estimated_bytes(lookup) <= TASK_BYTES:
-        return join_lookup(rows, lookup, keys)
-    known = lookup.where(null_free(*keys))
-    wanted = (rows if keys_from is None else keys_from).select(*keys).distinct()
-    lacking = wanted.join(known.select(*keys).distinct(), list(keys), "left_anti")
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    padded = known.unionByName(lacking, allowMissingColumns=True).withColumnsRenamed(aliases)
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(padded, matches).drop(*aliases.values())
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table of narrow rows for broadcast if its size allows; else leave it to a shuffle."""
-    small = (
-        estimated_bytes(table) <= BROADCAST_BYTES
-        or table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    )
-    return F.broadcast(table) if small else table
+
+def is_small(table: DataFrame) -> bool:
+    """Whether the table is known to come from very small files."""
+    size = source_bytes(table)
+    return size is not None and size <= SMALL_BYTES
+
+
+def tasks_for(table: DataFrame) -> int:
+    """How many tasks should share the table's rows, judged by the size of its files."""
+    return in_full_waves(table, (source_bytes(table) or 0) / TASK_BYTES)
+
+
+def in_full_waves(table: DataFrame, tasks: float) -> int:
+    """At least that many tasks, and a multiple of the number that can run at once."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return cores * max(math.ceil(tasks / cores), 1)
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """The optimizer's size estimate, which errs on the large side after filters and joins."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def source_bytes(table: DataFrame) -> float | None:
+    """About how large the files behind a table are; None if it has none."""
+    paths = sorted(table.inputFiles())
+    if not paths:
+        return None
+    files, step = Files(table.sparkSession), math.ceil(len(paths) / MEASURED_FILES)
+    return len(paths) * fmean(files.describe(unquote(path)).size for path in paths[::step])

@@ -1,20 +1,19 @@
 """Lookups by variant id: allele frequencies, regulatory evidence and pathogenicity.
 
 Each source can be used in three ways. ``with_*`` keeps every match, so rows multiply.
-``*_versions`` lists a variant's distinct answers. ``best_*`` gives one answer.
+``*_versions`` are a variant's distinct answers. ``best_*`` is one answer, for ``with_best``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varloom.functions.values import in_unit_range, null_free, or_default, quoted
 from varloom.functions.variants import change_id
-from varloom.operators.joins import join_every_match, join_lookup
+from varloom.operators.keyed import KeyedJoin, Side
 from varloom.schema import (
     CHANGE,
     DEFAULT_FREQUENCY,
@@ -22,6 +21,7 @@ from varloom.schema import (
     EVIDENCE_FLAGS,
     FREQUENCY_PREFIX,
 )
+from varloom.session import materialize
 
 
 def population_columns(frequencies: DataFrame) -> list[str]:
@@ -56,7 +56,9 @@ def key_evidence(evidence: DataFrame, crosswalk: DataFrame) -> DataFrame:
     evidence = evidence.withColumnRenamed("variant_id", "variant_id_evidence")
     taken = {name.lower() for name in evidence.columns} - {"rsid"}
     clashes = {name: f"{name}_crosswalk" for name in crosswalk.columns if name.lower() in taken}
-    return evidence.join(crosswalk.withColumnsRenamed(clashes), "rsid")
+    crosswalk = crosswalk.withColumnsRenamed(clashes)
+    pairs = KeyedJoin("rsid", Side(crosswalk), Side(evidence), how="inner").rows
+    return pairs.select(*map(quoted, evidence.columns + crosswalk.drop("rsid").columns))
 
 
 def key_scores(scores: DataFrame) -> DataFrame:
@@ -64,97 +66,110 @@ def key_scores(scores: DataFrame) -> DataFrame:
     return scores.select(*CHANGE, "am_pathogenicity", change_id().alias("variant_id"))
 
 
+def valid_scores(scores: DataFrame, *columns: str) -> DataFrame:
+    """``(columns..., variant_id, am_pathogenicity)`` of complete rows with a score in [0, 1]."""
+    valid = scores.where(null_free(*columns, *CHANGE) & F.expr("am_pathogenicity BETWEEN 0 AND 1"))
+    return valid.select(*columns, change_id().alias("variant_id"), "am_pathogenicity")
+
+
 def with_frequencies(variants: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Add the population frequencies of every matching row, or the default."""
     populations = population_columns(frequencies)
-    lookup = frequencies.select("variant_id", *map(narrow_frequency, populations))
+    lookup = Side(frequencies.select("variant_id", *map(narrow_frequency, populations)))
     return _with_matches(variants, lookup, [filled_frequency(name) for name in populations])
 
 
-def with_evidence(variants: DataFrame, keyed_evidence: DataFrame) -> DataFrame:
-    """Add the evidence flags of every matching row, or false."""
-    lookup = keyed_evidence.select("variant_id", *EVIDENCE_FLAGS)
+def with_evidence(variants: DataFrame, evidence: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Add the flags of every evidence row that the crosswalk leads to, or false."""
+    links, flags = crosswalk.select("rsid", "variant_id"), evidence.select("rsid", *EVIDENCE_FLAGS)
+    keyed = KeyedJoin("rsid", Side(links), Side(flags), how="inner")
+    lookup = Side(keyed.rows.drop("rsid"), like=None if keyed.multiplies else links)
     return _with_matches(variants, lookup, filled_evidence())
 
 
 def with_pathogenicity(variants: DataFrame, keyed_scores: DataFrame) -> DataFrame:
     """Add the pathogenicity of every matching row, or the default."""
-    lookup = keyed_scores.select("variant_id", "am_pathogenicity")
+    lookup = Side(keyed_scores.select("variant_id", "am_pathogenicity"))
     return _with_matches(variants, lookup, [filled_pathogenicity()])
 
 
-def _with_matches(variants: DataFrame, lookup: DataFrame, added: Sequence[Column]) -> DataFrame:
-    joined = join_every_match(variants, lookup, ["variant_id"])
+def _with_matches(variants: DataFrame, lookup: Side, added: Sequence[Column]) -> DataFrame:
+    joined = KeyedJoin("variant_id", Side(variants), lookup).rows
     return joined.select(*map(quoted, variants.columns), *added)
 
 
-def frequency_versions(frequencies: DataFrame) -> DataFrame:
-    """``(variant_id, chrom, populations...)``, once per distinct source row.
+def frequency_versions(frequencies: DataFrame) -> Side:
+    """The distinct source rows of each variant id.
 
     Rows are compared after every column with the frequency prefix anywhere in its name has been
     narrowed and filled. Rows that differ only in another column, such as the allele count, remain
-    separate versions.
+    separate versions; such columns are renamed so that they cannot clash with a variant's own.
     """
-    compared = [
-        filled_frequency(name) if FREQUENCY_PREFIX in name.lower() else quoted(name)
-        for name in frequencies.columns
-    ]
-    return (
-        frequencies.where(null_free("variant_id"))
-        .select(*compared)
-        .distinct()
-        .select("variant_id", "chrom", *map(quoted, population_columns(frequencies)))
-    )
+    shown = {"variant_id", "chrom", *map(str.lower, population_columns(frequencies))}
+    compared = []
+    for place, name in enumerate(frequencies.columns):
+        value = filled_frequency(name) if FREQUENCY_PREFIX in name.lower() else F.col(quoted(name))
+        compared.append(value if name.lower() in shown else value.alias(f"_detail{place}"))
+    return Side(frequencies.select(*compared), "distinct")
 
 
-def evidence_versions(evidence: DataFrame, key: str = "variant_id") -> DataFrame:
-    """The distinct flag combinations, at most 16, of each value of ``key``."""
-    return evidence.where(null_free(key)).select(key, *filled_evidence()).distinct()
+def evidence_versions(evidence: DataFrame, crosswalk: DataFrame | None = None) -> Side:
+    """The distinct flag combinations of each variant id. Keyed evidence needs no ``crosswalk``."""
+    if crosswalk is None:
+        return Side(evidence.select("variant_id", *filled_evidence()), "distinct")
+    return _through(crosswalk, Side(evidence.select("rsid", *filled_evidence()), "distinct"))
 
 
-def score_versions(keyed_scores: DataFrame) -> DataFrame:
+def score_versions(keyed_scores: DataFrame) -> Side:
     """The distinct scores of each variant id."""
-    known = keyed_scores.where(null_free("variant_id"))
-    return known.select("variant_id", filled_pathogenicity()).distinct()
+    return Side(keyed_scores.select("variant_id", filled_pathogenicity()), "distinct")
 
 
-def best_frequencies(frequencies: DataFrame, *columns: str) -> DataFrame:
+def best_frequencies(frequencies: DataFrame, *columns: str) -> Side:
     """Per variant id, the greatest valid value of each of ``columns``; null if it has none."""
-    return (
-        frequencies.where(null_free("variant_id"))
-        .groupBy("variant_id")
-        .agg(*(F.max(in_unit_range(name)).alias(name) for name in columns))
-    )
+    valid = (in_unit_range(name).alias(name) for name in columns)
+    return Side(frequencies.select("variant_id", *valid), "greatest")
 
 
-def best_scores(scores: DataFrame, *keys: str) -> DataFrame:
-    """The greatest valid pathogenicity per variant id and ``keys``; no row without one."""
-    return (
-        scores.where(null_free(*keys, *CHANGE) & F.col("am_pathogenicity").between(0, 1))
-        .groupBy(*keys, change_id().alias("variant_id"))
-        .agg(F.max("am_pathogenicity").alias("am_pathogenicity"))
-    )
+def best_scores(scores: DataFrame) -> Side:
+    """The greatest valid pathogenicity of each variant id that has one."""
+    return Side(valid_scores(scores), "greatest")
 
 
-def best_evidence(evidence: DataFrame, crosswalk: DataFrame, *columns: str) -> DataFrame:
+def best_evidence(evidence: DataFrame, crosswalk: DataFrame, *columns: str | Column) -> Side:
     """Per variant id that evidence reaches, the greatest value of each of ``columns``.
 
-    For a flag that is true if any row says so, else false if any says so, else null. Evidence is
-    reduced per rsid first, so the join never multiplies crosswalk rows.
+    For a flag that is true if any row says so, else false if any says so, else null.
     """
-    greatest = [F.max(name).alias(name) for name in columns]
-    per_rsid = evidence.groupBy("rsid").agg(*greatest)
-    links = crosswalk.where(null_free("rsid", "variant_id")).select("rsid", "variant_id")
-    return join_lookup(links, per_rsid, ["rsid"], "inner").groupBy("variant_id").agg(*greatest)
+    return _through(crosswalk, Side(evidence.select("rsid", *columns), "greatest"))
 
 
-def trait_linked_ids(evidence: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def trait_links(evidence: DataFrame, crosswalk: DataFrame) -> Side:
     """``(variant_id, qtl)`` for the ids that some evidence row links to a trait."""
     return best_evidence(evidence.where("qtl"), crosswalk, "qtl")
 
 
-def side_by_side(*answers: DataFrame) -> DataFrame:
-    """Make one lookup of several with a row per variant id, so that variants are joined once."""
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), answers)
-    values = [name for name in stacked.columns if name != "variant_id"]
-    return stacked.groupBy("variant_id").agg(*(F.max(name).alias(name) for name in values))
+def presence(table: DataFrame, name: str) -> Side:
+    """A flag ``name`` that is true for the variant ids in ``table``."""
+    return Side(table.selectExpr("variant_id", f"true AS {name}"), "greatest")
+
+
+def with_best(variants: Side, *answers: Side, how: str = "left") -> DataFrame:
+    """Add the columns of ``answers``, each of which has one row per variant id."""
+    return KeyedJoin("variant_id", variants, *answers, how=how).rows
+
+
+def answered(variants: DataFrame, columns: Sequence[str], answers: Side) -> DataFrame:
+    """The distinct null-free ``columns`` of those few variants that have one of ``answers``."""
+    # Once stored, the answers have a known size, and can thin out the variants before the shuffle.
+    known = Side(materialize(answers.rows, "answers"), answers.keep)
+    listed = Side(variants.where(null_free(*columns)).select(*columns), "distinct")
+    joined = KeyedJoin("variant_id", known, listed, how="inner").rows
+    return joined.select(*columns, *known.rows.drop("variant_id").columns)
+
+
+def _through(crosswalk: DataFrame, by_rsid: Side) -> Side:
+    """Key a lookup by variant id. It is reduced per rsid first, so its repeats never multiply."""
+    links = crosswalk.select("rsid", "variant_id").where(null_free("variant_id"))
+    keyed = KeyedJoin("rsid", by_rsid, Side(links), how="inner").rows
+    return Side(keyed.drop("rsid"), by_rsid.keep, like=links.select("variant_id"))

@@ -43,19 +43,9 @@ def counted_tracks(cell_types: Sequence[str]) -> list[str]:
     return [*cell_types, *CONSERVATION_TRACKS]
 
 
-def slot_table(
-    spark: SparkSession, names: Sequence[str], column: str = "track", first_slot: int = 0
-) -> DataFrame:
+def slot_table(spark: SparkSession, names: Sequence[str], column: str = "track") -> DataFrame:
     """Each name with its place in the list as ``slot``."""
-    return small_table(spark, enumerate(names, first_slot), f"slot int, {column} string")
-
-
-def with_slots(
-    table: DataFrame, names: Sequence[str], column: str = "track", first_slot: int = 0
-) -> DataFrame:
-    """Keep the rows of the named tracks, and add each name's place in the list as ``slot``."""
-    slots = slot_table(table.sparkSession, names, column, first_slot)
-    return table.join(F.broadcast(slots), column)
+    return small_table(spark, enumerate(names), f"slot int, {column} string")
 
 
 def track_columns(tracks: Sequence[str], other_columns: Iterable[str]) -> list[str]:

@@ -34,14 +34,6 @@ class Running:
         return replace(self, backwards=True)
 
 
-def running_sum(value: Column | str) -> Running:
-    return Running(value, F.sum, lambda a, b: _or_zero(a) + _or_zero(b))
-
-
-def running_xor(value: Column | str) -> Running:
-    return Running(value, F.bit_xor, lambda a, b: _or_zero(a).bitwiseXOR(_or_zero(b)))
-
-
 def running_max(value: Column | str) -> Running:
     return Running(value, F.max, F.greatest)
 
@@ -159,7 +151,3 @@ def _before(keys: Sequence[str], order: Sequence[str], column: Running) -> Windo
     direction = F.desc if column.backwards else F.asc
     ordered = Window.partitionBy(*keys).orderBy(*map(direction, order))
     return ordered.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _or_zero(value: Column) -> Column:
-    return F.coalesce(value, F.lit(0))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.functions.values import null_free, quoted
+from varloom.functions.values import null_free, one_of, quoted
 from varloom.functions.variants import block_id
-from varloom.operators.joins import broadcast_if_small
+from varloom.operators.joins import join_listing
 from varloom.operators.names import collect_listing, small_table
-from varloom.schema import BED_FIELDS, LIST_FIELDS
+from varloom.schema import BED_FIELDS, INTERVAL, LIST_FIELDS
+
+# Up to this many blocks are chosen by a filter, which reaches the scan; more by a join.
+FILTERED_BLOCKS = 2_000
 
 
 def distinct_complete(table: DataFrame, *columns: str) -> DataFrame:
@@ -25,14 +28,6 @@ def usable_variants(variants: DataFrame) -> DataFrame:
     return usable.select("block_id", *LIST_FIELDS)
 
 
-def unusable_variants(variants: DataFrame) -> DataFrame:
-    """The list rows that ``usable_variants`` leaves out, each with its ``reason``."""
-    reason = F.when(~null_free(*LIST_FIELDS), "missing_field").when(
-        F.col("pos") < 1, "bad_position"
-    )
-    return variants.where(reason.isNotNull()).select("block_id", *LIST_FIELDS, reason.alias("reason"))
-
-
 def as_intervals(variants: DataFrame) -> DataFrame:
     """Replace ``pos`` by the one-base interval ``[pos - 1, pos)``, whatever the allele lengths."""
     others = [quoted(name) for name in variants.columns if name not in ("block_id", *LIST_FIELDS)]
@@ -40,24 +35,21 @@ def as_intervals(variants: DataFrame) -> DataFrame:
     return variants.withColumns(bounds).select("block_id", *BED_FIELDS, *others)
 
 
-def block_bounds(manifest: DataFrame) -> DataFrame:
-    """The manifest as ``(block_id, block_chrom, block_start, block_end)``, ready to be joined."""
-    return broadcast_if_small(
-        manifest.select(
-            block_id().alias("block_id"),
-            F.col("chrom").alias("block_chrom"),
-            F.col("start_pos").alias("block_start"),
-            F.col("end_pos").alias("block_end"),
-        ).distinct()
-    )
+def with_block_bounds(rows: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Add ``block_chrom``, ``block_start`` and ``block_end``; null for an unlisted block."""
+    bounds = manifest.select(block_id(), *INTERVAL).distinct()
+    bounds = bounds.toDF("block_id", "block_chrom", "block_start", "block_end")
+    return join_listing(rows, bounds, ["block_id"])
 
 
 def block_table(spark: SparkSession, blocks: Iterable[str]) -> DataFrame:
     return small_table(spark, [(block,) for block in blocks], "block_id string")
 
 
-def in_blocks(rows: DataFrame, blocks: Iterable[str]) -> DataFrame:
+def in_blocks(rows: DataFrame, blocks: Collection[str]) -> DataFrame:
     """The rows of the named blocks."""
+    if len(blocks) <= FILTERED_BLOCKS:
+        return rows.where(one_of("block_id", blocks))
     return rows.join(F.broadcast(block_table(rows.sparkSession, blocks)), "block_id", "left_semi")
 
 

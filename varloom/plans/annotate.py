@@ -6,23 +6,21 @@ from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from varloom.functions.overlaps import deepest_overlap
-from varloom.functions.values import quoted
-from varloom.operators.coverage import site_overlaps
+from varloom.functions.depths import COUNTS
+from varloom.operators.coverage import Coverage
 from varloom.operators.elements import EdgePolicy
 from varloom.operators.enrichment import Sources, enrich
 from varloom.operators.intervals import within_reach
-from varloom.operators.joins import join_lookup
-from varloom.operators.names import counted_tracks, distinct_names, small_table, with_slots
-from varloom.operators.variants import as_intervals, block_table
+from varloom.operators.lookups import evidence_versions
+from varloom.operators.names import counted_tracks, distinct_names, small_table
+from varloom.operators.variants import as_intervals
 from varloom.plans.ingest import TEXT_TABLES, delivered_cell_types, ingest, with_list_presence
 from varloom.plans.lookups import stored_keyed_evidence, stored_keyed_scores
 from varloom.plans.overlaps import listed_variants, set_aside_variants
 from varloom.plans.stamps import list_checksums, stamped_with
-from varloom.schema import LIST_FIELDS, SITE
-from varloom.session import concurrent_steps, materialize, run_together
+from varloom.schema import BED_FIELDS
+from varloom.session import concurrent_steps, run_together
 from varloom.sinks import layout, text
 from varloom.sinks.outputs import Outputs
 from varloom.sources import deliveries
@@ -105,11 +103,14 @@ def annotate_delivery(
 class AnnotationRun:
     """Brings the outputs of an annotation up to date with its inputs.
 
-    Overlap counting and enrichment run side by side, and meet only when rows are written::
+    The tracks are read once. Each output counts them as the last step before it is written, so
+    the wide counts never pass through a shuffle::
 
-        overlaps per site -+-> annotated BED per block -> combined BED
-                           |
-        keyed lookups -> enriched rows -> Parquet per block -> collated table
+        variants -----------------------------+-> annotated BED per block
+           |                                  +-> combined BED
+           +-> elements and keyed lookups ----+-> Parquet per block -> collated table
+                                              |
+        tracks, packed by region -------------+
     """
 
     def __init__(self, tables: Tables, outputs: Outputs, edges: EdgePolicy = "strict"):
@@ -118,6 +119,7 @@ class AnnotationRun:
         self._outputs = outputs
         self._edges = edges
         self._beds = outputs.text_per_block("annotated_bed")
+        self._combined = outputs.text("combined_bed", "gzip")
         self._blocks = outputs.partitioned("blocks")
 
         # Opening every input here stops a run with a missing table or column before any write.
@@ -129,6 +131,7 @@ class AnnotationRun:
             lambda: tables.fingerprint(*_ENRICHED_FROM),
         )
         self._bed_stamps = stamped_with(lists, self._tracks, counted_from)
+        self._combined_stamp = digest(self._tracks, self._bed_stamps)
         self._block_stamps = stamped_with(self._bed_stamps, enriched_from, edges)
 
     def complete(self) -> DataFrame:
@@ -137,24 +140,22 @@ class AnnotationRun:
         block_work = self._blocks.outdated(self._block_stamps)
         write_beds = bed_work or not self._beds.exists
         write_blocks = block_work or not self._blocks.exists
+        combine = not self._combined.is_current(self._combined_stamp)
         with concurrent_steps(self._spark) as start:
-            if write_beds or write_blocks:
-                overlaps = start(self._count_overlaps, {*bed_work, *block_work})
             evidence = start(stored_keyed_evidence, self._tables, self._outputs)
             scores = start(stored_keyed_scores, self._tables, self._outputs)
             start(self._set_aside)
-
-            def text_outputs() -> None:
-                if write_beds:
-                    self._write_beds(bed_work, overlaps.result())
-                self._combine_beds()
-
-            start(text_outputs)
+            if write_beds or write_blocks or combine:
+                blocks = self._tables.blocks if combine else {*bed_work, *block_work}
+                coverage = self._read_tracks(blocks)
+            if write_beds:
+                start(self._write_beds, bed_work, coverage)
+            if combine:
+                start(self._write_combined_bed, coverage)
             if write_blocks:
-                enriched = self._enrich(block_work, evidence.result(), scores.result())
-                self._write_blocks(block_work, enriched, overlaps.result())
+                self._write_blocks(block_work, coverage, evidence.result(), scores.result())
             collated = self._collate()
-        rows = layout.with_counts_array(collated, "alt_allele", len(self._tracks))
+        rows = layout.with_counts_array(collated, BED_FIELDS[-1], len(self._tracks))
         return layout.with_cell_counts(rows, self._tables.cell_types)
 
     def _set_aside(self) -> None:
@@ -163,46 +164,42 @@ class AnnotationRun:
             lambda: set_aside_variants(self._tables["block_variants"]),
         )
 
-    def _count_overlaps(self, blocks: Collection[str]) -> DataFrame:
+    def _read_tracks(self, blocks: Collection[str]) -> Coverage:
         variants = listed_variants(self._tables, blocks)
         intervals = self._tables["track_intervals"]
         if len(blocks) < len(self._tables.blocks):
             intervals = within_reach(intervals, variants)
-        return materialize(site_overlaps(variants, with_slots(intervals, self._tracks)), "overlaps")
+        return Coverage.of_tracks(intervals, self._tracks).prepared_for(variants)
 
-    def _write_beds(self, work: Mapping[str, str], overlaps: DataFrame) -> None:
-        counted = join_lookup(listed_variants(self._tables, work), overlaps, SITE)
-        lines = text.annotated_beds(counted, self._tracks, block_table(self._spark, work))
-        self._beds.replace(lines, work)
+    def _write_beds(self, work: Mapping[str, str], coverage: Coverage) -> None:
+        texts = text.BlockTexts(listed_variants(self._tables, work), work)
+        self._beds.replace(texts.annotated_beds(coverage), work)
 
-    def _combine_beds(self) -> None:
-        self._outputs.text("combined_bed", "gzip").refresh(
-            digest(self._tracks, self._bed_stamps),
-            lambda: text.recombined_bed(self._beds.read(self._tables.blocks), self._tracks),
-        )
+    def _write_combined_bed(self, coverage: Coverage) -> None:
+        lines = text.combined_bed(listed_variants(self._tables), coverage)
+        self._combined.write(lines, self._combined_stamp)
 
-    def _enrich(self, blocks: Collection[str], evidence: DataFrame, scores: DataFrame) -> DataFrame:
+    def _write_blocks(
+        self, work: Mapping[str, str], coverage: Coverage, evidence: DataFrame, scores: DataFrame
+    ) -> None:
+        variants = listed_variants(self._tables, work)
         sources = Sources(
             manifest=self._tables["ld_blocks"],
             frequencies=self._tables["allele_frequencies"],
-            keyed_evidence=evidence,
+            evidence=evidence_versions(evidence),
             keyed_scores=scores,
             elements=self._tables["regulatory_elements"],
         )
-        variants = listed_variants(self._tables, blocks)
-        return materialize(enrich(variants, sources, self._edges), "enriched")
 
-    def _write_blocks(
-        self, work: Mapping[str, str], enriched: DataFrame, overlaps: DataFrame
-    ) -> None:
-        """Counts stay sparse through the last shuffle, and only then become columns."""
-        greatest = overlaps.agg(F.max(deepest_overlap())).first()[0] or 0
-        variant_columns = ["block_id", *LIST_FIELDS]
-        rows = join_lookup(enriched, overlaps, SITE).select(
-            *variant_columns, "overlaps", *map(quoted, enriched.columns[len(variant_columns) :])
+        def annotated() -> DataFrame:
+            enriched, tiling = enrich(variants, sources, self._edges)
+            return as_intervals(tiling.in_order(coverage.measure(enriched, COUNTS, tiling)))
+
+        rows, deepest = run_together(
+            self._spark, annotated, partial(coverage.deepest, variants, layout.BYTE_LIMIT)
         )
-        rows = layout.with_dense_counts(as_intervals(layout.in_block_order(rows)), self._tracks)
-        wide = layout.with_track_columns(rows, self._tracks, layout.count_type(greatest))
+        data_type = layout.count_type(deepest)
+        wide = layout.with_track_columns(rows, BED_FIELDS[-1], self._tracks, data_type)
         self._blocks.replace(wide, work)
 
     def _collate(self) -> DataFrame:

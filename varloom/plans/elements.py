@@ -11,7 +11,7 @@ from varloom.operators.elements import (
     label_flags,
     with_elements,
 )
-from varloom.operators.variants import block_bounds, usable_variants, variant_spans
+from varloom.operators.variants import usable_variants, variant_spans, with_block_bounds
 from varloom.schema import INTERVAL, LIST_FIELDS
 from varloom.sources.tables import Tables
 
@@ -36,7 +36,7 @@ def block_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         & (F.col("block_start") <= F.col("span_start"))
         & (F.col("span_end") <= F.col("block_end"))
     )
-    return spans.join(block_bounds(tables["ld_blocks"]), "block_id", "left").select(
+    return with_block_bounds(spans, tables["ld_blocks"]).select(
         *spans.columns, is_listed.alias("is_listed"), inside_bounds.alias("inside_bounds")
     )
 

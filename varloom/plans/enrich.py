@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from varloom.errors import InputError
 from varloom.operators.elements import EdgePolicy
 from varloom.operators.enrichment import Sources, enrich
-from varloom.operators.lookups import evidence_versions, key_evidence, key_scores
+from varloom.operators.lookups import evidence_versions, key_scores
 from varloom.operators.variants import as_intervals, in_blocks
 from varloom.plans.overlaps import listed_variants
 from varloom.session import materialize
-from varloom.sinks.layout import count_type, in_block_order, with_track_columns
+from varloom.sinks.layout import count_type, with_track_columns
 from varloom.sinks.outputs import Outputs
 from varloom.sources.annotated_bed import AnnotatedBeds
 from varloom.sources.tables import Tables
@@ -33,8 +33,8 @@ def enrich_blocks(
     """
     tables = Tables(spark, tables_dir)
     chosen = _chosen_blocks(tables, blocks)
-    rows = enrich(listed_variants(tables, chosen), _sources(tables), edges)
-    return _store(as_intervals(in_block_order(rows)), chosen, Outputs(spark, output))
+    rows = _enriched_in_order(listed_variants(tables, chosen), tables, edges)
+    return _store(rows, chosen, Outputs(spark, output))
 
 
 def enrich_annotated_beds(
@@ -55,8 +55,8 @@ def enrich_annotated_beds(
     variants = annotated.dense().drop("start_pos").withColumnRenamed("end_pos", "pos")
     variants = materialize(in_blocks(variants, chosen), "variants")
     greatest = variants.agg(F.max(F.array_max("counts"))).first()[0]
-    rows = as_intervals(in_block_order(enrich(variants, _sources(tables), edges)))
-    wide = with_track_columns(rows, annotated.tracks, count_type(greatest or 0))
+    rows = _enriched_in_order(variants, tables, edges)
+    wide = with_track_columns(rows, "alt_allele", annotated.tracks, count_type(greatest or 0))
     return _store(wide, chosen, Outputs(spark, output))
 
 
@@ -69,15 +69,16 @@ def _chosen_blocks(tables: Tables, blocks: Iterable[str] | None) -> list[str]:
     return sorted(chosen)
 
 
-def _sources(tables: Tables) -> Sources:
-    evidence = evidence_versions(tables["regulatory_evidence"], key="rsid")
-    return Sources(
+def _enriched_in_order(variants: DataFrame, tables: Tables, edges: EdgePolicy) -> DataFrame:
+    sources = Sources(
         manifest=tables["ld_blocks"],
         frequencies=tables["allele_frequencies"],
-        keyed_evidence=key_evidence(evidence, tables["rsid_crosswalk"]),
+        evidence=evidence_versions(tables["regulatory_evidence"], tables["rsid_crosswalk"]),
         keyed_scores=key_scores(tables["missense_scores"]),
         elements=tables["regulatory_elements"],
     )
+    rows, tiling = enrich(variants, sources, edges)
+    return as_intervals(tiling.in_order(tiling.distribute(rows)))
 
 
 def _store(rows: DataFrame, blocks: list[str], outputs: Outputs) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.operators import lookups
@@ -12,15 +14,15 @@ from varloom.sources.tables import Tables
 def stored_keyed_evidence(tables: Tables, outputs: Outputs) -> DataFrame:
     """Evidence keyed by variant id, rebuilt only when evidence or crosswalk has changed."""
     stamp = tables.fingerprint("regulatory_evidence", "rsid_crosswalk")
-    keyed = lookups.key_evidence(tables["regulatory_evidence"], tables["rsid_crosswalk"])
-    return outputs.table("keyed_evidence").refresh(stamp, lambda: keyed).read()
+    build = partial(lookups.key_evidence, tables["regulatory_evidence"], tables["rsid_crosswalk"])
+    return outputs.table("keyed_evidence").refresh(stamp, build).read()
 
 
 def stored_keyed_scores(tables: Tables, outputs: Outputs) -> DataFrame:
     """Scores keyed by variant id, rebuilt only when the scores have changed."""
     stamp = tables.fingerprint("missense_scores")
-    keyed = lookups.key_scores(tables["missense_scores"])
-    return outputs.table("keyed_scores").refresh(stamp, lambda: keyed).read()
+    build = partial(lookups.key_scores, tables["missense_scores"])
+    return outputs.table("keyed_scores").refresh(stamp, build).read()
 
 
 def key_evidence_by_variant(
@@ -39,8 +41,8 @@ def join_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every list row with its evidence flags, once per evidence row reached; false if unknown."""
     tables = Tables(spark, tables_dir)
-    keyed = lookups.key_evidence(tables["regulatory_evidence"], tables["rsid_crosswalk"])
-    return lookups.with_evidence(tables["block_variants"], keyed)
+    evidence, crosswalk = tables["regulatory_evidence"], tables["rsid_crosswalk"]
+    return lookups.with_evidence(tables["block_variants"], evidence, crosswalk)
 
 
 def join_pathogenicity(spark: SparkSession, tables_dir: str) -> DataFrame:

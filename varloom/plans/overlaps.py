@@ -2,43 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.operators.coverage import site_overlaps, with_overlaps
-from varloom.operators.joins import join_lookup
-from varloom.operators.names import counted_tracks, with_slots
-from varloom.operators.variants import (
-    as_intervals,
-    block_table,
-    in_blocks,
-    unusable_variants,
-    usable_variants,
-)
-from varloom.schema import SITE
-from varloom.session import materialize, run_together
+from varloom.functions.depths import COUNTS
+from varloom.functions.values import null_free
+from varloom.operators.names import counted_tracks
+from varloom.operators.variants import as_intervals, in_blocks, usable_variants
+from varloom.schema import LIST_FIELDS
+from varloom.session import concurrent_steps
 from varloom.sinks import text
-from varloom.sinks.layout import with_cell_counts, with_dense_counts
+from varloom.sinks.layout import with_cell_counts
 from varloom.sinks.outputs import Outputs
 from varloom.sources.annotated_bed import AnnotatedBeds
-from varloom.sources.lines import files_below, read_lines
+from varloom.sources.lines import read_gzipped_parts
 from varloom.sources.tables import Tables
 
 
-def listed_variants(tables: Tables, blocks: Iterable[str] | None = None) -> DataFrame:
+def listed_variants(tables: Tables, blocks: Collection[str] | None = None) -> DataFrame:
     """The usable list rows of the manifest's blocks, or of ``blocks``. Repeats stay."""
     variants = usable_variants(tables["block_variants"])
     return in_blocks(variants, tables.blocks if blocks is None else blocks)
 
 
 def set_aside_variants(variants: DataFrame) -> DataFrame:
-    """The list rows that some output leaves out, with the reason."""
-    not_text = usable_variants(variants).where(~text.fits_on_a_line())
-    return unusable_variants(variants).unionByName(
-        not_text.withColumn("reason", F.lit("left_out_of_bed"))
+    """The list rows that some output leaves out, with the ``reason``."""
+    reason = (
+        F.when(~null_free(*LIST_FIELDS), "missing_field")
+        .when(F.col("pos") < 1, "bad_position")
+        .when(~text.fits_on_a_line(), "left_out_of_bed")
     )
+    rows = variants.select("block_id", *LIST_FIELDS, reason.alias("reason"))
+    return rows.where(null_free("reason"))
 
 
 def variants_to_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,23 +51,16 @@ def count_track_overlaps(
     Writes two BEDs per block: the gzipped variants alone, and the variants with their counts.
     """
     tables, outputs = Tables(spark, tables_dir), Outputs(spark, output)
-    tracks = counted_tracks(tables.cell_types)
     variants = listed_variants(tables)
-
-    def count_and_write() -> DataFrame:
-        overlaps = site_overlaps(variants, with_slots(tables["track_intervals"], tracks))
-        counted = join_lookup(variants, materialize(overlaps, "overlaps"), SITE)
-        beds = text.annotated_beds(counted, tracks, block_table(spark, tables.blocks))
-        outputs.text_per_block("annotated_bed").write(beds)
-        return counted
-
-    counted, *_ = run_together(
-        spark,
-        count_and_write,
-        lambda: outputs.text_per_block("variant_bed", "gzip").write(text.variant_beds(variants)),
-        lambda: outputs.quarantine("variants").write(set_aside_variants(tables["block_variants"])),
-    )
-    return with_cell_counts(with_dense_counts(as_intervals(counted), tracks), tables.cell_types)
+    with concurrent_steps(spark) as start:
+        start(outputs.quarantine("variants").write, set_aside_variants(tables["block_variants"]))
+        packing = start(tables.coverage(counted_tracks(tables.cell_types)).prepared_for, variants)
+        texts = text.BlockTexts(variants, tables.blocks)
+        start(outputs.text_per_block("variant_bed", "gzip").write, texts.variant_beds())
+        coverage = packing.result()
+        start(outputs.text_per_block("annotated_bed").write, texts.annotated_beds(coverage))
+        counted = as_intervals(coverage.measure(variants, COUNTS))
+    return with_cell_counts(counted, tables.cell_types)
 
 
 def export_combined_bed(
@@ -81,14 +71,11 @@ def export_combined_bed(
     Returns the lines as read back from those files, numbered from 1 after the header.
     """
     tables = Tables(spark, tables_dir)
-    tracks = counted_tracks(tables.cell_types)
-    counted = with_overlaps(listed_variants(tables), tables["track_intervals"], tracks)
+    coverage = tables.coverage(counted_tracks(tables.cell_types))
     store = Outputs(spark, output).text("combined_bed", "gzip")
-    store.write(text.combined_bed(counted, tracks))
-    lines = read_lines(spark, [(part, "combined") for part in files_below(spark, store.folder)])
-    return lines.where(F.col("line_no") > 1).select(
-        (F.col("line_no") - 1).alias("line_no"), F.col("line_text").alias("bed_line")
-    )
+    store.write(text.combined_bed(listed_variants(tables), coverage))
+    lines = read_gzipped_parts(spark, store.folder).where("line_no > 1")
+    return lines.selectExpr("line_no - 1 AS line_no", "line_text AS bed_line")
 
 
 def import_annotated_beds(

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.files import Files
-from varloom.functions.overlaps import deepest_overlap
-from varloom.functions.values import null_free, one_of, or_default
-from varloom.operators.coverage import with_cover_counts, with_overlaps
+from varloom.functions.depths import COUNTS, DEEPEST
+from varloom.functions.values import null_free, or_default
+from varloom.operators.coverage import Coverage
 from varloom.operators.intervals import within_reach
 from varloom.operators.names import collect_listing, small_table
+from varloom.operators.tiling import Tiling
 from varloom.operators.variants import block_table, in_blocks
 from varloom.plans.overlaps import listed_variants
 from varloom.plans.stamps import list_checksums, stamped_with
 from varloom.schema import CONSERVATION_TRACKS, LIST_FIELDS, SITE
-from varloom.session import materialize
+from varloom.session import run_together
 from varloom.sinks import layout
 from varloom.sinks.outputs import Outputs
 from varloom.sources.tables import Tables
@@ -29,16 +30,18 @@ BLOCKS_PER_STEP = 500
 def with_overlap_totals(variants: DataFrame, tables: Tables, nearby_only: bool) -> DataFrame:
     """Add ``cell_total``, the count over all cell types together, and ``rocc`` and ``uce``.
 
-    ``nearby_only`` pays for one more pass over the variants to read less of the tracks.
+    The rows come in block order. ``nearby_only`` pays for one more pass over the variants to read
+    less of the tracks.
     """
     intervals = tables["track_intervals"]
-    if nearby_only:
-        intervals = within_reach(intervals, variants)
-    groups = {"cell_total": tables.cell_types} | {name.lower(): [name] for name in CONSERVATION_TRACKS}
-    interval_sets = {
-        column: intervals.where(one_of("track", tracks)) for column, tracks in groups.items()
-    }
-    return with_cover_counts(variants, **interval_sets).select(*variants.columns, *groups)
+    intervals, tiling = run_together(
+        tables.spark,
+        lambda: within_reach(intervals, variants) if nearby_only else intervals,
+        lambda: Tiling(variants, "block_id"),
+    )
+    conserved = {track.lower(): [track] for track in CONSERVATION_TRACKS}
+    coverage = Coverage.of_groups(intervals, cell_total=tables.cell_types, **conserved)
+    return tiling.in_order(coverage.with_totals(variants, tiling))
 
 
 class OverlapRun:
@@ -105,28 +108,31 @@ def run_blocks_keep_going(
     is a collated table only while no block has failed.
     """
     tables, outputs = Tables(spark, tables_dir), Outputs(spark, output)
-    variants = in_blocks(tables["block_variants"], tables.blocks)
-    counted = with_overlaps(variants, tables["track_intervals"], tables.tracks)
-    counted = materialize(counted.select("block_id", *LIST_FIELDS, "overlaps"), "counted")
+    variants = in_blocks(tables["block_variants"].select("block_id", *LIST_FIELDS), tables.blocks)
+    coverage = tables.coverage(tables.tracks).prepared_for(variants)
 
-    outcomes = _outcomes(counted, block_table(spark, tables.blocks))
+    depths = coverage.measure(variants.select("block_id", *SITE), DEEPEST)
+    outcomes = _outcomes(depths, block_table(spark, tables.blocks))
     report = collect_listing(outcomes, "blocks")
     done = [block["block_id"] for block in report if block["status"] == "done"]
 
-    rows = layout.with_dense_counts(layout.gathered_by(in_blocks(counted, done)), tables.tracks)
+    variants = in_blocks(variants, done)
+    tiling = Tiling(variants, "block_id")
+    rows = tiling.in_order(coverage.measure(variants, COUNTS, tiling))
     blocks = outputs.partitioned("block_counts")
-    blocks.write(layout.with_track_columns(rows, tables.tracks, "tinyint"))
+    blocks.write(layout.with_track_columns(rows, "alt_allele", tables.tracks, "tinyint"))
     if len(done) == len(report):
         outputs.collated().write(blocks.read())
     else:
         outputs.collated().withdraw()
-    return outputs.table("outcomes").write(small_table(spark, report, outcomes.schema.toDDL())).read()
+    outcomes = small_table(spark, report, outcomes.schema.toDDL()).coalesce(1)
+    return outputs.table("outcomes").write(outcomes).read()
 
 
-def _outcomes(counted: DataFrame, blocks: DataFrame) -> DataFrame:
-    findings = counted.groupBy("block_id").agg(
+def _outcomes(depths: DataFrame, blocks: DataFrame) -> DataFrame:
+    findings = depths.groupBy("block_id").agg(
         F.count("*").alias("list_rows"),
-        F.max(deepest_overlap()).alias("max_count"),
+        F.max("deepest").alias("max_count"),
         F.bool_and(null_free(*SITE) & (F.col("pos") >= 1)).alias("placed"),
     )
     status = (

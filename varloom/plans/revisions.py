@@ -12,7 +12,6 @@ from varloom.plans.recovery import with_overlap_totals
 from varloom.plans.stamps import list_checksums
 from varloom.schema import LIST_FIELDS
 from varloom.session import materialize
-from varloom.sinks.layout import gathered_by
 from varloom.sinks.outputs import Outputs
 from varloom.sinks.stores import PartitionedStore
 from varloom.sources.tables import Tables
@@ -60,7 +59,7 @@ def store_original_lists(store: PartitionedStore, tables: Tables) -> None:
             "block_id", F.lit(None).cast("bigint").alias("revision_id"), *LIST_FIELDS
         )
         totals = with_overlap_totals(variants, tables, nearby_only=bool(stored))
-        store.replace(gathered_by(totals), dict.fromkeys(absent))
+        store.replace(totals, dict.fromkeys(absent))
 
 
 def apply_revisions(store: PartitionedStore, tables: Tables, revisions: DataFrame) -> None:
@@ -83,4 +82,4 @@ def apply_revisions(store: PartitionedStore, tables: Tables, revisions: DataFram
     if work:
         variants = in_blocks(lists, work).join(chosen, "block_id")
         variants = variants.select("block_id", "revision_id", *LIST_FIELDS)
-        store.replace(gathered_by(with_overlap_totals(variants, tables, nearby_only=True)), work)
+        store.replace(with_overlap_totals(variants, tables, nearby_only=True), work)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from varloom.functions.variants import block_id
 from varloom.operators.intervals import BLOCK_BIN_BITS, join_covering, sound_intervals
+from varloom.operators.names import distinct_names
 from varloom.operators.variants import distinct_complete
 from varloom.schema import LIST_FIELDS
 from varloom.session import run_together
@@ -37,7 +38,7 @@ def split_variants_into_blocks(
 
     homed = assigned.where(F.col("home_block").isNotNull())
     homed = homed.select(F.col("home_block").alias("block_id"), *LIST_FIELDS)
-    lists = text.variant_lists(homed, homed.select("block_id").distinct())
+    lists = text.BlockTexts(homed, distinct_names(homed, "block_id")).variant_lists()
     reason = F.when(F.col("home_block").isNull(), "no_block").when(
         ~text.fits_on_a_line(), "left_out_of_list"
     )

@@ -13,9 +13,9 @@ from varloom.sources.tables import digest, row_checksum
 
 def list_checksums(variants: DataFrame, blocks: Iterable[str]) -> dict[str, str]:
     """A checksum of each block's rows, so that an edit to one list outdates that block alone."""
-    sums = variants.groupBy("block_id").agg(row_checksum("*"))
+    sums = variants.groupBy("block_id").agg(row_checksum())
     found = dict(collect_listing(sums, "blocks"))
-    return {block: str(found.get(block, "")) for block in blocks}
+    return {block: found.get(block, "") for block in blocks}
 
 
 def stamped_with(stamps: Mapping[str, str], *shared: Any) -> dict[str, str]:

@@ -7,10 +7,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varloom.functions.depths import COUNTS
 from varloom.functions.values import one_of
-from varloom.operators.coverage import with_overlaps
+from varloom.operators.coverage import Coverage
+from varloom.operators.keyed import KeyedJoin, Side
 from varloom.operators.lookups import best_scores
-from varloom.operators.variants import distinct_complete
 from varloom.schema import VARIANT
 from varloom.sinks import layout
 from varloom.sinks.outputs import Outputs
@@ -30,29 +31,31 @@ class OverlapTable:
 
     def create(self, variants: DataFrame, intervals: DataFrame, tracks: Iterable[str]) -> None:
         """Count ``tracks`` for the distinct variants, replacing whatever was stored."""
-        rows = distinct_complete(variants, *VARIANT)
-        uncounted = rows.withColumn("counts", F.array().cast("array<int>"))
-        self._extend(uncounted, [], intervals, sorted(set(tracks)))
+        tracks = sorted(set(tracks))
+        self._write(_coverage(intervals, tracks).of_distinct(variants, VARIANT, COUNTS), tracks)
 
     def merge(self, intervals: DataFrame, tracks: Iterable[str]) -> None:
         """Count those of ``tracks`` that the table lacks. Stored counts are only carried over."""
-        if new := sorted(set(tracks).difference(self.tracks)):
-            self._extend(self.read(), self.tracks, intervals, new)
+        new = sorted(set(tracks).difference(self.tracks))
+        if not new:
+            return
+        stored = self.read().withColumnRenamed("counts", "stored")
+        sources = {track: f"stored[{slot}]" for slot, track in enumerate(self.tracks)}
+        sources |= {track: f"counts[{slot}]" for slot, track in enumerate(new)}
+        merged = f"array({', '.join(sources[track] for track in sorted(sources))}) AS counts"
+        counted = _coverage(intervals, new).measure(stored, COUNTS)
+        self._write(counted.selectExpr(*VARIANT, merged), sorted(sources))
 
     def read(self) -> DataFrame:
         """The variants, with ``counts`` in the order of ``tracks``."""
         return layout.with_counts_array(self._store.read(), VARIANT[-1], len(self.tracks))
 
-    def _extend(self, rows: DataFrame, old: list[str], intervals: DataFrame, new: list[str]) -> None:
-        rows = rows.withColumnRenamed("counts", "stored")
-        rows = with_overlaps(rows, intervals.where(one_of("track", new)), new)
-        sources = {track: f"stored[{slot}]" for slot, track in enumerate(old)}
-        sources |= {track: f"counts[{slot}]" for slot, track in enumerate(new)}
-        tracks = sorted(sources)
-        merged = layout.with_dense_counts(rows, new).selectExpr(
-            *VARIANT, f"array({', '.join(sources[track] for track in tracks)}) AS counts"
-        )
-        self._store.write(layout.with_track_columns(merged, tracks, "int"), stamp=tracks)
+    def _write(self, rows: DataFrame, tracks: list[str]) -> None:
+        self._store.write(layout.with_track_columns(rows, VARIANT[-1], tracks, "int"), tracks)
+
+
+def _coverage(intervals: DataFrame, tracks: list[str]) -> Coverage:
+    return Coverage.of_tracks(intervals.where(one_of("track", tracks)), tracks)
 
 
 def update_overlap_table(
@@ -76,8 +79,8 @@ def merge_score_release(outputs: Outputs, variants: DataFrame, release: DataFram
     release changes something.
     """
     store = outputs.table("variant_scores")
-    listed = distinct_complete(variants, "variant_id")
-    offered = best_scores(release).join(listed, "variant_id", "left_semi")
+    listed = Side(variants.select("variant_id"), "distinct")
+    offered = KeyedJoin("variant_id", best_scores(release), listed, how="inner").rows
     stored = store.read() if store.exists else offered.limit(0)
 
     old, new = F.col("old_score"), F.col("new_score")

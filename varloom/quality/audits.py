@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varloom.functions.values import null_free, or_default
 from varloom.operators import lookups
-from varloom.operators.coverage import with_cover_counts
+from varloom.operators.coverage import Coverage
 from varloom.operators.elements import inside_span, with_span
 from varloom.operators.intervals import join_covering, join_overlapping
 from varloom.operators.joins import join_lookup
+from varloom.operators.keyed import Side
 from varloom.operators.variants import distinct_complete, usable_variants
 from varloom.schema import ELEMENT_LABELS, INTERVAL, SITE, VARIANT
+from varloom.session import materialize
 from varloom.sources.tables import Tables
 
+# Bins about as long as a peak, so that most peaks share none with a longer variant.
+SPAN_BIN_BITS = 9
+
 
 def lookup_match_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per block, how many variant ids each lookup really knows.
@@ -25,22 +30,21 @@ def lookup_match_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     tables = Tables(spark, tables_dir)
     links = tables["rsid_crosswalk"].where(null_free("rsid"))
-    evidence_rsids = distinct_complete(tables["regulatory_evidence"], "rsid")
-    sources = {
-        "with_frequency": tables["allele_frequencies"],
-        "with_rsid": links,
-        "with_evidence": join_lookup(links, evidence_rsids, ["rsid"], "left_semi"),
-        "with_score": lookups.key_scores(tables["missense_scores"]),
-    }
-    listed = tables["block_variants"].select("block_id", "variant_id").distinct()
-    unknown = F.col("variant_id").isNotNull() & F.col("with_rsid").isNull()
+    evidence = tables["regulatory_evidence"].withColumn("with_evidence", F.lit(True))
+    known = lookups.with_best(
+        Side(tables["block_variants"].select("block_id", "variant_id"), "distinct"),
+        lookups.presence(tables["allele_frequencies"], "with_frequency"),
+        lookups.presence(links, "with_rsid"),
+        lookups.best_evidence(evidence, links, "with_evidence"),
+        lookups.presence(lookups.key_scores(tables["missense_scores"]), "with_score"),
+    )
+    sources = known.drop("block_id", "variant_id").columns
     return (
-        join_lookup(listed, _rows_per_id(sources), ["variant_id"])
-        .groupBy("block_id")
+        known.groupBy("block_id")
         .agg(
             F.count("variant_id").alias("variant_ids"),
-            *(F.count_if(F.col(name) > 0).alias(name) for name in sources),
-            F.count_if(unknown).alias("with_nothing"),
+            *(F.count(name).alias(name) for name in sources),
+            (F.count("variant_id") - F.count(F.coalesce(*sources))).alias("with_nothing"),
         )
         .withColumn("frequency_rate", F.try_divide("with_frequency", "variant_ids"))
     )
@@ -49,48 +53,38 @@ def lookup_match_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lookup_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The variants that an annotation gives several rows, and the source that causes it."""
     tables = Tables(spark, tables_dir)
-    evidence = lookups.evidence_versions(tables["regulatory_evidence"], key="rsid")
+    listed, evidence = tables["block_variants"], tables["regulatory_evidence"]
     versions = {
-        "frequency_versions": tables["allele_frequencies"].distinct(),
-        "evidence_versions": lookups.evidence_versions(
-            lookups.key_evidence(evidence, tables["rsid_crosswalk"])
-        ),
+        "frequency_versions": Side(tables["allele_frequencies"], "distinct"),
+        "evidence_versions": lookups.evidence_versions(evidence, tables["rsid_crosswalk"]),
         "score_versions": lookups.score_versions(lookups.key_scores(tables["missense_scores"])),
     }
-    variants = with_cover_counts(
-        distinct_complete(tables["block_variants"], *VARIANT),
-        covering_elements=distinct_complete(tables["regulatory_elements"], *INTERVAL),
-    )
+    elements = distinct_complete(tables["regulatory_elements"], *INTERVAL)
+    variants = Coverage.of_all(elements, "covering_elements").totals(listed, VARIANT)
+    counted = (replace(side, counted_as=name) for name, side in versions.items())
     counts = [*versions, "covering_elements"]
     return (
-        join_lookup(variants, _rows_per_id(versions), ["variant_id"])
+        lookups.with_best(Side(variants, like=listed), *counted)
         .select(*VARIANT, *(or_default(name, 0).cast("int").alias(name) for name in counts))
         .where(F.greatest(*counts) > 1)
     )
 
 
-def _rows_per_id(sources: dict[str, DataFrame]) -> DataFrame:
-    """For each variant id in any source, its number of rows in each; one shuffle for all."""
-    tagged = (
-        table.where(null_free("variant_id")).select("variant_id", F.lit(number).alias("source"))
-        for number, table in enumerate(sources.values())
-    )
-    counts = [
-        F.count_if(F.col("source") == number).alias(name) for number, name in enumerate(sources)
-    ]
-    return reduce(DataFrame.union, tagged).groupBy("variant_id").agg(*counts)
-
-
 def edge_label_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labels that variants lose because elements at a block's edge are ignored."""
     tables = Tables(spark, tables_dir)
-    variants = usable_variants(tables["block_variants"])
     elements = tables["regulatory_elements"].where(F.col("ccre_label").isin(*ELEMENT_LABELS))
+    # An element that reaches an edge covers nothing further from it than the longest element.
+    longest = elements.agg(F.max(F.col("end_pos") - F.col("start_pos"))).first()[0] or 0
+    near_edge = with_span(usable_variants(tables["block_variants"])).where(
+        f"pos - span_start <= {longest} OR span_end - pos <= {longest}"
+    )
+    variants = materialize(near_edge.drop("ref_allele", "alt_allele").distinct(), "near-edge")
     block_site = ["block_id", *SITE]
     # After the grouping, a site has at most one row per standard label.
     lost = (
         join_covering(
-            with_span(variants).select(*block_site, "span_start", "span_end").distinct(),
+            variants.drop("variant_id").distinct(),
             distinct_complete(elements, *INTERVAL, "ccre_label"),
         )
         .groupBy(*block_site, "ccre_label")
@@ -98,10 +92,8 @@ def edge_label_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("loses_all", ~F.bool_or("kept").over(Window.partitionBy(*block_site)))
         .where(~F.col("kept"))
     )
-    return (
-        join_lookup(variants, lost, block_site, "inner")
-        .select("block_id", *VARIANT, "ccre_label", "loses_all")
-        .distinct()
+    return join_lookup(variants, lost, block_site, "inner").select(
+        "block_id", *VARIANT, "ccre_label", "loses_all"
     )
 
 
@@ -113,17 +105,17 @@ def indel_span_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = Tables(spark, tables_dir)
     longer = tables["block_variants"].where(F.length("ref_allele") > 1)
     start = F.col("pos") - 1
-    variants = distinct_complete(longer, *VARIANT, "ref_allele").withColumns(
-        {"start_pos": start, "end_pos": start + F.length("ref_allele")}
-    )
-    intervals = tables["track_intervals"].groupBy("track", *INTERVAL).count()
-    on_first_base = F.when(F.col("other_start") <= F.col("start_pos"), F.col("count")).otherwise(0)
+    bounds = {"start_pos": start, "end_pos": start + F.length("ref_allele")}
+    variants = distinct_complete(longer, *VARIANT, "ref_allele").withColumns(bounds)
+    variants = materialize(variants, "longer")
+    spans = materialize(variants.select(*INTERVAL).distinct(), "spans")
+    intervals = tables["track_intervals"].select("track", *INTERVAL)
     counts = (
-        join_overlapping(variants.select(*INTERVAL).distinct(), intervals)
+        join_overlapping(spans, intervals, bits=SPAN_BIN_BITS)
         .groupBy(*INTERVAL, "track")
         .agg(
-            F.sum("count").cast("int").alias("span_count"),
-            F.sum(on_first_base).cast("int").alias("anchor_count"),
+            F.expr("int(count(*)) AS span_count"),
+            F.expr("int(count_if(other_start <= start_pos)) AS anchor_count"),
         )
     )
     return join_lookup(variants, counts, INTERVAL, "inner").select(

@@ -9,8 +9,8 @@ from varloom.functions.values import ascii_lower, ascii_upper, null_free, or_def
 from varloom.functions.variants import change_id, shared_padding
 from varloom.operators.components import connected_components
 from varloom.operators.joins import join_lookup
-from varloom.operators.lookups import best_frequencies
-from varloom.operators.variants import distinct_complete
+from varloom.operators.keyed import KeyedJoin, Side
+from varloom.operators.lookups import best_frequencies, presence, with_best
 from varloom.schema import LIST_FIELDS
 from varloom.session import materialize
 from varloom.sources.tables import Tables
@@ -24,24 +24,22 @@ def annotate_rsids(spark: SparkSession, tables_dir: str) -> DataFrame:
     The lowest is preferred; ``preferred_is_shared`` warns that it also names another variant.
     """
     tables = Tables(spark, tables_dir)
-    links = tables["rsid_crosswalk"].where(F.col("rsid").rlike(_WELL_FORMED_RSID))
-    links = distinct_complete(links, "rsid", "variant_id")
-    shared = links.groupBy("rsid").agg((F.count("*") > 1).alias("shared")).where("shared")
+    links = _links(tables)
+    counted = KeyedJoin("rsid", Side(links, "distinct"), Side(links, "distinct", counted_as="ids"))
+    listed = tables["block_variants"].select("variant_id").where(null_free("variant_id"))
+    named = KeyedJoin("variant_id", Side(listed, "distinct"), Side(counted.rows, like=links)).rows
     number = F.substring("rsid", 3, 18).try_cast("bigint")
-    ranked = (
-        join_lookup(links, shared, ["rsid"])
-        .groupBy("variant_id")
-        .agg(F.sort_array(F.collect_list(F.struct(number, "rsid", "shared"))).alias("ranked"))
-    )
+    entry = F.when(F.col("rsid").rlike(_WELL_FORMED_RSID), F.struct(number, "rsid", "ids"))
     preferred = F.get("ranked", 0)
+    # Collecting sorts by the keys. Ids share long prefixes, so a hash in front compares faster.
     return (
-        distinct_complete(tables["block_variants"], "variant_id")
-        .join(ranked, "variant_id", "left")
+        named.groupBy(F.xxhash64("variant_id"), "variant_id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
         .select(
             "variant_id",
-            F.coalesce("ranked.rsid", F.array().cast("array<string>")).alias("rsids"),
+            F.col("ranked.rsid").alias("rsids"),
             preferred["rsid"].alias("preferred_rsid"),
-            preferred["shared"].isNotNull().alias("preferred_is_shared"),
+            F.coalesce(preferred["ids"] > 1, F.lit(False)).alias("preferred_is_shared"),
         )
     )
 
@@ -52,57 +50,48 @@ def rsid_mapping_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     'fixable' marks those that would map if they were trimmed and in lower case.
     """
     tables = Tables(spark, tables_dir)
-    listed = distinct_complete(tables["block_variants"], "variant_id")
-    links = distinct_complete(tables["rsid_crosswalk"], "rsid", "variant_id")
-    mapped = (
-        join_lookup(links, listed.withColumn("listed", F.lit(True)), ["variant_id"])
-        .groupBy("rsid")
-        .agg(F.count("*").alias("mapped_ids"), F.count("listed").alias("listed_ids"))
-    )
-    known = tables["rsid_crosswalk"].where(null_free("variant_id"))
-    known = distinct_complete(known, "rsid").toDF("tidied").withColumn("fixable", F.lit(True))
-    rsids = (
-        tables["regulatory_evidence"]
-        .where(null_free("rsid"))
-        .groupBy("rsid")
-        .agg(F.count("*").alias("evidence_rows"))
-        .join(mapped, "rsid", "left")
-        .withColumn("tidied", ascii_lower(F.trim("rsid")))
-    )
+    links = _links(tables)
+    evidence = tables["regulatory_evidence"].select("rsid").where(null_free("rsid"))
+    mapped = with_best(Side(links, "distinct"), presence(tables["block_variants"], "is_listed"))
+    untidy = evidence.withColumn("tidied", ascii_lower(F.trim("rsid"))).where("tidied != rsid")
+    known = Side(links.selectExpr("rsid AS tidied"), "distinct")
+    fixable = KeyedJoin("tidied", Side(untidy, "distinct"), known, how="inner").rows
     status = (
         F.when(F.col("mapped_ids") > 1, "ambiguous")
         .when(F.col("mapped_ids") == 1, "unique")
-        .when(F.col("fixable"), "fixable")
+        .when(F.col("is_fixable"), "fixable")
         .otherwise("unmapped")
     )
-    return join_lookup(rsids, known, ["tidied"]).select(
-        "rsid",
-        "evidence_rows",
-        or_default("mapped_ids", 0),
-        or_default("listed_ids", 0),
-        status.alias("status"),
+    return (
+        evidence.selectExpr("rsid", "true AS is_evidence")
+        .unionByName(mapped.selectExpr("rsid", "true AS is_link", "is_listed"), True)
+        .unionByName(fixable.selectExpr("rsid", "true AS is_fixable"), True)
+        .groupBy("rsid")
+        .agg(
+            F.count("is_evidence").alias("evidence_rows"),
+            F.count("is_link").alias("mapped_ids"),
+            F.count("is_listed").alias("listed_ids"),
+            F.max("is_fixable").alias("is_fixable"),
+        )
+        .where("evidence_rows > 0")
+        .select("rsid", "evidence_rows", "mapped_ids", "listed_ids", status.alias("status"))
     )
 
 
 def identifier_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group the variant ids that shared rsids tie together, through chains of any length."""
-    crosswalk = Tables(spark, tables_dir)["rsid_crosswalk"].where(null_free("rsid", "variant_id"))
-    # Linking each variant to its rsid's first variant keeps the edges linear in the crosswalk.
-    hubs = materialize(crosswalk.groupBy("rsid").agg(F.min("variant_id").alias("hub")), "hubs")
-    edges = join_lookup(crosswalk, hubs, ["rsid"], "inner").select("variant_id", "hub")
-    components = connected_components(edges).toDF("variant_id", "component")
+    links = _links(Tables(spark, tables_dir))
+    # Linking each variant to one variant of its rsid keeps the edges linear in the crosswalk.
+    hubs = Side(links.withColumnRenamed("variant_id", "hub"), "greatest")
+    linked = KeyedJoin("rsid", Side(links, "distinct"), hubs, how="inner").rows
+    linked = materialize(linked.selectExpr("variant_id", "nullif(hub, variant_id) AS hub"), "links")
+    components = connected_components(linked.where(null_free("hub")))
+    components = materialize(components.toDF("variant_id", "component"), "components")
 
     # Every rsid is counted at its hub, and so exactly once in its cluster.
-    members = materialize(
-        crosswalk.select("variant_id", F.lit(0).alias("rsids"))
-        .union(hubs.select("hub", F.lit(1)))
-        .groupBy("variant_id")
-        .agg(F.sum("rsids").alias("rsids"))
-        .join(components, "variant_id", "left"),
-        "members",
-    )
+    own_rsids = Side(linked.where("hub IS NULL"), counted_as="rsids")
     clusters = (
-        members.where(null_free("component"))
+        with_best(Side(components), own_rsids)
         .groupBy("component")
         .agg(
             F.min("variant_id").alias("cluster_id"),
@@ -110,11 +99,16 @@ def identifier_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.sum("rsids").alias("cluster_rsids"),
         )
     )
-    return join_lookup(members, clusters, ["component"]).select(
-        "variant_id",
-        F.coalesce("cluster_id", "variant_id").alias("cluster_id"),
-        or_default("cluster_variants", 1),
-        F.coalesce("cluster_rsids", "rsids").alias("cluster_rsids"),
+    return (
+        linked.groupBy("variant_id")
+        .agg(F.count("*").alias("rsids"))
+        .join(join_lookup(components, clusters, ["component"]), "variant_id", "left")
+        .select(
+            "variant_id",
+            F.coalesce("cluster_id", "variant_id").alias("cluster_id"),
+            or_default("cluster_variants", 1),
+            F.coalesce("cluster_rsids", "rsids").alias("cluster_rsids"),
+        )
     )
 
 
@@ -125,13 +119,20 @@ def rescue_unmatched_variants(spark: SparkSession, tables_dir: str) -> DataFrame
     the alleles exchanged ('swapped'), in which case the frequency is that of the other allele.
     """
     tables = Tables(spark, tables_dir)
-    known = materialize(best_frequencies(tables["allele_frequencies"], "af"), "frequencies")
-    variants = join_lookup(tables["block_variants"], known, ["variant_id"], "left_anti")
-    variants = _with_tidied_change(distinct_complete(variants, *LIST_FIELDS)).select(
-        *LIST_FIELDS,
-        change_id("tidy_chrom", "tidy_pos", "ref", "alt").alias("cleaned_id"),
-        change_id("tidy_chrom", "tidy_pos", "alt", "ref").alias("swapped_id"),
+    frequencies = tables["allele_frequencies"]
+    listed = tables["block_variants"].where(null_free(*LIST_FIELDS)).select(*LIST_FIELDS)
+    unmatched = with_best(Side(listed, "distinct"), presence(frequencies, "is_known"))
+    variants = materialize(
+        _with_tidied_change(unmatched.where("is_known IS NULL")).select(
+            *LIST_FIELDS,
+            change_id("tidy_chrom", "tidy_pos", "ref", "alt").alias("cleaned_id"),
+            change_id("tidy_chrom", "tidy_pos", "alt", "ref").alias("swapped_id"),
+        ),
+        "unmatched",
     )
+    untried = F.array_remove(F.array("cleaned_id", "swapped_id"), F.col("variant_id"))
+    guesses = Side(variants.select(F.explode(untried).alias("variant_id")), "distinct")
+    known = materialize(with_best(guesses, best_frequencies(frequencies, "af"), how="inner"), "found")
     for kind in ("cleaned", "swapped"):
         found = known.select(F.col("variant_id").alias(f"{kind}_id"), F.struct("af").alias(kind))
         variants = join_lookup(variants, found, [f"{kind}_id"])
@@ -145,6 +146,10 @@ def rescue_unmatched_variants(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def _links(tables: Tables) -> DataFrame:
+    return tables["rsid_crosswalk"].select("rsid", "variant_id").where(null_free("rsid", "variant_id"))
+
+
 def _with_tidied_change(variants: DataFrame) -> DataFrame:
     """Add ``tidy_chrom``, ``tidy_pos``, ``ref`` and ``alt``: prefixed, in capitals and unpadded."""
     alleles = ("ref", "alt")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from varloom.functions.values import in_unit_range, null_free, one_of, or_default
 from varloom.functions.variants import change_id, is_bases
 from varloom.operators.names import distinct_names, small_table
-from varloom.operators.variants import block_bounds
+from varloom.operators.variants import with_block_bounds
 from varloom.schema import FREQUENCY_COLUMNS, INTERVAL, LIST_FIELDS
 from varloom.session import materialize, run_together
 from varloom.sinks.outputs import Outputs
@@ -62,7 +62,7 @@ def validate_variant_lists(
         .groupBy(*columns)
         .agg(F.count("*").alias("copies"))
         .withColumn("folders", F.count("*").over(Window.partitionBy(*LIST_FIELDS)))
-        .join(block_bounds(tables["ld_blocks"]), "block_id", "left")
+        .transform(with_block_bounds, tables["ld_blocks"])
         .select(*columns, "copies", _list_faults().alias("faults")),
         "checked-lists",
     )

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,15 +16,32 @@ from pyspark.sql import DataFrame, SparkSession
 from varloom.errors import InputError
 from varloom.files import Files
 
-SETTINGS = {
+# Settings that only take effect when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # One run compiles several hundred classes, which the default cache would keep evicting.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that jobs fill in where their session has no value of its own. No result depends on them.
+TUNING = {
+    # Sorted genomic Parquet unpacks to thirty times its size, so file sizes understate the work,
+    # and broadcasts are better decided by the sizes that adaptive execution measures.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.autoBroadcastJoinThreshold": "512k",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    # Copies of one row compress so well that a crowded partition hardly stands out by its bytes.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    # The JVM never compiles a method above this size to machine code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One sketch per track and chromosome fits in memory, and need not be sorted.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # A block's folder holds few files, so listing it is not worth a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
@@ -35,8 +53,17 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings; the master defaults to that of spark-submit."""
-    builder = SparkSession.builder.appName("varloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("varloom")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+@lru_cache(maxsize=8)
+def tuned(spark: SparkSession) -> SparkSession:
+    """The session itself, after it has been given those of ``TUNING`` that it leaves unset."""
+    for name in TUNING.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, TUNING[name])
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varloom.functions.overlaps import dense_counts
 from varloom.functions.values import quoted
 from varloom.operators.names import track_columns
 from varloom.schema import CONSERVATION_TRACKS
@@ -16,25 +15,6 @@ BYTE_LIMIT = 127
 SHORT_LIMIT = 32_767
 
 
-def in_file_order(rows: DataFrame, *order: str) -> DataFrame:
-    """Arrange rows so that the files written from them, read in name order, are sorted.
-
-    Tasks get ranges of about equal size, so a large block spreads over many tasks. Rows that tie
-    are divided by the partition they come from, so even a flood of copies is shared out.
-    """
-    return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*order)
-    )
-
-
-def in_block_order(variants: DataFrame) -> DataFrame:
-    """Arrange variants so that each block's files are sorted by position."""
-    return in_file_order(variants, "block_id", "pos", "variant_id")
-
-
 def gathered_by(rows: DataFrame, key: str = "block_id") -> DataFrame:
     """Bring each key's rows together, so that it gets few files; large keys are still split."""
     return rows.hint("rebalance", key)
@@ -47,22 +27,17 @@ def count_type(greatest: int) -> str:
     return "smallint" if greatest <= SHORT_LIMIT else "int"
 
 
-def with_dense_counts(rows: DataFrame, tracks: Sequence[str]) -> DataFrame:
-    """Replace ``overlaps`` by ``counts``, an array with one entry per track."""
-    return rows.withColumn("overlaps", dense_counts(len(tracks))).withColumnRenamed(
-        "overlaps", "counts"
-    )
-
-
-def with_track_columns(rows: DataFrame, tracks: Sequence[str], data_type: str) -> DataFrame:
-    """Replace the ``counts`` array, in its place, by one column per track."""
-    place = rows.columns.index("counts")
-    before, after = rows.columns[:place], rows.columns[place + 1 :]
+def with_track_columns(
+    rows: DataFrame, after: str, tracks: Sequence[str], data_type: str
+) -> DataFrame:
+    """Replace the ``counts`` array by one column per track, behind the column ``after``."""
+    others = [name for name in rows.columns if name != "counts"]
+    place = others.index(after) + 1
     counts = [
         f"CAST(counts[{slot}] AS {data_type}) AS {quoted(column)}"
-        for slot, column in enumerate(track_columns(tracks, before + after))
+        for slot, column in enumerate(track_columns(tracks, others))
     ]
-    return rows.selectExpr(*map(quoted, before), *counts, *map(quoted, after))
+    return rows.selectExpr(*map(quoted, others[:place]), *counts, *map(quoted, others[place:]))
 
 
 def with_cell_counts(rows: DataFrame, cell_types: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from varloom.session import new_folder
+from varloom.session import new_folder, tuned
 from varloom.sinks.stores import PartitionedStore, TableStore
 
 COLLATED_ROW_GROUP_ROWS = 100_000
@@ -14,7 +14,7 @@ class Outputs:
     """Opens stores below ``folder``, or below a new folder in the shared one if that is None."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark = spark
+        self.spark = tuned(spark)
         self.folder = str(folder or new_folder(spark, "output")).rstrip("/")
 
     def table(self, name: str) -> TableStore:

@@ -6,15 +6,19 @@ As everywhere in Spark, files whose names start with a dot or an underscore coun
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from varloom.files import Files
-from varloom.operators.joins import broadcast_if_small, join_lookup
-from varloom.operators.names import small_table
+from varloom.files import Files, literal_path
+from varloom.functions.batches import runs_of
+from varloom.operators.joins import join_listing
+from varloom.operators.names import collect_listing, small_table
 from varloom.schema import TABLE_SCHEMAS
 from varloom.session import materialize
 
@@ -26,8 +30,8 @@ def scan_text(spark: SparkSession, paths: list[str], pattern: str | None = None)
 
     Within a file, lines are in order of ``split`` and then ``serial``.
     """
-    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
-    text = spark.read.text(literal_paths, pathGlobFilter=pattern, recursiveFileLookup=True)
+    paths = [literal_path(path) for path in paths]
+    text = spark.read.text(paths, pathGlobFilter=pattern, recursiveFileLookup=True)
     return text.select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -71,13 +75,33 @@ def read_lines(spark: SparkSession, names: Sequence[tuple[str, str]]) -> DataFra
         "splits",
     )
 
-    numbered = join_lookup(lines, broadcast_if_small(splits), ["uri", "split"], "inner").select(
+    numbered = join_listing(lines, splits, ["uri", "split"], "inner").select(
         "file_path", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
     empty = splits.groupBy("file_path").agg(F.count("uri").alias("line_no")).where("line_no = 0")
     return numbered.unionByName(empty, allowMissingColumns=True)
 
 
+def read_gzipped_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """``(line_no, line_text)`` for one text that is stored as gzipped parts, in name order.
+
+    A task reads such a part from its first line to its last, so it only needs to know how many
+    lines the earlier parts hold.
+    """
+    lines = spark.read.text(literal_path(folder)).selectExpr("_metadata.file_name AS part", "value")
+    sizes = dict(sorted(collect_listing(lines.groupBy("part").count(), "parts")))
+    first_numbers = dict(zip(sizes, accumulate(sizes.values(), initial=1)))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_numbers = dict(first_numbers)
+        for part, run in runs_of("part", batches):
+            numbers = next_numbers[part] + np.arange(len(run))
+            next_numbers[part] += len(run)
+            yield pa.record_batch({"line_no": numbers, "line_text": run["value"]})
+
+    return lines.mapInArrow(number, "line_no bigint, line_text string")
+
+
 def _without_scheme(path: str) -> str:
     return re.sub(_SCHEME, "", path)
 

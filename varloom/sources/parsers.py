@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varloom.operators.joins import broadcast_if_small, join_lookup
+from varloom.operators.joins import join_listing
 from varloom.operators.lookups import key_scores
 from varloom.schema import CONSERVATION_TRACKS
 from varloom.sources import deliveries
@@ -19,7 +19,6 @@ from varloom.sources.fields import (
     flag,
     interval_faults,
     sort_out,
-    unreadable,
     whole_number,
     with_fields,
 )
@@ -37,13 +36,12 @@ _TRACK_REMARK = r"\A(#|track|browser|\z)"
 def parse_manifest(lines: DataFrame) -> Parsed:
     """The distinct blocks of all manifests, as ``ld_blocks`` rows."""
     header = Header(["chr", "start", "end"])
-    chrom, start, end = header["chr"], whole_number(header["start"]), whole_number(header["end"])
     blocks, rejected = sort_out(
         header.body(lines.where(is_file(deliveries.MANIFEST_FILE))),
-        header.faults(all_required=True) | interval_faults(chrom, start, end),
-        chrom=chrom,
-        start_pos=start,
-        end_pos=end,
+        header.faults(all_required=True) | interval_faults(),
+        chrom=header["chr"],
+        start_pos=whole_number(header["start"]),
+        end_pos=whole_number(header["end"]),
     )
     return Parsed(blocks.distinct(), rejected)
 
@@ -56,13 +54,12 @@ def delivered_blocks(listing: DataFrame) -> DataFrame:
 def parse_variant_lists(lines: DataFrame) -> Parsed:
     """``block_variants`` rows. Fields are split by tabs or spaces; the folder names the block."""
     body = lines.where(is_file(deliveries.LIST_FILE) & (F.col("line_no") > 1))
-    pos = whole_number(field(1))
     return sort_out(
         with_fields(body, F.regexp_extract_all("line_text", F.lit("[^ \t]+"), 0)),
-        {"field_count": field_count() < 5, "bad_position": F.coalesce(pos, F.lit(0)) < 1},
+        {"field_count": field_count() < 5, "bad_position": F.expr("pos IS NULL OR pos < 1")},
         block_id=starred_name(deliveries.LIST_FILE),
         chrom=field(0),
-        pos=pos,
+        pos=whole_number(field(1)),
         variant_id=field(2),
         ref_allele=field(3),
         alt_allele=field(4),
@@ -96,28 +93,25 @@ def track_files(lines: DataFrame) -> DataFrame:
 
 def parse_tracks(lines: DataFrame) -> Parsed:
     """``track_intervals`` rows, from the first three fields of each track file."""
-    tracks = broadcast_if_small(track_files(lines))
-    body = join_lookup(lines, tracks, ["file_path"], "inner")
-    chrom, start, end = field(0), whole_number(field(1)), whole_number(field(2))
+    body = join_listing(lines, track_files(lines), ["file_path"], "inner")
     return sort_out(
         with_fields(body.where(~F.col("line_text").rlike(_TRACK_REMARK))),
-        {"field_count": field_count() < 3} | interval_faults(chrom, start, end),
+        {"field_count": field_count() < 3} | interval_faults(),
         track=F.col("track"),
-        chrom=chrom,
-        start_pos=start,
-        end_pos=end,
+        chrom=field(0),
+        start_pos=whole_number(field(1)),
+        end_pos=whole_number(field(2)),
     )
 
 
 def parse_elements(lines: DataFrame) -> Parsed:
     """``regulatory_elements`` rows, from headerless files of exactly six fields."""
-    chrom, start, end = field(0), whole_number(field(1)), whole_number(field(2))
     return sort_out(
         with_fields(lines.where(is_file(deliveries.ELEMENT_FILE) & (F.col("line_no") > 0))),
-        {"field_count": field_count() != 6} | interval_faults(chrom, start, end),
-        chrom=chrom,
-        start_pos=start,
-        end_pos=end,
+        {"field_count": field_count() != 6} | interval_faults(),
+        chrom=field(0),
+        start_pos=whole_number(field(1)),
+        end_pos=whole_number(field(2)),
         accession1=field(3),
         accession2=field(4),
         ccre_label=field(5),
@@ -127,38 +121,36 @@ def parse_elements(lines: DataFrame) -> Parsed:
 def parse_evidence(lines: DataFrame) -> Parsed:
     """``regulatory_evidence`` rows. Empty fields and absent columns give nulls."""
     header = Header(["rsid", *EVIDENCE_FLAG_HEADINGS, "ranking", "score"])
-    flags = {name: flag(header[name]) for name in EVIDENCE_FLAG_HEADINGS}
-    score = decimal(header["score"])
+    flags = {name: name.lower() for name in EVIDENCE_FLAG_HEADINGS}
     faults = header.faults(all_required=False) | {
-        "bad_flag": F.greatest(*(unreadable(header[name], flags[name]) for name in flags)),
-        "bad_score": unreadable(header["score"], score),
+        "bad_flag": F.greatest(*(header.unreadable(*names) for names in flags.items())),
+        "bad_score": header.unreadable("score", "evidence_score"),
     }
     return sort_out(
         header.body(lines.where(is_file(deliveries.EVIDENCE_FILE))),
         faults,
         rsid=header["rsid"],
-        **{name.lower(): value for name, value in flags.items()},
+        **{column: flag(header[name]) for name, column in flags.items()},
         evidence_rank=header["ranking"],
-        evidence_score=score,
+        evidence_score=decimal(header["score"]),
     )
 
 
 def parse_scores(lines: DataFrame) -> Parsed:
     """Scored substitutions, keyed by variant id. Empty fields give nulls."""
     header = Header(["#CHROM", "POS", "REF", "ALT", "am_pathogenicity"], SCORE_HEADER_LINE)
-    pos, score = whole_number(header["POS"]), decimal(header["am_pathogenicity"])
     faults = header.faults(all_required=True) | {
-        "bad_position": unreadable(header["POS"], pos),
-        "bad_score": unreadable(header["am_pathogenicity"], score),
+        "bad_position": header.unreadable("POS", "pos"),
+        "bad_score": header.unreadable("am_pathogenicity", "am_pathogenicity"),
     }
     scores, rejected = sort_out(
         header.body(lines.where(is_file(deliveries.SCORE_FILE))),
         faults,
         chrom=header["#CHROM"],
-        pos=pos,
+        pos=whole_number(header["POS"]),
         ref_allele=header["REF"],
         alt_allele=header["ALT"],
-        am_pathogenicity=score,
+        am_pathogenicity=decimal(header["am_pathogenicity"]),
     )
     return Parsed(key_scores(scores), rejected)
 

@@ -15,10 +15,11 @@ from pyspark.sql.types import StructType
 
 from varloom.errors import InputError
 from varloom.files import Files, Status
-from varloom.functions.values import one_of
 from varloom.functions.variants import block_id
+from varloom.operators.coverage import Coverage
 from varloom.operators.names import collect_listing, distinct_names
 from varloom.schema import CONSERVATION_TRACKS, REQUIRED_COLUMNS
+from varloom.session import tuned
 
 
 class Tables:
@@ -28,7 +29,7 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **given: DataFrame):
-        self.spark = spark
+        self.spark = tuned(spark)
         self._folder = folder
         self._opened = {
             name: require_columns(table, REQUIRED_COLUMNS[name], name)
@@ -62,18 +63,21 @@ class Tables:
         """The names of all tracks that have an interval row, in code-point order."""
         return distinct_names(self["track_intervals"], "track")
 
-    def intervals_of(self, tracks: Sequence[str]) -> DataFrame:
-        return self["track_intervals"].where(one_of("track", tracks))
+    def coverage(self, tracks: Sequence[str]) -> Coverage:
+        """The intervals of each of ``tracks``."""
+        return Coverage.of_tracks(self["track_intervals"], tracks)
 
     @property
-    def open_chromatin(self) -> DataFrame:
-        """The intervals of all cell types."""
-        return self.intervals_of(self.cell_types)
+    def open_or_conserved(self) -> Coverage:
+        """The intervals of all cell types as ``is_open``, and conserved ones as ``is_conserved``."""
+        return Coverage.of_groups(
+            self["track_intervals"], is_open=self.cell_types, is_conserved=CONSERVATION_TRACKS
+        )
 
     @property
-    def conserved_regions(self) -> DataFrame:
-        """The intervals of the conservation tracks."""
-        return self.intervals_of(CONSERVATION_TRACKS)
+    def in_element(self) -> Coverage:
+        """All regulatory elements, as ``in_element``."""
+        return Coverage.of_all(self["regulatory_elements"], "in_element")
 
     @staticmethod
     def _listed(names: DataFrame, what: str) -> list[str]:
@@ -109,7 +113,7 @@ def fingerprint(table: DataFrame) -> str:
     """A digest of the files that a table is read from; of its rows if there are none."""
     paths = table.inputFiles()
     if not paths:
-        return digest(str(table.agg(row_checksum("*")).first()[0]))
+        return digest(table.agg(row_checksum()).first()[0])
     return file_fingerprint(table.sparkSession, map(unquote, paths))
 
 
@@ -119,9 +123,11 @@ def file_fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     return digest([(path, files.describe(path)) for path in sorted(paths)])
 
 
-def row_checksum(*columns: str) -> Column:
-    """Aggregate: a number that depends on the group's rows, but not on their order."""
-    return F.sum(F.xxhash64(*columns).cast("decimal(20, 0)"))
+def row_checksum() -> Column:
+    """Aggregate: a text that depends on the group's rows, but not on their order."""
+    # Each row's hash is summed in three parts, so that no number of rows can overflow a sum.
+    sums = (f"sum(shiftright(xxhash64(*), {shift}) & {2**21 - 1})" for shift in (0, 21, 42))
+    return F.expr(f"concat_ws('-', {', '.join(sums)})")
 
 
 def digest(*values: Any) -> str:

@@ -7,13 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.functions.overlaps import count_slots
+from varloom.functions.profiles import count_slots
 from varloom.functions.values import null_free, or_default, utc_day
 from varloom.operators import lookups
-from varloom.operators.coverage import with_profile
+from varloom.operators.coverage import Coverage
 from varloom.operators.intervals import within_reach
-from varloom.operators.joins import join_lookup
-from varloom.operators.names import counted_tracks, with_slots
+from varloom.operators.keyed import KeyedJoin, Side
+from varloom.operators.names import counted_tracks
 from varloom.operators.variants import distinct_complete, newest_revisions, revision_table
 from varloom.schema import CHANGE, DEFAULT_FREQUENCY, LIST_FIELDS, VARIANT
 from varloom.session import materialize
@@ -36,15 +36,20 @@ def annotate_arrivals(
     store = Outputs(spark, output).partitioned("annotated_arrivals", key="batch")
     key = ["revision_id", "block_id", *VARIANT]
     tracks, cell_types = counted_tracks(tables.cell_types), len(tables.cell_types)
-    facts = _stored_facts(tables, Outputs(spark, output))
+    answers = [
+        lookups.best_frequencies(tables["allele_frequencies"], "af"),
+        _stored_trait_links(tables, Outputs(spark, output)),
+        lookups.best_scores(tables["missense_scores"]),
+    ]
 
     def annotate(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(distinct_complete(batch, *key), "batch")
-        intervals = with_slots(within_reach(tables["track_intervals"], rows), tracks)
+        rows = distinct_complete(batch, *key)
         if store.exists:
-            oldest = rows.agg(F.min("revision_id")).first()[0]
+            oldest = batch.agg(F.min("revision_id")).first()[0]
             rows = rows.join(store.read().where(F.col("revision_id") >= oldest), key, "left_anti")
-        rows = join_lookup(with_profile(rows, intervals, len(tracks)), facts, ["variant_id"])
+        rows = materialize(rows, "batch")
+        coverage = Coverage.of_tracks(within_reach(tables["track_intervals"], rows), tracks)
+        rows = lookups.with_best(Side(coverage.profiles(rows, key), like=rows), *answers)
         annotated = rows.select(
             *key,
             count_slots(cell_types).alias("open_cell_types"),
@@ -60,19 +65,14 @@ def annotate_arrivals(
     return store.read().drop("batch")
 
 
-def _stored_facts(tables: Tables, outputs: Outputs) -> DataFrame:
-    """One row per variant id from all three lookups, built once and not for every batch."""
-    sources = ("allele_frequencies", "regulatory_evidence", "rsid_crosswalk", "missense_scores")
-    frequencies, evidence, crosswalk, scores = (tables[name] for name in sources)
-
-    def build() -> DataFrame:
-        return lookups.side_by_side(
-            lookups.best_frequencies(frequencies, "af"),
-            lookups.trait_linked_ids(evidence, crosswalk),
-            lookups.best_scores(scores),
-        )
-
-    return outputs.table("variant_facts").refresh(tables.fingerprint(*sources), build).read()
+def _stored_trait_links(tables: Tables, outputs: Outputs) -> Side:
+    """The trait-linked variant ids, found once and not for every batch."""
+    sources = ("regulatory_evidence", "rsid_crosswalk")
+    store = outputs.table("trait_links").refresh(
+        tables.fingerprint(*sources),
+        lambda: lookups.trait_links(*(tables[name] for name in sources)).rows,
+    )
+    return Side(store.read(), "greatest")
 
 
 def keep_current_lists(spark: SparkSession, arrivals: Arrivals, output: str) -> DataFrame:
@@ -109,7 +109,10 @@ def register_novel_variants(
 ) -> DataFrame:
     """Keep a register of arriving variants that no original list has, which need annotating."""
     store = Outputs(spark, output).partitioned("novel_variants", key="chrom")
-    original = Tables(spark, tables_dir)["block_variants"]
+    original = Tables(spark, tables_dir)["block_variants"].where(null_free(*CHANGE))
+    # With the lengths in it, no text in a chromosome or allele can make two changes look alike.
+    change = F.concat_ws("_", F.length("chrom"), F.length("ref_allele"), *CHANGE)
+    known = Side(original.select(change.alias("change"), F.lit(True).alias("is_known")), "greatest")
 
     def entries(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*CHANGE).agg(
@@ -125,8 +128,8 @@ def register_novel_variants(
             F.col("revision_id").alias("last_revision_id"),
             F.col("written_at").alias("first_written_at"),
         )
-        known = distinct_complete(original, *CHANGE)
-        novel = entries(sightings).join(known, list(CHANGE), "left_anti")
+        checked = KeyedJoin("change", Side(sightings.withColumn("change", change)), known).rows
+        novel = entries(checked.where("is_known IS NULL"))
         merge_batch(store, novel, entries, batch_id)
 
     arrivals.feed(arrivals.read(spark, "list_revisions"), store, register)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.operators.coverage import site_depths
-from varloom.operators.names import distinct_names, slot_table, with_slots
+from varloom.functions.depths import OVERLAPS
+from varloom.operators.coverage import Coverage
+from varloom.operators.names import distinct_names
 from varloom.schema import SITE
 from varloom.sinks.outputs import Outputs
 from varloom.sources.tables import Tables
@@ -32,11 +33,10 @@ def keep_track_counts(
         return grouped.agg(F.sum("overlap_count").alias("overlap_count"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        tracks = distinct_names(batch, "track")
-        counts = (
-            site_depths(variants, with_slots(batch, tracks))
-            .join(F.broadcast(slot_table(spark, tracks)), "slot")
-            .select(track_group, *SITE, "track", F.col("depth").alias("overlap_count"))
+        coverage = Coverage.of_tracks(batch, distinct_names(batch, "track"))
+        depths = coverage.of_distinct(variants, SITE, OVERLAPS).select(*SITE, F.inline("overlaps"))
+        counts = coverage.named(depths).select(
+            track_group, *SITE, "track", F.col("depth").alias("overlap_count")
         )
         merge_batch(store, counts, added_up, batch_id)
 
