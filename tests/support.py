@@ -5,13 +5,16 @@ from __future__ import annotations
 import gzip
 import inspect
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from varloom.schema import TABLE_SCHEMAS
 
@@ -25,6 +28,33 @@ _ARROW_TYPES = {
 }
 
 
+class Outcome(NamedTuple):
+    rows: pa.Table
+    plan: str
+
+
+def in_folders(*fixtures: str) -> pytest.MarkDecorator:
+    """Run a test with each of these fixtures as its ``folder``."""
+    return pytest.mark.parametrize("folder", fixtures, indirect=True)
+
+
+def run_side_by_side(
+    spark: SparkSession, jobs: Mapping[str, Callable], folder: str
+) -> dict[str, Future[Outcome]]:
+    """Run several jobs at once, since on small inputs each keeps only one core busy."""
+
+    def run(job: Callable) -> Outcome:
+        rows = job(spark, folder)
+        return Outcome(rows.toArrow(), plan_of(rows))
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, job) for name, job in jobs.items()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     """Rows of a standard table; columns that a row stops short of are null."""
     columns = dict(column.split() for column in TABLE_SCHEMAS[name].split(","))
@@ -44,6 +74,14 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def write_text(path: Path, lines: Iterable[str]) -> str:
+    """Write lines to a file, gzipped if its name says so, and return its path."""
+    data = "".join(f"{line}\n" for line in lines).encode()
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress(data) if path.suffix == ".gz" else data)
+    return str(path)
+
+
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the standard tables of a folder."""
     with duckdb.connect() as connection:

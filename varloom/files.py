@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -109,14 +110,20 @@ class Files:
         if not system.rename(draft, final):
             raise OSError(f"could not publish {path}")
 
-    def make_scratch_folder(self, path: str) -> None:
-        """Create a new folder that is removed when the application ends."""
+    def make_scratch_folder(self, path: str) -> Callable[[], None]:
+        """Create a new folder that lasts until the application ends, or the result is called."""
         system, located = self._locate(path)
         if system.exists(located):
             raise FileExistsError(path)
         system.mkdirs(located)
         system.deleteOnExit(located)
 
+        def remove() -> None:
+            system.delete(located, True)
+            system.cancelDeleteOnExit(located)
+
+        return remove
+
 
 def literal_path(path: str) -> str:
     """A path for Spark's readers, which would otherwise take some characters as wildcards."""

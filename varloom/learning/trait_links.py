@@ -23,8 +23,9 @@ from varloom.sources.tables import Tables
 # The ridge penalty on standardised features, as a number of rows: it fades as the data grows.
 PRIOR_ROWS = 10.0
 
-# Frequencies enter as logarithms, which flatten out below this value.
+# Frequencies enter as logarithms, which flatten out below the floor, in so many steps per decade.
 FREQUENCY_FLOOR = 1e-4
+FREQUENCY_STEPS = 8
 
 
 def learn_qtl_probability(
@@ -62,9 +63,10 @@ def _variant_facts(variants: DataFrame, tables: Tables, *further: Side) -> DataF
 def _features() -> dict[str, Column]:
     """The numbers that describe a variant, none of which comes from evidence."""
     frequency = F.col("af")
+    decades = F.log10(1 + frequency / FREQUENCY_FLOOR)
     features = {
         "log_open_cell_types": F.log1p("open_cell_types"),
-        "log_frequency": F.coalesce(F.log10(1 + frequency / FREQUENCY_FLOOR), F.lit(0.0)),
+        "log_frequency": F.coalesce(F.rint(decades * FREQUENCY_STEPS), F.lit(0)) / FREQUENCY_STEPS,
         "frequency_unknown": frequency.isNull(),
         "in_element": F.greatest(*LABEL_FLAGS),
         **{flag: F.col(flag) for flag in (*CONSERVATION_FLAGS, *LABEL_FLAGS)},
@@ -73,15 +75,20 @@ def _features() -> dict[str, Column]:
 
 
 def _fit(training: DataFrame, features: list[str]) -> LinearModel:
-    positives, negatives = training.agg(F.count_if("qtl"), F.count_if(~F.col("qtl"))).first()
+    """All features are discrete, so the passes run over their combinations, not over variants."""
+    kinds = materialize(training.groupBy("qtl", *features).count(), "training")
+    sizes = dict(kinds.groupBy("qtl").sum("count").collect())
+    positives, negatives = sizes.get(True, 0), sizes.get(False, 0)
     if not (positives and negatives):
         # With one class or none there is nothing to tell apart: predict that class, or one half.
         return LinearModel(math.log((positives + 1e-3) / (negatives + 1e-3)))
     rows = VectorAssembler(inputCols=features, outputCol="features").transform(
-        training.withColumn("label", F.col("qtl").cast("double"))
+        kinds.withColumn("label", F.col("qtl").cast("double"))
     )
-    fitted = LogisticRegression(regParam=PRIOR_ROWS / (positives + negatives), tol=1e-5).fit(rows)
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    penalty = PRIOR_ROWS / (positives + negatives)
+    fitted = LogisticRegression(regParam=penalty, tol=1e-5, weightCol="count").fit(rows)
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights)))
 
 
 def _probability(model: LinearModel) -> Column:

@@ -26,7 +26,7 @@ BLOCK_BIN_BITS = 22
 FAN_OUT_BITS = 12
 
 # A filter with one term per chromosome stops paying off beyond this many terms.
-MAX_EXTENT_TERMS = 100
+MAX_EXTENT_TERMS = 12
 
 
 def sound_intervals(intervals: DataFrame) -> DataFrame:

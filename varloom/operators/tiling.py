@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varloom.functions.values import quoted
-from varloom.operators.joins import is_small
+from varloom.operators.joins import in_full_waves, is_small, tasks_for
 from varloom.operators.names import small_table
 
 # A region is 2 ** REGION_BITS bases. With every possible substitution it still fits one task.
@@ -45,7 +45,7 @@ class Tiling:
         self._spark = rows.sparkSession
         self._by = by or "chrom"
         self._keys = list(dict.fromkeys([self._by, "region", "chrom"]))
-        self._tasks = self._spark.sparkContext.defaultParallelism
+        self._tasks = tasks_for(rows)
         self._tiles: list[tuple] = []
         self._complete = self.crowded = False
         if by or not is_small(rows):
@@ -89,7 +89,7 @@ class Tiling:
         )
         tiles = list(zip(*(column.to_pylist() for column in fullest.columns)))
         total = sum(size for *_, size in tiles)
-        self._tasks *= max(math.ceil(total / (TASK_ROWS * self._tasks)), 1)
+        self._tasks = in_full_waves(rows, max(self._tasks, total / TASK_ROWS))
         self._tiles = list(_dealt_out(tiles, math.ceil(total / self._tasks)))
         self._complete = len(tiles) < MAX_TILES
         self.crowded = any(tasks > 1 for *_, tasks in self._tiles)

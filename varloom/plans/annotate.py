@@ -24,8 +24,8 @@ from varloom.session import concurrent_steps, run_together
 from varloom.sinks import layout, text
 from varloom.sinks.outputs import Outputs
 from varloom.sources import deliveries
-from varloom.sources.deliveries import Delivery, open_delivery
-from varloom.sources.lookup_files import read_frequency_files
+from varloom.sources.deliveries import Delivery, TextFiles, open_delivery
+from varloom.sources.lookup_files import read_crosswalk, read_frequency_files
 from varloom.sources.tables import Tables, digest
 
 _COUNTED_FROM = ("track_intervals",)
@@ -61,6 +61,40 @@ def annotate_from_files(
     return annotate_delivery(delivery, frequencies, crosswalk, Outputs(spark, output), edges)
 
 
+def annotate_from_paths(
+    spark: SparkSession,
+    *,
+    manifest: str,
+    lists: str,
+    adult: str,
+    fetal: str,
+    rocc: str,
+    uce: str,
+    elements: str,
+    evidence: str,
+    scores: str,
+    frequency_prefix: str,
+    crosswalk: str,
+    output: str,
+    edges: EdgePolicy = "strict",
+) -> DataFrame:
+    """Like ``annotate_variants``, from downloaded files that each lie in a place of their own."""
+    delivery = TextFiles.scattered(
+        spark,
+        files={
+            deliveries.MANIFEST_FILE: manifest,
+            deliveries.CONSERVATION_FILE.replace("*", "RoCC"): rocc,
+            deliveries.CONSERVATION_FILE.replace("*", "UCE"): uce,
+            deliveries.ELEMENT_FILE: elements,
+            deliveries.EVIDENCE_FILE: evidence,
+            deliveries.SCORE_FILE: scores,
+        },
+        folders={"lists": lists, "adult": adult, "fetal": fetal},
+    )
+    links = read_crosswalk(spark, crosswalk)
+    return annotate_delivery(delivery, frequency_prefix, links, Outputs(spark, output), edges)
+
+
 def annotate_delivery(
     delivery: Delivery,
     frequencies: DataFrame | str,

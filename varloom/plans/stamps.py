@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from varloom.operators.names import collect_listing
+from varloom.operators.variants import in_blocks
 from varloom.sources.tables import digest, row_checksum
 
 
-def list_checksums(variants: DataFrame, blocks: Iterable[str]) -> dict[str, str]:
+def list_checksums(variants: DataFrame, blocks: Collection[str]) -> dict[str, str]:
     """A checksum of each block's rows, so that an edit to one list outdates that block alone."""
-    sums = variants.groupBy("block_id").agg(row_checksum())
+    sums = in_blocks(variants, blocks).groupBy("block_id").agg(row_checksum())
     found = dict(collect_listing(sums, "blocks"))
     return {block: found.get(block, "") for block in blocks}
 

@@ -92,11 +92,17 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     Unlike a cache, the table outlives lost executors, cuts the lineage and gives the optimizer a
     true size.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, f"scratch/{name}")
-    Files(spark).make_scratch_folder(folder)
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return _working_table(rows, name)[0]
+
+
+@contextmanager
+def materialized(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for the length of a block, so that a long-running job piles up none."""
+    table, remove = _working_table(rows, name)
+    try:
+        yield table
+    finally:
+        remove()
 
 
 @contextmanager
@@ -123,3 +129,11 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with concurrent_steps(spark) as start:
         running = [start(step) for step in steps]
     return [step.result() for step in running]
+
+
+def _working_table(rows: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
+    spark = rows.sparkSession
+    folder = new_folder(spark, f"scratch/{name}")
+    remove = Files(spark).make_scratch_folder(folder)
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows"), remove

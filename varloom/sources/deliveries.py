@@ -7,7 +7,7 @@ Their text can also arrive already landed, as the table ``landed_lines``.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,36 +105,14 @@ class TextFiles:
 
     @classmethod
     def scattered(
-        cls,
-        spark: SparkSession,
-        *,
-        manifest: str,
-        lists: str,
-        adult: str,
-        fetal: str,
-        rocc: str,
-        uce: str,
-        elements: str,
-        evidence: str,
-        scores: str,
+        cls, spark: SparkSession, files: Mapping[str, str], folders: Mapping[str, str]
     ) -> TextFiles:
-        """One delivery whose files lie in places of their own, under any names.
+        """One delivery, given where each file and each folder of the layout really lies.
 
-        ``lists`` holds a folder per block with its ``variant_list.tsv``, or is what
-        ``split_variants_into_blocks`` wrote. ``adult`` and ``fetal`` hold a BED per cell type.
+        The folder 'lists' may also be one that ``split_variants_into_blocks`` wrote.
         """
-        single_files = {
-            MANIFEST_FILE: manifest,
-            CONSERVATION_FILE.replace("*", "RoCC"): rocc,
-            CONSERVATION_FILE.replace("*", "UCE"): uce,
-            ELEMENT_FILE: elements,
-            EVIDENCE_FILE: evidence,
-            SCORE_FILE: scores,
-        }
-        names = [
-            (file, name) for name, path in single_files.items() for file in files_below(spark, path)
-        ]
-        for kind, folder in {"lists": lists, "adult": adult, "fetal": fetal}.items():
+        names = [(file, name) for name, path in files.items() for file in files_below(spark, path)]
+        for kind, folder in folders.items():
             for file, text in _texts_below(spark, folder).items():
                 if text.startswith("block_id="):
                     names.append((file, LIST_FILE.replace("*", partition_value(text))))

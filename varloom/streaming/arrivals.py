@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.operators.names import distinct_names
+from varloom.functions.values import one_of
 from varloom.schema import TABLE_SCHEMAS
-from varloom.session import materialize
 from varloom.sinks.layout import gathered_by
 from varloom.sinks.stores import PartitionedStore, TableStore
 
@@ -45,6 +44,9 @@ class Arrivals:
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             if store.stamp is None or store.stamp < batch_id:
                 apply(batch, batch_id)
+            else:
+                # Spark only rebuilds the state of an aggregation if the replayed batch is computed.
+                batch.write.format("noop").mode("append").save()
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
@@ -55,12 +57,13 @@ class Arrivals:
 def merge_batch(
     store: PartitionedStore,
     changes: DataFrame,
+    touched: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
     batch_id: int,
 ) -> None:
-    """Rewrite the partitions that ``changes`` names as ``combine`` of their old and new rows."""
-    changes = materialize(changes, "batch")
-    touched = distinct_names(changes, store.key)
-    if store.folders(touched):
-        changes = combine(changes.unionByName(store.read(touched)))
+    """Write the ``touched`` partitions: new ones as they come, others as ``combine`` of all rows."""
+    if known := store.folders(touched):
+        is_known = one_of(store.key, known)
+        combined = combine(changes.where(is_known).unionByName(store.read(known)))
+        changes = changes.where(one_of(store.key, set(touched) - set(known))).unionByName(combined)
     store.replace(gathered_by(changes, store.key), dict.fromkeys(touched, batch_id), batch_id)

@@ -13,10 +13,10 @@ from varloom.operators import lookups
 from varloom.operators.coverage import Coverage
 from varloom.operators.intervals import within_reach
 from varloom.operators.keyed import KeyedJoin, Side
-from varloom.operators.names import counted_tracks
+from varloom.operators.names import counted_tracks, distinct_names
 from varloom.operators.variants import distinct_complete, newest_revisions, revision_table
 from varloom.schema import CHANGE, DEFAULT_FREQUENCY, LIST_FIELDS, VARIANT
-from varloom.session import materialize
+from varloom.session import materialized
 from varloom.sinks.layout import gathered_by
 from varloom.sinks.outputs import Outputs
 from varloom.sources.tables import Tables
@@ -42,24 +42,24 @@ def annotate_arrivals(
         lookups.best_scores(tables["missense_scores"]),
     ]
 
-    def annotate(batch: DataFrame, batch_id: int) -> None:
-        rows = distinct_complete(batch, *key)
-        if store.exists:
-            oldest = batch.agg(F.min("revision_id")).first()[0]
-            rows = rows.join(store.read().where(F.col("revision_id") >= oldest), key, "left_anti")
-        rows = materialize(rows, "batch")
+    def annotated(rows: DataFrame) -> DataFrame:
         coverage = Coverage.of_tracks(within_reach(tables["track_intervals"], rows), tracks)
-        rows = lookups.with_best(Side(coverage.profiles(rows, key), like=rows), *answers)
-        annotated = rows.select(
+        return lookups.with_best(Side(coverage.profiles(rows, key), like=rows), *answers).select(
             *key,
             count_slots(cell_types).alias("open_cell_types"),
             (count_slots(len(tracks)) > count_slots(cell_types)).alias("is_conserved"),
             or_default("af", DEFAULT_FREQUENCY),
             or_default("qtl", False),
             lookups.filled_pathogenicity(),
-            F.lit(str(batch_id)).alias("batch"),
         )
-        store.replace(annotated, {}, batch_id)
+
+    def annotate(batch: DataFrame, batch_id: int) -> None:
+        rows = distinct_complete(batch, *key)
+        if store.exists:
+            oldest = batch.agg(F.min("revision_id")).first()[0]
+            rows = rows.join(store.read().where(F.col("revision_id") >= oldest), key, "left_anti")
+        with materialized(rows, "batch") as unseen:
+            store.replace(annotated(unseen).withColumn("batch", F.lit(str(batch_id))), {}, batch_id)
 
     arrivals.feed(arrivals.read(spark, "list_revisions"), store, annotate)
     return store.read().drop("batch")
@@ -129,8 +129,8 @@ def register_novel_variants(
             F.col("written_at").alias("first_written_at"),
         )
         checked = KeyedJoin("change", Side(sightings.withColumn("change", change)), known).rows
-        novel = entries(checked.where("is_known IS NULL"))
-        merge_batch(store, novel, entries, batch_id)
+        with materialized(entries(checked.where("is_known IS NULL")), "batch") as novel:
+            merge_batch(store, novel, distinct_names(novel, "chrom"), entries, batch_id)
 
     arrivals.feed(arrivals.read(spark, "list_revisions"), store, register)
     return store.read()

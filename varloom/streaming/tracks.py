@@ -9,36 +9,33 @@ from varloom.functions.depths import OVERLAPS
 from varloom.operators.coverage import Coverage
 from varloom.operators.names import distinct_names
 from varloom.schema import SITE
+from varloom.session import materialized
 from varloom.sinks.outputs import Outputs
 from varloom.sources.tables import Tables
 from varloom.streaming.arrivals import Arrivals, merge_batch
 
-# Tracks arrive file by file, so a table stored by groups of tracks is only partly rewritten.
-TRACK_GROUPS = 16
-
 
 def keep_track_counts(
     spark: SparkSession, arrivals: Arrivals, tables_dir: str, output: str
 ) -> DataFrame:
     """Keep the number of covering intervals per variant site and track, as intervals arrive.
 
-    Counts add up, so each batch is counted on its own and added to what is stored.
+    Counts add up, so each batch is counted on its own and added to what is stored. Tracks mostly
+    arrive file by file, and only those in a batch are rewritten.
     """
-    store = Outputs(spark, output).partitioned("track_counts", key="track_group")
+    store = Outputs(spark, output).partitioned("track_counts", key="track")
     variants = Tables(spark, tables_dir)["block_variants"]
-    track_group = F.pmod(F.hash("track"), TRACK_GROUPS).cast("string").alias("track_group")
 
     def added_up(counts: DataFrame) -> DataFrame:
-        grouped = counts.groupBy("track_group", *SITE, "track")
-        return grouped.agg(F.sum("overlap_count").alias("overlap_count"))
+        return counts.groupBy(*SITE, "track").agg(F.sum("overlap_count").alias("overlap_count"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
         coverage = Coverage.of_tracks(batch, distinct_names(batch, "track"))
-        depths = coverage.of_distinct(variants, SITE, OVERLAPS).select(*SITE, F.inline("overlaps"))
-        counts = coverage.named(depths).select(
-            track_group, *SITE, "track", F.col("depth").alias("overlap_count")
-        )
-        merge_batch(store, counts, added_up, batch_id)
+        sites = coverage.of_distinct(variants, SITE, OVERLAPS).where("size(overlaps) > 0")
+        with materialized(sites, "batch") as covered:
+            depths = coverage.named(covered.select(*SITE, F.inline("overlaps")))
+            counts = depths.selectExpr(*SITE, "track", "depth AS overlap_count")
+            merge_batch(store, counts, coverage.names, added_up, batch_id)
 
     arrivals.feed(arrivals.read(spark, "track_intervals"), store, add)
-    return store.read().drop("track_group")
+    return store.read()
