@@ -11,7 +11,7 @@ from datetime import UTC, datetime, timedelta
 
 CELL_TYPES = ["B cell", "T-cell,CD4", "Neuron.v2", "β_islet", "Fetal_gut", "TF", "tf", "back`tick"]
 OTHER_TRACKS = ["RoCC", "UCE", "Pileup"]
-LABELS = ["CA", "CA-CTCF", "CA-H3K4me3", "CA-TF", "PLS", "PLS", "TF", "dELS", "pELS", "DELS", "none"]
+LABELS = "CA CA-CTCF CA-H3K4me3 CA-TF PLS PLS TF dELS pELS DELS none".split()
 ALLELES = [*"AACCGGTT", "a", "g", "*", "<DEL>", "AT", "CAT", "cgT", "CAAT", "GATTACA" * 400, "é"]
 
 # Positions cluster at the borders of bins, chunks, stretches and windows, and beyond 2 ** 32.
@@ -81,7 +81,8 @@ class _Maker:
     def revision_row(self) -> tuple:
         folder, chrom, pos, *rest = self.list_row()
         written = MARCH + timedelta(hours=self.pick([0, 23, 24, 47]), minutes=self.pick([0, 59]))
-        received = written + timedelta(hours=self.pick([1, 24, 700]), microseconds=self.pick([0, 1]))
+        delay = timedelta(hours=self.pick([1, 24, 700]), microseconds=self.pick([0, 1]))
+        received = written + delay
         folder = self.folders[0] if folder == self.folders[1] else folder
         revision = 5_000_000_000 + self.random.randint(1, 3)
         return revision, folder, chrom, pos + self.pick([0, 0, 1]), *rest, written, received
@@ -126,7 +127,9 @@ class _Maker:
         elements += [(*row[:5], self.pick(LABELS)) for row in elements[:20]]
         return {
             "ld_blocks": BLOCKS,
-            "cell_types": [(name, MARCH + timedelta(days=n % 3 - 1)) for n, name in enumerate(cell_types)],
+            "cell_types": [
+                (name, MARCH + timedelta(days=n % 3 - 1)) for n, name in enumerate(cell_types)
+            ],
             "block_variants": [
                 *self.dirtied(self.list_row, 450, filled=(0,)),
                 ("chr4_0_100", "chr4", 50, "chr4_50_A_C", "A", "C"),

@@ -33,7 +33,8 @@ def covered_variants(folder: str, table="track_intervals", name="track") -> dict
 
 def covered_sites(folder: str) -> dict[str, set[tuple]]:
     """The sites that each track covers, for the tracks that cover any."""
-    sql = """SELECT DISTINCT track, chrom, pos FROM block_variants JOIN track_intervals USING (chrom)
+    sql = """SELECT DISTINCT track, chrom, pos
+        FROM block_variants JOIN track_intervals USING (chrom)
         WHERE start_pos < pos AND pos <= end_pos"""
     return dict(_sets_by_name(select(folder, sql)))
 

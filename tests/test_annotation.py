@@ -23,7 +23,15 @@ from varloom.errors import InputError
 from varloom.plans.annotate import annotate_from_paths, annotate_variants
 from varloom.plans.enrich import enrich_annotated_beds, enrich_blocks
 from varloom.plans.overlaps import count_track_overlaps, export_combined_bed
-from varloom.schema import BED_FIELDS, EVIDENCE_FLAGS, FREQUENCY_COLUMNS, LABEL_FLAGS
+from varloom.schema import (
+    BED_FIELDS,
+    ELEMENT_LABELS,
+    EVIDENCE_FLAGS,
+    EVIDENCE_KINDS,
+    FREQUENCY_COLUMNS,
+    LABEL_FLAGS,
+)
+from varloom.sinks.layout import with_conventional_names
 from varloom.sinks.outputs import COLLATED_ROW_GROUP_ROWS, Outputs
 
 HEADER = "#\t\t\t\t\t\tB_cell\tRoCC\tUCE"
@@ -67,6 +75,12 @@ def test_each_block_has_parquet_with_one_byte_counts(finished):
     assert block["start_pos"].to_pylist() == [99, 109, 109, 199, 199, 299, 399, 399, 499]
 
 
+def test_columns_can_take_their_conventional_names(finished):
+    names = with_conventional_names(finished[1].collated().read()).columns
+    assert names[:7] == ["chrom", "start", "end", "variant_id", "ref", "alt", "B_cell"]
+    assert names[-13:] == [*EVIDENCE_KINDS, "am_pathogenicity", *sorted(ELEMENT_LABELS)]
+
+
 def test_each_block_has_an_annotated_bed_and_all_have_a_combined_one(finished):
     beds = finished[1].text_per_block("annotated_bed").folders()
     assert text_lines(beds["chr2_0_1000"]) == [HEADER, "chr2\t49\t50\tchr2_50_G_A\tG\tA\t0\t0\t0"]

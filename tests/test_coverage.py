@@ -83,7 +83,9 @@ def test_counts_and_order_do_not_depend_on_the_tiling(
     assert plan.crowded
     assert rows_of(counted.drop_columns("counts")) == rows_of(variants)
     for _, chrom, pos, counts in rows_of(counted):
-        covering = [t for t, c, a, b in intervals if c == chrom and pos is not None and a < pos <= b]
+        covering = [
+            t for t, c, a, b in intervals if c == chrom and pos is not None and a < pos <= b
+        ]
         assert counts == [covering.count(track) for track in tables.tracks]
     order = counted.select([by or "chrom", "pos"])
     assert [tuple(row.values()) for row in order.to_pylist()] == rows_of(order)

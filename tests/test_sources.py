@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from itertools import groupby
 
 import pyarrow as pa
@@ -19,11 +20,13 @@ from tests.support import (
 )
 from varloom.errors import InputError
 from varloom.plans import ingest
+from varloom.plans.annotate import annotate_from_files
 from varloom.plans.collate import collate_by_name, collate_strict
 from varloom.plans.lookups import key_evidence_by_variant
 from varloom.plans.overlaps import import_annotated_beds
 from varloom.quality.validation import check_input_files
 from varloom.sinks.outputs import Outputs
+from varloom.sources import tables
 from varloom.sources.annotated_bed import AnnotatedBeds
 from varloom.sources.lines import files_below, read_lines
 from varloom.sources.lookup_files import load_population_frequencies
@@ -40,7 +43,10 @@ def test_text_files_parse_like_their_landed_lines(spark, awkward_dir, tmp_path):
     for path, lines in groupby(landed, lambda row: row[0]):
         gzipped = path.startswith("first/adult/") and path.endswith(".bed")
         write_text(tmp_path / (path + ".gz" * gzipped), (text for _, no, text in lines if no))
+    for table in ("allele_frequencies", "rsid_crosswalk"):
+        shutil.copy(f"{awkward_dir}/{table}.parquet", tmp_path)
     readers = [
+        annotate_from_files,
         ingest.read_block_manifest,
         ingest.read_variant_lists,
         ingest.ingest_track_files,
@@ -98,7 +104,7 @@ def test_annotated_beds_are_read_by_their_own_headers(spark, tmp_path):
     ]
     beds = AnnotatedBeds(spark, [str(tmp_path)])
     assert beds.tracks == ["X", "Y", "Z"]
-    assert rows_of(beds.dense().select("block_id", "counts")) == [
+    assert rows_of(beds.with_counts(beds.variants()).select("block_id", "counts")) == [
         ("one", [0, 10, None]),
         ("two", [0, None, 0]),
         ("two", [1, None, 3]),
@@ -133,6 +139,19 @@ def test_a_crosswalk_folder_is_read_whole_and_further_columns_are_kept(spark, tm
     ]
 
 
+@pytest.mark.parametrize("singly_described", [0, tables.SINGLY_DESCRIBED_FILES])
+def test_a_fingerprint_changes_with_the_files(spark, tmp_path, monkeypatch, singly_described):
+    def fingerprint() -> str:
+        return tables.Tables(spark, str(tmp_path)).fingerprint("cell_types")
+
+    monkeypatch.setattr(tables, "SINGLY_DESCRIBED_FILES", singly_described)
+    parquet(tmp_path / "cell_types.parquet/part.parquet", track=["a"])
+    first = fingerprint()
+    assert fingerprint() == first
+    parquet(tmp_path / "cell_types.parquet/part.parquet", track=["a", "b"])
+    assert fingerprint() != first
+
+
 def test_collating_by_name_aligns_pads_and_widens(spark, tmp_path):
     inputs = [
         parquet(tmp_path / "1.parquet", id=["a", "a"], n=pa.array([1, 1], pa.int8())),

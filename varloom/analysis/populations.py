@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.functions.values import null_free, total
@@ -54,10 +54,7 @@ def population_specific_variants(
     runner_up = F.sort_array(F.array(*FREQUENCY_COLUMNS), asc=False)[1]
     # The row that makes a variant common in one population must have it absent from all others.
     frequencies = tables["allele_frequencies"]
-    common, present = (
-        total(F.col(name).between(least, 1).eqNullSafe(True).cast("int") for name in FREQUENCY_COLUMNS)
-        for least in (common_from, absent_below)
-    )
+    common, present = _populations_from(common_from), _populations_from(absent_below)
     candidates = with_best(
         Side(frequencies.where((common >= 1) & (present <= 1)).select("variant_id"), "distinct"),
         best_frequencies(frequencies, *FREQUENCY_COLUMNS),
@@ -71,3 +68,9 @@ def population_specific_variants(
         own.alias("own_frequency"),
         runner_up.alias("highest_other"),
     )
+
+
+def _populations_from(least: float) -> Column:
+    """How many populations have a valid frequency of at least that in this row."""
+    reached = (F.col(name).between(least, 1) for name in FREQUENCY_COLUMNS)
+    return total(F.when(has, 1).otherwise(0) for has in reached)

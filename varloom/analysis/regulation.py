@@ -95,10 +95,12 @@ def element_cell_type_activity(spark: SparkSession, tables_dir: str) -> DataFram
         .selectExpr(
             *INTERVAL,
             f"filter(overlaps, entry -> entry.slot < {cell_types}) AS cells",
-            f"get(filter(overlaps, entry -> entry.slot = {cell_types}), 0).depth AS conserved_bases",
+            f"filter(overlaps, entry -> entry.slot = {cell_types}) AS conserved",
         )
         .withColumn("top_bases", F.array_max("cells.depth"))
-        .withColumn("slot", F.expr("get(cells.slot, int(array_position(cells.depth, top_bases)) - 1)"))
+        .withColumn("top_place", F.expr("int(array_position(cells.depth, top_bases)) - 1"))
+        .withColumn("slot", F.get("cells.slot", "top_place"))
+        .withColumn("conserved_bases", F.get("conserved.depth", 0))
     )
     return coverage.named(activity, "top_track").select(
         *INTERVAL,
@@ -150,7 +152,8 @@ def link_enhancers_to_promoters(
         join_covering(enhancers, promoter_surroundings, bits=reach.bit_length())
         .where("promoter_start != enhancer_start OR promoter_end != enhancer_end")
         .where(alike)
-        .select("chrom", *bounds, shared.alias("shared_cell_types"), (shared / union).alias("jaccard"))
+        .withColumns({"shared_cell_types": shared, "jaccard": shared / union})
+        .select("chrom", *bounds, "shared_cell_types", "jaccard")
     )
 
 
@@ -159,7 +162,9 @@ def _described_as(role: str) -> list[Column]:
     return [F.col(column).alias(f"{role}_{name}") for column, name in names.items()]
 
 
-def element_variant_sets(spark: SparkSession, tables_dir: str, rare_below: float = 0.01) -> DataFrame:
+def element_variant_sets(
+    spark: SparkSession, tables_dir: str, rare_below: float = 0.01
+) -> DataFrame:
     """The rare variants of each element that has at least two, as sets for association tests.
 
     A variant of unknown frequency counts as rare.
@@ -208,8 +213,9 @@ def evidence_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each kind of experimental evidence supports the variants of each element class."""
     tables = Tables(spark, tables_dir)
     evidence = tables["regulatory_evidence"].withColumn("reached", F.lit(True))
+    flags = best_evidence(evidence, tables["rsid_crosswalk"], "reached", *EVIDENCE_FLAGS)
     return (
-        _by_label(tables, best_evidence(evidence, tables["rsid_crosswalk"], "reached", *EVIDENCE_FLAGS))
+        _by_label(tables, flags)
         .groupBy("ccre_label")
         .agg(
             F.count("*").alias("variants"),

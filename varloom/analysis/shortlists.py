@@ -32,7 +32,8 @@ def top_variants_per_block(spark: SparkSession, tables_dir: str, per_block: int
         F.desc("support"), F.desc("am_pathogenicity"), "pos", "chrom", "variant_id"
     )
     return (
-        variants.select("block_id", *VARIANT, support.alias("support"), lookups.filled_pathogenicity())
+        variants.withColumn("support", support)
+        .withColumn("am_pathogenicity", lookups.filled_pathogenicity())
         .withColumn("block_rank", F.row_number().over(best_first))
         .where(F.col("block_rank") <= per_block)
         .select("block_id", "block_rank", *VARIANT, "support", "am_pathogenicity")

@@ -67,13 +67,14 @@ def cell_type_specific_variants(spark: SparkSession, tables_dir: str) -> DataFra
     specific = (
         coverage.slot_lists(tables["block_variants"], VARIANT)
         .where(f"get(slots, 0) < {cell_types} AND (get(slots, 1) < {cell_types}) IS NOT TRUE")
-        .selectExpr(*VARIANT, "slots[0] AS slot", f"array_max(slots) >= {cell_types} AS is_conserved")
+        .withColumn("is_conserved", F.array_max("slots") >= cell_types)
+        .selectExpr(*VARIANT, "slots[0] AS slot", "is_conserved")
     )
     specific = materialize(coverage.named(specific), "specific")
     bases = specific.selectExpr("track", "chrom", "pos - 1 AS start_pos", "pos AS end_pos")
-    peaks = tables["track_intervals"].where(~F.isnan("peak_score"))
+    peaks = tables["track_intervals"].select("track", *INTERVAL, "peak_score")
     scores = (
-        join_overlapping(bases.distinct(), peaks.select("track", *INTERVAL, "peak_score"), ["track"])
+        join_overlapping(bases.distinct(), peaks.where(~F.isnan("peak_score")), ["track"])
         .groupBy("chrom", F.col("end_pos").alias("pos"))
         .agg(F.max("peak_score").alias("best_peak_score"))
     )
@@ -135,7 +136,9 @@ def block_annotation_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         "element_variants": F.count_if("in_element"),
         "scored_variants": F.count_if("is_scored"),
     }
-    genome = small_table(spark, [("genome", "*", "*")], "grain string, chrom string, block_id string")
+    genome = small_table(
+        spark, [("genome", "*", "*")], "grain string, chrom string, block_id string"
+    )
     grains = "stack(3, 'block', chrom, block_id, 'chrom', chrom, '*', 'genome', '*', '*')"
     return (
         lookups.with_best(Side(listings, like=listed), scored)
@@ -150,7 +153,9 @@ def block_annotation_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def variant_density_windows(spark: SparkSession, tables_dir: str, width: int = 100_000) -> DataFrame:
+def variant_density_windows(
+    spark: SparkSession, tables_dir: str, width: int = 100_000
+) -> DataFrame:
     """Variants by kind in windows of ``width`` bases. An unusual ``ts_tv`` hints at bad calls."""
     variants = Tables(spark, tables_dir)["block_variants"]
     ref, alt = F.col("ref_allele"), F.col("alt_allele")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from importlib import import_module
 from pkgutil import iter_modules
@@ -50,6 +51,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = vars(parser.parse_args(argv))
     job, master, result = (arguments.pop(name) for name in ("job", "master", "result"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("varloom").setLevel(logging.INFO)
     try:
         rows = job(build_session(master), **arguments)
     except InputError as error:

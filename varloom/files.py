@@ -85,10 +85,18 @@ class Files:
         return system.getContentSummary(located).getLength() if system.exists(located) else None
 
     def parquet_layout(self, path: str) -> str:
-        """The schema in a Parquet file's footer, as text."""
-        _, located = self._locate(path)
-        reader = self._java("parquet.hadoop.ParquetFileReader")
-        return reader.readFooter(self._settings, located).getFileMetaData().getSchema().toString()
+        """The schema, as text, in the footer of a Parquet file or of the first one in a folder."""
+        system, located = self._locate(self.require(path))
+        for status in system.listStatus(located):
+            entry = status.getPath()
+            if entry.getName().startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                return self.parquet_layout(entry.toString())
+            reader = self._java("parquet.hadoop.ParquetFileReader")
+            footer = reader.readFooter(self._settings, entry)
+            return footer.getFileMetaData().getSchema().toString()
+        raise InputError(f"the input {path} holds no data file")
 
     def read_text(self, path: str) -> str:
         system, located = self._locate(path)

@@ -70,7 +70,9 @@ def annotation_principal_components(
         zip(names, mean.tolist(), *loadings.T.tolist()),
         ", ".join(["track string", *(f"{name} double" for name in ("mean", *scores))]),
     )
-    per_score = small_table(spark, zip(scores, variances.tolist()), "component string, variance double")
+    per_score = small_table(
+        spark, zip(scores, variances.tolist()), "component string, variance double"
+    )
     run_together(
         spark,
         lambda: outputs.table("component_loadings").write(per_track.coalesce(1)),
@@ -100,7 +102,8 @@ def _projection(mean: np.ndarray, loadings: np.ndarray, scores: list[str]) -> Co
         # Adding track by track gives equal profiles equal bits, which a matrix product may not.
         site, slot = np.nonzero(unpack_profiles(profiles, len(mean)))
         totals = [
-            np.bincount(site, loading[slot], len(profiles)) - mean @ loading for loading in loadings.T
+            np.bincount(site, loading[slot], len(profiles)) - mean @ loading
+            for loading in loadings.T
         ]
         return pa.StructArray.from_arrays(totals, scores)
 

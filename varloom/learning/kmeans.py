@@ -54,7 +54,8 @@ class Clustering:
             points = unpack_profiles(profiles, centres.shape[1])
             clusters = _nearest(points, centres).astype(np.int32)
             distances = ((points - means[clusters]) ** 2).sum(axis=1)
-            return pa.StructArray.from_arrays([clusters, distances], ["cluster_no", "squared_distance"])
+            names = ["cluster_no", "squared_distance"]
+            return pa.StructArray.from_arrays([clusters, distances], names)
 
         return place("profile")
 
@@ -124,7 +125,8 @@ def _seeds(
     lengths = points.sum(axis=1)
     chosen, distances = [], np.full(len(points), points.shape[1] + 1.0)
     while len(chosen) < min(clusters, len(points)):
-        trials = random.choice(len(points), SEED_TRIALS, p=weights * distances / (weights @ distances))
+        chances = weights * distances / (weights @ distances)
+        trials = random.choice(len(points), SEED_TRIALS, p=chances)
         to_trials = lengths[:, None] + lengths[trials] - 2 * points @ points[trials].T
         outcomes = np.minimum(distances[:, None], to_trials)
         best = (weights @ outcomes).argmin()

@@ -1,4 +1,4 @@
-"""A weighted sum of named columns: a model that is stored as a table and scored as an expression."""
+"""A weighted sum of named columns: a model stored as a table and scored as an expression."""
 
 from __future__ import annotations
 

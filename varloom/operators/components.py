@@ -4,6 +4,9 @@ In each pass every node moves to the member of its neighbourhood with the least
 that move to the same place become one. The graph shrinks by a constant factor per pass, even along
 a chain, and a pass needs only a minimum per node, so hubs are harmless (Bögeholz, Brand and Todor,
 "In-database connected component analysis", 2020).
+
+That rule only halves a star. So the first passes move towards one end of the edges alone, which
+collapses a star at once.
 """
 
 from __future__ import annotations
@@ -21,6 +24,10 @@ from varloom.session import materialize
 # Once this few edges are left, one task finishes them faster than further shuffles could.
 FINISHING_EDGES = 250_000
 
+# The moves that an edge offers, as pairs of a node and a place: in the first passes, and after.
+_STAR_OFFERS = ("a, b, b, b", "b, a, a, a")
+_OFFERS = "a, b, b, a"
+
 
 def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
     """``(node, component)`` for every node with an edge to another; a member names each component.
@@ -30,7 +37,7 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
     edges = materialize(_tidied(edges.toDF("a", "b")), "edges")
     passes = []
     while edges.count() > finishing_edges:
-        moves = materialize(_moves(edges, seed=len(passes)), "moves")
+        moves = materialize(_moves(edges, len(passes)), "moves")
         passes.append(moves)
         for end in ("a", "b"):
             moved = join_lookup(edges, moves.toDF(end, "moved"), [end], "inner")
@@ -51,15 +58,19 @@ def _tidied(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
+def _moves(edges: DataFrame, number: int) -> DataFrame:
     def ranked(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("node"))
+        return F.struct(F.xxhash64(F.lit(number), name).alias("rank"), F.col(name).alias("node"))
 
+    if number < len(_STAR_OFFERS):
+        offers, best = _STAR_OFFERS[number], F.col("least")
+    else:
+        offers, best = _OFFERS, F.least("least", ranked("node"))
     return (
-        edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        .groupBy("node")
-        .agg(F.min(ranked("neighbour")).alias("least"))
-        .select("node", F.least("least", ranked("node"))["node"].alias("moved"))
+        edges.selectExpr(f"stack(2, {offers}) AS (node, place)")
+        .groupBy(F.xxhash64("node"), "node")
+        .agg(F.min(ranked("place")).alias("least"))
+        .select("node", best["node"].alias("moved"))
     )
 
 

@@ -146,7 +146,7 @@ class Coverage:
     def sweep(
         self, summarise: Callable[[str, np.ndarray], pa.RecordBatch], schema: str
     ) -> DataFrame:
-        """Call ``summarise(chrom, intervals)`` on the flattened intervals of a few whole regions."""
+        """Call ``summarise(chrom, intervals)`` on the flattened intervals of whole regions."""
         return (
             self._packs(None)
             .repartition(tasks_for(self.intervals), "chrom", "region")
@@ -156,7 +156,8 @@ class Coverage:
 
     def named(self, rows: DataFrame, name: str = "track") -> DataFrame:
         """Add the name of the set that each row's ``slot`` stands for; null where that is null."""
-        return rows.join(F.broadcast(slot_table(rows.sparkSession, self.names, name)), "slot", "left")
+        names = slot_table(rows.sparkSession, self.names, name)
+        return rows.join(F.broadcast(names), "slot", "left")
 
     def _packs(self, sites: DataFrame | None) -> DataFrame:
         return packs.pack_intervals(self.intervals, sites) if self.packed is None else self.packed

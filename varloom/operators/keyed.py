@@ -160,8 +160,9 @@ class KeyedJoin:
         crowd = {tuple(keys): size for keys, size in sizes if size > CROWDED_ROWS}
         if not crowd:
             return None
-        salts = 2 * math.ceil(max(crowd.values()) / CROWDED_ROWS)
-        return F.when(self._is_among(side, crowd), salts).otherwise(1)
+        salts = [2 * min(math.ceil(size / CROWDED_ROWS), self._tasks) for size in crowd.values()]
+        by_keys = F.map_from_arrays(F.array(*map(_array, crowd)), F.lit(salts))
+        return F.when(self._is_among(side, crowd), by_keys[self._keys(side)]).otherwise(1)
 
     def _kept(self, side: Side, rows: DataFrame) -> DataFrame:
         if side.keep == "greatest":
@@ -185,8 +186,7 @@ class KeyedJoin:
         return F.array(self._key, *side.also_on).alias("keys")
 
     def _is_among(self, side: Side, crowd: dict[tuple, float]) -> Column:
-        listed = (F.expr(f"array({', '.join(map(literal, keys))})") for keys in crowd)
-        return self._keys(side).isin(*listed)
+        return self._keys(side).isin(*map(_array, crowd))
 
 
 def agree(pairs: Mapping[str, str]) -> Column:
@@ -194,6 +194,10 @@ def agree(pairs: Mapping[str, str]) -> Column:
     return F.expr(" AND ".join(f"{a} <= {b} AND {a} >= {b}" for a, b in pairs.items()) or "true")
 
 
+def _array(values: Sequence) -> Column:
+    return F.expr(f"array({', '.join(map(literal, values))})")
+
+
 def _spread(rows: DataFrame, name: str, salts: Column | None) -> DataFrame:
     """Give each row one of its salts. Copies differ by their partition, which a retry keeps."""
     lot = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))

@@ -57,7 +57,7 @@ def flattened(intervals: np.ndarray) -> np.ndarray:
 
 
 def depths_at(pos: np.ndarray, intervals: np.ndarray, slots: int) -> np.ndarray:
-    """For each of the sorted positions and each slot, the summed depth of the covering intervals."""
+    """For each sorted position and each slot, the summed depth of the covering intervals."""
     first = np.searchsorted(pos, intervals[:, START], side="right")
     beyond = np.searchsorted(pos, intervals[:, END], side="right")
     hits = np.flatnonzero(first < beyond)

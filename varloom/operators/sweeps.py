@@ -21,7 +21,7 @@ from varloom.session import materialize
 
 
 def slot_extents(coverage: Coverage) -> DataFrame:
-    """Per ``slot``: the ``runs`` that its intervals unite into, their ``bases``, the ``deepest``."""
+    """Per ``slot``: the ``runs`` its intervals unite into, their ``bases``, and ``deepest``."""
     schema = "slot bigint, chrom string, border bigint, runs bigint, bases bigint, deepest bigint"
     # Where one run ends at a region border and another begins there, they are the same run.
     runs = F.sum("runs") - (F.count("border") == 2).cast("int")

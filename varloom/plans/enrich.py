@@ -52,10 +52,11 @@ def enrich_annotated_beds(
     tables = Tables(spark, tables_dir)
     annotated = AnnotatedBeds(spark, beds, pattern)
     chosen = sorted(annotated.blocks & set(tables.blocks))
-    variants = annotated.dense().drop("start_pos").withColumnRenamed("end_pos", "pos")
+    variants = annotated.variants().drop("start_pos").withColumnRenamed("end_pos", "pos")
     variants = materialize(in_blocks(variants, chosen), "variants")
-    greatest = variants.agg(F.max(F.array_max("counts"))).first()[0]
-    rows = _enriched_in_order(variants, tables, edges)
+    three_digits = annotated.with_counts(variants.where(F.col("count_text").rlike("[0-9]{3}")))
+    greatest = three_digits.agg(F.max(F.array_max("counts"))).first()[0]
+    rows = annotated.with_counts(_enriched_in_order(variants, tables, edges))
     wide = with_track_columns(rows, "alt_allele", annotated.tracks, count_type(greatest or 0))
     return _store(wide, chosen, Outputs(spark, output))
 

@@ -95,7 +95,8 @@ def merge_score_release(outputs: Outputs, variants: DataFrame, release: DataFram
     )
     changes = outputs.table("score_changes").write(compared.withColumn("outcome", outcome)).read()
     if not (store.exists and changes.where(F.col("outcome") != "unchanged").isEmpty()):
-        store.write(changes.where(new.isNotNull()).select("variant_id", new.alias("am_pathogenicity")))
+        kept = changes.where(new.isNotNull())
+        store.write(kept.select("variant_id", new.alias("am_pathogenicity")))
     return changes
 
 

@@ -132,7 +132,8 @@ def rescue_unmatched_variants(spark: SparkSession, tables_dir: str) -> DataFrame
     )
     untried = F.array_remove(F.array("cleaned_id", "swapped_id"), F.col("variant_id"))
     guesses = Side(variants.select(F.explode(untried).alias("variant_id")), "distinct")
-    known = materialize(with_best(guesses, best_frequencies(frequencies, "af"), how="inner"), "found")
+    known = with_best(guesses, best_frequencies(frequencies, "af"), how="inner")
+    known = materialize(known, "found")
     for kind in ("cleaned", "swapped"):
         found = known.select(F.col("variant_id").alias(f"{kind}_id"), F.struct("af").alias(kind))
         variants = join_lookup(variants, found, [f"{kind}_id"])
@@ -147,7 +148,8 @@ def rescue_unmatched_variants(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _links(tables: Tables) -> DataFrame:
-    return tables["rsid_crosswalk"].select("rsid", "variant_id").where(null_free("rsid", "variant_id"))
+    columns = "rsid", "variant_id"
+    return tables["rsid_crosswalk"].select(*columns).where(null_free(*columns))
 
 
 def _with_tidied_change(variants: DataFrame) -> DataFrame:

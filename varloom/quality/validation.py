@@ -12,7 +12,13 @@ from varloom.operators.variants import with_block_bounds
 from varloom.schema import FREQUENCY_COLUMNS, INTERVAL, LIST_FIELDS
 from varloom.session import materialize, run_together
 from varloom.sinks.outputs import Outputs
-from varloom.sources.deliveries import FETAL_FILE, REQUIRED_FILES, in_same_drop, is_file, open_delivery
+from varloom.sources.deliveries import (
+    FETAL_FILE,
+    REQUIRED_FILES,
+    in_same_drop,
+    is_file,
+    open_delivery,
+)
 from varloom.sources.parsers import track_files
 from varloom.sources.tables import Tables
 
@@ -101,7 +107,9 @@ def _list_faults() -> Column:
     return F.concat_ws(",", *(F.when(found, name) for name, found in faults.items()))
 
 
-def validate_intervals(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def validate_intervals(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
     """Count the sound, repeated and faulty intervals of each track and of the elements.
 
     Faulty rows go to a quarantine. A cell type without intervals is reported with zeros.

@@ -20,8 +20,9 @@ LABEL_FLAGS = tuple(label.lower().replace("-", "_") for label in ELEMENT_LABELS)
 PROMOTER_LABEL = "PLS"
 ENHANCER_LABELS = ("dELS", "pELS")
 
-# The kinds of experimental evidence that an annotation reports.
-EVIDENCE_FLAGS = ("chip", "chromatin_accessibility", "qtl", "pwm")
+# The kinds of experimental evidence that an annotation reports, and the flag column of each.
+EVIDENCE_KINDS = ("ChIP", "Chromatin_accessibility", "QTL", "PWM")
+EVIDENCE_FLAGS = tuple(kind.lower() for kind in EVIDENCE_KINDS)
 
 # Population frequency columns are recognised by this prefix, in either letter case.
 FREQUENCY_PREFIX = "af_"

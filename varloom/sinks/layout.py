@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from varloom.functions.values import quoted
 from varloom.operators.names import track_columns
-from varloom.schema import CONSERVATION_TRACKS
+from varloom.schema import (
+    CONSERVATION_TRACKS,
+    ELEMENT_LABELS,
+    EVIDENCE_FLAGS,
+    EVIDENCE_KINDS,
+    LABEL_FLAGS,
+)
 
 BYTE_LIMIT = 127
 SHORT_LIMIT = 32_767
@@ -59,8 +65,17 @@ def with_cell_counts(rows: DataFrame, cell_types: Sequence[str]) -> DataFrame:
 
 
 def with_counts_array(rows: DataFrame, after: str, tracks: int) -> DataFrame:
-    """Undo ``with_track_columns``: gather that many columns, from behind ``after``, as ``counts``."""
+    """Undo ``with_track_columns``: gather that many columns behind ``after`` as ``counts``."""
     first = rows.columns.index(after) + 1
     columns = [quoted(name) for name in rows.columns]
     counts = f"CAST(array({', '.join(columns[first : first + tracks])}) AS array<int>) AS counts"
     return rows.selectExpr(*columns[:first], counts, *columns[first + tracks :])
+
+
+def with_conventional_names(annotated: DataFrame) -> DataFrame:
+    """Name columns as BED files and the sources do, such as ``start``, ``ChIP`` and ``CA-CTCF``."""
+    return annotated.withColumnsRenamed(
+        {"start_pos": "start", "end_pos": "end", "ref_allele": "ref", "alt_allele": "alt"}
+        | dict(zip(EVIDENCE_FLAGS, EVIDENCE_KINDS))
+        | dict(zip(LABEL_FLAGS, ELEMENT_LABELS))
+    )

@@ -12,6 +12,7 @@ what a rerun must redo.
 from __future__ import annotations
 
 import json
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
@@ -23,9 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varloom.errors import InputError
-from varloom.files import Files
+from varloom.files import Files, literal_path
 from varloom.functions.values import quoted
 
+_log = logging.getLogger(__name__)
+
 _VERSION = "store_version="
 
 # Spark's folder name for a partition whose value is empty.
@@ -95,6 +98,7 @@ class _Store:
         }
         self._files.publish_text(f"{self.root}/_complete/{version}.json", json.dumps(record))
         self._parts, self._schemas, self.stamp = parts, record["schemas"], stamp
+        _log.info("completed %s/%s", self.root, version)
 
     def _folder(self, part: Part) -> str:
         return f"{self.root}/{part.version}/{part.name}".rstrip("/")
@@ -141,7 +145,7 @@ class TableStore(_Store):
             self._record(self.next_folder().rpartition("/")[2], StructType(), {}, None)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self._newest_schema()).format(self._format).load(self.folder)
+        return self.spark.read.load(literal_path(self.folder), self._format, self._newest_schema())
 
 
 class PartitionedStore(_Store):
@@ -157,7 +161,9 @@ class PartitionedStore(_Store):
 
     def outdated(self, stamps: Mapping[str, Any]) -> dict[str, Any]:
         """Those of ``stamps`` whose partition is missing, damaged or made from something else."""
-        return {key: stamp for key, stamp in stamps.items() if not self._holds(key, stamp)}
+        due = {key: stamp for key, stamp in stamps.items() if not self._holds(key, stamp)}
+        _log.info("%d of %d partitions of %s are to be written", len(due), len(stamps), self.root)
+        return due
 
     def folders(self, keys: Iterable[str] | None = None) -> dict[str, str]:
         """The current folder of every partition, or of each of ``keys``, that has rows."""
@@ -171,7 +177,7 @@ class PartitionedStore(_Store):
     def replace(
         self, rows: DataFrame, stamps: Mapping[str, Any], stamp: Any = None
     ) -> PartitionedStore:
-        """Replace the partitions that ``stamps`` names, even where ``rows`` has nothing for them."""
+        """Replace the partitions that ``stamps`` names, even those that ``rows`` leaves empty."""
         return self._replace(rows, self._parts, stamps, stamp)
 
     def read(self, keys: Iterable[str] | None = None) -> DataFrame:
@@ -201,7 +207,8 @@ class PartitionedStore(_Store):
     def _scan(self, schema_json: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(json.loads(schema_json))
         reader = self.spark.read.schema(schema).format(self._format).option("basePath", self.root)
-        rows = reader.load(folders).withColumn(self.key, F.coalesce(self.key, F.lit("")))
+        rows = reader.load([literal_path(folder) for folder in folders])
+        rows = rows.withColumn(self.key, F.coalesce(self.key, F.lit("")))
         return rows.selectExpr(*map(quoted, schema.names))
 
 

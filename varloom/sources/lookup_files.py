@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.files import Files
+from varloom.files import Files, literal_path
 from varloom.operators.lookups import narrow_frequency, population_columns
 from varloom.operators.names import distinct_names, small_table
 from varloom.schema import REQUIRED_COLUMNS, TABLE_SCHEMAS
@@ -25,7 +25,11 @@ def read_frequency_files(spark: SparkSession, prefix: str, chroms: Iterable[str]
     folder = folder or "."
     present = {unquote(name): name for name in Files(spark).names(folder)}
     wanted = {chrom: f"{stem}{chrom}.parquet" for chrom in chroms}
-    paths = {chrom: f"{folder}/{present[name]}" for chrom, name in wanted.items() if name in present}
+    paths = {
+        chrom: literal_path(f"{folder}/{present[name]}")
+        for chrom, name in wanted.items()
+        if name in present
+    }
     if not paths:
         return small_table(spark, [], TABLE_SCHEMAS["allele_frequencies"])
 

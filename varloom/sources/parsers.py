@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from varloom.operators.joins import join_listing
 from varloom.operators.lookups import key_scores
-from varloom.schema import CONSERVATION_TRACKS
+from varloom.schema import CONSERVATION_TRACKS, EVIDENCE_KINDS
 from varloom.sources import deliveries
 from varloom.sources.deliveries import in_same_drop, is_file, starred_name
 from varloom.sources.fields import (
@@ -24,7 +24,7 @@ from varloom.sources.fields import (
 )
 
 # The flag columns of an evidence file. In tables their names are in lower case.
-EVIDENCE_FLAG_HEADINGS = ("ChIP", "Chromatin_accessibility", "QTL", "PWM", "Footprint")
+EVIDENCE_FLAG_HEADINGS = (*EVIDENCE_KINDS, "Footprint")
 
 # A score file names its columns after three lines of preamble.
 SCORE_HEADER_LINE = 4

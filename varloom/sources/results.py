@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.errors import InputError
-from varloom.files import REQUEST_THREADS, Files
+from varloom.files import REQUEST_THREADS, Files, literal_path
 
 
 def union_by_name(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -47,24 +47,15 @@ def _read_by_layout(spark: SparkSession, paths: Sequence[str]) -> dict[str, Data
     paths = [str(path) for path in paths]
     files = Files(spark)
     with ThreadPoolExecutor(REQUEST_THREADS) as pool:
-        layouts = pool.map(lambda path: files.parquet_layout(_data_file(files, path)), paths)
+        layouts = pool.map(files.parquet_layout, paths)
         groups = defaultdict(list)
         for path, layout in zip(paths, layouts):
             groups[layout].append(path)
     return {
-        group[0]: spark.read.parquet(*group, recursiveFileLookup=True) for group in groups.values()
+        group[0]: spark.read.parquet(*map(literal_path, group), recursiveFileLookup=True)
+        for group in groups.values()
     }
 
 
-def _data_file(files: Files, path: str) -> str:
-    """The input itself if it is a file, else its first data file."""
-    if files.describe(files.require(path)).is_file:
-        return path
-    for name in files.names(path):
-        if not name.startswith(("_", ".")):
-            return _data_file(files, f"{path}/{name}")
-    raise InputError(f"the input {path} holds no data file")
-
-
 def _described(table: DataFrame) -> str:
     return "(" + ", ".join(f"{name} {data_type}" for name, data_type in table.dtypes) + ")"

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varloom.errors import InputError
-from varloom.files import Files, Status
+from varloom.files import Files, Status, literal_path
 from varloom.functions.variants import block_id
 from varloom.operators.coverage import Coverage
 from varloom.operators.names import collect_listing, distinct_names
 from varloom.schema import CONSERVATION_TRACKS, REQUIRED_COLUMNS
 from varloom.session import tuned
 
+# Beyond this many files, Spark lists their folders instead of each being asked about.
+SINGLY_DESCRIBED_FILES = 200
+
 
 class Tables:
     """Input tables by name: ``<folder>/<name>.parquet``, or a DataFrame given in its place.
@@ -69,7 +72,7 @@ class Tables:
 
     @property
     def open_or_conserved(self) -> Coverage:
-        """The intervals of all cell types as ``is_open``, and conserved ones as ``is_conserved``."""
+        """All cell types as ``is_open``, and the conservation tracks as ``is_conserved``."""
         return Coverage.of_groups(
             self["track_intervals"], is_open=self.cell_types, is_conserved=CONSERVATION_TRACKS
         )
@@ -90,14 +93,14 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     path = files.require(path)
     status = files.describe(path)
     if status.is_file:
-        return spark.read.schema(_file_schema(spark, path, status)).parquet(path)
-    return spark.read.parquet(path, pathGlobFilter="*.parquet")
+        return spark.read.schema(_file_schema(spark, path, status)).parquet(literal_path(path))
+    return spark.read.parquet(literal_path(path), pathGlobFilter="*.parquet")
 
 
 @lru_cache(maxsize=256)
 def _file_schema(spark: SparkSession, path: str, status: Status) -> StructType:
     """Finding a schema takes a Spark job, so it is done once for each state of a file."""
-    return spark.read.parquet(path).schema
+    return spark.read.parquet(literal_path(path)).schema
 
 
 def require_columns(table: DataFrame, columns: Iterable[str], name: str) -> DataFrame:
@@ -119,8 +122,12 @@ def fingerprint(table: DataFrame) -> str:
 
 def file_fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     """A digest of the names, sizes and modification times of files."""
-    files = Files(spark)
-    return digest([(path, files.describe(path)) for path in sorted(paths)])
+    files, paths = Files(spark), sorted(paths)
+    if len(paths) <= SINGLY_DESCRIBED_FILES:
+        return digest([(path, files.describe(path)) for path in paths])
+    folders = sorted({literal_path(path.rpartition("/")[0]) for path in paths})
+    listing = spark.read.load(folders, "binaryFile", recursiveFileLookup=True).drop("content")
+    return digest(paths, listing.agg(row_checksum()).first()[0])
 
 
 def row_checksum() -> Column:

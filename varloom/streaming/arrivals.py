@@ -39,7 +39,7 @@ class Arrivals:
         apply: Callable[[DataFrame, int], None],
         output_mode: str = "append",
     ) -> None:
-        """Call ``apply`` for each batch that ``store`` lacks; it must stamp its write with the id."""
+        """Call ``apply`` for each batch that ``store`` lacks; its write must carry the id."""
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             if store.stamp is None or store.stamp < batch_id:
@@ -61,7 +61,7 @@ def merge_batch(
     combine: Callable[[DataFrame], DataFrame],
     batch_id: int,
 ) -> None:
-    """Write the ``touched`` partitions: new ones as they come, others as ``combine`` of all rows."""
+    """Write the ``touched`` partitions; those that exist as ``combine`` of old and new rows."""
     if known := store.folders(touched):
         is_known = one_of(store.key, known)
         combined = combine(changes.where(is_known).unionByName(store.read(known)))

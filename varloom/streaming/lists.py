@@ -1,4 +1,4 @@
-"""Streaming jobs on variant list rows, which arrive in pieces, late, out of order and repeatedly."""
+"""Streaming jobs on variant list rows, which come in pieces, late, out of order and repeatedly."""
 
 from __future__ import annotations
 
