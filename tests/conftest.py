@@ -12,6 +12,8 @@ from tests.support import write_tables
 from varloom.operators import joins, keyed, packs, tiling
 from varloom.session import build_session
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,7 +24,7 @@ def spark():
         # Tiny inputs are through before the optimising compiler has paid off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Small batches make every task cross many batch borders.
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "61",
+        BATCH_ROWS: "61",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -46,6 +48,15 @@ def larger_dir(data_dir) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture
+def largest_dir(spark, data_dir):
+    """Tables that fill several batches of the usual size, which is restored while they are used."""
+    small = spark.conf.get(BATCH_ROWS)
+    spark.conf.unset(BATCH_ROWS)
+    yield str(data_dir / "sf0.1")
+    spark.conf.set(BATCH_ROWS, small)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
@@ -70,6 +81,7 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(keyed, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(keyed, "CROWDED_ROWS", 3)
     monkeypatch.setattr(packs, "GATHERED_INTERVALS", 100)
+    monkeypatch.setattr(packs, "PACK_INTERVALS", 3)
     monkeypatch.setattr(packs, "PILE_INTERVALS", 4)
     monkeypatch.setattr(tiling, "TASK_ROWS", 60)
     monkeypatch.setattr(tiling, "CROWDED_ROWS", 20)

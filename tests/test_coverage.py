@@ -14,7 +14,8 @@ from varloom.functions import depths
 from varloom.functions.profiles import unpack_profiles
 from varloom.operators import packs, tiling
 from varloom.operators.coverage import Coverage
-from varloom.operators.intervals import join_covering, join_overlapping, within_reach
+from varloom.operators.intervals import join_covering, within_reach
+from varloom.operators.sweeps import overlap_counts
 from varloom.operators.tiling import Tiling
 from varloom.schema import INTERVAL, SITE
 from varloom.sources.tables import Tables
@@ -136,16 +137,25 @@ def test_interval_joins_do_not_depend_on_the_bin_width(spark, sample_dir, bits):
     covering = """SELECT chrom, pos, start_pos, end_pos
         FROM block_variants JOIN regulatory_elements USING (chrom)
         WHERE start_pos < pos AND pos <= end_pos"""
-    overlapping = """SELECT chrom, e.start_pos, e.end_pos, t.start_pos a, t.end_pos b
-        FROM regulatory_elements e JOIN track_intervals t USING (chrom)
-        WHERE e.start_pos < e.end_pos AND t.start_pos < t.end_pos
-            AND e.start_pos < t.end_pos AND t.start_pos < e.end_pos"""
-    pairs = join_overlapping(elements, tables["track_intervals"].select(*INTERVAL), bits=bits)
-    assert rows_of(pairs) == rows_of(run_sql(sample_dir, overlapping))
     pairs = join_covering(sites, elements, bits=bits)
     assert rows_of(pairs) == rows_of(run_sql(sample_dir, covering))
 
 
+def test_overlaps_of_intervals_are_counted_across_regions_of_any_number(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    pair_by_pair = """SELECT chrom, e.start_pos, e.end_pos, track, count(*) AS overlapping,
+            count(*) FILTER (t.start_pos <= e.start_pos) AS on_first_base
+        FROM (SELECT DISTINCT chrom, start_pos, end_pos FROM regulatory_elements) e
+        JOIN track_intervals t USING (chrom)
+        WHERE greatest(e.start_pos, t.start_pos) < least(e.end_pos, t.end_pos)
+            AND e.start_pos < e.end_pos AND t.start_pos < t.end_pos
+        GROUP BY ALL"""
+    coverage = tables.coverage(tables.tracks)
+    counts = coverage.named(overlap_counts(tables["regulatory_elements"], coverage))
+    counts = counts.select(*INTERVAL, "track", "count", "first_base_count")
+    assert rows_of(counts) == rows_of(run_sql(awkward_dir, pair_by_pair))
+
+
 def test_a_few_sites_narrow_the_scan_but_lose_no_interval(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     sites = tables["block_variants"].where("chrom = 'chr6'").select(*SITE)

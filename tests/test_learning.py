@@ -44,10 +44,11 @@ def profiles_of(folder: str, sites: pd.DataFrame) -> np.ndarray:
     return np.array(columns, float).T
 
 
-def test_trait_links_are_calibrated_and_beat_counting_cell_types(spark, larger_dir):
-    scored = learn_qtl_probability(spark, larger_dir).toPandas()
-    labels = plain_facts.trait_labels(larger_dir)
-    assert len(scored) == len(plain_facts.variants(larger_dir))
+@in_folders("larger_dir", "largest_dir")
+def test_trait_links_are_calibrated_and_beat_counting_cell_types(spark, folder):
+    scored = learn_qtl_probability(spark, folder).toPandas()
+    labels = plain_facts.trait_labels(folder)
+    assert len(scored) == len(plain_facts.variants(folder))
     assert list(scored.qtl_label) == [labels.get(name) for name in scored.variant_id]
     assert (scored.held_out == scored.chrom.isin(HELD_OUT_CHROMS)).all()
     assert scored.probability.between(0, 1).all()
@@ -55,7 +56,7 @@ def test_trait_links_are_calibrated_and_beat_counting_cell_types(spark, larger_d
     labelled = scored.dropna().astype({"qtl_label": bool})
     training, testing = labelled[~labelled.held_out], labelled[labelled.held_out]
     assert training.probability.mean() == pytest.approx(training.qtl_label.mean(), abs=0.02)
-    open_cell_types = pd.Series(profiles_of(larger_dir, testing).sum(axis=1), testing.index)
+    open_cell_types = pd.Series(profiles_of(folder, testing).sum(axis=1), testing.index)
     baseline = area_under_curve(open_cell_types, testing.qtl_label)
     assert area_under_curve(testing.probability, testing.qtl_label) >= baseline
 

@@ -34,6 +34,7 @@ def test_results_stay_the_same_on_the_paths_for_large_and_uneven_data(
     names = [
         "annotate_variants",
         "annotate_rsids",
+        "cell_type_specific_variants",
         "consensus_open_regions",
         "element_cell_type_activity",
         "indel_span_overlaps",

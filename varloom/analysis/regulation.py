@@ -170,9 +170,9 @@ def element_variant_sets(
     A variant of unknown frequency counts as rare.
     """
     tables = Tables(spark, tables_dir)
-    variants = tables["block_variants"].where(null_free(*VARIANT)).select(*VARIANT)
+    variants = distinct_complete(tables["block_variants"], *VARIANT)
     elements = distinct_complete(tables["regulatory_elements"], *INTERVAL)
-    inside = Side(materialize(join_covering(variants, elements), "in-elements"), "distinct")
+    inside = Side(materialize(join_covering(variants, elements), "in-elements"))
     members = F.sort_array(F.collect_list(F.struct("pos", "variant_id")))
     return (
         with_best(inside, best_frequencies(tables["allele_frequencies"], "af"))

@@ -9,19 +9,11 @@ from varloom.functions.values import ascii_upper, null_free, or_default
 from varloom.functions.variants import is_bases
 from varloom.operators import lookups
 from varloom.operators.context import CONSERVATION_FLAGS, variant_context
-from varloom.operators.intervals import join_overlapping
+from varloom.operators.intervals import greatest_covering
 from varloom.operators.joins import join_lookup
 from varloom.operators.keyed import Side
 from varloom.operators.names import counted_tracks, small_table
-from varloom.schema import (
-    CHANGE,
-    EVIDENCE_FLAGS,
-    FREQUENCY_COLUMNS,
-    INTERVAL,
-    LABEL_FLAGS,
-    SITE,
-    VARIANT,
-)
+from varloom.schema import CHANGE, EVIDENCE_FLAGS, FREQUENCY_COLUMNS, LABEL_FLAGS, SITE, VARIANT
 from varloom.session import materialize
 from varloom.sinks.outputs import Outputs
 from varloom.sources.tables import Tables
@@ -71,15 +63,10 @@ def cell_type_specific_variants(spark: SparkSession, tables_dir: str) -> DataFra
         .selectExpr(*VARIANT, "slots[0] AS slot", "is_conserved")
     )
     specific = materialize(coverage.named(specific), "specific")
-    bases = specific.selectExpr("track", "chrom", "pos - 1 AS start_pos", "pos AS end_pos")
-    peaks = tables["track_intervals"].select("track", *INTERVAL, "peak_score")
-    scores = (
-        join_overlapping(bases.distinct(), peaks.where(~F.isnan("peak_score")), ["track"])
-        .groupBy("chrom", F.col("end_pos").alias("pos"))
-        .agg(F.max("peak_score").alias("best_peak_score"))
-    )
+    peaks = tables["track_intervals"].where(~F.isnan("peak_score"))
+    scores = greatest_covering(specific, peaks, "peak_score", also_on=["track"])
     return join_lookup(specific, scores, SITE).select(
-        *VARIANT, "track", "best_peak_score", "is_conserved"
+        *VARIANT, "track", F.col("peak_score").alias("best_peak_score"), "is_conserved"
     )
 
 

@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varloom.functions.values import literal, null_free
-from varloom.operators.keyed import KeyedJoin, Side, agree
+from varloom.operators.keyed import KeyedJoin, Side
 from varloom.schema import SITE
 
 # Several times the length of a typical peak or element, so that few of them straddle two bins.
 BIN_BITS = 11
 
+# About twice the length of a peak, for joins in which both sides may pile up.
+NARROW_BIN_BITS = 9
+
 # Bins for joining against whole blocks, which are millions of bases long.
 BLOCK_BIN_BITS = 22
 
@@ -103,31 +106,29 @@ def join_covering(
     return sites.join(spread, meet, how).drop("bin", "interval_bin", "interval_chrom")
 
 
-def join_overlapping(
-    intervals: DataFrame, others: DataFrame, also_on: Sequence[str] = (), bits: int = BIN_BITS
+def greatest_covering(
+    sites: DataFrame, intervals: DataFrame, value: str, also_on: Sequence[str] = ()
 ) -> DataFrame:
-    """Pair intervals that share a base; the second's bounds are ``other_start``, ``other_end``.
+    """For each covered site, the greatest ``value`` of the intervals that agree on ``also_on``.
 
-    A pair is reported only in the bin of its first shared base, so it appears exactly once. Both
-    tables are scanned more than once, so they should be stored ones.
+    Both sides are reduced to distinct coordinates within a narrow bin before they meet, which
+    bounds its number of pairs. Both are scanned more than once, so they should be stored tables.
     """
-    start_bin = F.shiftright("start_pos", bits).alias("bin")
-    needed = intervals.select("chrom", start_bin).union(others.select("chrom", start_bin))
-    keys = ["bin", "chrom", *also_on]
-    left, right = (
-        spread_over_bins(table, needed, bits).withColumn("cell", F.xxhash64(*keys))
-        for table in (intervals, others)
-    )
-    theirs = {"start_pos": "other_start", "end_pos": "other_end"}
-    right = right.withColumnsRenamed(theirs | {key: f"other_{key}" for key in keys})
-    first_shared = F.greatest("start_pos", "other_start")
-    return (
-        KeyedJoin("cell", Side(left), Side(right), how="inner")
-        .rows.where(first_shared < F.least("end_pos", "other_end"))
-        .where(F.shiftright(first_shared, bits) == F.col("bin"))
-        .where(agree({key: f"other_{key}" for key in keys}))
-        .drop("cell", "bin", *(f"other_{key}" for key in keys))
+    keys, bits = ["bin", "chrom", *also_on], NARROW_BIN_BITS
+    cell = F.xxhash64(*keys).alias("cell")
+    sites = with_site_bin(sites, bits).select(cell, *keys, "pos")
+    pieces = spread_over_bins(intervals, sites, bits).select(
+        cell,
+        F.struct(*keys).alias("place"),
+        F.expr(f"greatest(start_pos, shiftleft(bin, {bits})) AS start_pos"),
+        F.expr(f"least(end_pos, shiftleft(bin + 1, {bits})) AS end_pos"),
+        value,
     )
+    reduced = Side(pieces, "greatest", per=["place", "start_pos", "end_pos"])
+    pairs = KeyedJoin("cell", Side(sites, "distinct"), reduced, how="inner").rows.where(covers())
+    # The join is on a hash of the place, so the place itself is compared as well.
+    greatest = F.max(F.when(F.struct(*keys) == F.col("place"), F.col(value)))
+    return pairs.groupBy(*SITE).agg(greatest.alias(value)).where(null_free(value))
 
 
 def within_reach(intervals: DataFrame, sites: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ are copied to all of them.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Literal
@@ -40,8 +40,10 @@ FILTER_GAIN = 4
 class Side:
     """One table of a ``KeyedJoin``.
 
-    ``keep`` tells which rows take part: all, the distinct ones, or one per key with the greatest
-    value of every other column. With ``counted_as``, only their number is joined, under that name.
+    ``keep`` tells which rows take part: all, the distinct ones, or one per key (and per value of
+    the columns ``per``) with the greatest value of every other column. With ``counted_as``, only
+    their number is joined, under that name.
+
     ``like`` may name a table that is cheaper to scan and holds the same keys about as often.
     ``also_on`` lists further columns on which a lookup must agree with the left side.
     """
@@ -50,12 +52,17 @@ class Side:
     keep: Literal["all", "distinct", "greatest"] = "all"
     like: DataFrame | None = None
     also_on: Sequence[str] = ()
+    per: Sequence[str] = ()
     counted_as: str | None = None
 
     @property
     def scanned(self) -> DataFrame:
         return self.rows if self.like is None else self.like
 
+    @property
+    def has_one_row_per_key(self) -> bool:
+        return bool(self.counted_as) or (self.keep == "greatest" and not self.per)
+
     def where(self, condition: Column) -> Side:
         return replace(self, rows=self.rows.where(condition), like=self.scanned.where(condition))
 
@@ -153,7 +160,7 @@ class KeyedJoin:
 
     def _salts(self, side: Side, crowd: dict[tuple, float]) -> Column | None:
         """Over how many salts the row's key is spread; None if no key is crowded once reduced."""
-        if not crowd or side.keep == "greatest" or side.counted_as:
+        if not crowd or side.has_one_row_per_key:
             return None
         kept = self._kept(side, side.rows.where(self._is_among(side, crowd)))
         sizes = kept.groupBy(self._keys(side)).count().collect()
@@ -166,8 +173,9 @@ class KeyedJoin:
 
     def _kept(self, side: Side, rows: DataFrame) -> DataFrame:
         if side.keep == "greatest":
-            values = (quoted(name) for name in rows.columns if name != self._key)
-            return rows.groupBy(self._key).agg(*(F.expr(f"max({v}) AS {v}") for v in values))
+            keys = [self._key, *side.per]
+            values = (quoted(name) for name in rows.columns if name not in keys)
+            return rows.groupBy(*keys).agg(*(F.expr(f"max({name}) AS {name}") for name in values))
         if side.keep == "distinct":
             rows = rows.distinct()
         if side.counted_as:
@@ -178,9 +186,11 @@ class KeyedJoin:
         self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], also_on: Sequence[str]
     ) -> DataFrame:
         theirs = {name: f"_lookup_{name}" for name in (*keys, *also_on)}
-        tests = [F.expr(f"{name} = {theirs[name]}") for name in keys]
-        tests.append(agree({name: theirs[name] for name in also_on}))
-        return rows.join(lookup.withColumnsRenamed(theirs), tests, self._how).drop(*theirs.values())
+        tests = [f"{name} = {theirs[name]}" for name in keys]
+        # Stated as an equality, a further column would become a key and cause a new shuffle.
+        tests += [f"{name} <= {theirs[name]} AND {name} >= {theirs[name]}" for name in also_on]
+        match = F.expr(" AND ".join(tests))
+        return rows.join(lookup.withColumnsRenamed(theirs), match, self._how).drop(*theirs.values())
 
     def _keys(self, side: Side) -> Column:
         return F.array(self._key, *side.also_on).alias("keys")
@@ -189,11 +199,6 @@ class KeyedJoin:
         return self._keys(side).isin(*map(_array, crowd))
 
 
-def agree(pairs: Mapping[str, str]) -> Column:
-    """True where paired columns are equal, put so that they do not become keys of a new shuffle."""
-    return F.expr(" AND ".join(f"{a} <= {b} AND {a} >= {b}" for a, b in pairs.items()) or "true")
-
-
 def _array(values: Sequence) -> Column:
     return F.expr(f"array({', '.join(map(literal, values))})")
 

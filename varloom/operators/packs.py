@@ -1,4 +1,4 @@
-"""Intervals packed by genomic region, so that a shuffle moves one row per region and scan task.
+"""Intervals packed by genomic region, so that a shuffle moves hundreds of them as one row.
 
 In a task, intervals are the rows of a matrix with the columns ``SLOT`` (the number of their track),
 ``START``, ``END`` and ``DEPTH`` (how many intervals the row stands for). A *pack* is the bytes of
@@ -21,12 +21,16 @@ from varloom.operators.tiling import REGION_BITS, site_region
 SLOT, START, END, DEPTH = range(4)
 NO_INTERVALS = np.empty((0, 4), np.int64)
 
-# A scan task gathers this many intervals before it packs them.
+# A scan task gathers this many intervals before it packs them, at most so many to a pack.
 GATHERED_INTERVALS = 1_000_000
+PACK_INTERVALS = 512
 
 # Fewer intervals than this in one place are not worth flattening.
 PILE_INTERVALS = 50_000
 
+# Hardly any chromosome is longer than this.
+USUAL_BASES = 2**31
+
 
 def pack_intervals(slotted: DataFrame, sites: DataFrame | None = None) -> DataFrame:
     """``(chrom, region, pos, pack)``; ``pos`` lies just before the first position of the region.
@@ -74,13 +78,14 @@ def site_depths(rows: pa.RecordBatch, intervals: np.ndarray, slots: int) -> np.n
 
 
 def _cut_at_regions(intervals: DataFrame, sites: DataFrame | None) -> DataFrame:
-    """Cut intervals at region borders; one of a billion bases only where something else lies."""
+    """Cut intervals at region borders; an outsized one only where something else lies."""
     first, last = bin_range(REGION_BITS)
-    pieces = intervals.where(~is_long(REGION_BITS)).withColumn(
-        "bin", F.explode(F.sequence(first, last))
-    )
+    # Parquet statistics can rule out the first test, so looking for these need not read the table.
+    is_outsized = F.expr(f"start_pos < -{USUAL_BASES} OR end_pos > {USUAL_BASES}")
+    is_outsized &= is_long(REGION_BITS)
+    pieces = intervals.where(~is_outsized).withColumn("bin", F.explode(F.sequence(first, last)))
     pieces = pieces.withColumn("next_bin", F.col("bin") + 1)
-    long_intervals = intervals.where(is_long(REGION_BITS))
+    long_intervals = intervals.where(is_outsized)
     if not long_intervals.isEmpty():
         used = pieces.select("chrom", "bin")
         used = used.union(long_intervals.select("chrom", F.explode(F.array(first, last))))
@@ -116,11 +121,12 @@ def _packed(pieces: pa.RecordBatch) -> pa.RecordBatch:
     order = np.lexsort((region, chrom))
     chrom, region = chrom[order], region[order]
     borders = np.flatnonzero((np.diff(chrom) != 0) | (np.diff(region) != 0)) + 1
-    packs = [
-        (flattened(part) if len(part) > PILE_INTERVALS else part).tobytes()
-        for part in np.split(intervals[order], borders)
-    ]
-    firsts = np.append(0, borders)
+    packs, firsts = [], []
+    for first, part in zip([0, *borders], np.split(intervals.take(order, axis=0), borders)):
+        part = flattened(part) if len(part) > PILE_INTERVALS else part
+        for start in range(0, len(part), PACK_INTERVALS):
+            packs.append(part[start : start + PACK_INTERVALS].tobytes())
+            firsts.append(first)
     return pa.record_batch(
         {"chrom": chroms.dictionary.take(chrom[firsts]), "region": region[firsts], "pack": packs}
     )

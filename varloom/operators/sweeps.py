@@ -37,9 +37,8 @@ def slot_extents(coverage: Coverage) -> DataFrame:
 
 def united_intervals(coverage: Coverage) -> DataFrame:
     """Intervals of any slot that overlap or touch, as one, with ``members`` and ``profile``."""
-    # Flattening forgets how many intervals there were, so a last slot holds each one's first base.
-    first_bases = sound_intervals(coverage.intervals).withColumn("end_pos", F.col("start_pos") + 1)
-    within_regions = (coverage + Coverage.of_all(first_bases, "first_base")).sweep(
+    first_bases = Coverage.of_all(_first_bases(coverage), "first_base")
+    within_regions = (coverage + first_bases).sweep(
         partial(_united, slots=coverage.slots),
         "chrom string, start_pos bigint, end_pos bigint, members bigint, profile array<bigint>",
     )
@@ -48,8 +47,28 @@ def united_intervals(coverage: Coverage) -> DataFrame:
     )
 
 
-def covered_bases(intervals: DataFrame, coverage: Coverage) -> DataFrame:
-    """The distinct sound intervals, with ``overlaps``: how many of their bases each slot holds."""
+def overlap_counts(intervals: DataFrame, coverage: Coverage) -> DataFrame:
+    """Per distinct interval and ``slot`` that overlaps it: the ``count`` of such intervals.
+
+    Each of them either holds its first base, as ``first_base_count`` do, or begins further inside.
+    """
+    intervals = sound_intervals(intervals).selectExpr(*INTERVAL, "start_pos + 1 AS pos")
+    on_first_base = coverage.measure(intervals, OVERLAPS, distinct=True)
+    rest = intervals.selectExpr("chrom", "pos AS start_pos", "end_pos")
+    inside = covered_bases(rest, Coverage(_first_bases(coverage), coverage.names), repeats=True)
+    return (
+        on_first_base.selectExpr(*INTERVAL, "inline(overlaps)", "1 AS is_first")
+        .union(inside.selectExpr("chrom", "start_pos - 1", "end_pos", "inline(overlaps)", "0"))
+        .groupBy(*INTERVAL, "slot")
+        .agg(F.expr("sum(depth) AS count"), F.expr("sum(depth * is_first) AS first_base_count"))
+    )
+
+
+def covered_bases(intervals: DataFrame, coverage: Coverage, repeats: bool = False) -> DataFrame:
+    """The distinct sound intervals, with ``overlaps``: how many of their bases each slot holds.
+
+    With ``repeats``, a base counts once for every interval that holds it.
+    """
     intervals = sound_intervals(intervals).select(*INTERVAL)
     coverage = coverage.prepared_for(
         intervals.selectExpr("chrom", "explode(array(start_pos + 1, end_pos)) AS pos")
@@ -58,7 +77,8 @@ def covered_bases(intervals: DataFrame, coverage: Coverage) -> DataFrame:
     parts = spread_over_bins(intervals, regions, REGION_BITS).selectExpr(
         *INTERVAL, f"greatest(start_pos, shiftleft(bin, {REGION_BITS})) + 1 AS pos"
     )
-    parts = coverage.measure(parts, OVERLAPS, distinct=True, gauge=_bases_in_region)
+    gauge = partial(_bases_in_region, repeats=repeats)
+    parts = coverage.measure(parts, OVERLAPS, distinct=True, gauge=gauge)
     parts = materialize(parts.drop("pos"), "parts")
 
     first, last = bin_range(REGION_BITS)
@@ -75,6 +95,11 @@ def covered_bases(intervals: DataFrame, coverage: Coverage) -> DataFrame:
     return parts.where(first == last).unionByName(added_up)
 
 
+def _first_bases(coverage: Coverage) -> DataFrame:
+    """Flattening forgets how many intervals there were; the depth of their first bases tells."""
+    return sound_intervals(coverage.intervals).withColumn("end_pos", F.col("start_pos") + 1)
+
+
 def _extents(chrom: str, intervals: np.ndarray) -> pa.RecordBatch:
     slot, start, end, depth = intervals.T
     new_slot = np.append(True, slot[1:] != slot[:-1])
@@ -115,7 +140,9 @@ def _united(chrom: str, intervals: np.ndarray, slots: int) -> pa.RecordBatch:
     )
 
 
-def _bases_in_region(parts: pa.RecordBatch, intervals: np.ndarray, slots: int) -> np.ndarray:
+def _bases_in_region(
+    parts: pa.RecordBatch, intervals: np.ndarray, slots: int, repeats: bool
+) -> np.ndarray:
     """Per slot, the covered bases from each ``pos`` to its ``end_pos`` or its region's end."""
     intervals = flattened(intervals)
     start = parts["pos"].to_numpy() - 1
@@ -124,7 +151,8 @@ def _bases_in_region(parts: pa.RecordBatch, intervals: np.ndarray, slots: int) -
 
     def summed(weights: np.ndarray | int, until: np.ndarray | int) -> np.ndarray:
         weighted = intervals.copy()
-        weighted[:, DEPTH], weighted[:, END] = weights, until
+        weighted[:, DEPTH] = weights * (intervals[:, DEPTH] if repeats else 1)
+        weighted[:, END] = until
         return depths_at(at, weighted, slots)
 
     ends = intervals[:, END]

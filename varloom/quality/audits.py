@@ -11,17 +11,15 @@ from varloom.functions.values import null_free, or_default
 from varloom.operators import lookups
 from varloom.operators.coverage import Coverage
 from varloom.operators.elements import inside_span, with_span
-from varloom.operators.intervals import join_covering, join_overlapping
+from varloom.operators.intervals import join_covering
 from varloom.operators.joins import join_lookup
 from varloom.operators.keyed import Side
+from varloom.operators.sweeps import overlap_counts
 from varloom.operators.variants import distinct_complete, usable_variants
 from varloom.schema import ELEMENT_LABELS, INTERVAL, SITE, VARIANT
 from varloom.session import materialize
 from varloom.sources.tables import Tables
 
-# Bins about as long as a peak, so that most peaks share none with a longer variant.
-SPAN_BIN_BITS = 9
-
 
 def lookup_match_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per block, how many variant ids each lookup really knows.
@@ -108,16 +106,12 @@ def indel_span_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     bounds = {"start_pos": start, "end_pos": start + F.length("ref_allele")}
     variants = distinct_complete(longer, *VARIANT, "ref_allele").withColumns(bounds)
     variants = materialize(variants, "longer")
-    spans = materialize(variants.select(*INTERVAL).distinct(), "spans")
-    intervals = tables["track_intervals"].select("track", *INTERVAL)
-    counts = (
-        join_overlapping(spans, intervals, bits=SPAN_BIN_BITS)
-        .groupBy(*INTERVAL, "track")
-        .agg(
-            F.expr("int(count(*)) AS span_count"),
-            F.expr("int(count_if(other_start <= start_pos)) AS anchor_count"),
-        )
-    )
-    return join_lookup(variants, counts, INTERVAL, "inner").select(
-        *VARIANT, "ref_allele", "track", "span_count", "anchor_count"
+    coverage = tables.coverage(tables.tracks)
+    counted = join_lookup(variants, overlap_counts(variants, coverage), INTERVAL, "inner")
+    return coverage.named(counted).selectExpr(
+        *VARIANT,
+        "ref_allele",
+        "track",
+        "int(count) AS span_count",
+        "int(first_base_count) AS anchor_count",
     )

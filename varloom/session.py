@@ -40,6 +40,8 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     # The JVM never compiles a method above this size to machine code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Most groups are single variants, for which a small first-level hash table is wasted effort.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # One sketch per track and chromosome fits in memory, and need not be sorted.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # A block's folder holds few files, so listing it is not worth a task of its own.

@@ -9,6 +9,9 @@ from varloom.sinks.stores import PartitionedStore, TableStore
 
 COLLATED_ROW_GROUP_ROWS = 100_000
 
+# On lines that are mostly zeros, the fastest gzip level compresses nearly as well as the default.
+_TEXT_OPTIONS = {"format": "text", "zlib.compress.level": "BEST_SPEED"}
+
 
 class Outputs:
     """Opens stores below ``folder``, or below a new folder in the shared one if that is None."""
@@ -33,8 +36,9 @@ class Outputs:
         return TableStore(self.spark, f"{self.folder}/collated", **options)
 
     def text(self, name: str, compression: str = "none") -> TableStore:
-        return TableStore(self.spark, f"{self.folder}/{name}", "text", compression=compression)
+        root = f"{self.folder}/{name}"
+        return TableStore(self.spark, root, compression=compression, **_TEXT_OPTIONS)
 
     def text_per_block(self, name: str, compression: str = "none") -> PartitionedStore:
         root = f"{self.folder}/{name}"
-        return PartitionedStore(self.spark, root, format="text", compression=compression)
+        return PartitionedStore(self.spark, root, compression=compression, **_TEXT_OPTIONS)
