@@ -77,6 +77,7 @@ def folder(request) -> str:
 def as_if_large(monkeypatch):
     """Lower the size limits, so that a few hundred rows are sampled, salted and flattened."""
     monkeypatch.setattr(joins, "SMALL_BYTES", -1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
     monkeypatch.setattr(keyed, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(keyed, "CROWDED_ROWS", 3)

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from varloom.files import Files
 
-# Files of at most this size cannot overload a task, so measuring their rows would not pay.
-SMALL_BYTES = 3 * 1024 * 1024
-
 # The compressed input that one task can comfortably take after a shuffle.
 TASK_BYTES = 32 * 1024 * 1024
 
-# The most narrow rows that are fetched and broadcast.
+# A table this small cannot overload a task however uneven it is, so measuring it would not pay.
+SMALL_BYTES = TASK_BYTES // 2
+
+# A table of narrow rows is broadcast if its files or its number of rows stay within these limits.
+BROADCAST_BYTES = 1024 * 1024
 BROADCAST_ROWS = 200_000
 
 # The size of a table is estimated from at most this many of its files.
@@ -47,7 +48,7 @@ def join_listing(
     rows: DataFrame, listing: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Like ``join_lookup``, for a table with a row per block or file: broadcast if it is short."""
-    if not is_small(listing):
+    if source_bytes(listing) > BROADCAST_BYTES:
         fetched = listing.limit(BROADCAST_ROWS + 1).toArrow()
         if fetched.num_rows > BROADCAST_ROWS:
             return join_lookup(rows, listing, keys, how)
@@ -56,14 +57,13 @@ def join_listing(
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether the table is known to come from very small files."""
-    size = source_bytes(table)
-    return size is not None and size <= SMALL_BYTES
+    """Whether the table is known to come from files that one task could take."""
+    return source_bytes(table) <= SMALL_BYTES
 
 
 def tasks_for(table: DataFrame) -> int:
     """How many tasks should share the table's rows, judged by the size of its files."""
-    return in_full_waves(table, (source_bytes(table) or 0) / TASK_BYTES)
+    return in_full_waves(table, source_bytes(table, unknown=0) / TASK_BYTES)
 
 
 def in_full_waves(table: DataFrame, tasks: float) -> int:
@@ -72,10 +72,10 @@ def in_full_waves(table: DataFrame, tasks: float) -> int:
     return cores * max(math.ceil(tasks / cores), 1)
 
 
-def source_bytes(table: DataFrame) -> float | None:
-    """About how large the files behind a table are; None if it has none."""
+def source_bytes(table: DataFrame, unknown: float = math.inf) -> float:
+    """About how large the files behind a table are; ``unknown`` if it names none."""
     paths = sorted(table.inputFiles())
     if not paths:
-        return None
+        return unknown
     files, step = Files(table.sparkSession), math.ceil(len(paths) / MEASURED_FILES)
     return len(paths) * fmean(files.describe(unquote(path)).size for path in paths[::step])

@@ -18,10 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varloom.functions.values import literal, null_free, quoted
-from varloom.operators.joins import in_full_waves, is_small
+from varloom.operators.joins import in_full_waves, is_small, source_bytes
 
 SAMPLE_FRACTION = 0.001
 
+# Small tables are not sampled; a row of theirs is taken to compress to about this size.
+ROW_BYTES = 8
+
 # The rows of all tables that one task joins. Its hash tables are no larger than that.
 TASK_ROWS = 1_000_000
 
@@ -44,7 +47,7 @@ class Side:
     the columns ``per``) with the greatest value of every other column. With ``counted_as``, only
     their number is joined, under that name.
 
-    ``like`` may name a table that is cheaper to scan and holds the same keys about as often.
+    ``like`` may name a table that is cheaper to scan and holds all the keys, about as often.
     ``also_on`` lists further columns on which a lookup must agree with the left side.
     """
 
@@ -64,7 +67,8 @@ class Side:
         return bool(self.counted_as) or (self.keep == "greatest" and not self.per)
 
     def where(self, condition: Column) -> Side:
-        return replace(self, rows=self.rows.where(condition), like=self.scanned.where(condition))
+        like = None if self.like is None else self.like.where(condition)
+        return replace(self, rows=self.rows.where(condition), like=like)
 
 
 class KeyedJoin:
@@ -80,23 +84,22 @@ class KeyedJoin:
             left if how == "left" else left.where(null_free(key)),
             *(side.where(null_free(key, *side.also_on)) for side in lookups),
         ]
-        if all(is_small(side.scanned) for side in sides):
-            self._tasks = in_full_waves(left.rows, 1)
-            self.rows = self._side_by_side(sides)
-            return
-        sizes, crowds = self._sample(sides)
+        sizes, crowds = self._measure(sides)
         self._tasks = in_full_waves(left.rows, sum(sizes) / TASK_ROWS)
         sides = self._thinned(sides, sizes)
         self.rows = self._salted(sides, crowds) if any(crowds) else self._side_by_side(sides)
 
-    def _sample(self, sides: list[Side]) -> tuple[list[float], list[dict[tuple, float]]]:
+    def _measure(self, sides: list[Side]) -> tuple[list[float], list[dict[tuple, float]]]:
         """For each side, about how many rows it has, and how many each of its crowded keys has."""
-        samples = (
-            side.scanned.select(F.lit(number).alias("side"), self._keys(side)).sample(
-                SAMPLE_FRACTION, seed=number
-            )
-            for number, side in enumerate(sides)
-        )
+        sizes, crowds, samples = [0.0 for _ in sides], [{} for _ in sides], []
+        for number, side in enumerate(sides):
+            if is_small(side.scanned):
+                sizes[number] = source_bytes(side.scanned) / ROW_BYTES
+            else:
+                keys = side.scanned.select(F.lit(number).alias("side"), self._keys(side))
+                samples.append(keys.sample(SAMPLE_FRACTION, seed=number))
+        if not samples:
+            return sizes, crowds
         # The rollup's row without keys holds a side's total.
         found = (
             reduce(DataFrame.union, samples)
@@ -106,7 +109,6 @@ class KeyedJoin:
             .orderBy(F.isnotnull("keys"), F.desc("size"))
             .take(len(sides) + MAX_CROWDED_KEYS)
         )
-        sizes, crowds = [0.0 for _ in sides], [{} for _ in sides]
         for number, keys, size in found:
             if keys is None:
                 sizes[number] = size
@@ -116,15 +118,14 @@ class KeyedJoin:
 
     def _thinned(self, sides: list[Side], sizes: list[float]) -> list[Side]:
         """Where the left side is short, keep only those rows of long lookups that may match it."""
-        is_long = [size > FILTER_GAIN * sizes[0] for size in sizes]
-        wanted = sides[0].scanned.select(F.xxhash64(self._key).alias("_wanted"))
-        if not any(is_long) or sizes[0] > FILTER_KEYS or wanted.count() > FILTER_KEYS:
+        left = sides[0].scanned
+        is_long = [size > FILTER_GAIN * max(sizes[0], CROWDED_ROWS) for size in sizes]
+        if not any(is_long) or sizes[0] > FILTER_KEYS or left.count() > FILTER_KEYS:
             return sides
+        wanted = F.broadcast(left.select(F.xxhash64(self._key).alias("_wanted")))
         may_match = F.xxhash64(self._key) == F.col("_wanted")
         return [
-            replace(side, rows=side.rows.join(F.broadcast(wanted), may_match, "left_semi"))
-            if thin
-            else side
+            replace(side, rows=side.rows.join(wanted, may_match, "left_semi")) if thin else side
             for side, thin in zip(sides, is_long)
         ]
 

@@ -79,14 +79,11 @@ class OverlapRun:
 
     def finish(self, blocks: Sequence[str], attempt: int) -> None:
         """Write these blocks and record them as complete."""
-        stamps = {block: self._stamps[block] for block in blocks}
-        self.store.replace(layout.gathered_by(self.results(blocks, attempt)), stamps)
-
-    def results(self, blocks: Sequence[str], attempt: int) -> DataFrame:
         variants = listed_variants(self._tables, blocks)
-        partial = len(blocks) < len(self._tables.blocks)
-        totals = with_overlap_totals(variants, self._tables, nearby_only=partial)
-        return totals.withColumn("attempt", F.lit(attempt))
+        is_part = len(blocks) < len(self._tables.blocks)
+        totals = with_overlap_totals(variants, self._tables, nearby_only=is_part)
+        stamps = {block: self._stamps[block] for block in blocks}
+        self.store.replace(totals.withColumn("attempt", F.lit(attempt)), stamps)
 
 
 def count_blocks_resumably(
