@@ -42,6 +42,8 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Most groups are single variants, for which a small first-level hash table is wasted effort.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Arrow batches are bounded by their rows; any lower limit on bytes is checked after every row.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # One sketch per track and chromosome fits in memory, and need not be sorted.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # A block's folder holds few files, so listing it is not worth a task of its own.
