@@ -9,6 +9,7 @@ import pytest
 
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
+from varloom.functions import batches
 from varloom.operators import joins, keyed, packs, tiling
 from varloom.session import build_session
 
@@ -76,6 +77,7 @@ def folder(request) -> str:
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Lower the size limits, so that a few hundred rows are sampled, salted and flattened."""
+    monkeypatch.setattr(batches, "RUN_BYTES", 1_000)
     monkeypatch.setattr(joins, "SMALL_BYTES", -1)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)

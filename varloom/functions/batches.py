@@ -9,14 +9,19 @@ from typing import Any
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# A run holds about this many bytes at most, which bounds the memory needed to work on it.
+RUN_BYTES = 32 * 1024 * 1024
+
 
 def runs_of(column: str, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Any, pa.RecordBatch]]:
     """Cut batches wherever a column changes, and yield each piece with that column's value."""
     for batch in batches:
         runs = pc.run_end_encode(batch[column])
         ends = runs.run_ends.to_pylist()
+        longest = len(batch) * RUN_BYTES // max(batch.nbytes, 1) + 1
         for value, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield value, batch[start:end]
+            for first in range(start, end, longest):
+                yield value, batch[first : min(first + longest, end)]
 
 
 def without_repeats(rows: pa.RecordBatch, previous: pa.RecordBatch | None) -> pa.RecordBatch:
