@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from functools import partial
 
@@ -11,6 +13,7 @@ import pytest
 from tests.awkward_data import MARCH
 from tests.support import arrow_table, rows_of, write_tables
 from tests.worked_example import TABLES, list_row
+from varloom.sinks.outputs import Outputs
 from varloom.streaming import lists, tracks
 from varloom.streaming.arrivals import Arrivals
 
@@ -104,3 +107,23 @@ def test_track_counts_add_up_over_batches(replay, tables):
         ("chr10", 70, "a/b", 1),
         ("chr2", 50, "UCE", 1),
     ]
+
+
+def test_a_watching_job_takes_up_files_that_come_later(spark, tmp_path):
+    inbox, outputs = tmp_path / "inbox", Outputs(spark, tmp_path / "out")
+    inbox.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        arrivals = Arrivals(str(inbox), every="1 second")
+        job = pool.submit(lists.keep_current_lists, spark, arrivals, outputs.folder)
+        for number, rows in enumerate(REVISIONS):
+            pq.write_table(arrow_table("list_revisions", rows), tmp_path / "draft")
+            (tmp_path / "draft").rename(inbox / f"{number}.parquet")
+            deadline = time.monotonic() + 120
+            while outputs.partitioned("current_lists").stamp != number and not job.done():
+                if time.monotonic() > deadline:
+                    break
+                time.sleep(0.2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert rows_of(job.result().select("variant_id")) == [("chr1_200_C_A",), ("chr1_7_A_C",)]
