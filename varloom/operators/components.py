@@ -11,32 +11,25 @@ collapses a star at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varloom.operators.joins import join_lookup
 from varloom.session import materialize
 
-# Once this few edges are left, one task finishes them faster than further shuffles could.
-FINISHING_EDGES = 250_000
-
 # The moves that an edge offers, as pairs of a node and a place: in the first passes, and after.
 _STAR_OFFERS = ("a, b, b, b", "b, a, a, a")
 _OFFERS = "a, b, b, a"
 
 
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node with an edge to another; a member names each component.
 
     ``edges`` has two non-null columns of one type.
     """
     edges = materialize(_tidied(edges.toDF("a", "b")), "edges")
     passes = []
-    while edges.count() > finishing_edges:
+    while not edges.isEmpty():
         moves = materialize(_moves(edges, len(passes)), "moves")
         passes.append(moves)
         for end in ("a", "b"):
@@ -44,7 +37,7 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
             edges = moved.drop(end).withColumnRenamed("moved", end)
         edges = materialize(_tidied(edges), "edges")
 
-    components = _finish(edges)
+    components = (passes.pop() if passes else edges).toDF("node", "component")
     for moves in reversed(passes):
         later = components.withColumnRenamed("node", "moved")
         components = join_lookup(moves, later, ["moved"]).select(
@@ -72,24 +65,3 @@ def _moves(edges: DataFrame, number: int) -> DataFrame:
         .agg(F.min(ranked("place")).alias("least"))
         .select("node", best["node"].alias("moved"))
     )
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a graph of checked, small size by hooking roots together and shortening paths."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = [batch[end] for end in ("a", "b") for batch in batches]
-        encoded = pa.concat_arrays(ends).dictionary_encode()
-        nodes = encoded.dictionary
-        a, b = encoded.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch([nodes, nodes.take(root)], names=["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)

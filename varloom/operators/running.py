@@ -42,6 +42,11 @@ def running_min(value: Column | str) -> Running:
     return Running(value, F.min, F.least)
 
 
+def running_sum(value: Column | str) -> Running:
+    """A sum, which is 0 where no row comes before."""
+    return Running(value, F.sum, lambda carried, own: F.zeroifnull(carried) + F.zeroifnull(own))
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
