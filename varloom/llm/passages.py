@@ -55,6 +55,25 @@ def list_passages(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFram
     return pieces.select("key", "start", "data").mapInArrow(cut, schema)
 
 
+def read_passages(pieces: DataFrame, window: int) -> DataFrame:
+    """``(key, start, data, anchor)`` for every passage, as a growing ``SuffixIndex`` takes them."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, origins = Texts.of(batch["data"]), batch["start"].to_numpy()
+            for rows, firsts, ends, anchors, _ in _passages(texts, window, window // 2):
+                columns = {
+                    "key": batch["key"].take(rows),
+                    "start": (origins[rows] + firsts - texts.offsets[rows]).astype(np.int32),
+                    "data": [texts.data[first:end].tobytes() for first, end in zip(firsts, ends)],
+                    "anchor": anchors,
+                }
+                yield pa.record_batch(columns)
+
+    schema = "key binary, start int, data binary, anchor long"
+    return pieces.select("key", "start", "data").mapInArrow(cut, schema)
+
+
 def _passages(texts: Texts, window: int, anchor_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The row, first byte, end, anchor and uses of each passage, a chunk of windows at a time."""
     n_windows = len(texts.data) - window + 1
