@@ -36,6 +36,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -76,10 +78,10 @@ def folder(request) -> str:
 
 @pytest.fixture
 def as_if_large(monkeypatch):
-    """Lower the size limits, so that a few hundred rows are sampled, salted and flattened."""
+    """Lower the size limits, so that a few hundred rows are sampled, tiled and flattened."""
     monkeypatch.setattr(batches, "RUN_BYTES", 1_000)
-    monkeypatch.setattr(joins, "SMALL_BYTES", -1)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "TILE_ROWS", 2)
+    monkeypatch.setattr(joins, "TASK_TILES", 1_000)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
     monkeypatch.setattr(keyed, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(keyed, "CROWDED_ROWS", 3)

@@ -37,7 +37,7 @@ def test_a_key_that_only_seems_crowded_keeps_its_unmatched_rows(spark, as_if_lar
     assert_same_table(joined.rows, left.join(lookup, "k", "left"))
 
 
-def test_copies_collapse_before_anything_is_salted(spark, as_if_large):
+def test_copies_collapse_before_anything_is_tiled(spark, as_if_large):
     left, lookup = table(spark, 90, "id % 3"), table(spark, 90, "id % 2", "id % 4 AS a")
     joined = KeyedJoin(
         "k",
@@ -58,6 +58,17 @@ def test_a_crowded_key_is_shared_among_tasks(spark, as_if_large, monkeypatch):
     assert max(size for _, size, _ in loads) < 1_500
 
 
+def test_a_many_to_many_key_is_split_evenly_with_the_default_limits(spark):
+    left = table(spark, 9_000, "if(id < 3000, '.', string(id))", "1 AS a")
+    lookup = table(spark, 9_000, "if(id < 3000, '.', string(id))", "id AS b")
+    joined = KeyedJoin("k", Side(left), Side(lookup)).rows
+    loads = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("b")).collect()
+    _, sizes, sums = zip(*loads)
+    assert sum(sizes) == 3_000**2 + 6_000
+    assert sum(sums) == 3_000 * sum(range(3_000)) + sum(range(3_000, 9_000))
+    assert max(sizes) <= 2 * sum(sizes) / len(sizes)
+
+
 def test_a_short_left_side_thins_a_long_lookup(spark, as_if_large):
     left, lookup = table(spark, 10, "id * 7"), table(spark, 60, "id", "id AS a")
     joined = KeyedJoin("k", Side(left), Side(lookup)).rows

@@ -1,29 +1,24 @@
-"""Joins to lookups with few rows per key, and the size checks that choose a strategy."""
+"""Joins that stay even however keys are spread, and the sizing of their tasks."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from statistics import fmean
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varloom.files import Files
+from varloom.session import materialize
 
 # The compressed input that one task can comfortably take after a shuffle.
 TASK_BYTES = 32 * 1024 * 1024
 
-# A table this small cannot overload a task however uneven it is, so measuring it would not pay.
-SMALL_BYTES = TASK_BYTES // 2
-
-# A table of narrow rows is broadcast if its files or its number of rows stay within these limits.
-BROADCAST_BYTES = 1024 * 1024
+# A table of narrow rows is broadcast if it has at most this many.
 BROADCAST_ROWS = 200_000
 
-# The size of a table is estimated from at most this many of its files.
-MEASURED_FILES = 16
+# A tile pairs about TILE_ROWS ** 2 rows, and a task takes about TASK_TILES of them.
+TILE_ROWS = 128
+TASK_TILES = 32
 
 
 def join_lookup(
@@ -48,22 +43,57 @@ def join_listing(
     rows: DataFrame, listing: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Like ``join_lookup``, for a table with a row per block or file: broadcast if it is short."""
-    if source_bytes(listing) > BROADCAST_BYTES:
-        fetched = listing.limit(BROADCAST_ROWS + 1).toArrow()
-        if fetched.num_rows > BROADCAST_ROWS:
-            return join_lookup(rows, listing, keys, how)
-        listing = rows.sparkSession.createDataFrame(fetched, listing.schema)
+    fetched = listing.limit(BROADCAST_ROWS + 1).toArrow()
+    if fetched.num_rows > BROADCAST_ROWS:
+        return join_lookup(rows, listing, keys, how)
+    listing = rows.sparkSession.createDataFrame(fetched, listing.schema)
     return rows.join(F.broadcast(listing), list(keys), how)
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether the table is known to come from files that one task could take."""
-    return source_bytes(table) <= SMALL_BYTES
+def join_in_tiles(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "left"
+) -> tuple[DataFrame, float]:
+    """A left or inner join on keys that may be crowded on both sides, and how many rows it adds.
+
+    The pairs of each key are cut into a grid of tiles. A row goes to one row of the grid and a
+    partner to one column, so they meet exactly once.
+    """
+    # Stored serial numbers tell even identical rows apart, and stay the same when a task is redone.
+    lot = F.xxhash64(F.monotonically_increasing_id())
+    rows, partners = (materialize(t.withColumn("_lot", lot), "crowded") for t in (rows, partners))
+    own, theirs = (
+        table.groupBy(*keys).agg(F.count("*").cast("double").alias(name))
+        for table, name in ((rows, "_own"), (partners, "_theirs"))
+    )
+    sizes = materialize(own.join(theirs, list(keys)), "crowds")
+    pairs = F.col("_own") * F.col("_theirs")
+    total, matched = sizes.agg(F.zeroifnull(F.sum(pairs)), F.zeroifnull(F.sum("_own"))).first()
+    tasks = in_full_waves(rows, total / TILE_ROWS**2 / TASK_TILES)
+
+    tiles = F.ceil(pairs / TILE_ROWS**2)
+    grid = {"_row": F.least(F.ceil(F.col("_own") / TILE_ROWS), tiles)}
+    grid["_column"] = F.ceil(tiles / grid["_row"])
+
+    def dealt(table: DataFrame, home: str, visited: str) -> DataFrame:
+        return (
+            join_listing(table, sizes, keys, "inner")
+            .withColumn(home, F.pmod("_lot", grid[home]))
+            .withColumn(visited, F.explode(F.sequence(F.lit(0), grid[visited] - 1)))
+            .drop("_lot", "_own", "_theirs")
+            .repartition(tasks, *keys, *grid)
+        )
+
+    tiled = dealt(partners, "_column", "_row").hint("merge")
+    joined = dealt(rows, "_row", "_column").join(tiled, [*keys, *grid]).drop(*grid)
+    if how == "left":
+        unmatched = join_listing(rows, sizes, keys, "left_anti").drop("_lot")
+        joined = joined.unionByName(unmatched, allowMissingColumns=True)
+    return joined, total - matched
 
 
 def tasks_for(table: DataFrame) -> int:
     """How many tasks should share the table's rows, judged by the size of its files."""
-    return in_full_waves(table, source_bytes(table, unknown=0) / TASK_BYTES)
+    return in_full_waves(table, source_bytes(table) / TASK_BYTES)
 
 
 def in_full_waves(table: DataFrame, tasks: float) -> int:
@@ -72,10 +102,9 @@ def in_full_waves(table: DataFrame, tasks: float) -> int:
     return cores * max(math.ceil(tasks / cores), 1)
 
 
-def source_bytes(table: DataFrame, unknown: float = math.inf) -> float:
-    """About how large the files behind a table are; ``unknown`` if it names none."""
-    paths = sorted(table.inputFiles())
-    if not paths:
-        return unknown
-    files, step = Files(table.sparkSession), math.ceil(len(paths) / MEASURED_FILES)
-    return len(paths) * fmean(files.describe(unquote(path)).size for path in paths[::step])
+def source_bytes(table: DataFrame) -> int:
+    """The size of all that a table is computed from, as far as Spark knows it."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    unknown = table.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sizes = (int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    return sum(size for size in sizes if size != unknown)

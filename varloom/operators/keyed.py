@@ -1,9 +1,9 @@
 """Joining large tables on one key, with a single shuffle of each.
 
-A sample of the keys decides the plan. If no key is crowded, every table is shuffled once, and is
-then reduced and hash-joined where it lies. Otherwise tables are reduced before the shuffle, and
-each key that is still crowded is salted: its rows are spread over several tasks, and its partners
-are copied to all of them.
+A sample of the keys decides the plan, never the rows. Ordinary keys are shuffled once per table,
+and are then reduced and hash-joined where they lie. A key is *crowded* if its counts in the tables
+multiply to too many rows for one task. Those keys are set apart, reduced before any shuffle, and
+joined in tiles.
 """
 
 from __future__ import annotations
@@ -17,23 +17,17 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varloom.functions.values import literal, null_free, quoted
-from varloom.operators.joins import in_full_waves, is_small, source_bytes
+from varloom.functions.values import null_free, quoted
+from varloom.operators.joins import in_full_waves, join_in_tiles, join_listing
+from varloom.session import materialize
 
-SAMPLE_FRACTION = 0.001
-
-# Small tables are not sampled; a row of theirs is taken to compress to about this size.
-ROW_BYTES = 8
+SAMPLE_FRACTION = 0.01
 
 # The rows of all tables that one task joins. Its hash tables are no larger than that.
 TASK_ROWS = 1_000_000
 
-# A key with more rows than this in one table is crowded.
 CROWDED_ROWS = 100_000
 
-# Only this many of the most crowded keys are salted; the tasks of any others sort and spill.
-MAX_CROWDED_KEYS = 1_000
-
 # Up to this many key hashes are broadcast, to thin a far larger table before its shuffle.
 FILTER_KEYS = 2_000_000
 FILTER_GAIN = 4
@@ -74,7 +68,7 @@ class Side:
 class KeyedJoin:
     """A left or inner join of ``left`` to each of ``lookups``. Null keys match nothing.
 
-    ``rows`` is the result. ``multiplies`` tells whether some row has very many partners.
+    ``rows`` is the result. ``multiplies`` tells whether crowded keys added very many rows.
     """
 
     def __init__(self, key: str, left: Side, *lookups: Side, how: str = "left"):
@@ -84,37 +78,38 @@ class KeyedJoin:
             left if how == "left" else left.where(null_free(key)),
             *(side.where(null_free(key, *side.also_on)) for side in lookups),
         ]
-        sizes, crowds = self._measure(sides)
+        keys = self._sampled_keys(sides)
+        totals = (F.zeroifnull(F.sum(f"size{number}")) for number in range(len(sides)))
+        crowds, *sizes = keys.agg(F.count_if("crowded"), *totals).first()
         self._tasks = in_full_waves(left.rows, sum(sizes) / TASK_ROWS)
         sides = self._thinned(sides, sizes)
-        self.rows = self._salted(sides, crowds) if any(crowds) else self._side_by_side(sides)
-
-    def _measure(self, sides: list[Side]) -> tuple[list[float], list[dict[tuple, float]]]:
-        """For each side, about how many rows it has, and how many each of its crowded keys has."""
-        sizes, crowds, samples = [0.0 for _ in sides], [{} for _ in sides], []
-        for number, side in enumerate(sides):
-            if is_small(side.scanned):
-                sizes[number] = source_bytes(side.scanned) / ROW_BYTES
-            else:
-                keys = side.scanned.select(F.lit(number).alias("side"), self._keys(side))
-                samples.append(keys.sample(SAMPLE_FRACTION, seed=number))
-        if not samples:
-            return sizes, crowds
-        # The rollup's row without keys holds a side's total.
-        found = (
-            reduce(DataFrame.union, samples)
-            .rollup("side", "keys")
-            .agg((F.count("*") / SAMPLE_FRACTION).alias("size"))
-            .where(f"side IS NOT NULL AND (keys IS NULL OR size > {CROWDED_ROWS})")
-            .orderBy(F.isnotnull("keys"), F.desc("size"))
-            .take(len(sides) + MAX_CROWDED_KEYS)
+        if crowds:
+            crowded = materialize(keys.where("crowded").select("_hash"), "crowded-keys")
+            ordinary = self._side_by_side(self._chosen(sides, crowded, "left_anti"))
+            tiled = self._in_tiles(self._chosen(sides, crowded, "left_semi"))
+            self.rows = ordinary.unionByName(tiled)
+        else:
+            self.rows = self._side_by_side(sides)
+
+    def _sampled_keys(self, sides: list[Side]) -> DataFrame:
+        """The ``_hash`` of sampled keys, their rows in each side, and whether they are crowded."""
+        samples = (
+            side.scanned.selectExpr(f"xxhash64({self._key}) AS _hash", f"{number} AS side").sample(
+                SAMPLE_FRACTION, seed=number
+            )
+            for number, side in enumerate(sides)
         )
-        for number, keys, size in found:
-            if keys is None:
-                sizes[number] = size
-            else:
-                crowds[number][tuple(keys)] = size
-        return sizes, crowds
+        sizes = [F.expr(f"count_if(side = {n}) / {SAMPLE_FRACTION}D") for n in range(len(sides))]
+        # A key's first sighting only shows that it exists, and must not count as a hundred rows.
+        joined = math.prod(F.greatest(size + (1 - 1 / SAMPLE_FRACTION), F.lit(1)) for size in sizes)
+        named = (size.alias(f"size{number}") for number, size in enumerate(sizes))
+        keys = reduce(DataFrame.union, samples).groupBy("_hash")
+        return keys.agg((joined > CROWDED_ROWS).alias("crowded"), *named)
+
+    def _chosen(self, sides: list[Side], keys: DataFrame, how: str) -> list[Side]:
+        hashed = (side.rows.withColumn("_hash", F.xxhash64(self._key)) for side in sides)
+        chosen = (join_listing(rows, keys, ["_hash"], how).drop("_hash") for rows in hashed)
+        return [replace(side, rows=rows) for side, rows in zip(sides, chosen)]
 
     def _thinned(self, sides: list[Side], sizes: list[float]) -> list[Side]:
         """Where the left side is short, keep only those rows of long lookups that may match it."""
@@ -134,43 +129,15 @@ class KeyedJoin:
             self._kept(side, side.rows.repartition(self._tasks, self._key)) for side in sides
         )
         for side, lookup in zip(sides[1:], lookups):
-            rows = self._join(rows, lookup.hint("shuffle_hash"), [self._key], side.also_on)
+            rows = self._join(rows, lookup.hint("shuffle_hash"), side.also_on)
         return rows
 
-    def _salted(self, sides: list[Side], crowds: list[dict[tuple, float]]) -> DataFrame:
-        left, *lookups = sides
-        left_salts = self._salts(replace(left, rows=left.scanned), crowds[0])
-        lookup_salts = map(self._salts, lookups, crowds[1:])
-        shared = [self._key, "_left_salt"]
-        rows = _spread(self._kept(left, left.rows), "_left_salt", left_salts)
-        gathered_by = None
-        for side, salts in zip(lookups, lookup_salts):
-            lookup, keys = _copied(self._kept(side, side.rows), "_left_salt", left_salts), shared
-            if salts is not None:
-                self.multiplies, keys = True, [*shared, "_salt"]
-                rows = _copied(rows, "_salt", salts)
-                lookup = _spread(lookup, "_salt", salts).withColumn("_found", F.lit(True))
-            if gathered_by is not keys:
-                rows, gathered_by = rows.repartition(self._tasks, *keys), keys
-            lookup = lookup.repartition(self._tasks, *keys).hint("merge")
-            rows = self._join(rows, lookup, keys, side.also_on)
-            if salts is not None:
-                # A crowded key has partners for certain, so a copy that met none is not needed.
-                rows = rows.where(F.col("_found") | (salts == 1)).drop("_salt", "_found")
-        return rows.drop("_left_salt")
-
-    def _salts(self, side: Side, crowd: dict[tuple, float]) -> Column | None:
-        """Over how many salts the row's key is spread; None if no key is crowded once reduced."""
-        if not crowd or side.has_one_row_per_key:
-            return None
-        kept = self._kept(side, side.rows.where(self._is_among(side, crowd)))
-        sizes = kept.groupBy(self._keys(side)).count().collect()
-        crowd = {tuple(keys): size for keys, size in sizes if size > CROWDED_ROWS}
-        if not crowd:
-            return None
-        salts = [2 * min(math.ceil(size / CROWDED_ROWS), self._tasks) for size in crowd.values()]
-        by_keys = F.map_from_arrays(F.array(*map(_array, crowd)), F.lit(salts))
-        return F.when(self._is_among(side, crowd), by_keys[self._keys(side)]).otherwise(1)
+    def _in_tiles(self, sides: list[Side]) -> DataFrame:
+        rows, *lookups = (self._kept(side, side.rows) for side in sides)
+        for side, lookup in zip(sides[1:], lookups):
+            rows, added = join_in_tiles(rows, lookup, [self._key, *side.also_on], self._how)
+            self.multiplies |= added > CROWDED_ROWS
+        return rows
 
     def _kept(self, side: Side, rows: DataFrame) -> DataFrame:
         if side.keep == "greatest":
@@ -183,34 +150,10 @@ class KeyedJoin:
             return rows.groupBy(self._key).agg(F.count("*").alias(side.counted_as))
         return rows
 
-    def _join(
-        self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], also_on: Sequence[str]
-    ) -> DataFrame:
-        theirs = {name: f"_lookup_{name}" for name in (*keys, *also_on)}
-        tests = [f"{name} = {theirs[name]}" for name in keys]
+    def _join(self, rows: DataFrame, lookup: DataFrame, also_on: Sequence[str]) -> DataFrame:
+        theirs = {name: f"_lookup_{name}" for name in (self._key, *also_on)}
+        tests = [f"{self._key} = {theirs[self._key]}"]
         # Stated as an equality, a further column would become a key and cause a new shuffle.
         tests += [f"{name} <= {theirs[name]} AND {name} >= {theirs[name]}" for name in also_on]
         match = F.expr(" AND ".join(tests))
         return rows.join(lookup.withColumnsRenamed(theirs), match, self._how).drop(*theirs.values())
-
-    def _keys(self, side: Side) -> Column:
-        return F.array(self._key, *side.also_on).alias("keys")
-
-    def _is_among(self, side: Side, crowd: dict[tuple, float]) -> Column:
-        return self._keys(side).isin(*map(_array, crowd))
-
-
-def _array(values: Sequence) -> Column:
-    return F.expr(f"array({', '.join(map(literal, values))})")
-
-
-def _spread(rows: DataFrame, name: str, salts: Column | None) -> DataFrame:
-    """Give each row one of its salts. Copies differ by their partition, which a retry keeps."""
-    lot = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
-    return rows.withColumn(name, F.pmod(lot, 1 if salts is None else salts).cast("int"))
-
-
-def _copied(rows: DataFrame, name: str, salts: Column | None) -> DataFrame:
-    """Repeat each row for every one of its salts."""
-    last = F.lit(0) if salts is None else salts - 1
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), last)))

@@ -7,15 +7,17 @@ The list of tiles follows the size of the genome, not of the data: a human one h
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Iterator
 from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varloom.functions.values import quoted
-from varloom.operators.joins import in_full_waves, is_small, tasks_for
+from varloom.operators.joins import in_full_waves, tasks_for
 from varloom.operators.names import small_table
 
 # A region is 2 ** REGION_BITS bases. With every possible substitution it still fits one task.
@@ -37,19 +39,24 @@ def site_region() -> Column:
 class Tiling:
     """A plan of which task takes which of ``rows``, or of other rows at the same positions.
 
-    ``by`` is 'chrom' or 'block_id' if tasks should follow each other in that order and then by
-    position. ``crowded`` tells whether some tile had to be shared among several tasks.
+    Tasks follow each other in the order of ``by``, 'chrom' or 'block_id', and then of position.
+    ``crowded`` tells whether some tile had to be shared among several tasks.
     """
 
-    def __init__(self, rows: DataFrame, by: str | None = None):
+    def __init__(self, rows: DataFrame, by: str = "chrom"):
         self._spark = rows.sparkSession
-        self._by = by or "chrom"
-        self._keys = list(dict.fromkeys([self._by, "region", "chrom"]))
-        self._tasks = tasks_for(rows)
-        self._tiles: list[tuple] = []
-        self._complete = self.crowded = False
-        if by or not is_small(rows):
-            self._plan(rows)
+        sizes = rows.withColumn("region", site_region()).groupBy(*_tile_keys(by)).count()
+        self._sizes = sizes.orderBy(F.desc("count")).limit(MAX_TILES).toArrow()
+        self._complete = self._sizes.num_rows < MAX_TILES
+        self._rows = sum(self._sizes["count"].to_pylist())
+        self._tasks = in_full_waves(rows, max(tasks_for(rows), self._rows / TASK_ROWS))
+        self._plan(by)
+
+    def in_genome_order(self) -> Tiling:
+        """A plan by 'chrom' for the same rows, without counting them again."""
+        replanned = copy.copy(self)
+        replanned._plan("chrom")
+        return replanned
 
     def distribute(self, rows: DataFrame, companions: DataFrame | None = None) -> DataFrame:
         """Send each row to its task.
@@ -81,17 +88,10 @@ class Tiling:
             distributed = origins.repartitionByRange(self._tasks, *order, "origin").drop("origin")
         return distributed.sortWithinPartitions(*order)
 
-    def _plan(self, rows: DataFrame) -> None:
-        sizes = rows.withColumn("region", site_region()).groupBy(*self._keys).count()
-        fullest = sizes.orderBy(F.desc("count")).limit(MAX_TILES).toArrow()
-        fullest = fullest.sort_by(
-            [(key, "ascending") for key in self._keys], null_placement="at_start"
-        )
-        tiles = list(zip(*(column.to_pylist() for column in fullest.columns)))
-        total = sum(size for *_, size in tiles)
-        self._tasks = in_full_waves(rows, max(self._tasks, total / TASK_ROWS))
-        self._tiles = list(_dealt_out(tiles, math.ceil(total / self._tasks)))
-        self._complete = len(tiles) < MAX_TILES
+    def _plan(self, by: str) -> None:
+        self._by, self._keys = by, _tile_keys(by)
+        tiles = _sorted_tiles(self._sizes, self._keys)
+        self._tiles = list(_dealt_out(tiles, math.ceil(self._rows / self._tasks)))
         self.crowded = any(tasks > 1 for *_, tasks in self._tiles)
 
     def _table(self) -> DataFrame:
@@ -119,6 +119,17 @@ class Tiling:
         return F.expr(f"pmod(hash(chrom, region), {self._tasks})")
 
 
+def _tile_keys(by: str) -> list[str]:
+    return list(dict.fromkeys([by, "region", "chrom"]))
+
+
+def _sorted_tiles(sizes: pa.Table, keys: list[str]) -> list[tuple]:
+    """Each tile's keys and its number of rows."""
+    tiles = sizes.group_by(keys).aggregate([("count", "sum")]).select([*keys, "count_sum"])
+    tiles = tiles.sort_by([(key, "ascending") for key in keys], null_placement="at_start")
+    return list(zip(*(column.to_pylist() for column in tiles.columns)))
+
+
 def _dealt_out(tiles: list[tuple], share: int) -> Iterator[tuple]:
     """Each sorted tile's keys with its first task and its number of tasks."""
     dealt = 0
