@@ -8,6 +8,7 @@ from itertools import combinations, product
 
 from tests import plain_facts
 from tests.support import in_folders, rows_of, write_tables
+from varloom.analysis import regulation, traits
 from varloom.analysis.shortlists import clump_lead_variants, greedy_cell_type_panel
 from varloom.analysis.tracks import cell_type_tree
 from varloom.analysis.traits import matched_control_variants
@@ -98,7 +99,7 @@ def test_controls_match_their_cases_and_serve_once(spark, folder):
     assert Counter(stratum[case] for case, _ in pairs) == possible
 
 
-def test_the_draw_of_controls_repeats_and_favours_no_position(spark, tmp_path):
+def test_the_draw_of_controls_repeats_and_favours_no_position(spark, tmp_path, monkeypatch):
     positions = range(1, 4_001)
     tables = write_tables(
         tmp_path,
@@ -110,14 +111,44 @@ def test_the_draw_of_controls_repeats_and_favours_no_position(spark, tmp_path):
     drawn = rows_of(matched_control_variants(spark, tables))
     quarters = Counter((row[5] - 1) // 1_000 for row in drawn)
     assert all(70 <= quarters[quarter] <= 130 for quarter in range(4))
-    assert rows_of(matched_control_variants(spark, tables)) == drawn
+    for tasks in (1, 7):
+        monkeypatch.setattr(traits, "tasks_for", lambda table, tasks=tasks: tasks)
+        assert rows_of(matched_control_variants(spark, tables)) == drawn
+
+
+def test_enhancer_links_in_a_dense_region_need_few_comparisons(spark, tmp_path):
+    draw, names = random.Random(3), [f"cell{number}" for number in range(70)]
+    common, rare = names[:4], names[4:]
+    starts = range(0, 60_000, 100)
+    cells = {start: {*draw.sample(common, 2), *draw.sample(rare, 3)} for start in starts}
+    cells |= {start: {*cells[start - 100], draw.choice(rare)} for start in starts[1::10]}
+    tables = write_tables(
+        tmp_path,
+        cell_types=zip(names),
+        track_intervals=[(name, "chr1", at, at + 5) for at in starts for name in cells[at]],
+        regulatory_elements=[
+            ("chr1", at, at + 50, "", "", "dELS" if at % 200 else "PLS") for at in starts
+        ],
+    )
+    expected = [
+        ("chr1", a, a + 50, b, b + 50, shared, shared / len(cells[a] | cells[b]))
+        for a, b in product(starts[::2], starts[1::2])
+        if (shared := len(cells[a] & cells[b])) >= max(3, len(cells[a] | cells[b]) / 2)
+    ]
+    assert rows_of(regulation.link_enhancers_to_promoters(spark, tables)) == expected
+
+    rows = [("chr1", at, at, at % 200 == 0, list(map(names.index, cells[at]))) for at in starts]
+    schema = "chrom string, start_pos long, end_pos long, is_promoter boolean, cells array<int>"
+    keyed = regulation.by_rarest_cells(small_table(spark, rows, schema), len(names), 3, 0.5)
+    meetings = keyed.where("is_promoter").join(keyed.where("NOT is_promoter"), "cell").count()
+    assert meetings < 0.2 * (len(starts) / 2) ** 2
 
 
 def test_contraction_finds_the_components_of_chains_and_hubs(spark):
     chain = [(node, node + 1) for node in range(150)]
     star = [(1_000, node) for node in range(1_001, 1_100)]
     edges = small_table(spark, [*chain, *star, (2_000, 2_001), (3_000, 3_000)], "a int, b int")
-    found = connected_components(edges, finishing_edges=20).groupBy("component")
+    found = connected_components(edges).groupBy("component")
     components = found.agg({"node": "collect_list"}).collect()
     assert sorted(sorted(nodes) for _, nodes in components) == [
         list(range(151)),

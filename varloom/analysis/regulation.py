@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from varloom.functions.profiles import count_shared, profile_of
 from varloom.functions.values import null_free, or_default, total
 from varloom.operators.coverage import Coverage
 from varloom.operators.intervals import join_covering, sound_intervals
@@ -118,7 +119,11 @@ def link_enhancers_to_promoters(
     min_shared: int = 3,
     min_jaccard: float = 0.5,
 ) -> DataFrame:
-    """Pair promoters with the enhancers that start within ``reach`` and are open alongside them."""
+    """Pair promoters with the enhancers that start within ``reach`` and are open alongside them.
+
+    Two sets can be that alike only if they share one of the rarest few cell types of each. Elements
+    are joined on those as well as on place, so most neighbours never meet.
+    """
     tables = Tables(spark, tables_dir)
     label = F.col("ccre_label")
     elements = tables["regulatory_elements"].where(label.isin(PROMOTER_LABEL, *ENHANCER_LABELS))
@@ -130,36 +135,49 @@ def link_enhancers_to_promoters(
         .join(roles, list(INTERVAL)),
         "active-elements",
     )
-    promoter_surroundings = active.where("is_promoter").select(
+    slots = len(tables.cell_types)
+    keyed = by_rarest_cells(active, slots, min_shared, min_jaccard)
+    promoter_surroundings = keyed.where("is_promoter").select(
         "chrom",
         (F.col("start_pos") - reach - 1).alias("start_pos"),
         (F.col("start_pos") + reach).alias("end_pos"),
         *_described_as("promoter"),
     )
-    enhancers = active.where("NOT is_promoter").select(
+    enhancers = keyed.where("NOT is_promoter").select(
         "chrom", F.col("start_pos").alias("pos"), *_described_as("enhancer")
     )
     bounds = ["promoter_start", "promoter_end", "enhancer_start", "enhancer_end"]
-    sizes = F.size("promoter_cells"), F.size("enhancer_cells")
-    shared = F.size(F.array_intersect("promoter_cells", "enhancer_cells"))
-    union = total(sizes) - shared
-    # Sets of very different size cannot be alike, and are not compared.
-    alike = F.when(
-        F.least(*sizes) >= min_jaccard * F.greatest(*sizes),
-        (shared >= min_shared) & (shared >= min_jaccard * union),
-    )
+    shared = count_shared("promoter_profile", "enhancer_profile", slots)
+    union = F.col("promoter_size") + F.col("enhancer_size") - shared
+    meet = F.col("promoter_cell") == F.col("enhancer_cell")
     return (
-        join_covering(enhancers, promoter_surroundings, bits=reach.bit_length())
+        join_covering(enhancers, promoter_surroundings, condition=meet, bits=reach.bit_length())
         .where("promoter_start != enhancer_start OR promoter_end != enhancer_end")
-        .where(alike)
+        .where((shared >= min_shared) & (shared >= min_jaccard * union))
         .withColumns({"shared_cell_types": shared, "jaccard": shared / union})
         .select("chrom", *bounds, "shared_cell_types", "jaccard")
+        .distinct()
+    )
+
+
+def by_rarest_cells(
+    active: DataFrame, slots: int, min_shared: int, min_jaccard: float
+) -> DataFrame:
+    """Repeat each element for every ``cell`` that could be the rarest it shares with a partner."""
+    uses = dict(active.select(F.explode("cells")).groupBy("col").count().collect())
+    rarity = F.lit([uses.get(slot, 0) for slot in range(slots)]).cast("array<bigint>")
+    ordered = F.sort_array(F.transform("cells", lambda c: F.struct(rarity[c], c.alias("slot"))))
+    size = F.size("cells")
+    needed = F.greatest(F.ceil(min_jaccard * size), F.lit(min_shared))
+    cell = F.explode(F.slice(ordered["slot"], 1, size - needed + 1))
+    return active.withColumns({"size": size, "profile": profile_of("cells", slots)}).select(
+        *INTERVAL, "is_promoter", "size", "profile", cell.alias("cell")
     )
 
 
 def _described_as(role: str) -> list[Column]:
-    names = {"start_pos": "start", "end_pos": "end", "cells": "cells"}
-    return [F.col(column).alias(f"{role}_{name}") for column, name in names.items()]
+    columns = ("start_pos", "end_pos", "size", "profile", "cell")
+    return [F.col(name).alias(f"{role}_{name.removesuffix('_pos')}") for name in columns]
 
 
 def element_variant_sets(

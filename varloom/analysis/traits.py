@@ -114,11 +114,12 @@ def matched_control_variants(spark: SparkSession, tables_dir: str, seed: int = 0
 def _queued(pool: DataFrame, seed: int) -> DataFrame:
     """Number the cases and the candidates of each stratum in a seeded random order, as ``turn``.
 
-    A stratum is too large for one task, so it is numbered in chunks. Chunks of candidates that
-    begin after the last case's turn would not be drawn from, and are not sorted at all.
+    A stratum is too large for one task, so it is numbered in chunks. Those are ranges of the hash,
+    so their number does not affect the order. Chunks of candidates that begin after the last case's
+    turn would not be drawn from, and are not sorted at all.
     """
     lot = F.xxhash64(F.lit(seed), *VARIANT)
-    pool = pool.withColumn("chunk", F.pmod(lot, DRAW_CHUNKS_PER_TASK * tasks_for(pool)))
+    pool = pool.withColumn("chunk", F.floor(lot / 2.0**64 * DRAW_CHUNKS_PER_TASK * tasks_for(pool)))
     chunk = [*_STRATUM, "is_case", "chunk"]
     so_far = F.sum("count").over(Window.partitionBy(*_STRATUM, "is_case").orderBy("chunk"))
     cases = F.sum(F.when(F.col("is_case"), F.col("count"))).over(Window.partitionBy(*_STRATUM))

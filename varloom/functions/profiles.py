@@ -32,6 +32,22 @@ def count_slots(slots: int) -> Column:
     return F.expr(" + ".join(f"bit_count({word})" for word in words) or "0")
 
 
+def count_shared(first: str, second: str, slots: int) -> Column:
+    """How many slots two profiles both hold."""
+    words = range(word_count(slots))
+    return F.expr(" + ".join(f"bit_count({first}[{word}] & {second}[{word}])" for word in words))
+
+
+def profile_of(listed: str, slots: int) -> Column:
+    """The profile that holds the slots of an array."""
+    bit = f"shiftleft(1L, slot % {WORD_BITS})"
+    words = (
+        f"aggregate({listed}, 0L, (word, slot) -> word | if(slot div {WORD_BITS} = {n}, {bit}, 0L))"
+        for n in range(word_count(slots))
+    )
+    return F.expr(f"array({', '.join(words)})")
+
+
 def pack_profiles(matrix: np.ndarray) -> pa.Array:
     """For each row of a matrix with one column per slot, the profile of its non-zero entries."""
     rows, slots = matrix.shape

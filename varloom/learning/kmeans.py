@@ -1,15 +1,14 @@
 """k-means on bit-set profiles.
 
-Lloyd's passes run on Spark over all distinct profiles, which stay packed as bits. They start from
-the best of several fits to a small sample, which needs fewer passes and ends in a better optimum
-than a single random start.
+Every pass runs on Spark over all distinct profiles, which stay packed as bits. Clusters are added
+one at a time: a pass moves the centres to their means, tries several seeds drawn far from them,
+and keeps the best (greedy global k-means). A cluster that falls empty is replaced in the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +18,12 @@ from pyspark.sql import functions as F
 from varloom.functions.profiles import unpack_profiles
 from varloom.session import materialize
 
-SAMPLE_PROFILES = 4_096
-STARTS = 16
 SEED_TRIALS = 16
-MAX_PASSES = 100
+MAX_PASSES = 300
 
 # The passes end once no more than this share of the sites lies nearer to another cluster's mean.
 UNSETTLED_SHARE = 0.002
 
-# From centres and the centres before them to one row per cluster: the sum of its profiles, its
-# weight, and the weight that has just moved into it.
-Tally = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -61,78 +54,71 @@ class Clustering:
 
 
 def fit_clusters(sites: DataFrame, slots: int, clusters: int, seed: int = 0) -> Clustering:
-    """Divide rows by ``profile`` into non-empty clusters; fewer if there are fewer profiles."""
+    """Divide rows by ``profile`` into non-empty clusters; fewer if there are fewer profiles.
+
+    A fit that does not settle is an error.
+    """
     profiles = materialize(sites.groupBy("profile").agg(F.count("*").alias("weight")), "profiles")
-    points, weights = _sample(profiles, slots, seed)
-    if not len(points):
-        return Clustering(points, weights, points)
-    random = np.random.default_rng(seed)
-    on_sample = partial(_tally, points, weights)
-    starts = (_lloyd(_seeds(points, weights, clusters, random), on_sample) for _ in range(STARTS))
-    best = max(starts, key=lambda start: start.explained)
-    return _lloyd(best.centres, partial(_tally_all, profiles))
-
-
-def _lloyd(centres: np.ndarray, tally: Tally) -> Clustering:
-    """Move the centres to their means until few sites change cluster, or one would fall empty."""
-    current = None
-    for _ in range(MAX_PASSES):
-        totals = tally(centres, centres if current is None else current.centres)
-        sums, sizes, moved = totals[:, :-2], totals[:, -2], totals[:, -1]
-        if current and (not sizes.all() or moved.sum() <= UNSETTLED_SHARE * sizes.sum()):
-            break
-        current = Clustering(centres, sizes, sums / sizes[:, None])
-        centres = current.means
-    return current
-
-
-def _tally_all(profiles: DataFrame, centres: np.ndarray, previous: np.ndarray) -> np.ndarray:
-    """The tally of all profiles. Each task sends only its own few sums into the shuffle."""
-    shape = (len(centres), centres.shape[1] + 2)
+    wanted, none = min(clusters, profiles.count()), np.zeros((0, slots))
+    if not wanted:
+        return Clustering(none, np.zeros(0), none)
+    current, seeds = Clustering(np.zeros((1, slots)), np.zeros(0), np.zeros((1, slots))), none
+    for number in range(MAX_PASSES + wanted):
+        growing = len(current.sizes) < wanted
+        options = [np.vstack([current.means, new]) for new in seeds if growing] or [current.means]
+        tallies, seeds = _pass(profiles, options, current, F.xxhash64(F.lit(seed), F.lit(number)))
+        if not growing and tallies[0, :, -1].sum() <= UNSETTLED_SHARE * current.sizes.sum():
+            return current
+        outcomes = map(_outcome, options, tallies)
+        current = max(outcomes, key=lambda outcome: (len(outcome.sizes), outcome.explained))
+    raise RuntimeError(f"the clusters did not settle in {MAX_PASSES} passes")
+
+
+def _outcome(centres: np.ndarray, tally: np.ndarray) -> Clustering:
+    filled = tally[:, -2] > 0
+    sums, sizes = tally[filled, :-2], tally[filled, -2]
+    return Clustering(centres[filled], sizes, sums / sizes[:, None])
+
+
+def _pass(
+    profiles: DataFrame, options: Sequence[np.ndarray], current: Clustering, salt: Column
+) -> tuple[np.ndarray, np.ndarray]:
+    """The tally for each choice of centres, and new seeds. Tasks send only their own few sums.
+
+    Each seed wins a race, which a profile does as often as its weight times its squared distance
+    from the current means says. The race is run on hashes, so partitioning does not matter.
+    """
+    slots = current.means.shape[1]
+    shape = (len(options), len(options[0]), slots + 2)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shape)
+        totals, leads = np.zeros(shape), [(np.inf, None)] * SEED_TRIALS
         for batch in batches:
-            points = unpack_profiles(batch["profile"], centres.shape[1]).astype(float)
-            totals += _tally(points, batch["weight"].to_numpy(), centres, previous)
-        yield pa.record_batch([np.arange(totals.size), totals.ravel()], names=["cell", "total"])
-
-    cells = profiles.mapInArrow(add_up, "cell bigint, total double").groupBy("cell").sum("total")
-    return cells.toArrow().sort_by("cell")[1].to_numpy().reshape(shape)
-
-
-def _sample(profiles: DataFrame, slots: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample: heavy profiles are always in it, and light ones stand for their like."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "profile"), 11) + 1) / 2**53
-    drawn = (
-        profiles.withColumn("priority", F.col("weight") / uniform)
-        .orderBy(F.desc("priority"))
-        .limit(SAMPLE_PROFILES + 1)
-        .toArrow()
-    )
-    if not drawn.num_rows:
-        return np.zeros((0, slots)), np.zeros(0)
-    floor = drawn["priority"][-1].as_py() if drawn.num_rows > SAMPLE_PROFILES else 0.0
-    drawn = drawn.slice(0, SAMPLE_PROFILES)
-    points = unpack_profiles(drawn["profile"].combine_chunks(), slots)
-    return points.astype(float), np.maximum(drawn["weight"].to_numpy(), floor)
-
-
-def _seeds(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++: each seed is the best of a few points drawn far from the seeds so far."""
-    lengths = points.sum(axis=1)
-    chosen, distances = [], np.full(len(points), points.shape[1] + 1.0)
-    while len(chosen) < min(clusters, len(points)):
-        chances = weights * distances / (weights @ distances)
-        trials = random.choice(len(points), SEED_TRIALS, p=chances)
-        to_trials = lengths[:, None] + lengths[trials] - 2 * points @ points[trials].T
-        outcomes = np.minimum(distances[:, None], to_trials)
-        best = (weights @ outcomes).argmin()
-        chosen.append(trials[best])
-        distances = outcomes[:, best]
-    return points[chosen]
+            points = unpack_profiles(batch["profile"], slots).astype(float)
+            weights, before = batch["weight"].to_numpy(), _nearest(points, current.centres)
+            for total, centres in zip(totals, options):
+                total += _tally(points, weights, centres, before)
+            gaps = points - current.means[_nearest(points, current.means)]
+            speeds = np.maximum(weights * (gaps**2).sum(axis=1), 1e-12)
+            times = batch["waits"].flatten().to_numpy().reshape(-1, SEED_TRIALS).T / speeds
+            for trial, row in enumerate(times.argmin(axis=1)):
+                if times[trial, row] < leads[trial][0]:
+                    leads[trial] = times[trial, row], batch["profile"][row].as_py()
+        rows = [{"cell": cell, "total": total} for cell, total in enumerate(totals.ravel())]
+        rows += [{"cell": totals.size + trial, "lead": lead} for trial, lead in enumerate(leads)]
+        lead = pa.struct({"time": pa.float64(), "profile": pa.list_(pa.int64())})
+        schema = pa.schema({"cell": pa.int64(), "total": pa.float64(), "lead": lead})
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+    def wait(trial: Column) -> Column:
+        return -F.log((F.shiftrightunsigned(F.xxhash64(salt, trial, "profile"), 11) + 1) / 2**53)
+
+    racing = profiles.withColumn("waits", F.transform(F.lit(list(range(SEED_TRIALS))), wait))
+    schema = "cell bigint, total double, lead struct<time: double, profile: array<bigint>>"
+    cells = racing.mapInArrow(add_up, schema).groupBy("cell")
+    cells = cells.agg(F.sum("total"), F.min("lead")["profile"]).toArrow().sort_by("cell")
+    seeds = unpack_profiles(cells[2][-SEED_TRIALS:].combine_chunks(), slots)
+    return cells[1][:-SEED_TRIALS].to_numpy().reshape(shape), seeds
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -142,9 +128,9 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _tally(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, previous: np.ndarray
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, before: np.ndarray
 ) -> np.ndarray:
+    """Per cluster: the sum of its profiles, its weight, and the weight that has just moved in."""
     clusters = _nearest(points, centres)
     members = (np.arange(len(centres))[:, None] == clusters) * weights.astype(float)
-    moved = clusters != _nearest(points, previous)
-    return np.column_stack([members @ points, members.sum(axis=1), members @ moved])
+    return np.column_stack([members @ points, members.sum(axis=1), members @ (clusters != before)])

@@ -10,11 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varloom.errors import InputError
 from varloom.functions.profiles import WORD_BITS, list_array, unpack_profiles, word_count
 from varloom.operators.coverage import MATRIX_CELLS, Coverage
 from varloom.operators.names import slot_table
 from varloom.operators.packs import END, SLOT, START
 
+# The pairs of this many tracks are about 8 million rows, which can still be fetched as a matrix.
+MAX_MATRIX_TRACKS = 4_096
+
 _SUMS = ("shared", "size_a", "size_b", "everything")
 _PAIR_SCHEMA = ", ".join(f"{name} bigint" for name in ("slot_a", "slot_b", *_SUMS))
 
@@ -55,6 +59,8 @@ def track_pairs(pairs: DataFrame, tracks: Sequence[str]) -> DataFrame:
 
 def shared_rows_matrix(profiles: DataFrame, slots: int) -> tuple[np.ndarray, int]:
     """``shared_rows`` as a symmetric matrix, and the number of all rows."""
+    if slots > MAX_MATRIX_TRACKS:
+        raise InputError(f"a matrix of all pairs takes at most {MAX_MATRIX_TRACKS:,} tracks")
     pairs = shared_rows(profiles, slots).toArrow()
     a, b = pairs["slot_a"].to_numpy(), pairs["slot_b"].to_numpy()
     matrix = np.zeros((slots, slots), np.int64)

@@ -8,13 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from varloom.operators.joins import join_lookup
-from varloom.operators.names import collect_listing, small_table
 from varloom.session import materialize
 
 # A chunk of 2 ** CHUNK_BITS bases holds at most that many rows that differ in position.
@@ -88,18 +86,13 @@ def with_count_from_top(rows: DataFrame, value: str, name: str) -> tuple[DataFra
     Ties collapse to one row first, and the distinct values are cut into ranges of equal size, so
     no spread of the values can overload a task.
     """
-    tallies = rows.groupBy(value).count().repartitionByRange(F.desc(value))
+    tallies = rows.groupBy(value).count().repartitionByRange(value)
     tallies = materialize(tallies.withColumn("part", F.spark_partition_id()), "tallies")
-    sizes = sorted(collect_listing(tallies.groupBy("part").agg(F.sum("count")), "partitions"))
-    offsets = [0, *accumulate(size for _, size in sizes)]
-    above = small_table(
-        rows.sparkSession, zip((part for part, _ in sizes), offsets), "part int, above bigint"
-    )
-    within = F.sum("count").over(Window.partitionBy("part").orderBy(F.desc(value)))
-    counts = tallies.join(F.broadcast(above), "part").select(
-        value, (F.col("above") + within).alias(name)
-    )
-    return join_lookup(rows, counts, [value], "inner"), offsets[-1]
+    above = running_sum("count").from_the_end()
+    counts = with_running(tallies, [], [value], F.col("part"), above=above)
+    counts = counts.select(value, (F.col("above") + F.col("count")).alias(name))
+    total = tallies.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    return join_lookup(rows, counts, [value], "inner"), total
 
 
 def merge_intervals(
