@@ -13,6 +13,9 @@ from tests.support import (
     assert_same_table,
     expected_by_sql,
     files_in,
+    rows_of,
+    run_sql,
+    sql_file,
     text_lines,
     write_table,
     write_tables,
@@ -20,9 +23,19 @@ from tests.support import (
 )
 from tests.worked_example import TABLES, list_row
 from varloom.errors import InputError
-from varloom.plans.annotate import annotate_from_paths, annotate_variants
+from varloom.plans.annotate import (
+    AnnotationRun,
+    annotate_from_paths,
+    annotate_variants,
+    annotate_variants_keep_edges,
+)
 from varloom.plans.enrich import enrich_annotated_beds, enrich_blocks
 from varloom.plans.overlaps import count_track_overlaps, export_combined_bed
+from varloom.plans.stored import (
+    compare_annotated_tables,
+    describe_annotated_table,
+    extract_annotated_regions,
+)
 from varloom.schema import (
     BED_FIELDS,
     ELEMENT_LABELS,
@@ -31,8 +44,9 @@ from varloom.schema import (
     FREQUENCY_COLUMNS,
     LABEL_FLAGS,
 )
-from varloom.sinks.layout import with_conventional_names
+from varloom.sinks.layout import with_source_names
 from varloom.sinks.outputs import COLLATED_ROW_GROUP_ROWS, Outputs
+from varloom.sources.tables import Tables
 
 HEADER = "#\t\t\t\t\t\tB_cell\tRoCC\tUCE"
 
@@ -75,8 +89,8 @@ def test_each_block_has_parquet_with_one_byte_counts(finished):
     assert block["start_pos"].to_pylist() == [99, 109, 109, 199, 199, 299, 399, 399, 499]
 
 
-def test_columns_can_take_their_conventional_names(finished):
-    names = with_conventional_names(finished[1].collated().read()).columns
+def test_columns_can_take_the_names_of_their_sources(finished):
+    names = with_source_names(finished[1].collated().read()).columns
     assert names[:7] == ["chrom", "start", "end", "variant_id", "ref", "alt", "B_cell"]
     assert names[-13:] == [*EVIDENCE_KINDS, "am_pathogenicity", *sorted(ELEMENT_LABELS)]
 
@@ -120,24 +134,110 @@ def test_elements_at_block_edges_count_on_request(spark, finished):
     assert {row.variant_id for row in rows.collect()} == gained
 
 
-def test_a_rerun_redoes_only_edited_and_damaged_blocks_and_widens_counts(spark, tmp_path):
-    pile = [("B_cell", "chr2", 59, 60)] * 128
-    tables = TABLES | {"track_intervals": TABLES["track_intervals"] + pile}
-    folder, outputs = write_tables(tmp_path / "tables", **tables), Outputs(spark, tmp_path / "out")
-    annotate_variants(spark, folder, outputs.folder)
-    before = outputs.partitioned("blocks").folders()
-    keyed = files_in(outputs.table("keyed_evidence").root)
-    assert dict(outputs.collated().read().dtypes)["B_cell"] == "tinyint"
+def test_the_whole_run_can_keep_elements_at_block_edges(spark, awkward_dir):
+    strict = sql_file(annotate_variants).read_text()
+    inside = "e.start_pos > v.lo AND e.end_pos < v.hi"
+    assert inside in strict
+    expected = run_sql(awkward_dir, strict.replace(inside, "true"))
+    assert_same_table(annotate_variants_keep_edges(spark, awkward_dir), expected)
 
-    write_table(folder, "block_variants", [*TABLES["block_variants"], list_row("chr2_60_A_C")])
-    next(Path(before["chr10_0_1000"]).glob("part-*")).write_bytes(b"")
-    rows = annotate_variants(spark, folder, outputs.folder)
 
-    after = outputs.partitioned("blocks").folders()
-    assert [block for block in after if after[block] == before[block]] == ["chr1_0_1000"]
-    assert files_in(outputs.table("keyed_evidence").root) == keyed
-    assert dict(outputs.collated().read().dtypes)["B_cell"] == "smallint"
-    assert_same_table(rows, expected_by_sql(annotate_variants, folder))
+def test_a_rerun_redoes_only_edited_and_damaged_blocks(spark, tmp_path):
+    def rerun() -> list[tuple]:
+        run = AnnotationRun(Tables(spark, folder), outputs)
+        assert_same_table(run.complete(), expected_by_sql(annotate_variants, folder))
+        return rows_of(run.report().where("redone OR found_as != 'current'"))
+
+    folder, outputs = write_tables(tmp_path / "tables", **TABLES), Outputs(spark, tmp_path / "out")
+    assert {row[2:] for row in rerun()} == {("missing", True)}
+    untouched = [f"{outputs.folder}/{n}" for n in ("keyed_evidence", "blocks/block_id=chr1_0_1000")]
+    before = list(map(files_in, untouched))
+
+    write_table(folder, "block_variants", [*TABLES["block_variants"], list_row("chr2_60_A_C")])
+    assert rerun() == [
+        ("block_bed", "chr2_0_1000", "outdated", True),
+        ("block_parquet", "chr2_0_1000", "outdated", True),
+        ("collated", "*", "outdated", True),
+        ("combined_bed", "*", "outdated", True),
+    ]
+    next((tmp_path / "out/blocks/block_id=chr10_0_1000").glob("part-*")).write_bytes(b"")
+    assert rerun() == [("block_parquet", "chr10_0_1000", "damaged", True)]
+    assert list(map(files_in, untouched)) == before
+    assert {pq.read_table(tmp_path / "out" / n).num_rows for n in ("blocks", "collated")} == {13}
+
+    write_table(folder, "ld_blocks", TABLES["ld_blocks"][:1])
+    rerun()
+    assert pq.read_table(tmp_path / "out/blocks").num_rows == 9
+
+
+def test_counts_widen_and_narrow_again_with_the_current_lists(spark, tmp_path):
+    pile = [("B_cell", "chr2", 59, 60)] * 128
+    tables = TABLES | {"track_intervals": TABLES["track_intervals"] + pile}
+    folder, output = write_tables(tmp_path / "tables", **tables), tmp_path / "out"
+    for deep, kind in (([], pa.int8()), ([list_row("chr2_60_A_C")], pa.int16()), ([], pa.int8())):
+        write_table(folder, "block_variants", TABLES["block_variants"] + deep)
+        rows = annotate_variants(spark, folder, str(output))
+        assert_same_table(rows, expected_by_sql(annotate_variants, folder))
+        parts = [*output.glob("blocks/*/part-*"), *output.glob("collated/part-*")]
+        assert {pq.read_schema(part).field("B_cell").type for part in parts} == {kind}
+
+
+def test_stored_tables_are_described_compared_and_searched(spark, finished, tmp_path):
+    changes = {
+        "cell_types": [("B_cell",), ("ca_tf",)],
+        "track_intervals": [*TABLES["track_intervals"], ("ca_tf", "chr1", 299, 300)],
+        "block_variants": [*TABLES["block_variants"][:-1], list_row("chr10_71_T_G")],
+        "missense_scores": TABLES["missense_scores"][1:],
+    }
+    folder, new = write_tables(tmp_path / "tables", **TABLES | changes), f"{tmp_path}/out/collated"
+    annotate_variants(spark, folder, f"{tmp_path}/out", names="source")
+
+    described = {row[1]: row for row in rows_of(describe_annotated_table(spark, new))}
+    assert described["start"] == (2, "start", "bigint", 11, None)
+    assert described["ca_tf"] == (8, "ca_tf", "tinyint", 11, 1)
+    assert described["af_eur"] == (14, "af_eur", "float", 11, 4)
+    assert described["CA-CTCF"] == (22, "CA-CTCF", "boolean", 11, 1)
+
+    compared = compare_annotated_tables(spark, finished[1].collated().folder, new)
+    assert rows_of(compared.drop("chrom", "end_pos", "ref_allele", "alt_allele")) == [
+        ("chr10_70_T_G", "*", "removed", None, None),
+        ("chr10_71_T_G", "*", "added", None, None),
+        ("chr1_110_C_T", "am_pathogenicity", "changed", 0.75, 0.5),
+        ("chr1_300_GTT_G", "track:ca_tf", "changed", 0.0, 1.0),
+    ]
+
+    regions = {"region_name": ["a", "b", "c"], "chrom": ["chr1", "chr1", "chr3"]}
+    regions |= {"region_start": [100, 399, 0], "region_end": [110, 2**40, 999]}
+    pq.write_table(pa.table(regions), tmp_path / "regions.parquet")
+    extract = extract_annotated_regions(spark, new, f"{tmp_path}/regions.parquet")
+    assert rows_of(extract.select("region_name", "end_pos", "cell_counts", "rocc")) == [
+        ("a", 110, [0, 0], 1),
+        ("b", 400, [0, 0], 1),
+        ("b", 400, [0, 0], 1),
+        ("b", 500, [0, 0], 1),
+    ]
+
+
+def test_source_names_that_clash_stop_the_run(spark, tmp_path):
+    folder = write_tables(tmp_path, **TABLES | {"cell_types": [("ca-tf",)]})
+    with pytest.raises(InputError, match="name of another column: ca-tf"):
+        annotate_variants(spark, folder, names="source")
+
+
+def test_a_population_that_a_chromosome_lacks_is_null_there(spark, finished, tmp_path):
+    wide = {"variant_id": ["chr1_100_A_G"], "af_x": [0.5], "af_y": pa.array([None], pa.float64())}
+    narrow = {"af_x": pa.array([0.25], pa.float32()), "variant_id": ["chr2_50_G_A"]}
+    pq.write_table(pa.table(wide), tmp_path / "p_chr1.parquet")
+    pq.write_table(pa.table(narrow), tmp_path / "p_chr2.parquet")
+    rows = enrich_blocks(spark, finished[0], frequency_prefix=f"{tmp_path}/p_")
+    default = pytest.approx(1e-7)
+    assert rows_of(rows.where("end_pos IN (50, 100, 500)").select("end_pos", "af_x", "af_y")) == [
+        (50, 0.25, None),
+        (100, 0.5, default),
+        (500, default, default),
+    ]
+    with pytest.raises(InputError, match="no file is named like .*/pchr1.parquet"):
+        enrich_blocks(spark, finished[0], frequency_prefix=f"{tmp_path}/p")
 
 
 def test_a_missing_table_or_column_stops_the_run_before_any_write(spark, tmp_path):
@@ -204,14 +304,14 @@ def test_downloaded_files_give_the_worked_example(spark, tmp_path):
 def test_a_block_is_sorted_and_has_the_same_rows_alone_as_among_all(spark, awkward_dir, tmp_path):
     outputs, block = Outputs(spark, tmp_path), "chr1_0_2048"
     among_all = enrich_blocks(spark, awkward_dir, outputs.folder).where(f"block_id = '{block}'")
-    before = outputs.partitioned("blocks").folders()
-    for folder in before.values():
+    among_all, before = among_all.toArrow(), outputs.partitioned("blocks").versions()
+    for folder in outputs.partitioned("blocks").folders().values():
         parts = sorted(Path(folder).glob("part-*"))
         starts = [start for part in parts for start in pq.read_table(part)["start_pos"].to_pylist()]
         assert starts == sorted(starts)
 
     assert_same_table(enrich_blocks(spark, awkward_dir, outputs.folder, [block]), among_all)
-    after = outputs.partitioned("blocks").folders()
+    after = outputs.partitioned("blocks").versions()
     assert [name for name in before if after[name] != before[name]] == [block]
     with pytest.raises(InputError, match="chrX_0_9"):
         enrich_blocks(spark, awkward_dir, outputs.folder, ["chrX_0_9"])

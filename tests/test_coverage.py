@@ -58,9 +58,6 @@ def test_every_form_tells_the_same_counts(counts):
     rows = counts.tolist()
     assert depths.COUNTS.encode(counts).to_pylist() == rows
     assert depths.DEEPEST.encode(counts).to_pylist() == [max(row) for row in rows]
-    assert depths.COUNT_FIELDS.encode(counts).to_pylist() == [
-        "".join(f"\t{count}" for count in row) for row in rows
-    ]
     assert depths.OVERLAPS.encode(counts).to_pylist() == [
         [{"slot": slot, "depth": count} for slot, count in enumerate(row) if count] for row in rows
     ]
@@ -163,3 +160,11 @@ def test_a_few_sites_narrow_the_scan_but_lose_no_interval(spark, sample_dir):
     nearby = within_reach(intervals, sites)
     assert "EqualTo(chrom,chr6)" in plan_of(nearby)
     assert rows_of(join_covering(sites, nearby)) == rows_of(join_covering(sites, intervals))
+
+
+def test_sparse_counts_are_spelled_out_with_all_their_zeros(spark):
+    rows = [[0, 0, 0, 0], [7, 0, 0, 0], [0, 0, 0, 300], [0, 1, 2, 0], [1, 0, 10, 1]]
+    sparse = enumerate(depths.OVERLAPS.encode(np.array(rows)).to_pylist())
+    counted = spark.createDataFrame(sparse, f"n int, overlaps {depths.OVERLAPS.data_type}")
+    found = counted.orderBy("n").select(depths.dense_counts(4), depths.count_fields(4)).collect()
+    assert found == [(row, "".join(f"\t{count}" for count in row)) for row in rows]

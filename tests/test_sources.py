@@ -77,6 +77,18 @@ def test_rejected_lines_are_kept_with_file_and_reason(spark, tmp_path):
     assert rows_of(outputs.table("track_names").read()) == list(enumerate(names, 1))
 
 
+def test_names_that_spark_takes_as_hidden_are_read_too(spark, tmp_path):
+    names = ["drop/adult/Gut.bed", "drop/adult/_x.bed", "drop/adult/.y.bed.gz", "_drop/adult/z.bed"]
+    for name in names:
+        write_text(tmp_path / "in" / name, ["chr1\t5\t9"])
+    intervals = ingest.ingest_track_files(spark, str(tmp_path / "in"))
+    assert rows_of(intervals) == [(track, "chr1", 5, 9) for track in (".y", "Gut", "_x", "z")]
+
+    write_text(tmp_path / "beds/_b 1%/_a.bed", ["", "#X", "chr1\t4\t5\tv\tA\tC\t2"])
+    found = import_annotated_beds(spark, [str(tmp_path / "beds")])
+    assert rows_of(found.select("block_id", "track", "overlap_count")) == [("_b 1%", "X", 2)]
+
+
 def test_a_missing_folder_or_manifest_is_an_error(spark, tmp_path):
     with pytest.raises(InputError, match="does not exist"):
         ingest.read_block_manifest(spark, str(tmp_path / "nowhere"))
@@ -104,7 +116,7 @@ def test_annotated_beds_are_read_by_their_own_headers(spark, tmp_path):
     ]
     beds = AnnotatedBeds(spark, [str(tmp_path)])
     assert beds.tracks == ["X", "Y", "Z"]
-    assert rows_of(beds.with_counts(beds.variants()).select("block_id", "counts")) == [
+    assert rows_of(beds.with_counts(beds.with_overlaps()).select("block_id", "counts")) == [
         ("one", [0, 10, None]),
         ("two", [0, None, 0]),
         ("two", [1, None, 3]),

@@ -109,6 +109,42 @@ def test_track_counts_add_up_over_batches(replay, tables):
     ]
 
 
+def all_jobs(tables: str) -> list:
+    with_tables = lists.annotate_arrivals, lists.register_novel_variants, tracks.keep_track_counts
+    others = lists.keep_current_lists, lists.monitor_deliveries
+    return [*(partial(job, tables_dir=tables) for job in with_tables), *others]
+
+
+@pytest.mark.parametrize("number", range(5))
+def test_an_empty_inbox_gives_no_rows(spark, tables, tmp_path, number):
+    (tmp_path / "inbox").mkdir()
+    job = all_jobs(tables)[number]
+    assert job(spark, Arrivals(f"{tmp_path}/inbox"), output=f"{tmp_path}/out").collect() == []
+
+
+@pytest.mark.parametrize("number", range(4))
+def test_a_batch_neither_reads_nor_rewrites_unrelated_history(spark, tables, tmp_path, number):
+    def deliver(batch: int) -> None:
+        if number == 2:
+            rows = arrow_table("track_intervals", [("B_cell", "chr1", 150, 250)])
+        else:
+            rows = arrow_table("list_revisions", [revision(batch, "chr1_7_A_C")])
+        pq.write_table(rows, tmp_path / f"inbox/{batch}.parquet")
+        all_jobs(tables)[number](spark, Arrivals(f"{tmp_path}/inbox"), output=f"{tmp_path}/out")
+
+    (tmp_path / "inbox").mkdir()
+    deliver(0)
+    first = list(tmp_path.glob("out/**/batch=0/part-*"))
+    size = sum(part.stat().st_size for part in first)
+    # The first batch's files are spoiled on purpose, so that reading them would fail.
+    for part in first:
+        part.write_bytes(b"spoiled")
+    deliver(1)
+    assert {part.read_bytes() for part in first} == {b"spoiled"}
+    second = sum(part.stat().st_size for part in tmp_path.glob("out/**/batch=1/part-*"))
+    assert second == pytest.approx(size, rel=0.5)
+
+
 def test_a_watching_job_takes_up_files_that_come_later(spark, tmp_path):
     inbox, outputs = tmp_path / "inbox", Outputs(spark, tmp_path / "out")
     inbox.mkdir()
@@ -119,7 +155,7 @@ def test_a_watching_job_takes_up_files_that_come_later(spark, tmp_path):
             pq.write_table(arrow_table("list_revisions", rows), tmp_path / "draft")
             (tmp_path / "draft").rename(inbox / f"{number}.parquet")
             deadline = time.monotonic() + 120
-            while outputs.partitioned("current_lists").stamp != number and not job.done():
+            while not ((tmp_path / f"out/list_changes/batch={number}").exists() or job.done()):
                 if time.monotonic() > deadline:
                     break
                 time.sleep(0.2)

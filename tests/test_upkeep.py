@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -13,11 +14,14 @@ from tests.support import (
     text_lines,
     write_table,
     write_tables,
+    write_text,
 )
 from tests.worked_example import TABLES, list_row
-from varloom.operators.names import small_table, track_columns
+from varloom.errors import InputError
+from varloom.files import Files
+from varloom.operators.names import MAX_NAMES, small_table, track_columns
 from varloom.plans.recovery import count_blocks_resumably, run_blocks_keep_going
-from varloom.plans.revisions import rebuild_revised_blocks
+from varloom.plans.revisions import diff_revised_lists, rebuild_revised_blocks
 from varloom.plans.splitting import split_variants_into_blocks
 from varloom.plans.updates import update_overlap_table, update_stored_scores
 from varloom.quality.validation import validate_intervals, validate_variant_lists
@@ -48,10 +52,49 @@ def test_partitions_with_any_name_are_replaced_one_by_one(spark, outputs):
     reopened = outputs.partitioned("store")
     assert rows_of(reopened.read()) == [("007", 2), ("kept", 1)]
     assert list(reopened.outdated(dict.fromkeys([*names, "new"], "stamp"))) == ["kept", "new"]
-    assert reopened.superseded() == []
+    assert spark.read.parquet(reopened.root).count() == 2
+    assert len(reopened.superseded()) == 1
     assert len(reopened.write(rows()).superseded()) == 2
 
 
+@pytest.mark.parametrize("moves_before_the_stop", range(4))
+def test_a_stop_while_folders_change_places_is_made_good(
+    spark, outputs, monkeypatch, moves_before_the_stop
+):
+    def rows(number: int, blocks: str):
+        return small_table(spark, [(block, number) for block in blocks], "block_id string, n int")
+
+    def move_or_stop(files, source, target):
+        if next(moves) == moves_before_the_stop:
+            raise KeyboardInterrupt
+        move(files, source, target)
+
+    store, move, moves = outputs.partitioned("store").write(rows(1, "abc")), Files.move, count()
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Files, "move", move_or_stop)
+        store.replace(rows(2, "ab"), {"a": 2, "b": 2})
+    assert outputs.partitioned("store").outdated({"a": 2, "b": 2}) == {}
+    assert rows_of(spark.read.parquet(store.root)) == [(1, "c"), (2, "a"), (2, "b")]
+
+
+def test_a_folder_of_other_files_is_not_taken_over(spark, outputs):
+    theirs = write_text(Path(outputs.folder) / "collated/notes.txt", ["not ours"])
+    with pytest.raises(InputError, match="no job of this library wrote"):
+        outputs.collated().write(spark.range(1))
+    assert Path(theirs).exists()
+
+
+def test_any_number_of_revised_blocks_is_compared(spark, tmp_path):
+    blocks = range(MAX_NAMES + 1)
+    tables = write_tables(
+        tmp_path,
+        block_variants=[("7", "chr1", 9, "gone", "A", "C"), ("8", "chr1", 5, "new", "A", "C")],
+        list_revisions=[(1, str(block), "chr1", 5, "new", "A", "C") for block in blocks],
+    )
+    changes = diff_revised_lists(spark, tables).groupBy("change_kind").count()
+    assert rows_of(changes) == [("added", MAX_NAMES), ("removed", 1)]
+
+
 def test_a_restart_keeps_finished_blocks_and_redoes_the_rest(spark, tables, outputs, monkeypatch):
     record = PartitionedStore._record
 
@@ -90,6 +133,8 @@ def test_a_faulty_block_fails_alone_and_holds_back_the_collated_table(spark, tab
     assert run_with_pile(128)["chr2_0_1000"] == "count_overflow"
     assert set(outputs.partitioned("block_counts").folders()) == {"chr1_0_1000", "chr10_0_1000"}
     assert not outputs.collated().is_current(None)
+    assert not Path(outputs.collated().root).exists()
+    assert spark.read.parquet(f"{outputs.folder}/block_counts").count() == 8
 
 
 def test_only_revised_blocks_are_rebuilt_and_only_once(spark, tables, outputs):
@@ -99,9 +144,9 @@ def test_only_revised_blocks_are_rebuilt_and_only_once(spark, tables, outputs):
         return rows_of(rows.where("chrom = 'chr1'").select("revision_id", "pos", "cell_total"))
 
     assert len(rebuild()) == 7
-    first = outputs.partitioned("current_totals").folders()
+    first = outputs.partitioned("current_totals").versions()
     assert rebuild((2, "chr1_160_A_C")) == [(2, 160, 1)]
-    second = outputs.partitioned("current_totals").folders()
+    second = outputs.partitioned("current_totals").versions()
     assert [block for block in first if first[block] != second[block]] == ["chr1_0_1000"]
 
     before = files_in(outputs.folder)
@@ -184,3 +229,10 @@ def test_tuning_leaves_the_settings_of_a_session_alone(spark):
     own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert tuned(own).conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
     assert own.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
+
+
+def test_a_job_changes_no_setting_of_its_session(spark, tables):
+    own = spark.newSession()
+    settings = own.conf.getAll
+    update_stored_scores(own, tables)
+    assert own.conf.getAll == settings

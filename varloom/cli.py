@@ -16,6 +16,7 @@ from varloom import analysis, learning, plans, quality, streaming
 from varloom.errors import InputError
 from varloom.operators.elements import EdgePolicy
 from varloom.session import build_session
+from varloom.sinks.layout import Naming
 from varloom.streaming.arrivals import Arrivals
 
 # How a parameter is read, by its annotation. Any other is a single text.
@@ -24,6 +25,7 @@ _READ_AS = {
     "float": {"type": float},
     "Arrivals": {"type": Arrivals},
     "EdgePolicy": {"choices": get_args(EdgePolicy)},
+    "Naming": {"choices": get_args(Naming)},
     "Iterable[str]": {"nargs": "+"},
     "Sequence[str]": {"nargs": "+"},
     "Sequence[int]": {"nargs": "+", "type": int},

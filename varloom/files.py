@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -65,6 +66,22 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(located))
 
+    def walk(self, paths: Sequence[str], skip: Callable[[str], object]) -> list[str]:
+        """The qualified path of every file at or below ``paths``, past the names to ``skip``."""
+
+        def entries(folder: str) -> list[tuple[str, bool]]:
+            system, located = self._locate(folder)
+            return [(s.getPath().toString(), s.isFile()) for s in system.listStatus(located)]
+
+        found, folders = [], paths
+        with ThreadPoolExecutor(REQUEST_THREADS) as pool:
+            while folders:
+                listed = (entry for listing in pool.map(entries, folders) for entry in listing)
+                wanted = [entry for entry in listed if not skip(entry[0].rpartition("/")[2])]
+                found += [name for name, is_file in wanted if is_file]
+                folders = [name for name, is_file in wanted if not is_file]
+        return sorted(set(found))
+
     def sizes(self, folder: str) -> dict[str, int]:
         """The bytes at or below each entry of ``folder``; none if it does not exist."""
         system, located = self._locate(folder)
@@ -106,10 +123,38 @@ class Files:
         finally:
             stream.close()
 
+    def first_lines(self, paths: Sequence[str]) -> list[str | None]:
+        """The first line that is not empty of each text file, plain or compressed."""
+        codecs = self._java("hadoop.io.compress.CompressionCodecFactory")(self._settings)
+        buffered, decoded = self._jvm.java.io.BufferedReader, self._jvm.java.io.InputStreamReader
+
+        def first_line(path: str) -> str | None:
+            system, located = self._locate(path)
+            stream, codec = system.open(located), codecs.getCodec(located)
+            lines = buffered(decoded(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+            try:
+                return next(filter(None, iter(lines.readLine, None)), None)
+            finally:
+                lines.close()
+
+        with ThreadPoolExecutor(REQUEST_THREADS) as pool:
+            return list(pool.map(first_line, paths))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that is not yet taken."""
+        system, final = self._locate(target)
+        system.mkdirs(final.getParent())
+        if system.exists(final) or not system.rename(self._path_type(source), final):
+            raise OSError(f"could not move {source} to {target}")
+
+    def copy(self, source: str, target: str) -> None:
+        copy = self._java("hadoop.fs.FileUtil").copy
+        copy(*self._locate(source), *self._locate(target), False, False, self._settings)
+
     def publish_text(self, path: str, text: str) -> None:
         """Write a new file so that readers see all of it or none of it."""
         system, final = self._locate(path)
-        draft = final.suffix(".draft")
+        draft = final.suffix(f".{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
             stream.write(text.encode())

@@ -1,7 +1,8 @@
 """The forms in which a row's overlap counts become a column.
 
 Each is made for a whole batch at once, from a matrix with one row per site and one column per
-track. Jobs ask for the narrowest form that serves them, since most counts are zero.
+track. Jobs ask for the narrowest form that serves them, since most counts are zero. What must
+cross a shuffle does so as ``OVERLAPS``, and is spelled out only afterwards.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from varloom.functions.profiles import list_array, pack_profiles
 
@@ -48,22 +51,24 @@ def _greatest(counts: np.ndarray) -> pa.Array:
     return pa.array(counts.max(axis=1, initial=0), pa.int32())
 
 
-def _text(counts: np.ndarray) -> pa.Array:
-    width = len(str(counts.max(initial=0)))
-    # Every count gets a tab and the same number of digits; leading zeros are then taken out.
-    fields = np.zeros((*counts.shape, 1 + width), np.uint8)
-    fields[..., 0], fields[..., -1] = ord("\t"), ord("0")
-    lengths = np.full(len(counts), 2 * counts.shape[1])
-    for place in range(width):
-        row, slot = _places(counts >= 10**place)
-        fields[row, slot, width - place] = ord("0") + counts[row, slot] // 10**place % 10
-        if place:
-            lengths += np.bincount(row, minlength=len(counts))
-    offsets = np.append(0, lengths.cumsum()).astype(np.int32)
-    text = fields.tobytes().translate(None, b"\0")
-    return pa.StringArray.from_buffers(len(counts), pa.py_buffer(offsets), pa.py_buffer(text))
+def dense_counts(slots: int | str) -> Column:
+    """``overlaps`` as ``counts``, with a zero for each of that many slots that it leaves out."""
+    runs = f"array_append(array_repeat(0, {_GAP}), int(entry.depth))"
+    zeros = f"array_repeat(0, {slots} - {_SLOTS_USED})"
+    return F.expr(f"concat(flatten(transform(overlaps, (entry, at) -> {runs})), {zeros}) AS counts")
 
 
+def count_fields(slots: int) -> Column:
+    """``overlaps`` as a tab and a decimal count per slot: the end of a BED line."""
+    runs = rf"concat(repeat('\t0', {_GAP}), '\t', entry.depth)"
+    zeros = rf"repeat('\t0', {slots} - {_SLOTS_USED})"
+    return F.expr(f"concat(array_join(transform(overlaps, (entry, at) -> {runs}), ''), {zeros})")
+
+
+# The empty slots before an entry of ``overlaps``, and the slots up to its last entry.
+_GAP = "entry.slot - coalesce(get(overlaps, at - 1).slot + 1, 0)"
+_SLOTS_USED = "coalesce(try_element_at(overlaps, -1).slot + 1, 0)"
+
 # One count per track.
 COUNTS = Form("counts", "array<int>", _dense)
 
@@ -76,8 +81,5 @@ SLOTS = Form("slots", "array<int>", _slots)
 # The greatest count.
 DEEPEST = Form("deepest", "int", _greatest)
 
-# A tab and a decimal count per track: the end of a BED line.
-COUNT_FIELDS = Form("count_fields", "string", _text)
-
 # The set of tracks whose count is not zero.
 PROFILE = Form("profile", "array<bigint>", pack_profiles)

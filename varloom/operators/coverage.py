@@ -25,7 +25,7 @@ from varloom.functions.values import null_free, one_of, quoted
 from varloom.operators import packs
 from varloom.operators.joins import tasks_for
 from varloom.operators.names import slot_table, small_table
-from varloom.operators.packs import DEPTH, END, START
+from varloom.operators.packs import END, START
 from varloom.operators.tiling import Tiling
 from varloom.schema import INTERVAL, SITE
 from varloom.session import materialize, run_together
@@ -132,17 +132,6 @@ class Coverage:
         """Those ``profiles`` that are not empty."""
         return self.profiles(table, columns).where(count_slots(self.slots) > 0)
 
-    def deepest(self, rows: DataFrame, at_least: int) -> int:
-        """The greatest count of one set over one of ``rows``, or ``at_least`` if that is more.
-
-        The rows are only read if intervals pile up that deep anywhere.
-        """
-        piles = self.sweep(_deepest_pile, "deepest bigint")
-        if (piles.agg(F.max("deepest")).first()[0] or 0) <= at_least:
-            return at_least
-        sites = self.of_distinct(rows, SITE, depths.DEEPEST)
-        return max(sites.agg(F.max("deepest")).first()[0] or 0, at_least)
-
     def sweep(
         self, summarise: Callable[[str, np.ndarray], pa.RecordBatch], schema: str
     ) -> DataFrame:
@@ -219,7 +208,3 @@ def _summarise_regions(
         current, held = chrom, intervals[is_open]
     if len(held):
         yield summarise(current, held)
-
-
-def _deepest_pile(chrom: str, intervals: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"deepest": [intervals[:, DEPTH].max()]})

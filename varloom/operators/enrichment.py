@@ -27,19 +27,20 @@ class Sources:
 
 
 def enrich(
-    variants: DataFrame, sources: Sources, edges: EdgePolicy = "strict"
+    variants: DataFrame, sources: Sources, edges: EdgePolicy, tiling: Tiling | None = None
 ) -> tuple[DataFrame, Tiling]:
     """Annotate usable list rows, and plan how to write the result block by block.
 
     A variant gets one row per combination of the distinct answers that the sources have for it,
     and frequencies come only from the chromosome of its block. Each source is made distinct on
-    its own, so repeats never multiply and the wide result needs no ``distinct``.
+    its own, so repeats never multiply and the wide result needs no ``distinct``. A plan that
+    exists for the variants may be passed as ``tiling``.
     """
     own_columns = [quoted(name) for name in variants.columns]
     labelled, tiling = run_together(
         variants.sparkSession,
         lambda: with_elements(variants, sources.elements, edges),
-        lambda: Tiling(variants, "block_id"),
+        lambda: tiling or Tiling(variants, "block_id"),
     )
     labelled = with_block_bounds(labelled, sources.manifest)
     frequencies = lookups.frequency_versions(sources.frequencies).rows
@@ -56,7 +57,7 @@ def enrich(
     )
     rows = joined.rows.select(
         *own_columns,
-        *map(lookups.filled_frequency, lookups.population_columns(sources.frequencies)),
+        *lookups.reported_frequencies(sources.frequencies, "block_chrom"),
         *lookups.filled_evidence(),
         lookups.filled_pathogenicity(),
         *label_flags(),

@@ -136,16 +136,19 @@ def within_reach(intervals: DataFrame, sites: DataFrame) -> DataFrame:
 
     The filter reaches the scan, so annotating a few blocks does not read whole tracks.
     """
-    extents = (
-        sites.where(null_free(*SITE))
-        .groupBy("chrom")
-        .agg(F.min("pos"), F.max("pos"))
-        .take(MAX_EXTENT_TERMS + 1)
-    )
-    if len(extents) > MAX_EXTENT_TERMS:
-        return intervals
-    terms = (
-        f"(chrom = {literal(chrom)} AND end_pos >= {least} AND start_pos < {greatest})"
-        for chrom, least, greatest in extents
-    )
-    return intervals.where(" OR ".join(terms) or "false")
+    extents = sites.where(null_free(*SITE)).groupBy("chrom").agg(F.min("pos"), F.max("pos"))
+    return _within(intervals, extents, "end_pos >= {} AND start_pos < {}")
+
+
+def sites_within_reach(sites: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Leave out sites beyond the outermost intervals of each chromosome, likewise at the scan."""
+    extents = sound_intervals(intervals).groupBy("chrom").agg(F.min("start_pos"), F.max("end_pos"))
+    return _within(sites, extents, "pos > {} AND pos <= {}")
+
+
+def _within(rows: DataFrame, extents: DataFrame, test: str) -> DataFrame:
+    found = extents.take(MAX_EXTENT_TERMS + 1)
+    if len(found) > MAX_EXTENT_TERMS:
+        return rows
+    terms = (f"(chrom = {literal(chrom)} AND {test.format(*bounds)})" for chrom, *bounds in found)
+    return rows.where(" OR ".join(terms) or "false")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varloom.functions.values import in_unit_range, null_free, or_default, quoted
+from varloom.functions.values import in_unit_range, null_free, one_of, or_default, quoted
 from varloom.functions.variants import change_id
 from varloom.operators.keyed import KeyedJoin, Side
 from varloom.schema import (
@@ -23,6 +23,9 @@ from varloom.schema import (
 )
 from varloom.session import materialize
 
+# The metadata of a population column may list, under this key, the chromosomes whose file lacks it.
+UNMEASURED_ON = "unmeasured_on"
+
 
 def population_columns(frequencies: DataFrame) -> list[str]:
     """The per-population frequency columns, found by their prefix, in source order."""
@@ -40,6 +43,16 @@ def filled_frequency(name: str) -> Column:
     return F.expr(f"coalesce(float({column}), float({DEFAULT_FREQUENCY})) AS {column}")
 
 
+def reported_frequencies(frequencies: DataFrame, chrom: str) -> list[Column]:
+    """Each population column, filled; but null where the file of ``chrom`` does not have it."""
+
+    def reported(name: str) -> Column:
+        lacking = frequencies.schema[name].metadata.get(UNMEASURED_ON, [])
+        return F.when(~one_of(chrom, lacking), filled_frequency(name)).alias(name)
+
+    return list(map(reported, population_columns(frequencies)))
+
+
 def filled_evidence() -> list[Column]:
     return [or_default(flag, False) for flag in EVIDENCE_FLAGS]
 

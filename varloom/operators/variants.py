@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from varloom.functions.values import null_free, one_of, quoted
 from varloom.functions.variants import block_id
 from varloom.operators.joins import join_listing
-from varloom.operators.names import collect_listing, small_table
+from varloom.operators.names import small_table
 from varloom.schema import BED_FIELDS, INTERVAL, LIST_FIELDS
 
 # Up to this many blocks are chosen by a filter, which reaches the scan; more by a join.
@@ -60,11 +60,12 @@ def variant_spans(variants: DataFrame, *further: Column) -> DataFrame:
     )
 
 
-def newest_revisions(revisions: DataFrame) -> dict[str, int]:
-    """The highest ``revision_id`` of each block."""
-    return dict(collect_listing(revisions.groupBy("block_id").agg(F.max("revision_id")), "blocks"))
+def newest_revisions(revisions: DataFrame) -> DataFrame:
+    """Each ``block_id`` with its highest ``revision_id``."""
+    return revisions.groupBy("block_id").agg(F.max("revision_id").alias("revision_id"))
 
 
-def revision_table(spark: SparkSession, revisions: Mapping[str, int]) -> DataFrame:
-    """One chosen revision per block, ready to be joined."""
-    return F.broadcast(small_table(spark, revisions.items(), "block_id string, revision_id bigint"))
+def of_newest_revisions(revisions: DataFrame) -> DataFrame:
+    """The rows of each block's newest revision."""
+    keys = ["block_id", "revision_id"]
+    return join_listing(revisions, newest_revisions(revisions), keys, "left_semi")

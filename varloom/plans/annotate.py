@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
-from functools import partial
+from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from varloom.functions.depths import COUNTS
 from varloom.operators.coverage import Coverage
 from varloom.operators.elements import EdgePolicy
 from varloom.operators.enrichment import Sources, enrich
 from varloom.operators.intervals import within_reach
-from varloom.operators.lookups import evidence_versions
+from varloom.operators.lookups import evidence_versions, population_columns
 from varloom.operators.names import counted_tracks, distinct_names, small_table
-from varloom.operators.variants import as_intervals
+from varloom.operators.tiling import Tiling
+from varloom.operators.variants import as_intervals, in_blocks, usable_variants
 from varloom.plans.ingest import TEXT_TABLES, delivered_cell_types, ingest, with_list_presence
-from varloom.plans.lookups import stored_keyed_evidence, stored_keyed_scores
-from varloom.plans.overlaps import listed_variants, set_aside_variants
+from varloom.plans.lookups import EVIDENCE_TABLES, stored_keyed_evidence, stored_keyed_scores
+from varloom.plans.overlaps import listed_variants, set_aside_variants, stored_overlaps
 from varloom.plans.stamps import list_checksums, stamped_with
 from varloom.schema import BED_FIELDS
 from varloom.session import concurrent_steps, run_together
 from varloom.sinks import layout, text
+from varloom.sinks.layout import Naming
 from varloom.sinks.outputs import Outputs
+from varloom.sinks.stores import PartitionedStore, TableStore
 from varloom.sources import deliveries
 from varloom.sources.deliveries import Delivery, TextFiles, open_delivery
 from varloom.sources.lookup_files import read_crosswalk, read_frequency_files
@@ -39,17 +42,33 @@ _ENRICHED_FROM = (
 
 
 def annotate_variants(
-    spark: SparkSession, tables_dir: str, output: str | None = None, edges: EdgePolicy = "strict"
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    edges: EdgePolicy = "strict",
+    names: Naming = "plain",
 ) -> DataFrame:
     """Annotate every listed variant, write all outputs and return the collated rows.
 
     Running it again on the same ``output`` redoes only what is missing, damaged or out of date.
+    With ``names`` set to "source", the stored columns are named as the inputs name them.
     """
-    return AnnotationRun(Tables(spark, tables_dir), Outputs(spark, output), edges).complete()
+    return AnnotationRun(Tables(spark, tables_dir), Outputs(spark, output), edges, names).complete()
+
+
+def annotate_variants_keep_edges(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
+    """The whole run with elements at block edges kept, so that no value depends on the blocks."""
+    return annotate_variants(spark, tables_dir, output, edges="keep")
 
 
 def annotate_from_files(
-    spark: SparkSession, source: str, output: str | None = None, edges: EdgePolicy = "strict"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    edges: EdgePolicy = "strict",
+    names: Naming = "plain",
 ) -> DataFrame:
     """Like ``annotate_variants``, from the drops in ``source``, which are pooled.
 
@@ -58,7 +77,7 @@ def annotate_from_files(
     beside = Tables(spark, source)
     frequencies, crosswalk = beside["allele_frequencies"], beside["rsid_crosswalk"]
     delivery = open_delivery(spark, source)
-    return annotate_delivery(delivery, frequencies, crosswalk, Outputs(spark, output), edges)
+    return annotate_delivery(delivery, frequencies, crosswalk, Outputs(spark, output), edges, names)
 
 
 def annotate_from_paths(
@@ -77,6 +96,7 @@ def annotate_from_paths(
     crosswalk: str,
     output: str,
     edges: EdgePolicy = "strict",
+    names: Naming = "plain",
 ) -> DataFrame:
     """Like ``annotate_variants``, from downloaded files that each lie in a place of their own."""
     delivery = TextFiles.scattered(
@@ -91,8 +111,8 @@ def annotate_from_paths(
         },
         folders={"lists": lists, "adult": adult, "fetal": fetal},
     )
-    links = read_crosswalk(spark, crosswalk)
-    return annotate_delivery(delivery, frequency_prefix, links, Outputs(spark, output), edges)
+    links, outputs = read_crosswalk(spark, crosswalk), Outputs(spark, output)
+    return annotate_delivery(delivery, frequency_prefix, links, outputs, edges, names)
 
 
 def annotate_delivery(
@@ -101,6 +121,7 @@ def annotate_delivery(
     crosswalk: DataFrame,
     outputs: Outputs,
     edges: EdgePolicy = "strict",
+    names: Naming = "plain",
 ) -> DataFrame:
     """Parse a delivery, report the manifest blocks that came without a list, and annotate.
 
@@ -130,67 +151,129 @@ def annotate_delivery(
         stamp = delivery.fingerprint(deliveries.MANIFEST_FILE, deliveries.LIST_FILE)
         outputs.table("blocks_without_list").refresh(stamp, lambda: blocks.where("NOT has_list"))
 
-    run = AnnotationRun(tables, outputs, edges)
+    run = AnnotationRun(tables, outputs, edges, names)
     return run_together(spark, run.complete, report_missing_lists)[0]
 
 
 class AnnotationRun:
     """Brings the outputs of an annotation up to date with its inputs.
 
-    The tracks are read once. Each output counts them as the last step before it is written, so
-    the wide counts never pass through a shuffle::
+    Overlaps are counted once and travel in their sparse form. Only the last step before each write
+    spells out a count for every track::
 
-        variants -----------------------------+-> annotated BED per block
-           |                                  +-> combined BED
-           +-> elements and keyed lookups ----+-> Parquet per block -> collated table
-                                              |
-        tracks, packed by region -------------+
+        variants --+-> overlaps --+-> annotated BED per block
+                   |              +-> combined BED
+        tracks ----+              +-> elements and lookups -> Parquet per block -> collated table
     """
 
-    def __init__(self, tables: Tables, outputs: Outputs, edges: EdgePolicy = "strict"):
+    def __init__(
+        self,
+        tables: Tables,
+        outputs: Outputs,
+        edges: EdgePolicy = "strict",
+        names: Naming = "plain",
+    ):
         self._spark = tables.spark
         self._tables = tables
         self._outputs = outputs
-        self._edges = edges
-        self._beds = outputs.text_per_block("annotated_bed")
-        self._combined = outputs.text("combined_bed", "gzip")
-        self._blocks = outputs.partitioned("blocks")
+        self._edges, self._names = edges, names
 
         # Opening every input here stops a run with a missing table or column before any write.
         self._tracks, lists, counted_from, enriched_from = run_together(
             self._spark,
             lambda: counted_tracks(tables.cell_types),
-            lambda: list_checksums(tables["block_variants"], tables.blocks),
+            lambda: list_checksums(usable_variants(tables["block_variants"]), tables.blocks),
             lambda: tables.fingerprint(*_COUNTED_FROM),
             lambda: tables.fingerprint(*_ENRICHED_FROM),
         )
-        self._bed_stamps = stamped_with(lists, self._tracks, counted_from)
-        self._combined_stamp = digest(self._tracks, self._bed_stamps)
-        self._block_stamps = stamped_with(self._bed_stamps, enriched_from, edges)
+        if names == "source":
+            populations = population_columns(tables["allele_frequencies"])
+            layout.require_unique_source_names(self._tracks, populations)
+        bed_stamps = stamped_with(lists, self._tracks, counted_from)
+        block_stamps = stamped_with(bed_stamps, enriched_from, edges, names)
+        self._counts_stamp = digest(self._tracks, bed_stamps)
+        self._stamps = {
+            "block_bed": bed_stamps,
+            "block_parquet": block_stamps,
+            "keyed_evidence": {"": tables.fingerprint(*EVIDENCE_TABLES)},
+            "keyed_scores": {"": tables.fingerprint("missense_scores")},
+            "combined_bed": {"": self._counts_stamp},
+            "collated": {"": digest(self._tracks, enriched_from, names, block_stamps)},
+        }
+        self._stores = self._open_stores()
+        self._versions = {kind: store.versions() for kind, store in self._stores.items()}
+        self._found = {
+            kind: {key: self._stores[kind].condition(stamp, key) for key, stamp in stamps.items()}
+            for kind, stamps in self._stamps.items()
+        }
 
     def complete(self) -> DataFrame:
         """Write whatever is not current, and return the collated rows with ``cell_counts``."""
-        bed_work = self._beds.outdated(self._bed_stamps)
-        block_work = self._blocks.outdated(self._block_stamps)
-        write_beds = bed_work or not self._beds.exists
-        write_blocks = block_work or not self._blocks.exists
-        combine = not self._combined.is_current(self._combined_stamp)
         with concurrent_steps(self._spark) as start:
             evidence = start(stored_keyed_evidence, self._tables, self._outputs)
             scores = start(stored_keyed_scores, self._tables, self._outputs)
             start(self._set_aside)
-            if write_beds or write_blocks or combine:
-                blocks = self._tables.blocks if combine else {*bed_work, *block_work}
-                coverage = self._read_tracks(blocks)
-            if write_beds:
-                start(self._write_beds, bed_work, coverage)
-            if combine:
-                start(self._write_combined_bed, coverage)
-            if write_blocks:
-                self._write_blocks(block_work, coverage, evidence.result(), scores.result())
+            if any(map(self._is_due, ("block_bed", "block_parquet", "combined_bed"))):
+                counted, tiling = self._count()
+            if self._is_due("block_bed"):
+                start(self._write_beds, counted, tiling)
+            if self._is_due("combined_bed"):
+                lines = text.CombinedBed(counted, tiling).of_overlaps(self._tracks)
+                start(self._stores["combined_bed"].write, lines, self._counts_stamp)
+            if self._is_due("block_parquet"):
+                self._write_blocks(counted, tiling, evidence.result(), scores.result())
             collated = self._collate()
-        rows = layout.with_counts_array(collated, BED_FIELDS[-1], len(self._tracks))
-        return layout.with_cell_counts(rows, self._tables.cell_types)
+        last_of_variant = collated.columns[len(BED_FIELDS) - 1]
+        rows = layout.with_counts_array(collated, last_of_variant, len(self._tracks))
+        return layout.with_cell_counts(layout.with_plain_names(rows), self._tables.cell_types)
+
+    def report(self) -> DataFrame:
+        """``(output_kind, block_id, found_as, redone)``; a whole output has the block id '*'."""
+        versions = {kind: store.versions() for kind, store in self._open_stores().items()}
+        rows = (
+            (kind, key or "*", found, versions[kind].get(key) != self._versions[kind].get(key))
+            for kind, conditions in self._found.items()
+            for key, found in conditions.items()
+        )
+        schema = "output_kind string, block_id string, found_as string, redone boolean"
+        return small_table(self._spark, rows, schema)
+
+    def stored_rows(self) -> DataFrame:
+        """``(output_kind, block_id, rows)``: the data rows that each output's files now hold."""
+
+        def counted(kind: str, store: PartitionedStore | TableStore) -> DataFrame:
+            block = F.col("block_id") if isinstance(store, PartitionedStore) else F.lit("*")
+            rows = F.count("*") - int(kind.endswith("_bed"))
+            groups = store.read().groupBy(F.lit(kind).alias("output_kind"), block.alias("block_id"))
+            return groups.agg(rows.alias("rows"))
+
+        return reduce(DataFrame.union, starmap(counted, self._open_stores().items()))
+
+    def _open_stores(self) -> dict[str, PartitionedStore | TableStore]:
+        return {
+            "block_bed": self._outputs.text_per_block("annotated_bed"),
+            "block_parquet": self._outputs.partitioned("blocks"),
+            "keyed_evidence": self._outputs.table("keyed_evidence"),
+            "keyed_scores": self._outputs.table("keyed_scores"),
+            "combined_bed": self._outputs.text("combined_bed", "gzip"),
+            "collated": self._outputs.collated(),
+        }
+
+    def _work(self, kind: str) -> dict[str, str]:
+        """The stamps of those parts of an output that are not current."""
+        return {k: s for k, s in self._stamps[kind].items() if self._found[kind][k] != "current"}
+
+    def _delisted(self, kind: str) -> set[str]:
+        """The stored blocks that the manifest no longer has."""
+        return self._versions[kind].keys() - self._stamps[kind].keys()
+
+    def _is_due(self, kind: str) -> bool:
+        return bool(self._work(kind) or self._delisted(kind)) or not self._stores[kind].exists
+
+    def _known_count_type(self) -> str | None:
+        """The type of the stored counts, if it was chosen for the present lists and tracks."""
+        chosen = self._stores["block_parquet"].stamp or {}
+        return chosen["type"] if chosen.get("counts") == self._counts_stamp else None
 
     def _set_aside(self) -> None:
         self._outputs.quarantine("variants").refresh(
@@ -198,25 +281,30 @@ class AnnotationRun:
             lambda: set_aside_variants(self._tables["block_variants"]),
         )
 
-    def _read_tracks(self, blocks: Collection[str]) -> Coverage:
+    def _count(self) -> tuple[DataFrame, Tiling]:
+        """The overlaps of all blocks, or of those with work if nothing else needs the rest."""
+        blocks, intervals = self._tables.blocks, self._tables["track_intervals"]
+        if self._known_count_type() and not self._is_due("combined_bed"):
+            blocks = {*self._work("block_bed"), *self._work("block_parquet")}
+            intervals = within_reach(intervals, listed_variants(self._tables, blocks))
         variants = listed_variants(self._tables, blocks)
-        intervals = self._tables["track_intervals"]
-        if len(blocks) < len(self._tables.blocks):
-            intervals = within_reach(intervals, variants)
-        return Coverage.of_tracks(intervals, self._tracks).prepared_for(variants)
-
-    def _write_beds(self, work: Mapping[str, str], coverage: Coverage) -> None:
-        texts = text.BlockTexts(listed_variants(self._tables, work), work)
-        self._beds.replace(texts.annotated_beds(coverage), work)
+        tiling = text.block_tiling(variants, blocks)
+        coverage = Coverage.of_tracks(intervals, self._tracks)
+        return stored_overlaps(variants, coverage, tiling), tiling
 
-    def _write_combined_bed(self, coverage: Coverage) -> None:
-        lines = text.combined_bed(listed_variants(self._tables), coverage)
-        self._combined.write(lines, self._combined_stamp)
+    def _write_beds(self, counted: DataFrame, tiling: Tiling) -> None:
+        work = self._work("block_bed")
+        lines = text.BlockTexts(in_blocks(counted, work), work, tiling).annotated_beds(self._tracks)
+        self._stores["block_bed"].replace(lines, work, dropping=self._delisted("block_bed"))
 
     def _write_blocks(
-        self, work: Mapping[str, str], coverage: Coverage, evidence: DataFrame, scores: DataFrame
+        self, counted: DataFrame, tiling: Tiling, evidence: DataFrame, scores: DataFrame
     ) -> None:
-        variants = listed_variants(self._tables, work)
+        store, work = self._stores["block_parquet"], self._work("block_parquet")
+        count_type = self._known_count_type() or layout.count_type(counted)
+        if (store.stamp or {}).get("type") != count_type:
+            # Blocks share one width, or a plain read of them all would let large counts wrap.
+            work = self._stamps["block_parquet"]
         sources = Sources(
             manifest=self._tables["ld_blocks"],
             frequencies=self._tables["allele_frequencies"],
@@ -224,21 +312,17 @@ class AnnotationRun:
             keyed_scores=scores,
             elements=self._tables["regulatory_elements"],
         )
-
-        def annotated() -> DataFrame:
-            enriched, tiling = enrich(variants, sources, self._edges)
-            return as_intervals(tiling.in_order(coverage.measure(enriched, COUNTS, tiling)))
-
-        rows, deepest = run_together(
-            self._spark, annotated, partial(coverage.deepest, variants, layout.BYTE_LIMIT)
-        )
-        data_type = layout.count_type(deepest)
-        wide = layout.with_track_columns(rows, BED_FIELDS[-1], self._tracks, data_type)
-        self._blocks.replace(wide, work)
+        enriched, tiling = enrich(in_blocks(counted, work), sources, self._edges, tiling)
+        rows = as_intervals(tiling.in_order(tiling.distribute(enriched)))
+        if self._names == "source":
+            rows = layout.with_source_names(rows)
+        rows = layout.with_dense_counts(rows, self._tracks)
+        last_of_variant = rows.drop("block_id").columns[len(BED_FIELDS) - 1]
+        wide = layout.with_track_columns(rows, last_of_variant, self._tracks, count_type)
+        chosen = {"counts": self._counts_stamp, "type": count_type}
+        store.replace(wide, work, chosen, dropping=self._delisted("block_parquet"))
 
     def _collate(self) -> DataFrame:
-        collated = self._outputs.collated().refresh(
-            digest(self._tracks, self._block_stamps),
-            lambda: self._blocks.read(self._tables.blocks).drop("block_id"),
-        )
+        blocks, stamp = self._stores["block_parquet"], self._stamps["collated"][""]
+        collated = self._stores["collated"].refresh(stamp, lambda: blocks.read().drop("block_id"))
         return collated.read()

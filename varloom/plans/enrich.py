@@ -5,18 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from varloom.errors import InputError
 from varloom.operators.elements import EdgePolicy
 from varloom.operators.enrichment import Sources, enrich
 from varloom.operators.lookups import evidence_versions, key_scores
+from varloom.operators.names import distinct_names
 from varloom.operators.variants import as_intervals, in_blocks
 from varloom.plans.overlaps import listed_variants
 from varloom.session import materialize
 from varloom.sinks.layout import count_type, with_track_columns
 from varloom.sinks.outputs import Outputs
 from varloom.sources.annotated_bed import AnnotatedBeds
+from varloom.sources.lookup_files import read_frequency_files
 from varloom.sources.tables import Tables
 
 
@@ -26,12 +27,18 @@ def enrich_blocks(
     output: str | None = None,
     blocks: Iterable[str] | None = None,
     edges: EdgePolicy = "strict",
+    frequency_prefix: str | None = None,
 ) -> DataFrame:
     """Enrich the manifest's blocks, or only ``blocks``, and store each sorted by start.
 
     A block's rows are the same whichever other blocks run with it, and those are left alone.
+    With ``frequency_prefix``, frequencies come from a file per chromosome and not from the table.
     """
     tables = Tables(spark, tables_dir)
+    if frequency_prefix:
+        chroms = distinct_names(tables["ld_blocks"], "chrom")
+        frequencies = read_frequency_files(spark, frequency_prefix, chroms)
+        tables = Tables(spark, tables_dir, allele_frequencies=frequencies)
     chosen = _chosen_blocks(tables, blocks)
     rows = _enriched_in_order(listed_variants(tables, chosen), tables, edges)
     return _store(rows, chosen, Outputs(spark, output))
@@ -52,12 +59,10 @@ def enrich_annotated_beds(
     tables = Tables(spark, tables_dir)
     annotated = AnnotatedBeds(spark, beds, pattern)
     chosen = sorted(annotated.blocks & set(tables.blocks))
-    variants = annotated.variants().drop("start_pos").withColumnRenamed("end_pos", "pos")
+    variants = annotated.with_overlaps().drop("start_pos").withColumnRenamed("end_pos", "pos")
     variants = materialize(in_blocks(variants, chosen), "variants")
-    three_digits = annotated.with_counts(variants.where(F.col("count_text").rlike("[0-9]{3}")))
-    greatest = three_digits.agg(F.max(F.array_max("counts"))).first()[0]
     rows = annotated.with_counts(_enriched_in_order(variants, tables, edges))
-    wide = with_track_columns(rows, "alt_allele", annotated.tracks, count_type(greatest or 0))
+    wide = with_track_columns(rows, "alt_allele", annotated.tracks, count_type(variants))
     return _store(wide, chosen, Outputs(spark, output))
 
 

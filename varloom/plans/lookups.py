@@ -10,10 +10,12 @@ from varloom.operators import lookups
 from varloom.sinks.outputs import Outputs
 from varloom.sources.tables import Tables
 
+EVIDENCE_TABLES = ("regulatory_evidence", "rsid_crosswalk")
+
 
 def stored_keyed_evidence(tables: Tables, outputs: Outputs) -> DataFrame:
     """Evidence keyed by variant id, rebuilt only when evidence or crosswalk has changed."""
-    stamp = tables.fingerprint("regulatory_evidence", "rsid_crosswalk")
+    stamp = tables.fingerprint(*EVIDENCE_TABLES)
     build = partial(lookups.key_evidence, tables["regulatory_evidence"], tables["rsid_crosswalk"])
     return outputs.table("keyed_evidence").refresh(stamp, build).read()
 

@@ -7,14 +7,16 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.functions.depths import COUNTS
+from varloom.functions.depths import OVERLAPS
 from varloom.functions.values import null_free
+from varloom.operators.coverage import Coverage
 from varloom.operators.names import counted_tracks
+from varloom.operators.tiling import Tiling
 from varloom.operators.variants import as_intervals, in_blocks, usable_variants
 from varloom.schema import LIST_FIELDS
-from varloom.session import concurrent_steps
+from varloom.session import concurrent_steps, materialize
 from varloom.sinks import text
-from varloom.sinks.layout import with_cell_counts
+from varloom.sinks.layout import with_cell_counts, with_dense_counts
 from varloom.sinks.outputs import Outputs
 from varloom.sources.annotated_bed import AnnotatedBeds
 from varloom.sources.lines import read_gzipped_parts
@@ -38,6 +40,13 @@ def set_aside_variants(variants: DataFrame) -> DataFrame:
     return rows.where(null_free("reason"))
 
 
+def stored_overlaps(
+    variants: DataFrame, coverage: Coverage, tiling: Tiling | None = None
+) -> DataFrame:
+    """The variants with their ``overlaps``, counted once for all the outputs that need them."""
+    return materialize(coverage.measure(variants, OVERLAPS, tiling), "overlaps")
+
+
 def variants_to_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The listed variants as the one-base BED intervals that interval tools expect."""
     return as_intervals(listed_variants(Tables(spark, tables_dir)))
@@ -51,16 +60,17 @@ def count_track_overlaps(
     Writes two BEDs per block: the gzipped variants alone, and the variants with their counts.
     """
     tables, outputs = Tables(spark, tables_dir), Outputs(spark, output)
+    blocks, tracks = tables.blocks, counted_tracks(tables.cell_types)
     variants = listed_variants(tables)
     with concurrent_steps(spark) as start:
         start(outputs.quarantine("variants").write, set_aside_variants(tables["block_variants"]))
-        packing = start(tables.coverage(counted_tracks(tables.cell_types)).prepared_for, variants)
-        texts = text.BlockTexts(variants, tables.blocks)
-        start(outputs.text_per_block("variant_bed", "gzip").write, texts.variant_beds())
-        coverage = packing.result()
-        start(outputs.text_per_block("annotated_bed").write, texts.annotated_beds(coverage))
-        counted = as_intervals(coverage.measure(variants, COUNTS))
-    return with_cell_counts(counted, tables.cell_types)
+        tiling = text.block_tiling(variants, blocks)
+        plain = text.BlockTexts(variants, blocks, tiling).variant_beds()
+        start(outputs.text_per_block("variant_bed", "gzip").write, plain)
+        counted = stored_overlaps(variants, tables.coverage(tracks), tiling)
+        annotated = text.BlockTexts(counted, blocks, tiling).annotated_beds(tracks)
+        outputs.text_per_block("annotated_bed").write(annotated)
+    return with_cell_counts(with_dense_counts(as_intervals(counted), tracks), tables.cell_types)
 
 
 def export_combined_bed(
@@ -73,7 +83,7 @@ def export_combined_bed(
     tables = Tables(spark, tables_dir)
     coverage = tables.coverage(counted_tracks(tables.cell_types))
     store = Outputs(spark, output).text("combined_bed", "gzip")
-    store.write(text.combined_bed(listed_variants(tables), coverage))
+    store.write(text.CombinedBed(listed_variants(tables)).counting(coverage))
     lines = read_gzipped_parts(spark, store.folder).where("line_no > 1")
     return lines.selectExpr("line_no - 1 AS line_no", "line_text AS bed_line")
 

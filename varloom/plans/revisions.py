@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.functions.values import null_free
-from varloom.operators.variants import in_blocks, newest_revisions, revision_table, usable_variants
+from varloom.operators.joins import join_listing
+from varloom.operators.names import small_table
+from varloom.operators.variants import in_blocks, newest_revisions, usable_variants
 from varloom.plans.overlaps import listed_variants
 from varloom.plans.recovery import with_overlap_totals
 from varloom.plans.stamps import list_checksums
@@ -20,10 +22,10 @@ from varloom.sources.tables import Tables
 def diff_revised_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The variants that each block's newest revision adds to its original list or removes."""
     tables = Tables(spark, tables_dir)
-    newest = revision_table(spark, newest_revisions(tables["list_revisions"]))
+    newest = newest_revisions(tables["list_revisions"])
     columns = ["block_id", *LIST_FIELDS, "revision_id"]
-    original = tables["block_variants"].join(newest, "block_id")
-    revised = tables["list_revisions"].join(newest, ["block_id", "revision_id"])
+    original = join_listing(tables["block_variants"], newest, ["block_id"], "inner")
+    revised = join_listing(tables["list_revisions"], newest, ["block_id", "revision_id"], "inner")
     return (
         original.select(*columns, F.lit(False).alias("revised"))
         .union(revised.select(*columns, F.lit(True)))
@@ -67,10 +69,11 @@ def apply_revisions(store: PartitionedStore, tables: Tables, revisions: DataFram
     stored = store.stamps()
     newest = {
         block: revision
-        for block, revision in newest_revisions(in_blocks(revisions, tables.blocks)).items()
+        for block, revision in newest_revisions(in_blocks(revisions, tables.blocks)).collect()
         if not stored.get(block) or stored[block]["revision_id"] <= revision
     }
-    chosen = revision_table(tables.spark, newest)
+    chosen = small_table(tables.spark, newest.items(), "block_id string, revision_id bigint")
+    chosen = F.broadcast(chosen)
     lists = usable_variants(revisions.join(chosen, ["block_id", "revision_id"])).distinct()
     lists = materialize(lists, "revised-lists")
     work = store.outdated(

@@ -7,7 +7,6 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import lru_cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,7 +25,7 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Settings that jobs fill in where their session has no value of its own. No result depends on them.
+# Settings that a built session gets where it has no value of its own. No result depends on them.
 TUNING = {
     # Sorted genomic Parquet unpacks to thirty times its size, so file sizes understate the work,
     # and broadcasts are better decided by the sizes that adaptive execution measures.
@@ -62,7 +61,6 @@ def build_session(
     return tuned((builder.master(master) if master else builder).getOrCreate())
 
 
-@lru_cache(maxsize=8)
 def tuned(spark: SparkSession) -> SparkSession:
     """The session itself, after it has been given those of ``TUNING`` that it leaves unset."""
     for name in TUNING.keys() - spark.conf.getAll.keys():

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varloom.errors import InputError
+from varloom.functions.depths import dense_counts
 from varloom.functions.values import quoted
 from varloom.operators.names import track_columns
 from varloom.schema import (
+    BED_FIELDS,
     CONSERVATION_TRACKS,
     ELEMENT_LABELS,
     EVIDENCE_FLAGS,
@@ -20,30 +25,53 @@ from varloom.schema import (
 BYTE_LIMIT = 127
 SHORT_LIMIT = 32_767
 
+# "plain" column names need no quoting in SQL; "source" names are those that the inputs use.
+Naming = Literal["plain", "source"]
+SOURCE_NAMES = (
+    {"start_pos": "start", "end_pos": "end", "ref_allele": "ref", "alt_allele": "alt"}
+    | dict(zip(EVIDENCE_FLAGS, EVIDENCE_KINDS))
+    | dict(zip(LABEL_FLAGS, ELEMENT_LABELS))
+)
+
 
 def gathered_by(rows: DataFrame, key: str = "block_id") -> DataFrame:
     """Bring each key's rows together, so that it gets few files; large keys are still split."""
     return rows.hint("rebalance", key)
 
 
-def count_type(greatest: int) -> str:
-    """The narrowest integer type that holds every count."""
+def count_type(counted: DataFrame) -> str:
+    """The narrowest integer type that holds every count among the rows' ``overlaps``."""
+    greatest = counted.agg(F.max(F.array_max("overlaps.depth"))).first()[0] or 0
     if greatest <= BYTE_LIMIT:
         return "tinyint"
     return "smallint" if greatest <= SHORT_LIMIT else "int"
 
 
+def with_dense_counts(rows: DataFrame, tracks: Sequence[str]) -> DataFrame:
+    """Replace ``overlaps`` by ``counts``, an array with a place for every track."""
+    return rows.select("*", dense_counts(len(tracks))).drop("overlaps")
+
+
 def with_track_columns(
     rows: DataFrame, after: str, tracks: Sequence[str], data_type: str
 ) -> DataFrame:
-    """Replace the ``counts`` array by one column per track, behind the column ``after``."""
+    """Replace the ``counts`` array by one column per track, behind the column ``after``.
+
+    A column that cannot have its track's name keeps that name in its metadata.
+    """
     others = [name for name in rows.columns if name != "counts"]
-    place = others.index(after) + 1
+    place, columns = others.index(after) + 1, track_columns(tracks, others)
     counts = [
         f"CAST(counts[{slot}] AS {data_type}) AS {quoted(column)}"
-        for slot, column in enumerate(track_columns(tracks, others))
+        for slot, column in enumerate(columns)
     ]
-    return rows.selectExpr(*map(quoted, others[:place]), *counts, *map(quoted, others[place:]))
+    wide = rows.selectExpr(*map(quoted, others[:place]), *counts, *map(quoted, others[place:]))
+    renamed = {
+        column: F.col(quoted(column)).alias(column, metadata={"track": track})
+        for track, column in zip(tracks, columns)
+        if column != track
+    }
+    return wide.select([renamed.get(n, quoted(n)) for n in wide.columns]) if renamed else wide
 
 
 def with_cell_counts(rows: DataFrame, cell_types: Sequence[str]) -> DataFrame:
@@ -72,10 +100,19 @@ def with_counts_array(rows: DataFrame, after: str, tracks: int) -> DataFrame:
     return rows.selectExpr(*columns[:first], counts, *columns[first + tracks :])
 
 
-def with_conventional_names(annotated: DataFrame) -> DataFrame:
+def with_source_names(annotated: DataFrame) -> DataFrame:
     """Name columns as BED files and the sources do, such as ``start``, ``ChIP`` and ``CA-CTCF``."""
-    return annotated.withColumnsRenamed(
-        {"start_pos": "start", "end_pos": "end", "ref_allele": "ref", "alt_allele": "alt"}
-        | dict(zip(EVIDENCE_FLAGS, EVIDENCE_KINDS))
-        | dict(zip(LABEL_FLAGS, ELEMENT_LABELS))
-    )
+    return annotated.withColumnsRenamed(SOURCE_NAMES)
+
+
+def with_plain_names(annotated: DataFrame) -> DataFrame:
+    """Undo ``with_source_names``."""
+    return annotated.withColumnsRenamed({own: plain for plain, own in SOURCE_NAMES.items()})
+
+
+def require_unique_source_names(tracks: Sequence[str], populations: Sequence[str]) -> None:
+    """Stop if a track could not keep its own name, since Spark ignores the case of names."""
+    plain = [*BED_FIELDS, *populations, *EVIDENCE_FLAGS, "am_pathogenicity", *LABEL_FLAGS]
+    uses = Counter(name.lower() for name in (*tracks, *map(SOURCE_NAMES.get, plain, plain)))
+    if clashes := [track for track in tracks if uses[track.lower()] > 1]:
+        raise InputError(f"these tracks have the name of another column: {', '.join(clashes)}")

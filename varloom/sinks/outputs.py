@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from varloom.session import new_folder, tuned
-from varloom.sinks.stores import PartitionedStore, TableStore
+from varloom.session import new_folder
+from varloom.sinks.stores import BatchLog, PartitionedStore, TableStore
 
 COLLATED_ROW_GROUP_ROWS = 100_000
 
@@ -17,7 +17,7 @@ class Outputs:
     """Opens stores below ``folder``, or below a new folder in the shared one if that is None."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark = tuned(spark)
+        self.spark = spark
         self.folder = str(folder or new_folder(spark, "output")).rstrip("/")
 
     def table(self, name: str) -> TableStore:
@@ -26,6 +26,9 @@ class Outputs:
     def partitioned(self, name: str, key: str = "block_id") -> PartitionedStore:
         return PartitionedStore(self.spark, f"{self.folder}/{name}", key)
 
+    def log(self, name: str, schema: str, sharded: bool = False) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/{name}", schema, sharded)
+
     def quarantine(self, name: str) -> TableStore:
         """Where the rows or lines of an input that could not be used are kept, with a reason."""
         return self.table(f"quarantine/{name}")

@@ -1,9 +1,12 @@
 """Output folders that can be rewritten, in whole or block by block, and survive a stop.
 
-Every write is a plain Spark write to a new ``store_version=N`` folder, followed by a small record
-in ``_complete/`` that says which folders are now current. A write without a record is ignored, so
-readers never see half a result. Nothing is overwritten or deleted; ``superseded`` lists what can
-be cleared away. A store takes one writer at a time.
+A store's folder holds its current files and nothing else, so any reader can open it. All else lies
+beside it, in ``_history/<name>/``. Write number N goes to ``N/written`` there, and counts once the
+record ``N.json`` exists. Only then do its files take their place, and those that they replace move
+to ``N/replaced``. If a stop interrupts that exchange, the next job on the store finishes it.
+
+Nothing is overwritten or deleted; ``superseded`` lists what can be cleared away. A store takes one
+writer at a time.
 
 A *stamp* is any JSON value that says what a result was made from. Jobs compare stamps to decide
 what a rerun must redo.
@@ -13,10 +16,11 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import reduce
-from typing import Any, NamedTuple
+from typing import Any, Literal, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +33,14 @@ from varloom.functions.values import quoted
 
 _log = logging.getLogger(__name__)
 
-_VERSION = "store_version="
-
 # Spark's folder name for a partition whose value is empty.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+Condition = Literal["missing", "outdated", "damaged", "current"]
+
 
 class Part(NamedTuple):
-    """One current result: where it lies below its version, and what it was made from."""
+    """One current result: the write that made it, its folder if it has rows, and its origin."""
 
     version: str
     name: str | None
@@ -44,70 +48,123 @@ class Part(NamedTuple):
     stamp: Any
 
 
-class _Store:
-    def __init__(self, spark: SparkSession, root: str, format: str = "parquet", **options: Any):
+class _Folder:
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        parent, slash, name = self.root.rpartition("/")
+        self.history = f"{parent}{slash}_history/{name}"
+        self._files = Files(spark)
+
+    def _nothing(self, schema: StructType | str) -> DataFrame:
+        return self.spark.createDataFrame([], schema).limit(0)
+
+
+class _Store(_Folder):
+    def __init__(self, spark: SparkSession, root: str, format: str = "parquet", **options: Any):
+        super().__init__(spark, root)
         self._format = format
         self._options = options
-        self._files = Files(spark)
         self._parts: dict[str, Part] = {}
         self._schemas: dict[str, str] = {}
+        self._exchanges: dict[str, bool] = {}
         self.stamp: Any = None
-        self._load()
+        if records := [name for name in self._files.names(self.history) if name.endswith(".json")]:
+            self._adopt(json.loads(self._files.read_text(f"{self.history}/{records[-1]}")))
 
     @property
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self._schemas)
 
+    def versions(self) -> dict[str, str]:
+        """Which write made each current partition, or under the empty key the whole table."""
+        return {key: part.version for key, part in self._parts.items()}
+
+    def condition(self, stamp: Any, key: str = "") -> Condition:
+        """How the table, or its partition ``key``, compares with one made from ``stamp``."""
+        self.settle()
+        part = self._parts.get(key)
+        if part is None:
+            return "missing"
+        if part.stamp != stamp:
+            return "outdated"
+        intact = part.name is None or self._files.total_bytes(self._folder(part)) == part.size
+        return "current" if intact else "damaged"
+
     def next_folder(self) -> str:
-        """Where the next write will go."""
-        numbers = [int(name.removeprefix(_VERSION)) for name in self._versions()]
-        return f"{self.root}/{_VERSION}{max(numbers, default=0) + 1:08d}"
+        """Where the next write will go before it takes its place."""
+        return f"{self.history}/{self._next_version()}/written"
 
     def superseded(self) -> list[str]:
-        """Version folders that hold nothing current: replaced results and abandoned writes."""
-        return [f"{self.root}/{name}" for name in self._versions() if name not in self._schemas]
-
-    def _versions(self) -> list[str]:
-        names = {*self._files.names(self.root), *self._schemas}
-        return sorted(name for name in names if name.startswith(_VERSION))
-
-    def _load(self) -> None:
-        names = self._files.names(f"{self.root}/_complete")
-        records = [name for name in names if name.endswith(".json")]
-        if records:
-            record = json.loads(self._files.read_text(f"{self.root}/_complete/{records[-1]}"))
-            self._parts = {key: Part(**part) for key, part in record["parts"].items()}
-            self._schemas, self.stamp = record["schemas"], record["stamp"]
-
-    def _save(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = self.next_folder()
+        """Folders that hold nothing current: replaced results and abandoned writes."""
+        self.settle()
+        names = self._files.names(self.history)
+        folders = (
+            f"{self.history}/{name}/{'replaced' if f'{name}.json' in names else 'written'}"
+            for name in names
+            if name.isdigit()
+        )
+        return [folder for folder in folders if self._files.exists(folder)]
+
+    def settle(self) -> None:
+        """Put the last recorded write in its place, as far as that has not been done."""
+        if not self._exchanges:
+            return
+        files, version = self._files, f"{self.history}/{max(self._schemas)}"
+        if not files.exists(f"{version}.settled"):
+            for name, arrives in self._exchanges.items():
+                written, current, replaced = (
+                    f"{folder}/{name}".rstrip("/")
+                    for folder in (f"{version}/written", self.root, f"{version}/replaced")
+                )
+                if arrives and not files.exists(written):
+                    continue
+                if files.exists(current):
+                    files.move(current, replaced)
+                if arrives:
+                    files.move(written, current)
+            files.publish_text(f"{version}.settled", "")
+        self._exchanges = {}
+
+    def _next_version(self) -> str:
+        numbers = (name.partition(".")[0] for name in self._files.names(self.history))
+        return f"{max((int(n) for n in numbers if n.isdigit()), default=0) + 1:08d}"
+
+    def _adopt(self, record: dict[str, Any]) -> None:
+        self._parts = {key: Part(*part) for key, part in record["parts"].items()}
+        self._schemas, self._exchanges = record["schemas"], record["exchanges"]
+        self.stamp = record["stamp"]
+
+    def _save(self, rows: DataFrame, *partition_by: str) -> tuple[str, str]:
+        """Write rows out of readers' sight, and return that write's version and folder."""
+        self.settle()
+        if not self.exists and self._files.names(self.root):
+            raise InputError(f"{self.root} holds files that no job of this library wrote")
+        version, folder = self._next_version(), self.next_folder()
         writer = rows.write.format(self._format).options(**self._options)
         writer.partitionBy(*partition_by).save(folder)
-        return folder.rpartition("/")[2]
+        return version, folder
 
     def _record(self, version: str, schema: StructType, parts: dict[str, Part], stamp: Any) -> None:
         in_use = {part.version for part in parts.values()}
         schemas = {name: text for name, text in self._schemas.items() if name in in_use}
-        record = {
-            "stamp": stamp,
-            "parts": {key: part._asdict() for key, part in parts.items()},
-            "schemas": {**schemas, version: schema.json()},
-        }
-        self._files.publish_text(f"{self.root}/_complete/{version}.json", json.dumps(record))
-        self._parts, self._schemas, self.stamp = parts, record["schemas"], stamp
-        _log.info("completed %s/%s", self.root, version)
+        # Each exchange names a folder, and says whether a new one takes its place.
+        exchanges = {"": bool(schema.names)}
+        if schemas:
+            leaving = (old.name for key, old in self._parts.items() if parts.get(key) != old)
+            arriving = (new.name for new in parts.values() if new.version == version)
+            exchanges = dict.fromkeys(leaving, False) | dict.fromkeys(arriving, True)
+            exchanges.pop(None, None)
+        schemas[version] = schema.json()
+        record = {"stamp": stamp, "parts": parts, "schemas": schemas, "exchanges": exchanges}
+        self._files.publish_text(f"{self.history}/{version}.json", json.dumps(record))
+        self._adopt(record)
+        self.settle()
+        _log.info("completed %s", self.root)
 
     def _folder(self, part: Part) -> str:
-        return f"{self.root}/{part.version}/{part.name}".rstrip("/")
-
-    def _holds(self, key: str, stamp: Any) -> bool:
-        part = self._parts.get(key)
-        if part is None or part.stamp != stamp:
-            return False
-        return part.name is None or self._files.total_bytes(self._folder(part)) == part.size
+        return f"{self.root}/{part.name}".rstrip("/")
 
     def _newest_schema(self) -> StructType:
         if not self.exists:
@@ -120,19 +177,19 @@ class TableStore(_Store):
 
     @property
     def folder(self) -> str:
-        """The current folder, which any reader of its format can open."""
+        """The store's folder, provided that it holds an output."""
         if not self._parts:
             raise InputError(f"there is no current output in {self.root}")
-        return self._folder(self._parts[""])
+        return self.root
 
     def is_current(self, stamp: Any) -> bool:
         """Whether the output is complete, undamaged and made from ``stamp``."""
-        return self._holds("", stamp)
+        return self.condition(stamp) == "current"
 
     def write(self, rows: DataFrame, stamp: Any = None) -> TableStore:
-        version = self._save(rows)
-        size = self._files.total_bytes(f"{self.root}/{version}")
-        self._record(version, rows.schema, {"": Part(version, "", size, stamp)}, stamp)
+        version, folder = self._save(rows)
+        whole = Part(version, "", self._files.total_bytes(folder), stamp)
+        self._record(version, rows.schema, {"": whole}, stamp)
         return self
 
     def refresh(self, stamp: Any, build: Callable[[], DataFrame]) -> TableStore:
@@ -141,8 +198,9 @@ class TableStore(_Store):
 
     def withdraw(self) -> None:
         """Record that there is no current output any more. Its files become superseded."""
+        self.settle()
         if self._parts:
-            self._record(self.next_folder().rpartition("/")[2], StructType(), {}, None)
+            self._record(self._next_version(), StructType(), {}, None)
 
     def read(self) -> DataFrame:
         return self.spark.read.load(literal_path(self.folder), self._format, self._newest_schema())
@@ -161,12 +219,13 @@ class PartitionedStore(_Store):
 
     def outdated(self, stamps: Mapping[str, Any]) -> dict[str, Any]:
         """Those of ``stamps`` whose partition is missing, damaged or made from something else."""
-        due = {key: stamp for key, stamp in stamps.items() if not self._holds(key, stamp)}
+        self.settle()
+        due = {key: s for key, s in stamps.items() if self.condition(s, key) != "current"}
         _log.info("%d of %d partitions of %s are to be written", len(due), len(stamps), self.root)
         return due
 
     def folders(self, keys: Iterable[str] | None = None) -> dict[str, str]:
-        """The current folder of every partition, or of each of ``keys``, that has rows."""
+        """The folder of every partition, or of each of ``keys``, that has rows."""
         wanted = self._parts if keys is None else (key for key in keys if key in self._parts)
         return {key: self._folder(self._parts[key]) for key in wanted if self._parts[key].name}
 
@@ -175,10 +234,15 @@ class PartitionedStore(_Store):
         return self._replace(rows, {}, {}, None)
 
     def replace(
-        self, rows: DataFrame, stamps: Mapping[str, Any], stamp: Any = None
+        self,
+        rows: DataFrame,
+        stamps: Mapping[str, Any],
+        stamp: Any = None,
+        dropping: Collection[str] = (),
     ) -> PartitionedStore:
         """Replace the partitions that ``stamps`` names, even those that ``rows`` leaves empty."""
-        return self._replace(rows, self._parts, stamps, stamp)
+        kept = {key: part for key, part in self._parts.items() if key not in dropping}
+        return self._replace(rows, kept, stamps, stamp)
 
     def read(self, keys: Iterable[str] | None = None) -> DataFrame:
         """The current rows of all partitions, or of ``keys``, aligned by column name."""
@@ -186,7 +250,7 @@ class PartitionedStore(_Store):
         for key, folder in self.folders(keys).items():
             by_schema[self._schemas[self._parts[key].version]].append(folder)
         if not by_schema:
-            return self.spark.createDataFrame([], self._newest_schema()).limit(0)
+            return self._nothing(self._newest_schema())
         return reduce(
             lambda left, right: left.unionByName(right, allowMissingColumns=True),
             (self._scan(schema, folders) for schema, folders in by_schema.items()),
@@ -195,9 +259,9 @@ class PartitionedStore(_Store):
     def _replace(
         self, rows: DataFrame, kept: Mapping[str, Part], stamps: Mapping[str, Any], stamp: Any
     ) -> PartitionedStore:
-        version = self._save(rows, self.key)
+        version, folder = self._save(rows, self.key)
         parts = {**kept, **{key: Part(version, None, 0, stamps[key]) for key in stamps}}
-        for name, size in self._files.sizes(f"{self.root}/{version}").items():
+        for name, size in self._files.sizes(folder).items():
             if name.startswith(f"{self.key}="):
                 key = partition_value(name)
                 parts[key] = Part(version, name, size, stamps.get(key))
@@ -212,6 +276,36 @@ class PartitionedStore(_Store):
         return rows.selectExpr(*map(quoted, schema.names))
 
 
+class BatchLog(_Folder):
+    """A Parquet table that only grows, by a folder ``batch=N`` for each batch of a stream.
+
+    Adding a batch touches nothing that is stored, so it costs the same however many came before.
+    With ``sharded``, rows have an integer ``shard``, and each shard has its own batch folders.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, sharded: bool = False):
+        super().__init__(spark, root)
+        self._schema = StructType.fromDDL(schema)
+        self._shard = ["shard"] if sharded else []
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch. Folders that an earlier attempt at it completed are kept."""
+        draft = f"{self.history}/batch-{batch_id}-{uuid.uuid4().hex}"
+        rows.select(*self._schema.names, *self._shard).write.parquet(draft, partitionBy=self._shard)
+        shards = [name for name in self._files.names(draft) if name.startswith("shard=")]
+        for name in shards if self._shard else ["."]:
+            if not self._files.exists(final := f"{self.root}/{name}/batch={batch_id}"):
+                self._files.move(f"{draft}/{name}", final)
+
+    def read(self, shards: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all batches; with ``shards``, no other folders are even listed."""
+        folders = [self.root] if shards is None else [f"{self.root}/shard={n}" for n in shards]
+        folders = [literal_path(folder) for folder in folders if self._files.exists(folder)]
+        if not folders:
+            return self._nothing(self._schema)
+        return self.spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
+
+
 def partition_value(folder_name: str) -> str:
     """The value that Spark encoded in a ``column=value`` folder name."""
     value = folder_name.partition("=")[2]

@@ -1,14 +1,10 @@
-"""Text files, plain or gzipped, as a table of numbered lines.
-
-As everywhere in Spark, files whose names start with a dot or an underscore count as hidden.
-"""
+"""Text files, plain or gzipped, as a table of numbered lines."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
-from itertools import accumulate
-from urllib.parse import unquote
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,36 +14,58 @@ from pyspark.sql import functions as F
 from varloom.files import Files, literal_path
 from varloom.functions.batches import runs_of
 from varloom.operators.joins import join_listing
-from varloom.operators.names import collect_listing, small_table
+from varloom.operators.names import small_table
+from varloom.operators.running import running_sum, with_running
 from varloom.schema import TABLE_SCHEMAS
-from varloom.session import materialize
+from varloom.session import materialize, new_folder
 
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
+# What Spark, Hadoop and stores keep beside the data in a folder.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_history|\..*\.crc")
+
 
-def scan_text(spark: SparkSession, paths: list[str], pattern: str | None = None) -> DataFrame:
-    """``(uri, split, serial, line_text)`` for the files at or below ``paths``.
+def scan_text(spark: SparkSession, files: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """``(uri, split, serial, line_text)`` of the files, and each file's ``plain_path(uri)``.
 
-    Within a file, lines are in order of ``split`` and then ``serial``.
+    Within a file, lines are in order of ``split`` and then ``serial``. Spark passes over a file
+    whose name starts with a dot or an underscore, so such a file is read from a copy.
     """
-    paths = [literal_path(path) for path in paths]
-    text = spark.read.text(paths, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return text.select(
+    read_from = {file: file for file in files}
+    if hidden := [file for file in files if file.rpartition("/")[2].startswith(("_", "."))]:
+        system, folder = Files(spark), new_folder(spark, "scratch/hidden")
+        system.make_scratch_folder(folder)
+        for number, file in enumerate(hidden):
+            read_from[file] = system.qualified(f"{folder}/{number}{file.rpartition('/')[2]}")
+            system.copy(file, read_from[file])
+    lines = spark.read.text([literal_path(path) for path in read_from.values()]).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
+    return lines, {file: _without_scheme(path) for file, path in read_from.items()}
+
+
+def plain_path(uri: str) -> Column:
+    """An address without scheme or escapes. Unlike in a web form, a plus sign stands for itself."""
+    return F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME, ""), F.lit("+"), F.lit("%2B")))
 
 
 def files_below(spark: SparkSession, path: str) -> dict[str, str]:
     """Every file at or below ``path``, which must exist, with its path relative to it."""
     files = Files(spark)
     root = _without_scheme(files.qualified(files.require(path)))
-    found = (unquote(uri) for uri in scan_text(spark, [str(path)]).inputFiles())
+    found = files.walk([str(path)], _BOOKKEEPING.fullmatch)
     return {file: _without_scheme(file).removeprefix(root).lstrip("/") for file in found}
 
 
+def data_files(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Every file at or below one of ``paths``, which must exist."""
+    files = Files(spark)
+    return files.walk(list(map(files.require, paths)), _BOOKKEEPING.fullmatch)
+
+
 def read_lines(spark: SparkSession, names: Sequence[tuple[str, str]]) -> DataFrame:
     """``(file_path, line_no, line_text)`` for pairs of a file and its ``file_path``.
 
@@ -57,14 +75,15 @@ def read_lines(spark: SparkSession, names: Sequence[tuple[str, str]]) -> DataFra
     """
     if not names:
         return small_table(spark, [], TABLE_SCHEMAS["landed_lines"])
+    lines, read_from = scan_text(spark, sorted({file for file, _ in names}))
     # Serial numbers are only stable once written. This also unpacks gzip, which cannot be split.
-    lines = materialize(scan_text(spark, sorted({file for file, _ in names})), "lines")
+    lines = materialize(lines, "lines")
 
-    files = [(_without_scheme(file), name) for file, name in names]
+    files = [(read_from[file], name) for file, name in names]
     filled = (
         lines.groupBy("uri", "split")
         .agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))
-        .withColumn("file", _unescaped(F.regexp_replace("uri", _SCHEME, "")))
+        .withColumn("file", plain_path("uri"))
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("uri", "split"))
     shift = lines_so_far - F.col("lines") - F.col("first_serial") + 1
@@ -85,27 +104,26 @@ def read_lines(spark: SparkSession, names: Sequence[tuple[str, str]]) -> DataFra
 def read_gzipped_parts(spark: SparkSession, folder: str) -> DataFrame:
     """``(line_no, line_text)`` for one text that is stored as gzipped parts, in name order.
 
-    A task reads such a part from its first line to its last, so it only needs to know how many
-    lines the earlier parts hold.
+    A task reads such a part from its first line to its last, and numbers them as it goes. The lines
+    that the earlier parts hold are then added from a table with a row per part.
     """
-    lines = spark.read.text(literal_path(folder)).selectExpr("_metadata.file_name AS part", "value")
-    sizes = dict(sorted(collect_listing(lines.groupBy("part").count(), "parts")))
-    first_numbers = dict(zip(sizes, accumulate(sizes.values(), initial=1)))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_numbers = dict(first_numbers)
+        seen: Counter[str] = Counter()
         for part, run in runs_of("part", batches):
-            numbers = next_numbers[part] + np.arange(len(run))
-            next_numbers[part] += len(run)
-            yield pa.record_batch({"line_no": numbers, "line_text": run["value"]})
+            yield run.append_column("line_no", pa.array(seen[part] + 1 + np.arange(len(run))))
+            seen[part] += len(run)
 
-    return lines.mapInArrow(number, "line_no bigint, line_text string")
+    lines = spark.read.text(literal_path(folder)).select("_metadata.file_name", "value")
+    lines = lines.select(F.xxhash64("file_name").alias("part"), "*")
+    parts = lines.groupBy("file_name", "part").count()
+    # Names begin with the number of their task, so those with a common start are neighbours.
+    before = running_sum("count")
+    parts = with_running(parts, [], ["file_name"], F.left("file_name", F.lit(8)), before=before)
+    numbered = lines.drop("file_name").mapInArrow(number, "part long, value string, line_no long")
+    numbered = join_listing(numbered, parts.select("part", "before"), ["part"], "inner")
+    return numbered.selectExpr("before + line_no AS line_no", "value AS line_text")
 
 
 def _without_scheme(path: str) -> str:
     return re.sub(_SCHEME, "", path)
-
-
-def _unescaped(text: Column) -> Column:
-    """Undo percent-encoding. Unlike in a web form, a plus sign stands for itself."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

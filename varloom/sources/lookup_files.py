@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varloom.errors import InputError
 from varloom.files import Files, literal_path
-from varloom.operators.lookups import narrow_frequency, population_columns
+from varloom.operators.lookups import UNMEASURED_ON, narrow_frequency, population_columns
 from varloom.operators.names import distinct_names, small_table
 from varloom.schema import REQUIRED_COLUMNS, TABLE_SCHEMAS
+from varloom.session import run_together
 from varloom.sources.tables import read_parquet, require_columns
 
 
 def read_frequency_files(spark: SparkSession, prefix: str, chroms: Iterable[str]) -> DataFrame:
     """Read ``<prefix><chrom>.parquet`` for the given chromosomes, with all columns.
 
-    ``chrom`` tells which file a row came from. A chromosome without a file adds nothing.
+    ``chrom`` tells which file a row came from. A chromosome without a file adds nothing, but it is
+    an error if none has one. Files may differ in their columns, which are aligned by name; each
+    population column is marked with the chromosomes that lack it.
     """
     folder, _, stem = str(prefix).rpartition("/")
     folder = folder or "."
@@ -30,15 +34,23 @@ def read_frequency_files(spark: SparkSession, prefix: str, chroms: Iterable[str]
         for chrom, name in wanted.items()
         if name in present
     }
-    if not paths:
+    if not wanted:
         return small_table(spark, [], TABLE_SCHEMAS["allele_frequencies"])
+    if not paths:
+        raise InputError(f"no file is named like {folder}/{min(wanted.values())}")
+
+    def read(chrom: str) -> DataFrame:
+        rows = spark.read.parquet(paths[chrom], recursiveFileLookup=True)
+        rows = require_columns(rows, ["variant_id"], paths[chrom]).withColumn("chrom", F.lit(chrom))
+        return rows.withColumns({name: narrow_frequency(name) for name in population_columns(rows)})
 
-    merged = spark.read.parquet(*paths.values(), mergeSchema=True, recursiveFileLookup=True)
-    reader = spark.read.schema(require_columns(merged, ["variant_id"], prefix).schema)
-    return reduce(
-        DataFrame.union,
-        (reader.parquet(path).withColumn("chrom", F.lit(chrom)) for chrom, path in paths.items()),
-    )
+    tables = dict(zip(paths, run_together(spark, *(partial(read, chrom) for chrom in paths))))
+    united = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables.values())
+    held = {chrom: {name.lower() for name in table.columns} for chrom, table in tables.items()}
+    for name in population_columns(united):
+        if lacking := [chrom for chrom in held if name.lower() not in held[chrom]]:
+            united = united.withMetadata(name, {UNMEASURED_ON: lacking})
+    return united
 
 
 def load_population_frequencies(manifest: DataFrame, prefix: str) -> DataFrame:

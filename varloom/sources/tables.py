@@ -19,7 +19,6 @@ from varloom.functions.variants import block_id
 from varloom.operators.coverage import Coverage
 from varloom.operators.names import collect_listing, distinct_names
 from varloom.schema import CONSERVATION_TRACKS, REQUIRED_COLUMNS
-from varloom.session import tuned
 
 # Beyond this many files, Spark lists their folders instead of each being asked about.
 SINGLY_DESCRIBED_FILES = 200
@@ -32,7 +31,7 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **given: DataFrame):
-        self.spark = tuned(spark)
+        self.spark = spark
         self._folder = folder
         self._opened = {
             name: require_columns(table, REQUIRED_COLUMNS[name], name)

@@ -1,16 +1,14 @@
-"""Reading arriving files in batches, and applying each batch to a store exactly once."""
+"""Reading arriving files in batches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.functions.values import one_of
 from varloom.schema import TABLE_SCHEMAS
-from varloom.sinks.layout import gathered_by
-from varloom.sinks.stores import PartitionedStore, TableStore
+from varloom.sinks.stores import BatchLog, TableStore
 
 
 @dataclass(frozen=True)
@@ -35,35 +33,15 @@ class Arrivals:
     def feed(
         self,
         stream: DataFrame,
-        store: PartitionedStore | TableStore,
+        store: BatchLog | TableStore,
         apply: Callable[[DataFrame, int], None],
         output_mode: str = "append",
     ) -> None:
-        """Call ``apply`` for each batch that ``store`` lacks; its write must carry the id."""
-
-        def apply_once(batch: DataFrame, batch_id: int) -> None:
-            if store.stamp is None or store.stamp < batch_id:
-                apply(batch, batch_id)
-            else:
-                # Spark only rebuilds the state of an aggregation if the replayed batch is computed.
-                batch.write.format("noop").mode("append").save()
+        """Call ``apply`` with each batch and its id, keeping the progress beside ``store``.
 
+        After a stop the last batch may come again, so applying one twice must change nothing.
+        """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
-        writer = writer.option("checkpointLocation", f"{store.root}/_progress")
-        writer.foreachBatch(apply_once).start().awaitTermination()
-
-
-def merge_batch(
-    store: PartitionedStore,
-    changes: DataFrame,
-    touched: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-    batch_id: int,
-) -> None:
-    """Write the ``touched`` partitions; those that exist as ``combine`` of old and new rows."""
-    if known := store.folders(touched):
-        is_known = one_of(store.key, known)
-        combined = combine(changes.where(is_known).unionByName(store.read(known)))
-        changes = changes.where(one_of(store.key, set(touched) - set(known))).unionByName(combined)
-    store.replace(gathered_by(changes, store.key), dict.fromkeys(touched, batch_id), batch_id)
+        writer = writer.option("checkpointLocation", f"{store.history}/progress")
+        writer.foreachBatch(apply).start().awaitTermination()

@@ -13,27 +13,34 @@ from varloom.operators import lookups
 from varloom.operators.coverage import Coverage
 from varloom.operators.intervals import within_reach
 from varloom.operators.keyed import KeyedJoin, Side
-from varloom.operators.names import counted_tracks, distinct_names
-from varloom.operators.variants import distinct_complete, newest_revisions, revision_table
+from varloom.operators.names import counted_tracks
+from varloom.operators.variants import distinct_complete, of_newest_revisions
 from varloom.schema import CHANGE, DEFAULT_FREQUENCY, LIST_FIELDS, VARIANT
 from varloom.session import materialized
-from varloom.sinks.layout import gathered_by
 from varloom.sinks.outputs import Outputs
 from varloom.sources.tables import Tables
-from varloom.streaming.arrivals import Arrivals, merge_batch
+from varloom.streaming.arrivals import Arrivals
 
 LATE_AFTER = timedelta(hours=24)
 
+# Annotated rows are filed by revision, in at most this many folders.
+REVISION_SHARDS = 4096
+
 
 def annotate_arrivals(
     spark: SparkSession, arrivals: Arrivals, tables_dir: str, output: str
 ) -> DataFrame:
     """Annotate arriving rows against the stored tracks and lookups, each distinct row once.
 
-    The table itself tells which rows came before, so no state grows in memory.
+    The table itself tells which rows came before, so no state grows in memory. A batch reads only
+    the folders of the revisions that it names.
     """
     tables = Tables(spark, tables_dir)
-    store = Outputs(spark, output).partitioned("annotated_arrivals", key="batch")
+    schema = """revision_id bigint, block_id string, chrom string, pos bigint, variant_id string,
+        open_cell_types int, is_conserved boolean, af double, qtl boolean,
+        am_pathogenicity double"""
+    log = Outputs(spark, output).log("annotated_arrivals", schema, sharded=True)
+    shard = F.pmod("revision_id", F.lit(REVISION_SHARDS)).alias("shard")
     key = ["revision_id", "block_id", *VARIANT]
     tracks, cell_types = counted_tracks(tables.cell_types), len(tables.cell_types)
     answers = [
@@ -54,15 +61,13 @@ def annotate_arrivals(
         )
 
     def annotate(batch: DataFrame, batch_id: int) -> None:
-        rows = distinct_complete(batch, *key)
-        if store.exists:
-            oldest = batch.agg(F.min("revision_id")).first()[0]
-            rows = rows.join(store.read().where(F.col("revision_id") >= oldest), key, "left_anti")
+        named = [row.shard for row in batch.select(shard).dropna().distinct().collect()]
+        rows = distinct_complete(batch, *key).join(log.read(named), key, "left_anti")
         with materialized(rows, "batch") as unseen:
-            store.replace(annotated(unseen).withColumn("batch", F.lit(str(batch_id))), {}, batch_id)
+            log.append(annotated(unseen).select("*", shard).hint("rebalance", "shard"), batch_id)
 
-    arrivals.feed(arrivals.read(spark, "list_revisions"), store, annotate)
-    return store.read().drop("batch")
+    arrivals.feed(arrivals.read(spark, "list_revisions"), log, annotate)
+    return log.read()
 
 
 def _stored_trait_links(tables: Tables, outputs: Outputs) -> Side:
@@ -78,37 +83,34 @@ def _stored_trait_links(tables: Tables, outputs: Outputs) -> Side:
 def keep_current_lists(spark: SparkSession, arrivals: Arrivals, output: str) -> DataFrame:
     """Keep each block's newest list, with the time at which each of its rows first came.
 
-    A block's stamp is its revision, so even a revision without a usable row shuts out older ones.
+    Each batch stores what it brings, and reading picks each block's newest revision. Unusable rows
+    are stored too, so even a revision without a usable row shuts out older ones.
     """
-    store = Outputs(spark, output).partitioned("current_lists")
-    columns = ["block_id", *LIST_FIELDS, "revision_id"]
+    schema = """block_id string, chrom string, pos bigint, variant_id string, ref_allele string,
+        alt_allele string, revision_id bigint, first_received_at timestamp"""
+    log = Outputs(spark, output).log("list_changes", schema)
+
+    def merged(rows: DataFrame) -> DataFrame:
+        distinct = of_newest_revisions(rows).groupBy("block_id", *LIST_FIELDS, "revision_id")
+        return distinct.agg(F.min("first_received_at").alias("first_received_at"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = store.stamps()
-        current = {
-            block: revision
-            for block, revision in newest_revisions(batch).items()
-            if revision >= stored.get(block, revision)
-        }
-        rows = (
-            batch.where(null_free(*LIST_FIELDS))
-            .join(revision_table(spark, current), ["block_id", "revision_id"])
-            .select(*columns, F.col("received_at").alias("first_received_at"))
-        )
-        if continued := [block for block in current if stored.get(block) == current[block]]:
-            rows = rows.unionByName(store.read(continued))
-        merged = rows.groupBy(*columns).agg(F.min("first_received_at").alias("first_received_at"))
-        store.replace(gathered_by(merged), current, batch_id)
+        log.append(merged(batch.withColumnRenamed("received_at", "first_received_at")), batch_id)
 
-    arrivals.feed(arrivals.read(spark, "list_revisions"), store, merge)
-    return store.read()
+    arrivals.feed(arrivals.read(spark, "list_revisions"), log, merge)
+    return merged(log.read()).where(null_free(*LIST_FIELDS))
 
 
 def register_novel_variants(
     spark: SparkSession, arrivals: Arrivals, tables_dir: str, output: str
 ) -> DataFrame:
-    """Keep a register of arriving variants that no original list has, which need annotating."""
-    store = Outputs(spark, output).partitioned("novel_variants", key="chrom")
+    """Keep a register of arriving variants that no original list has, which need annotating.
+
+    Each batch stores its own sightings, and reading combines those of one variant.
+    """
+    schema = """chrom string, pos bigint, ref_allele string, alt_allele string,
+        first_revision_id bigint, last_revision_id bigint, first_written_at timestamp"""
+    log = Outputs(spark, output).log("novel_variant_sightings", schema)
     original = Tables(spark, tables_dir)["block_variants"].where(null_free(*CHANGE))
     # With the lengths in it, no text in a chromosome or allele can make two changes look alike.
     change = F.concat_ws("_", F.length("chrom"), F.length("ref_allele"), *CHANGE)
@@ -129,11 +131,10 @@ def register_novel_variants(
             F.col("written_at").alias("first_written_at"),
         )
         checked = KeyedJoin("change", Side(sightings.withColumn("change", change)), known).rows
-        with materialized(entries(checked.where("is_known IS NULL")), "batch") as novel:
-            merge_batch(store, novel, distinct_names(novel, "chrom"), entries, batch_id)
+        log.append(entries(checked.where("is_known IS NULL")), batch_id)
 
-    arrivals.feed(arrivals.read(spark, "list_revisions"), store, register)
-    return store.read()
+    arrivals.feed(arrivals.read(spark, "list_revisions"), log, register)
+    return entries(log.read())
 
 
 def monitor_deliveries(spark: SparkSession, arrivals: Arrivals, output: str) -> DataFrame:
@@ -152,4 +153,4 @@ def monitor_deliveries(spark: SparkSession, arrivals: Arrivals, output: str) ->
         F.max("revision_id").alias("newest_revision_id"),
     )
     arrivals.feed(activity, store, store.write, output_mode="complete")
-    return store.read()
+    return store.read() if store.exists else spark.createDataFrame([], activity.schema)

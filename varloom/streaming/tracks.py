@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from varloom.functions.depths import OVERLAPS
 from varloom.operators.coverage import Coverage
+from varloom.operators.intervals import sites_within_reach
 from varloom.operators.names import distinct_names
+from varloom.operators.variants import distinct_complete
 from varloom.schema import SITE
-from varloom.session import materialized
 from varloom.sinks.outputs import Outputs
 from varloom.sources.tables import Tables
-from varloom.streaming.arrivals import Arrivals, merge_batch
+from varloom.streaming.arrivals import Arrivals
 
 
 def keep_track_counts(
@@ -20,22 +21,22 @@ def keep_track_counts(
 ) -> DataFrame:
     """Keep the number of covering intervals per variant site and track, as intervals arrive.
 
-    Counts add up, so each batch is counted on its own and added to what is stored. Tracks mostly
-    arrive file by file, and only those in a batch are rewritten.
+    Counts add up, so each batch stores only its own, and reading sums them. The distinct sites are
+    stored once, in genome order, and a batch reads those within its reach.
     """
-    store = Outputs(spark, output).partitioned("track_counts", key="track")
-    variants = Tables(spark, tables_dir)["block_variants"]
-
-    def added_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*SITE, "track").agg(F.sum("overlap_count").alias("overlap_count"))
+    tables, outputs = Tables(spark, tables_dir), Outputs(spark, output)
+    schema = "chrom string, pos bigint, track string, overlap_count bigint"
+    log = outputs.log("track_count_changes", schema)
+    sites = outputs.table("sites").refresh(
+        tables.fingerprint("block_variants"),
+        lambda: distinct_complete(tables["block_variants"], *SITE).orderBy(*SITE),
+    )
 
     def add(batch: DataFrame, batch_id: int) -> None:
         coverage = Coverage.of_tracks(batch, distinct_names(batch, "track"))
-        sites = coverage.of_distinct(variants, SITE, OVERLAPS).where("size(overlaps) > 0")
-        with materialized(sites, "batch") as covered:
-            depths = coverage.named(covered.select(*SITE, F.inline("overlaps")))
-            counts = depths.selectExpr(*SITE, "track", "depth AS overlap_count")
-            merge_batch(store, counts, coverage.names, added_up, batch_id)
-
-    arrivals.feed(arrivals.read(spark, "track_intervals"), store, add)
-    return store.read()
+        counted = coverage.measure(sites_within_reach(sites.read(), batch), OVERLAPS)
+        depths = coverage.named(counted.select(*SITE, F.inline("overlaps")))
+        log.append(depths.withColumnRenamed("depth", "overlap_count"), batch_id)
+
+    arrivals.feed(arrivals.read(spark, "track_intervals"), log, add)
+    return log.read().groupBy(*SITE, "track").agg(F.sum("overlap_count").alias("overlap_count"))
