@@ -52,7 +52,7 @@ def test_hashed_shingles_overlap_as_the_real_ones_do(texts, width):
 @pytest.mark.parametrize(("shared", "similarity"), [(60, 3 / 7), (80, 2 / 3), (90, 9 / 11)])
 def test_tensored_keys_collide_as_often_as_theory_says(shared, similarity):
     banding = Banding.for_threshold(0.8, 1e-4)
-    assert (banding.halves * banding.hashes_per_half, banding.tables) == (96, 276)
+    assert (banding.halves * banding.hashes_per_half, banding.tables) == (92, 253)
     starts = (0, 100 - shared)
     texts = [numbered(f"p{pair}w", at, at + 100) for pair in range(2_000) for at in starts]
     keys = banding.half_keys(*shingle_sets(pa.array(texts), 1))

@@ -49,7 +49,8 @@ def assert_exact(found: list, texts: list[str | None], window: int) -> None:
 
 def test_tangled_texts_under_ids_that_mean_nothing(spark):
     texts = [*tangled_texts(200), prose(4, 40_000)]
-    rows = table(spark, [(None, *row) for row in enumerate(texts)], "doc_id long, n int, text string")
+    rows = [(None, *row) for row in enumerate(texts)]
+    rows = table(spark, rows, "doc_id long, n int, text string")
     found = remove_repeats(with_clashes(rows, "kept", "data", "end")).orderBy("n").collect()
     assert_exact(found, texts, 200)
     assert {row.data for row in found} == {"theirs"}

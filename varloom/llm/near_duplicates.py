@@ -36,7 +36,7 @@ class Likeness:
     """Texts are linked if the Jaccard similarity of their shingles is ``threshold`` or more.
 
     The tables overlook at most ``miss_rate`` of the pairs right at the threshold, and far fewer of
-    those above it. By default that takes 96 minhashes, for 276 tables keyed by 8 each.
+    those above it. By default that takes 92 minhashes, for 253 tables keyed by 8 each.
     """
 
     shingle_words: int = 5

@@ -47,7 +47,7 @@ def list_passages(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFram
                     "length": (ends - firsts).astype(np.int32),
                     "anchor": anchors,
                     "uses": uses.astype(np.int32),
-                    "digest": _hashes(texts, firsts, ends),
+                    "digest": _hashes(texts, firsts, ends, seed=1),
                 }
                 yield pa.record_batch(columns)
 
@@ -93,7 +93,8 @@ def _passages(texts: Texts, window: int, anchor_bytes: int) -> Iterator[tuple[np
         rows, firsts, ends = rows[whole], firsts[whole], ends[whole]
         at = places[firsts - low] + low
         anchors = _hashes(texts, at, at + anchor_bytes)
-        stretch = (firsts - texts.offsets[rows]) // LONGEST_RUN
+        # Where the anchor is the whole window, each passage is a single window.
+        stretch = (firsts - texts.offsets[rows]) // (LONGEST_RUN if anchor_bytes < window else 1)
         opens = run_starts(anchors) | run_starts(rows) | run_starts(stretch)
         uses = np.diff(np.flatnonzero(opens), append=len(opens))
         yield rows[opens], firsts[opens], ends[np.roll(opens, -1)], anchors[opens], uses
@@ -112,7 +113,7 @@ def _anchor_places(data: np.ndarray, window: int, anchor_bytes: int) -> np.ndarr
     return (ranked & _PLACE_MASK).view(np.int64)
 
 
-def _hashes(texts: Texts, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hashes(texts: Texts, firsts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
     view = memoryview(texts.data)
-    hashes = [xxh3_64_intdigest(view[a:b]) for a, b in zip(firsts.tolist(), ends.tolist())]
+    hashes = [xxh3_64_intdigest(view[a:b], seed) for a, b in zip(firsts.tolist(), ends.tolist())]
     return np.array(hashes, np.uint64).view(np.int64)

@@ -61,14 +61,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, batches: int = 4
     spans = F.arrays_zip("start", "end")
     removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
     text = F.zip_with(*gaps, lambda a, b: _between(_on_character(a, 1), _on_character(b, -1)))
-    return marked.select(
-        "row.*",
+    results = F.struct(
         F.when(F.col("data").isNotNull(), F.array_join(text, "")).alias("text"),
         F.array_join(F.zip_with(*gaps, _between), "").cast("binary").alias("kept"),
         spans.alias("spans"),
         size.cast("long").alias("n_bytes"),
         removed.cast("long").alias("n_removed"),
     )
+    return marked.select("row", results.alias("results")).select("row.*", "results.*")
 
 
 def find_repeats(docs: DataFrame, window: int, batches: int) -> DataFrame:
