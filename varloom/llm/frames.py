@@ -26,6 +26,11 @@ def text_key() -> Column:
     return F.substring(F.unhex(F.sha2(or_empty("text"), 256)), 1, 16)
 
 
+def row_hash(row: Column) -> Column:
+    """A hash of a struct. It goes through JSON, since Spark will not hash a map directly."""
+    return F.xxhash64(F.to_json(row))
+
+
 def other_columns(rows: DataFrame, replaced: Iterable[str]) -> list[Column]:
     """The columns of ``rows`` whose names are not about to be used for results."""
     taken = {name.lower() for name in replaced}

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom.errors import InputError
-from varloom.llm.frames import other_columns
+from varloom.llm.frames import other_columns, row_hash
 from varloom.llm.texts import offsets_of, owners, remaining, slices
 from varloom.llm.tokens import ENCODED_BYTES, Vocabulary, id_column
+from varloom.operators.joins import join_listing
 from varloom.session import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -72,14 +73,17 @@ def pack_pieces(
     """Add each piece's ``sequence_id``, and its ``offset`` there, which runs from 0 without gaps.
 
     A piece is any row with a ``length``; one that is null or not from 1 to ``capacity`` gets nulls.
-    The other columns are carried along, and their hash decides pools and ties, so the result does
-    not depend on partitioning. Existing columns of the two new names are replaced.
+    The other columns are carried along, and their hash decides pools and ties. So the result does
+    not depend on partitioning, unless a row has so many exact copies that they must be dealt out by
+    position. Existing columns of the two new names are replaced.
     """
     row = F.struct(*other_columns(pieces, ["sequence_id", "offset"]))
     length = F.col("length").cast("long")
     length = F.when(length.between(1, capacity), length).alias("length")
-    stored = materialize(pieces.select(row.alias("row"), length), "pieces")
+    lots = row_hash(row).alias("lot"), F.monotonically_increasing_id().alias("serial")
+    stored = materialize(pieces.select(row.alias("row"), length, *lots), "pieces")
     pools = max(math.ceil(stored.count() / pool_pieces), 1)
+    floods = stored.groupBy("lot").count().where(F.col("count") > pool_pieces // 8)
 
     def pack(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("length", "descending"), ("lot", "ascending")])
@@ -90,7 +94,10 @@ def pack_pieces(
         return pa.table([pool["row"], *columns], ["row", "sequence_id", "offset"])
 
     placed = stored.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    dealt = _with_lots(stored).withColumn("pool", F.pmod("lot", F.lit(pools)))
+    spread = F.when(F.isnull("count"), F.col("lot")).otherwise(F.xxhash64("serial"))
+    dealt = join_listing(stored, floods, ["lot"]).select(
+        "row", "length", "lot", F.pmod(spread, F.lit(pools)).alias("pool")
+    )
     return dealt.groupBy("pool").applyInArrow(pack, placed).select("row.*", "sequence_id", "offset")
 
 
@@ -126,14 +133,3 @@ def place(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
         sequences.append(sequence)
         offsets.append(capacity - gap)
     return sequences, offsets
-
-
-def _with_lots(pieces: DataFrame) -> DataFrame:
-    """Add a hash of each row. Repeated rows are numbered first, or they would share a pool."""
-    distinct = pieces.groupBy("row", "length").count()
-    # Copies are unfolded in two steps, so that no single array has to list them all.
-    step = 1 << 16
-    runs = distinct.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(step))))
-    last = F.least("count", F.col("first") + (step - 1))
-    copies = runs.select("row", "length", F.explode(F.sequence("first", last)).alias("copy"))
-    return copies.select("row", "length", F.xxhash64("row", "copy").alias("lot"))
