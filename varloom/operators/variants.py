@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from varloom.functions.values import null_free, one_of, quoted
 from varloom.functions.variants import block_id
-from varloom.operators.joins import join_listing
+from varloom.operators.joins import join_listing, join_lookup
 from varloom.operators.names import small_table
 from varloom.schema import BED_FIELDS, INTERVAL, LIST_FIELDS
 
@@ -68,4 +68,4 @@ def newest_revisions(revisions: DataFrame) -> DataFrame:
 def of_newest_revisions(revisions: DataFrame) -> DataFrame:
     """The rows of each block's newest revision."""
     keys = ["block_id", "revision_id"]
-    return join_listing(revisions, newest_revisions(revisions), keys, "left_semi")
+    return join_lookup(revisions, newest_revisions(revisions), keys, "left_semi")
