@@ -14,7 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -66,6 +66,7 @@ def assert_well_packed(rows, capacity: int) -> int:
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+@example(["\n\n", "a"])
 def test_texts_cut_into_pieces_get_the_ids_of_whole_texts(name, texts):
     assert encoded(loaded(name)[1], texts) == [ids_of(text, name) for text in texts]
 

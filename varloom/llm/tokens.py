@@ -107,7 +107,7 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[texts.offsets] = True
         blanks = _places(data[:-1], self._blanks)
-        is_cut[blanks[self._begins_word[data[blanks + 1]]]] = True
+        is_cut[blanks[self._begins_word[data[blanks + 1]] & ~is_cut[blanks + 1]]] = True
         stops = _places(data[1:], self._stops) + 1
         before = data[stops - 1] | 0x20
         is_cut[stops[(before >= ord("a")) & (before <= ord("z"))]] = True
