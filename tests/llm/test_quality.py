@@ -49,9 +49,13 @@ def test_base_counts_equal_a_plain_count(strings):
 @settings(deadline=None, max_examples=30)
 @given(awkward_texts)
 def test_signals_do_not_depend_on_the_other_texts_of_a_batch(strings):
-    together = text_signals(pa.array(strings, pa.string()))
+    def signals(some: list) -> dict:
+        texts = Texts.of(pa.array(some, pa.string()))
+        return text_signals(texts, Words.of(texts))
+
+    together = signals(strings)
     for at, text in enumerate(strings):
-        alone = text_signals(pa.array([text], pa.string()))
+        alone = signals([text])
         assert {n: v[at] for n, v in together.items()} == {n: v[0] for n, v in alone.items()}
 
 
@@ -111,6 +115,14 @@ def test_odd_rows_neither_disturb_fitting_nor_go_unscored(spark, fit, apply, sco
     assert scores[None] == scores[""]
 
 
+@FILTERS
+def test_texts_of_one_shape_are_told_apart_by_their_words(spark, fit, apply, score):
+    texts = [prose(at, 80, "ka lo mi te" if at % 4 else "ka lo mi zu") for at in range(300)]
+    docs, known = documents(spark, texts), [(at, int(at % 4 > 0)) for at in range(300)]
+    judged = apply(docs, fit(docs, table(spark, known[:200], LABELS))).where("doc_id >= 200")
+    assert sorted((row.doc_id, row[score] >= 0.5) for row in judged.collect()) == known[200:]
+
+
 @FILTERS
 @pytest.mark.parametrize(("known", "low", "high"), [([], 0.5, 0.5), ([(0, 0), (1, 0)], 0.1, 0.3)])
 def test_without_both_labels_the_score_is_constant(spark, fit, apply, score, known, low, high):

@@ -1,18 +1,47 @@
-"""A quality classifier whose reasons can be read: an additive model over the signals of a text."""
+"""A quality classifier whose reasons can be read: an additive model over the signals of a text.
+
+Most signals describe a text's shape (see ``signals``). Two describe its vocabulary: how common its
+words are in good texts, and how much more so than in bad ones.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial, reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from varloom.llm.additive import AdditiveModel, fit_additive
-from varloom.llm.frames import with_text_results
+from varloom.llm.frames import WorkingTables, with_text_results
+from varloom.llm.hashing import word_hashes
 from varloom.llm.sampling import draw_labelled, first_drawn, population_weights, quality_labels
 from varloom.llm.signals import text_signals
+from varloom.llm.texts import Texts, Words, owners, reduce_runs
+
+WORD_BUCKETS = 1 << 16
+
+# A sampled text is measured by the words of the other folds, so that its own label cannot leak in.
+FOLDS = 2
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    """``lexicon[label]`` is the log share of that label's texts that use each bucket of words."""
+
+    lexicon: np.ndarray
+    tables: AdditiveModel
+
+    def probabilities(self, strings: pa.Array) -> np.ndarray:
+        signals = _signals(strings, self.lexicon)
+        return self.tables.probabilities(np.column_stack(list(signals.values())))
 
-# The names of a model's features, by their numbers.
-SIGNALS = tuple(text_signals(pa.array([""])))
+
+def signal_names() -> list[str]:
+    """The names of the features of a model's tables, by their numbers."""
+    return list(_signals(pa.array([""]), np.zeros((2, WORD_BUCKETS))))
 
 
 def fit_quality_model(
@@ -21,7 +50,7 @@ def fit_quality_model(
     rows_per_label: int = 10_000,
     rounds: int = 60,
     n_pairs: int = 8,
-) -> AdditiveModel:
+) -> QualityModel:
     """Learn ``labels.quality`` from the whole texts of up to ``rows_per_label`` rows of each value.
 
     The rows are drawn by a hash of ``doc_id`` and weighted back to the shares of all labels.
@@ -29,16 +58,24 @@ def fit_quality_model(
     1, or of no document teach nothing. With one class, or none, the model is a constant.
     """
     sample, sizes = draw_labelled(docs, quality_labels(labels), rows_per_label)
-    schema = ", ".join(f"{name} double" for name in SIGNALS)
-    measured = with_text_results(sample, text_signals, schema).drop("text")
-    rows = first_drawn(measured, rows_per_label).toArrow()
+    schema = ", ".join(f"{name} double" for name in signal_names())
+    with WorkingTables() as tables:
+        sample = sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
+        sample = tables.store(sample, "sample")
+        lexicons = _lexicons_without_each_fold(sample)
+        measured = (
+            with_text_results(sample.where(f"fold = {n}"), partial(_signals, lexicon=own), schema)
+            for n, own in enumerate(lexicons)
+        )
+        rows = first_drawn(reduce(DataFrame.union, measured).drop("text"), rows_per_label).toArrow()
     rows = rows.sort_by([("label", "ascending"), ("lot", "ascending")])
     known = rows["label"].to_numpy()
-    values = np.column_stack([rows[name].to_numpy() for name in SIGNALS])
-    return fit_additive(values, known, population_weights(known, sizes), rounds, n_pairs)
+    values = np.column_stack([rows[name].to_numpy() for name in signal_names()])
+    additive = fit_additive(values, known, population_weights(known, sizes), rounds, n_pairs)
+    return QualityModel(lexicons.mean(axis=0), additive)
 
 
-def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the chance of label 1 by the whole ``text``, and ``predicted``, 1 from 0.5.
 
     A null text scores as the empty one. Every row is returned, repeated or not; existing columns
@@ -46,7 +83,42 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """
 
     def score(strings: pa.Array) -> dict[str, np.ndarray]:
-        scores = model.probabilities(np.column_stack(list(text_signals(strings).values())))
+        scores = model.probabilities(strings)
         return {"score": scores, "predicted": (scores >= 0.5).astype(np.int32)}
 
     return with_text_results(docs, score, "score double, predicted int")
+
+
+def _signals(strings: pa.Array, lexicon: np.ndarray) -> dict[str, np.ndarray]:
+    texts = Texts.of(strings)
+    words = Words.of(texts)
+    in_bad, in_good = (
+        reduce_runs(shares, words.offsets, dtype=float) / np.maximum(words.counts, 1)
+        for shares in lexicon[:, _buckets(words)]
+    )
+    return text_signals(texts, words) | {"word_commonness": in_good, "word_odds": in_good - in_bad}
+
+
+def _buckets(words: Words) -> np.ndarray:
+    return (word_hashes(words) % WORD_BUCKETS).astype(np.int64)
+
+
+def _lexicons_without_each_fold(sample: DataFrame) -> np.ndarray:
+    def used_buckets(strings: pa.Array) -> dict[str, pa.Array]:
+        words = Words.of(Texts.of(strings))
+        cells = np.unique(owners(words.offsets) * WORD_BUCKETS + _buckets(words))
+        offsets = np.searchsorted(cells, np.arange(len(words.offsets)) * WORD_BUCKETS)
+        return {"buckets": pa.ListArray.from_arrays(offsets, cells % WORD_BUCKETS)}
+
+    # Every text also uses one further bucket, which therefore counts the texts.
+    bucket = F.explode(F.array_append("buckets", F.lit(WORD_BUCKETS).cast("long"))).alias("bucket")
+    used = with_text_results(sample, used_buckets, "buckets array<long>")
+    tallies = used.select("fold", "label", bucket).groupBy("fold", "label", "bucket").count()
+    *cells, counts = (column.to_numpy() for column in tallies.toArrow().columns)
+    uses = np.zeros((FOLDS, 2, WORD_BUCKETS + 1))
+    uses[tuple(cells)] = counts
+    others = uses.sum(axis=0) - uses
+    texts = np.maximum(others[..., -1:], 1)
+    # One floor for both labels keeps an unseen word from favouring the rarer one.
+    floor = 1 / texts.min(axis=1, keepdims=True)
+    return np.log(others[..., :-1] / texts + floor).astype(np.float32)

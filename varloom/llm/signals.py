@@ -47,14 +47,12 @@ def base_counts(texts: Texts, words: Words) -> dict[str, np.ndarray]:
     }
 
 
-def text_signals(strings: pa.Array) -> dict[str, np.ndarray]:
+def text_signals(texts: Texts, words: Words) -> dict[str, np.ndarray]:
     """Named measures of each text; a ratio of nothing is 0."""
-    texts = Texts.of(strings)
-    words = Words.of(texts)
     counts = base_counts(texts, words)
     kinds = texts.translated(_KIND_OF_BYTE).data
     cells = owners(texts.offsets) * len(_KIND) + kinds
-    tallies = np.bincount(cells, minlength=len(strings) * len(_KIND)).reshape(-1, len(_KIND))
+    tallies = np.bincount(cells, minlength=len(words.counts) * len(_KIND)).reshape(-1, len(_KIND))
     n_lines = tallies[:, _KIND["line_break"]] + 1
     n_words = np.maximum(words.counts, 1)
 
