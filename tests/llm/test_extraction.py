@@ -23,7 +23,7 @@ def unmarked_page(number: int, *paragraphs: str) -> str:
     """A made-up page whose markup says nothing about which part is which."""
     story = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     return (
-        f"<div><div>Home</div><div>About us</div></div><div>{prose(-1 - number % 3, 12)}</div>"
+        f"<div><div>Home</div><div>About us</div></div><div>{prose(9_000 + number % 3, 12)}</div>"
         f"<div>{story}<p>Tell your friends about us, and come back again soon.</p></div>"
         f"<div>All rights in this made-up site are reserved by its owners.</div>"
     )
@@ -53,8 +53,13 @@ def test_suffixes_are_sorted_and_ranked_by_their_first_tokens(tokens, depth):
         ("<body class=nav-open><form><main class=has-sidebar>a <a href=x>link</a>", "a link"),
         ("<div class='has-sidebar shadow'>a b</div><div><a href=/>Home</a></div>", "a b"),
         ("<article><p><b>bold<p>next</b></i></div> last</article>after", "bold next last"),
+        ("<form><div class=sidebar-layout><h1>Title</h1>a<div class=sidebar>s</div>", "Title a"),
+        ("<h1>T</h1><section><p>a<ul><li>b</ul></section><div>c</div><section><p>d", "T a b c d"),
+        ("<div>ad</div><div class=x><h1>T</h1><p>a b</div><div class=y><p>my long reply", "T a b"),
+        (f"a&#{'9' * 5_000};", "a\ufffd"),
         ("<nav>only a menu</nav>", ""),
     ],
+    ids=lambda value: value[:20],
 )
 def test_a_lone_page_is_read_by_its_markup(source, text):
     assert main_texts([source], Repetition()) == [text]
@@ -79,7 +84,17 @@ def test_repetition_alone_finds_the_boilerplate_of_a_large_host(spark, monkeypat
 def test_hosts_do_not_judge_each_other(spark):
     rows = [(at, f"http://{at}.example/", unmarked_page(0, prose(9 + at, 30))) for at in range(6)]
     found = extract_main_text(table(spark, rows, PAGES))
-    assert found.where(F.col("text").contains("All rights")).count() == 6
+    assert found.where(F.col("text").contains("Tell your friends")).count() == 6
+
+
+def test_rotating_adverts_inside_articles_go_and_other_insets_stay():
+    def page(at: int, inset: str) -> str:
+        return f"<article><p>{prose(at, 40)}<div>{inset}</div><p>{prose(100 + at, 40)}</article>"
+
+    insets = [prose(200 + at % 5, 12) for at in range(10)] + [prose(300, 12)]
+    found = main_texts(list(map(page, range(11), insets)), Repetition())
+    assert found[:10] == [f"{prose(at, 40)} {prose(100 + at, 40)}" for at in range(10)]
+    assert insets[10] in found[10]
 
 
 def test_copies_and_quotations_keep_their_text():

@@ -2,11 +2,11 @@
 
 The tag-and-word streams of a host's pages are joined, and a suffix array over them shows which long
 runs occur on several different pages. Blocks that such runs cover are boilerplate, and unique runs
-stay. Articles quote and copy each other too, so within a page's body a run counts as boilerplate
-only if most of the host's pages have it.
+stay. Articles quote and copy each other too, so among a page's own paragraphs a run counts as
+boilerplate only if most of the host's pages have it.
 
 Repetition cannot expose a reader's comment, or the menu of a host with one page. So what the markup
-itself sets apart from the article goes as well.
+sets apart from the article goes as well, and what lies before its headline or after its last part.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varloom.llm.frames import other_columns, with_text_results
+from varloom.llm.frames import other_columns, row_hash, with_text_results
 from varloom.llm.markup import FURNITURE, UNMARKED, Block, read_page
 from varloom.llm.texts import covered_by, offsets_of, owners, run_starts
 from varloom.operators.joins import join_lookup
@@ -34,13 +34,16 @@ SHARE_BYTES = 16 << 20
 # A block is boilerplate if repeated runs cover this much of its words.
 COVERED_SHARE = 0.8
 
+# An article's paragraphs have at least this share of the words of a page's wordiest style.
+PARAGRAPH_SHARE = 0.35
+
 
 @dataclass(frozen=True)
 class Repetition:
     """When a run of ``run_tokens`` tags and words is boilerplate.
 
-    Outside a page's body, two pages suffice. Inside, it must be on ``template_share`` of the pages
-    that have text of their own, and on at least ``template_pages`` of them.
+    Only pages with text of their own count. Two of them suffice, except among a page's paragraphs.
+    There it must be on ``template_share`` of them, and on at least ``template_pages``.
     """
 
     run_tokens: int = 8
@@ -57,7 +60,8 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
     names are replaced.
     """
     row = F.struct(*other_columns(pages, ["html", "text", "n_chars"]))
-    rows = pages.select(row.alias("row"), host_of("url").alias("host"), "html")
+    lot = F.xxhash64(row_hash(row), "html").alias("lot")
+    rows = pages.select(row.alias("row"), host_of("url").alias("host"), lot, "html")
     load = F.greatest(F.count("*") / SHARE_PAGES, F.sum(F.octet_length("html")) / SHARE_BYTES)
     large = rows.groupBy("host").agg(F.ceil(load).alias("shares")).where(F.col("shares") > 1)
 
@@ -69,9 +73,9 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
         texts = pa.array(main_texts(sources, repetition), pa.string())
         return pa.table({"row": share["row"], "text": texts})
 
-    # Pages cross the network deflated, which halves what the shuffle's own codec leaves of them.
+    # Pages cross the network deflated, which packs prose far tighter than the shuffle's own codec.
     packed = with_text_results(rows, compress, "html binary", column="html")
-    share = F.pmod(F.xxhash64("row.url", "html"), F.coalesce("shares", F.lit(1)))
+    share = F.pmod("lot", F.coalesce("shares", F.lit(1)))
     return (
         join_lookup(packed, materialize(large, "hosts"), ["host"])
         .select("host", share.alias("share"), "row", "html")
@@ -96,20 +100,12 @@ def main_texts(sources: Sequence[str], repetition: Repetition) -> list[str]:
         pages.append(_eligible(blocks))
     runs = _Runs(streams, pages, repetition.run_tokens)
 
+    # A page that only copies another is no witness to what the host repeats.
     shared = runs.covered_blocks(np.ones(len(pages), bool), 2)
     original = np.array([_has_own_text(*page, repetition) for page in zip(pages, shared)])
     most = max(repetition.template_pages, repetition.template_share * runs.count(original))
-    template = runs.covered_blocks(original, most)
-
-    texts = []
-    for blocks, on_several, on_most in zip(pages, shared, template):
-        body, kept = _body_container(blocks), []
-        for block, is_shared, is_template in zip(blocks, on_several, on_most):
-            in_body = block.place > UNMARKED or block.container == body
-            if not is_template and (in_body or not (is_shared or block.is_link)):
-                kept.append(block.text)
-        texts.append(" ".join(kept))
-    return texts
+    on_several, on_most = (runs.covered_blocks(original, least) for least in (2, most))
+    return list(map(_main_text, pages, on_several, on_most))
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -184,10 +180,28 @@ def _has_own_text(blocks: Sequence[Block], shared: Sequence[bool], repetition: R
     return own >= repetition.run_tokens
 
 
-def _body_container(blocks: Sequence[Block]) -> int | None:
-    """The element that holds the most words outside links."""
+def _main_text(blocks: list[Block], on_several: Sequence[bool], on_most: Sequence[bool]) -> str:
+    left = [(b, shared) for b, shared, common in zip(blocks, on_several, on_most) if not common]
+    headline = next((block for block, _ in left if block.is_headline), None)
+    start = headline.first if headline else 0
+    style = _paragraph_style([block for block, _ in left if block.first >= start])
+    body = {block.container for block, _ in left if block.style == style and block.first >= start}
+    extent = [block.first for block, _ in left if block.container in body or block is headline]
+
+    def is_kept(block: Block, shared: bool) -> bool:
+        if block is headline or block.container in body:
+            return block is headline or block.style == style or not block.is_link
+        inside = block.place > UNMARKED or bool(extent) and extent[0] < block.first < extent[-1]
+        return inside and not (shared or block.is_link)
+
+    return " ".join(block.text for block, shared in left if is_kept(block, shared))
+
+
+def _paragraph_style(blocks: Sequence[Block]) -> int | None:
+    """The first style with a fair share of the words; comments may have more, but come later."""
     words: Counter[int] = Counter()
     for block in blocks:
-        if not block.is_link:
-            words[block.container] += block.n_words
-    return max(words, key=words.get, default=None)
+        if not block.is_headline and (block.place > UNMARKED or not block.is_link):
+            words[block.style] += 0 if block.is_link else block.n_words
+    least = PARAGRAPH_SHARE * max(words.values(), default=0)
+    return next((style for style, own in words.items() if own >= least), None)

@@ -7,8 +7,9 @@ tags that close nothing are passed over.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
+from itertools import count, filterfalse
 from typing import NamedTuple
 
 # What the markup says about a block's place on the page, from least to most like its main text.
@@ -45,19 +46,25 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Names such as "has-sidebar" or "tag-social" describe an element's state or topic, not its purpose.
-_DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
+_DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]")
 
 
 class Block(NamedTuple):
-    """A run of text, at ``tokens[first:first + n_words]`` of its page."""
+    """A run of text, at ``tokens[first:first + n_words]`` of its page.
+
+    Blocks in one division or cell have the same ``container``. Those of one ``style`` lie within
+    the same tags and classes.
+    """
 
     text: str
     first: int
     n_words: int
     place: int
     container: int
+    style: int
     is_link: bool
     is_headline: bool
 
@@ -72,40 +79,50 @@ class _Element(NamedTuple):
     place: int
     in_link: bool
     block_depth: int
+    number: int
     container: int
+    style: int
 
 
 def read_page(html: str) -> Page:
     """Split a page. Character references are decoded, and white space becomes single spaces."""
-    reader, position = _Reader(), 0
-    for found in _MARKUP.finditer(html):
-        if found.start() > position:
-            reader.text(html[position : found.start()])
-        position = found.end()
-        _, closing, name, attributes = found.groups()
-        if closing:
-            reader.end_tag(name.lower())
-        elif name:
-            reader.start_tag(name.lower(), attributes)
-    reader.text(html[position:])
-    reader.end_block()
+    reader = _Reader(html, spared=set())
+    if reader.around_headline and all(block.place == FURNITURE for block in reader.page.blocks):
+        # A form, or a class such as "sidebar-layout", may wrap the whole page.
+        reader = _Reader(html, spared=reader.around_headline)
     return reader.page
 
 
 class _Reader:
-    def __init__(self):
+    """Reads a page. The elements whose numbers are ``spared`` are never taken for furniture."""
+
+    def __init__(self, html: str, spared: set[int]):
         self.page = Page([], [])
-        self._open = [_Element("", UNMARKED, False, 0, 0)]
-        self._open_names: Counter[str] = Counter()
+        self.around_headline: set[int] = set()
+        self._spared, self._numbers = spared, count(1)
+        self._open = [_Element("", UNMARKED, False, 0, 0, 0, 0)]
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
+        self._styles: dict[tuple, int] = {}
         self._parts: list[str] = []
-        self._linked = 0
+        self._linked = position = 0
+        for found in _MARKUP.finditer(html):
+            if found.start() > position:
+                self.text(html[position : found.start()])
+            position = found.end()
+            _, closing, name, attributes = found.groups()
+            if closing:
+                self.end_tag(name.lower())
+            elif name:
+                self.start_tag(name.lower(), attributes)
+        self.text(html[position:])
+        self.end_block()
 
     def text(self, raw: str) -> None:
         element = self._open[-1]
         # Furniture within a line, such as a hidden span, is no part of the block around it.
         if element.place == FURNITURE and self._open[element.block_depth].place != FURNITURE:
             return
-        self._parts.append(unescape(raw))
+        self._parts.append(unescape(_ENDLESS_NUMBER.sub("\ufffd", raw)) if "&" in raw else raw)
         if element.in_link:
             self._linked += len(self._parts[-1].strip())
 
@@ -120,64 +137,68 @@ class _Reader:
         around = self._open[depth].name
         if not inline and (around == "p" or (around == name and name in SELF_ENDING)):
             self._close_from(depth)
-        parent = self._open[-1]
-        holds_blocks = name in ("div", "section", "td")
+        parent, number = self._open[-1], next(self._numbers)
+        values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
+        style = parent.style, name, values.get("class")
         element = _Element(
             name,
-            _place_of(name, attributes, parent.place),
-            parent.in_link or name == "a",
+            parent.place if number in self._spared else _place_of(name, values, parent.place),
+            parent.in_link or (name == "a" and "href" in values),
             parent.block_depth if inline else len(self._open),
-            len(self.page.tokens) if holds_blocks else parent.container,
+            number,
+            number if name in ("div", "section", "td") else parent.container,
+            parent.style if inline else self._styles.setdefault(style, number),
         )
+        if name == "h1" and not self.around_headline:
+            self.around_headline = {e.number for e in self._open if e.name in ("div", "form")}
+        self._depths[name].append(len(self._open))
         self._open.append(element)
-        self._open_names[name] += 1
 
     def end_tag(self, name: str) -> None:
         if name not in INLINE:
             self.end_block()
             self.page.tokens.append(f"</{name}>")
-        if self._open_names[name]:
-            # An inline element cannot close the blocks that were opened inside it.
-            floor = self._open[-1].block_depth if name in INLINE else 0
-            for depth in range(len(self._open) - 1, floor, -1):
-                if self._open[depth].name == name:
-                    self._close_from(depth)
-                    break
+        # An inline element cannot close the blocks that were opened inside it.
+        floor = self._open[-1].block_depth if name in INLINE else 0
+        if self._depths[name] and self._depths[name][-1] > floor:
+            self._close_from(self._depths[name][-1])
 
     def end_block(self) -> None:
         if not self._parts:
             return
         if words := "".join(self._parts).split():
             element, text = self._open[self._open[-1].block_depth], " ".join(words)
-            where = len(self.page.tokens), len(words), element.place, element.container
-            is_link = 2 * self._linked > len(text)
-            self.page.blocks.append(Block(text, *where, is_link, element.name == "h1"))
+            where = element.place, element.container, element.style
+            what = 2 * self._linked > len(text), element.name == "h1"
+            self.page.blocks.append(Block(text, len(self.page.tokens), len(words), *where, *what))
             self.page.tokens.extend(words)
         self._parts, self._linked = [], 0
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            self._open_names[self._open.pop().name] -= 1
+            self._depths[self._open.pop().name].pop()
 
 
-def _place_of(name: str, attributes: str, inherited: int) -> int:
+def _place_of(name: str, values: dict[str, str], inherited: int) -> int:
     if name in ("html", "body"):
         return inherited
-    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
     role = values.get("role", "")
     if "main" in (name, role):
         return max(inherited, MAIN)
     if inherited == FURNITURE:
         return FURNITURE
 
-    marks = {name} & FURNITURE_TAGS
+    marks, words = {name} & FURNITURE_TAGS, set()
     if values:
-        names = _DESCRIPTIVE_NAME.sub("", f"{values.get('class', '')} {values.get('id', '')}")
-        marks |= FURNITURE_WORDS.intersection(re.findall("[a-z]+", f"{names} {role}"))
+        names = f"{values.get('class', '')} {values.get('id', '')} {role}".split()
+        words = set(re.findall("[a-z]+", " ".join(filterfalse(_DESCRIPTIVE_NAME.search, names))))
+        marks |= FURNITURE_WORDS & words
         if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
             return FURNITURE
     # An article's own header holds its headline.
-    if marks and not (marks == {"header"} and inherited == ARTICLE):
+    if inherited > UNMARKED or words & {"article", "entry", "post", "story"}:
+        marks -= {"header"}
+    if marks:
         return FURNITURE
     if "article" in (name, role) or values.get("itemprop") == "articlebody":
         return ARTICLE
