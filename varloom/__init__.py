@@ -2,7 +2,8 @@
 
 ``functions`` and ``operators`` hold column expressions and DataFrame transformations, ``sources``
 and ``sinks`` the file formats. Jobs that tie them together live in ``plans`` (the annotation run
-and its upkeep), ``quality``, ``analysis``, ``learning`` and ``streaming``.
+and its upkeep), ``quality``, ``analysis``, ``learning`` and ``streaming``. The optional ``llm``
+prepares text corpora.
 """
 
 import sys

@@ -5,9 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from importlib import import_module
 from pkgutil import iter_modules
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from varloom.session import build_session
 from varloom.sinks.layout import Naming
 from varloom.streaming.arrivals import Arrivals
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 # How a parameter is read, by its annotation. Any other is a single text.
 _READ_AS = {
     "int": {"type": int},
@@ -32,13 +35,17 @@ _READ_AS = {
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs by name: the public functions of the job packages that take a session first."""
-    modules = (
+def all_jobs() -> Jobs:
+    """The jobs of all the job packages."""
+    return jobs_in(
         import_module(f"{package.__name__}.{found.name}")
         for package in (plans, quality, analysis, learning, streaming)
         for found in iter_modules(package.__path__)
     )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> Jobs:
+    """The jobs by name: the public functions of these modules that take a session first."""
     return {
         name: function
         for module in modules
@@ -49,8 +56,8 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    parser = _parser(jobs or all_jobs())
     arguments = vars(parser.parse_args(argv))
     job, master, result = (arguments.pop(name) for name in ("job", "master", "result"))
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -65,14 +72,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         rows.show()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="varloom",
-        description="Annotate genetic variants. @FILE reads arguments from a file, one per line.",
+        description="Run a job. @FILE reads arguments from a file, one per line.",
         fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)

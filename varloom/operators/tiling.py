@@ -39,12 +39,12 @@ def site_region() -> Column:
 class Tiling:
     """A plan of which task takes which of ``rows``, or of other rows at the same positions.
 
-    Tasks follow each other in the order of ``by``, 'chrom' or 'block_id', and then of position.
+    Tasks follow each other in the order of ``by``, 'block_id' or else 'chrom', then of position.
     ``crowded`` tells whether some tile had to be shared among several tasks.
     """
 
-    def __init__(self, rows: DataFrame, by: str = "chrom"):
-        self._spark = rows.sparkSession
+    def __init__(self, rows: DataFrame, by: str | None = None):
+        self._spark, by = rows.sparkSession, by or "chrom"
         sizes = rows.withColumn("region", site_region()).groupBy(*_tile_keys(by)).count()
         self._sizes = sizes.orderBy(F.desc("count")).limit(MAX_TILES).toArrow()
         self._complete = self._sizes.num_rows < MAX_TILES
