@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections.abc import Callable, Iterable, Sequence
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import sql_file
 from varloom.operators.names import small_table
 
+needs_tokenizers = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR does not name the tokenizer files"
+)
+
 # Deliberately awkward texts, made up for the tests.
 ODD_TEXTS = (
     None,

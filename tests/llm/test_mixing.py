@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpus import stored, table, with_clashes
+from tests.llm.corpus import needs_tokenizers, stored, table, with_clashes
 from varloom.errors import InputError
 from varloom.llm import mixing
 from varloom.llm.mixing import Level, leaf_budgets, mix_documents
@@ -81,6 +81,7 @@ def test_negative_weights_are_refused():
         Level("lang", {"en": -1})
 
 
+@needs_tokenizers
 def test_the_standard_mix_meets_its_domain_weights(spark, sample_dir):
     rows = mixed_documents(spark, sample_dir).collect()
     total = sum(row.n_taken for row in rows)

@@ -11,9 +11,11 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import edited, prose, table, with_clashes
+from tests.llm.corpus import edited, needs_tokenizers, prose, table, with_clashes
 from varloom.llm.queries import training_vocabulary
 
+pytestmark = needs_tokenizers
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Two made-up languages, and a passage that several documents quote.

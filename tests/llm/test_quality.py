@@ -13,10 +13,11 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored, table, with_clashes
 from varloom.llm.additive import fit_additive
+from varloom.llm.frames import read_table
 from varloom.llm.linear import sigmoid
 from varloom.llm.quality_model import fit_quality_model, score_quality
 from varloom.llm.quality_rules import apply_quality_rules, calibrate, fit_wording_model
-from varloom.llm.queries import quality_scores, quality_verdicts, read_table
+from varloom.llm.queries import quality_scores, quality_verdicts
 from varloom.llm.sampling import draw_labelled
 from varloom.llm.signals import base_counts, text_signals
 from varloom.llm.texts import Texts, Words

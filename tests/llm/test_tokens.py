@@ -19,7 +19,15 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose, stored, table, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    needs_tokenizers,
+    prose,
+    stored,
+    table,
+    with_clashes,
+)
 from tests.support import rows_of
 from varloom.errors import InputError
 from varloom.llm import tokens
@@ -28,6 +36,8 @@ from varloom.llm.queries import packed_pieces, token_records
 from varloom.llm.records import read_records, write_records
 from varloom.llm.tokens import Encoder, Vocabulary
 
+pytestmark = needs_tokenizers
+
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = [*"ab Z9.,;!' \n\t\r  ́éΣİ東🙂", "  ", "'s", "the", "<|endoftext|>", "<"]
 

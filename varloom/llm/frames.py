@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from varloom.files import Files, literal_path
 from varloom.llm.texts import SLICE_BYTES, slices
 from varloom.session import materialize, materialized
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(literal_path(Files(spark).require(f"{folder}/{name}.parquet")))
+
+
 def or_empty(column: str) -> Column:
     return F.coalesce(column, F.lit(""))
 

@@ -11,8 +11,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.files import literal_path
 from varloom.llm.extraction import extract_main_text
+from varloom.llm.frames import read_table
 from varloom.llm.language import fit_language_model, identify_languages
 from varloom.llm.mixing import Level, mix_documents
 from varloom.llm.near_duplicates import Likeness, group_near_duplicates
@@ -39,10 +39,6 @@ MIX = (
 )
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(literal_path(f"{folder}/{name}.parquet"))
-
-
 def training_vocabulary(tokenizers: str | None = None) -> Vocabulary:
     """The byte-level vocabulary in which mixes are measured and sequences are packed."""
     return Vocabulary.named("byte_bpe_50k.json", end_id=0, folder=tokenizers)
