@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.llm.frames import WorkingTables
+from varloom.llm.frames import WorkingTables, read_table
 from varloom.llm.language import fit_language_model, identify_languages
 from varloom.llm.near_duplicates import drop_near_duplicates
 from varloom.llm.packing import cut_pieces, pack_pieces
-from varloom.llm.queries import read_table, standard_mix, training_vocabulary
+from varloom.llm.queries import standard_mix, training_vocabulary
 from varloom.llm.repeats import remove_repeats
 from varloom.llm.tokens import with_token_counts
 
