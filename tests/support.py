@@ -5,8 +5,9 @@ from __future__ import annotations
 import gzip
 import inspect
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from varloom.schema import TABLE_SCHEMAS
 
@@ -55,6 +57,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collects the plan of everything that is written within the block."""
+    plans, write = [], ClassicDataFrame.write
+
+    def noting(rows: DataFrame):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return write.fget(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "write", property(noting))
+        yield plans
+
+
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     """Rows of a standard table; columns that a row stops short of are null."""
     columns = dict(column.split() for column in TABLE_SCHEMAS[name].split(","))

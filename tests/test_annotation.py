@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tests.support import (
     assert_same_table,
     expected_by_sql,
     files_in,
+    plan_of,
     rows_of,
     run_sql,
     sql_file,
@@ -20,6 +22,7 @@ from tests.support import (
     write_table,
     write_tables,
     write_text,
+    written_plans,
 )
 from tests.worked_example import TABLES, list_row
 from varloom.errors import InputError
@@ -333,6 +336,14 @@ def test_all_bed_outputs_hold_the_same_lines(spark, awkward_dir, tmp_path):
     assert outputs.quarantine("variants").read().where("reason = 'left_out_of_bed'").count() == 1
 
 
+@pytest.mark.parametrize("job", [count_track_overlaps, annotate_variants])
+def test_overlaps_are_counted_once_for_all_outputs(spark, finished, job):
+    with written_plans() as plans:
+        plans.append(plan_of(job(spark, finished[0])))
+    sweeps = re.findall(r"MapInArrow .*overlaps#", "".join(plans))
+    assert len(sweeps) == 1
+
+
 def test_the_combined_bed_stays_in_order_where_a_region_is_crowded(spark, awkward_dir, as_if_large):
     expected = expected_by_sql(export_combined_bed, awkward_dir)
     assert_same_table(export_combined_bed(spark, awkward_dir), expected)

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_same_table, expected_by_sql, run_side_by_side, sql_file
+from tests.support import (
+    assert_same_table,
+    expected_by_sql,
+    run_side_by_side,
+    sql_file,
+    written_plans,
+)
 from varloom.cli import all_jobs
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_file(job).exists()}
@@ -13,19 +19,21 @@ UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPytho
 
 @pytest.fixture(scope="module", params=["awkward_dir", "sample_dir", "empty_dir"])
 def outcomes(request, spark):
-    """An input folder, and the outcome there of each job that a selected test asks for."""
+    """An input folder, the outcome there of each selected job, and the plans of all they wrote."""
     folder = request.getfixturevalue(request.param)
     asked = (item for item in request.session.items if "outcomes" in item.fixturenames)
     names = {item.callspec.params["name"] for item in asked}
-    return folder, run_side_by_side(spark, {name: JOBS[name] for name in sorted(names)}, folder)
+    with written_plans() as written:
+        finished = run_side_by_side(spark, {name: JOBS[name] for name in sorted(names)}, folder)
+    return folder, finished, "".join(written)
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_returns_what_its_sql_states(outcomes, name):
-    folder, finished = outcomes
+    folder, finished, written = outcomes
     rows, plan = finished[name].result()
     assert_same_table(rows, expected_by_sql(JOBS[name], folder))
-    assert not [step for step in UNWANTED_STEPS if step in plan]
+    assert not [step for step in UNWANTED_STEPS if step in plan or step in written]
 
 
 def test_results_stay_the_same_on_the_paths_for_large_and_uneven_data(

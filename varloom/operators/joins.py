@@ -91,9 +91,9 @@ def join_in_tiles(
     return joined, total - matched
 
 
-def tasks_for(table: DataFrame) -> int:
+def tasks_for(table: DataFrame, task_bytes: int = TASK_BYTES) -> int:
     """How many tasks should share the table's rows, judged by the size of its files."""
-    return in_full_waves(table, source_bytes(table) / TASK_BYTES)
+    return in_full_waves(table, source_bytes(table) / task_bytes)
 
 
 def in_full_waves(table: DataFrame, tasks: float) -> int:
