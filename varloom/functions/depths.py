@@ -53,21 +53,22 @@ def _greatest(counts: np.ndarray) -> pa.Array:
 
 def dense_counts(slots: int | str) -> Column:
     """``overlaps`` as ``counts``, with a zero for each of that many slots that it leaves out."""
-    runs = f"array_append(array_repeat(0, {_GAP}), int(entry.depth))"
-    zeros = f"array_repeat(0, {slots} - {_SLOTS_USED})"
-    return F.expr(f"concat(flatten(transform(overlaps, (entry, at) -> {runs})), {zeros}) AS counts")
+    runs = f"transform(overlaps, (entry, at) -> array_append(array_repeat(0, {_GAP}), {_DEPTH}))"
+    spelled = f"concat(flatten({runs}), array_repeat(0, {slots} - {_SLOTS_USED}))"
+    return F.expr(f"if(size(overlaps) = 0, array_repeat(0, {slots}), {spelled}) AS counts")
 
 
 def count_fields(slots: int) -> Column:
     """``overlaps`` as a tab and a decimal count per slot: the end of a BED line."""
-    runs = rf"concat(repeat('\t0', {_GAP}), '\t', entry.depth)"
-    zeros = rf"repeat('\t0', {slots} - {_SLOTS_USED})"
-    return F.expr(f"concat(array_join(transform(overlaps, (entry, at) -> {runs}), ''), {zeros})")
+    runs = rf"transform(overlaps, (entry, at) -> concat(repeat('\t0', {_GAP}), '\t', {_DEPTH}))"
+    spelled = rf"concat(array_join({runs}, ''), repeat('\t0', {slots} - {_SLOTS_USED}))"
+    return F.expr(rf"if(size(overlaps) = 0, repeat('\t0', {slots}), {spelled})")
 
 
-# The empty slots before an entry of ``overlaps``, and the slots up to its last entry.
+# The empty slots before an entry of ``overlaps``, its count, and the slots up to the last entry.
 _GAP = "entry.slot - coalesce(get(overlaps, at - 1).slot + 1, 0)"
-_SLOTS_USED = "coalesce(try_element_at(overlaps, -1).slot + 1, 0)"
+_DEPTH = "int(entry.depth)"
+_SLOTS_USED = "(element_at(overlaps, -1).slot + 1)"
 
 # One count per track.
 COUNTS = Form("counts", "array<int>", _dense)

@@ -11,6 +11,12 @@ def block_id() -> Column:
     return _joined("chrom", "start_pos", "end_pos")
 
 
+def block_chrom() -> Column:
+    """The chromosome that a ``block_id`` of the manifest was made from."""
+    bounds = "length(substring_index(block_id, '_', -2)) + 1"
+    return F.expr(f"left(block_id, length(block_id) - ({bounds})) AS block_chrom")
+
+
 def change_id(
     chrom: str = "chrom", pos: str = "pos", ref: str = "ref_allele", alt: str = "alt_allele"
 ) -> Column:

@@ -75,8 +75,11 @@ class Coverage:
 
     def prepared_for(self, sites: DataFrame) -> Coverage:
         """Read and pack the intervals once, for several uses with rows at these sites."""
-        packed = packs.pack_intervals(self.intervals, sites)
-        return replace(self, packed=materialize(packed, "packs"))
+        return replace(self, packed=materialize(self._packs(sites), "packs"))
+
+    def planned_for(self, sites: DataFrame) -> Coverage:
+        """Do now the look at the intervals that one later use with rows at these sites needs."""
+        return replace(self, packed=self._packs(sites))
 
     def measure(
         self,

@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from varloom.functions.values import quoted
+from varloom.functions.variants import block_chrom
 from varloom.operators import lookups
 from varloom.operators.elements import EdgePolicy, label_flags, with_elements
 from varloom.operators.keyed import KeyedJoin, Side
 from varloom.operators.tiling import Tiling
-from varloom.operators.variants import with_block_bounds
 from varloom.session import materialize, run_together
 
 
@@ -19,7 +19,6 @@ from varloom.session import materialize, run_together
 class Sources:
     """What variants are enriched from. ``evidence`` is made by ``lookups.evidence_versions``."""
 
-    manifest: DataFrame
     frequencies: DataFrame
     evidence: Side
     keyed_scores: DataFrame
@@ -29,7 +28,7 @@ class Sources:
 def enrich(
     variants: DataFrame, sources: Sources, edges: EdgePolicy, tiling: Tiling | None = None
 ) -> tuple[DataFrame, Tiling]:
-    """Annotate usable list rows, and plan how to write the result block by block.
+    """Annotate usable rows of manifest blocks, and plan how to write the result block by block.
 
     A variant gets one row per combination of the distinct answers that the sources have for it,
     and frequencies come only from the chromosome of its block. Each source is made distinct on
@@ -42,11 +41,10 @@ def enrich(
         lambda: with_elements(variants, sources.elements, edges),
         lambda: tiling or Tiling(variants, "block_id"),
     )
-    labelled = with_block_bounds(labelled, sources.manifest)
     frequencies = lookups.frequency_versions(sources.frequencies).rows
     joined = KeyedJoin(
         "variant_id",
-        Side(labelled.select(*own_columns, "block_chrom", "labels"), "distinct", like=variants),
+        Side(labelled.select(*own_columns, block_chrom(), "labels"), "distinct", like=variants),
         sources.evidence,
         lookups.score_versions(sources.keyed_scores),
         Side(

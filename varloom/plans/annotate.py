@@ -218,8 +218,7 @@ class AnnotationRun:
             if self._is_due("block_bed"):
                 start(self._write_beds, counted, tiling)
             if self._is_due("combined_bed"):
-                lines = text.CombinedBed(counted, tiling).of_overlaps(self._tracks)
-                start(self._stores["combined_bed"].write, lines, self._counts_stamp)
+                start(self._write_combined_bed, counted, tiling)
             if self._is_due("block_parquet"):
                 self._write_blocks(counted, tiling, evidence.result(), scores.result())
             collated = self._collate()
@@ -287,16 +286,18 @@ class AnnotationRun:
         if self._known_count_type() and not self._is_due("combined_bed"):
             blocks = {*self._work("block_bed"), *self._work("block_parquet")}
             intervals = within_reach(intervals, listed_variants(self._tables, blocks))
-        variants = listed_variants(self._tables, blocks)
-        tiling = text.block_tiling(variants, blocks)
         coverage = Coverage.of_tracks(intervals, self._tracks)
-        return stored_overlaps(variants, coverage, tiling), tiling
+        return stored_overlaps(listed_variants(self._tables, blocks), blocks, coverage)
 
     def _write_beds(self, counted: DataFrame, tiling: Tiling) -> None:
         work = self._work("block_bed")
         lines = text.BlockTexts(in_blocks(counted, work), work, tiling).annotated_beds(self._tracks)
         self._stores["block_bed"].replace(lines, work, dropping=self._delisted("block_bed"))
 
+    def _write_combined_bed(self, counted: DataFrame, tiling: Tiling) -> None:
+        lines = text.CombinedBed(counted, tiling).of_overlaps(self._tracks)
+        self._stores["combined_bed"].write(lines, self._counts_stamp)
+
     def _write_blocks(
         self, counted: DataFrame, tiling: Tiling, evidence: DataFrame, scores: DataFrame
     ) -> None:
@@ -306,7 +307,6 @@ class AnnotationRun:
             # Blocks share one width, or a plain read of them all would let large counts wrap.
             work = self._stamps["block_parquet"]
         sources = Sources(
-            manifest=self._tables["ld_blocks"],
             frequencies=self._tables["allele_frequencies"],
             evidence=evidence_versions(evidence),
             keyed_scores=scores,

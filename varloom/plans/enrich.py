@@ -77,7 +77,6 @@ def _chosen_blocks(tables: Tables, blocks: Iterable[str] | None) -> list[str]:
 
 def _enriched_in_order(variants: DataFrame, tables: Tables, edges: EdgePolicy) -> DataFrame:
     sources = Sources(
-        manifest=tables["ld_blocks"],
         frequencies=tables["allele_frequencies"],
         evidence=evidence_versions(tables["regulatory_evidence"], tables["rsid_crosswalk"]),
         keyed_scores=key_scores(tables["missense_scores"]),

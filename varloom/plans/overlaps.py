@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from varloom.operators.names import counted_tracks
 from varloom.operators.tiling import Tiling
 from varloom.operators.variants import as_intervals, in_blocks, usable_variants
 from varloom.schema import LIST_FIELDS
-from varloom.session import concurrent_steps, materialize
+from varloom.session import concurrent_steps, materialize, run_together
 from varloom.sinks import text
 from varloom.sinks.layout import with_cell_counts, with_dense_counts
 from varloom.sinks.outputs import Outputs
@@ -41,10 +42,18 @@ def set_aside_variants(variants: DataFrame) -> DataFrame:
 
 
 def stored_overlaps(
-    variants: DataFrame, coverage: Coverage, tiling: Tiling | None = None
-) -> DataFrame:
-    """The variants with their ``overlaps``, counted once for all the outputs that need them."""
-    return materialize(coverage.measure(variants, OVERLAPS, tiling), "overlaps")
+    variants: DataFrame, blocks: Collection[str], coverage: Coverage
+) -> tuple[DataFrame, Tiling]:
+    """The variants of ``blocks`` with their ``overlaps``, and a plan for writing them in order.
+
+    Both are worked out once, for all the outputs that need them.
+    """
+    tiling, coverage = run_together(
+        variants.sparkSession,
+        partial(text.block_tiling, variants, blocks),
+        partial(coverage.planned_for, variants),
+    )
+    return materialize(coverage.measure(variants, OVERLAPS, tiling), "overlaps"), tiling
 
 
 def variants_to_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,15 +70,12 @@ def count_track_overlaps(
     """
     tables, outputs = Tables(spark, tables_dir), Outputs(spark, output)
     blocks, tracks = tables.blocks, counted_tracks(tables.cell_types)
-    variants = listed_variants(tables)
     with concurrent_steps(spark) as start:
         start(outputs.quarantine("variants").write, set_aside_variants(tables["block_variants"]))
-        tiling = text.block_tiling(variants, blocks)
-        plain = text.BlockTexts(variants, blocks, tiling).variant_beds()
-        start(outputs.text_per_block("variant_bed", "gzip").write, plain)
-        counted = stored_overlaps(variants, tables.coverage(tracks), tiling)
-        annotated = text.BlockTexts(counted, blocks, tiling).annotated_beds(tracks)
-        outputs.text_per_block("annotated_bed").write(annotated)
+        counted, tiling = stored_overlaps(listed_variants(tables), blocks, tables.coverage(tracks))
+        texts = text.BlockTexts(counted, blocks, tiling)
+        start(outputs.text_per_block("variant_bed", "gzip").write, texts.variant_beds())
+        outputs.text_per_block("annotated_bed").write(texts.annotated_beds(tracks))
     return with_cell_counts(with_dense_counts(as_intervals(counted), tracks), tables.cell_types)
 
 

@@ -15,7 +15,6 @@ from varloom.files import Files, literal_path
 from varloom.functions.batches import runs_of
 from varloom.operators.joins import join_listing
 from varloom.operators.names import small_table
-from varloom.operators.running import running_sum, with_running
 from varloom.schema import TABLE_SCHEMAS
 from varloom.session import materialize, new_folder
 
@@ -116,12 +115,10 @@ def read_gzipped_parts(spark: SparkSession, folder: str) -> DataFrame:
 
     lines = spark.read.text(literal_path(folder)).select("_metadata.file_name", "value")
     lines = lines.select(F.xxhash64("file_name").alias("part"), "*")
-    parts = lines.groupBy("file_name", "part").count()
-    # Names begin with the number of their task, so those with a common start are neighbours.
-    before = running_sum("count")
-    parts = with_running(parts, [], ["file_name"], F.left("file_name", F.lit(8)), before=before)
+    before = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
+    parts = lines.groupBy("file_name", "part").count().select("part", before.alias("before"))
     numbered = lines.drop("file_name").mapInArrow(number, "part long, value string, line_no long")
-    numbered = join_listing(numbered, parts.select("part", "before"), ["part"], "inner")
+    numbered = join_listing(numbered, parts, ["part"], "inner")
     return numbered.selectExpr("before + line_no AS line_no", "value AS line_text")
 
 
