@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -97,6 +98,31 @@ def test_rotating_adverts_inside_articles_go_and_other_insets_stay():
     assert insets[10] in found[10]
 
 
+def test_tables_stay_although_several_articles_share_their_cells():
+    cells = "<table><tr><td>year</td><td>count</td></tr><tr><td>1</td><td>2</td></tr></table>"
+    pages = [f"<article><p>{prose(at, 40)}</p>{cells * (at < 3)}</article>" for at in range(9)]
+    assert main_texts(pages, Repetition())[0] == f"{prose(0, 40)} year count 1 2"
+
+
+def test_a_short_story_is_not_outweighed_by_rotating_adverts():
+    stories = [prose(at, 9) for at in range(12)]
+    assert main_texts(list(map(unmarked_page, range(12), stories)), Repetition()) == stories
+
+
+def test_sample_pages_need_no_help_from_their_markup(larger_dir):
+    def unmarked(source: str) -> str:
+        return re.sub("(</?)(?:nav|article|footer)>", r"\1div>", source.replace(' class="ad"', ""))
+
+    hosts = defaultdict(list)
+    for page in stored(larger_dir, "pages"):
+        hosts[page["url"].split("/")[2]].append(page["html"])
+    marked, plain = (
+        [text for own in hosts.values() for text in main_texts(list(map(form, own)), Repetition())]
+        for form in (str, unmarked)
+    )
+    assert np.mean(np.array(marked, object) == np.array(plain, object)) > 0.97
+
+
 def test_copies_and_quotations_keep_their_text():
     story, quotation = prose(10, 80), prose(11, 30)
     stories = [(story,)] * 20 + [(edited(story, seed, 2),) for seed in range(20)]

@@ -34,7 +34,7 @@ SHARE_BYTES = 16 << 20
 # A block is boilerplate if repeated runs cover this much of its words.
 COVERED_SHARE = 0.8
 
-# An article's paragraphs have at least this share of the words of a page's wordiest style.
+# Comments may outweigh the paragraphs that follow a headline, but those have at least this share.
 PARAGRAPH_SHARE = 0.35
 
 
@@ -183,25 +183,26 @@ def _has_own_text(blocks: Sequence[Block], shared: Sequence[bool], repetition: R
 def _main_text(blocks: list[Block], on_several: Sequence[bool], on_most: Sequence[bool]) -> str:
     left = [(b, shared) for b, shared, common in zip(blocks, on_several, on_most) if not common]
     headline = next((block for block, _ in left if block.is_headline), None)
-    start = headline.first if headline else 0
-    style = _paragraph_style([block for block, _ in left if block.first >= start])
-    body = {block.container for block, _ in left if block.style == style and block.first >= start}
+    later = [(b, shared) for b, shared in left if not headline or b.first > headline.first]
+    style = _paragraph_style(later, PARAGRAPH_SHARE if headline else 1)
+    body = {block.container for block, _ in later if block.style == style}
     extent = [block.first for block, _ in left if block.container in body or block is headline]
 
     def is_kept(block: Block, shared: bool) -> bool:
         if block is headline or block.container in body:
             return block is headline or block.style == style or not block.is_link
         inside = block.place > UNMARKED or bool(extent) and extent[0] < block.first < extent[-1]
-        return inside and not (shared or block.is_link)
+        # The cells of tables are alike on many pages, and belong to their articles all the same.
+        return inside and not block.is_link and (not shared or block.tag in ("td", "th"))
 
     return " ".join(block.text for block, shared in left if is_kept(block, shared))
 
 
-def _paragraph_style(blocks: Sequence[Block]) -> int | None:
-    """The first style with a fair share of the words; comments may have more, but come later."""
+def _paragraph_style(blocks: Sequence[tuple[Block, bool]], share: float) -> int | None:
+    """The first style with that share of the wordiest one's words. Unique words count most."""
     words: Counter[int] = Counter()
-    for block in blocks:
-        if not block.is_headline and (block.place > UNMARKED or not block.is_link):
-            words[block.style] += 0 if block.is_link else block.n_words
-    least = PARAGRAPH_SHARE * max(words.values(), default=0)
+    for block, shared in blocks:
+        if block.place > UNMARKED or not block.is_link:
+            words[block.style] += 0 if block.is_link else block.n_words * (1 if shared else 10)
+    least = share * max(words.values(), default=0)
     return next((style for style, own in words.items() if own >= least), None)

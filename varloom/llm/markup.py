@@ -66,7 +66,11 @@ class Block(NamedTuple):
     container: int
     style: int
     is_link: bool
-    is_headline: bool
+    tag: str
+
+    @property
+    def is_headline(self) -> bool:
+        return self.tag == "h1"
 
 
 class Page(NamedTuple):
@@ -169,7 +173,7 @@ class _Reader:
         if words := "".join(self._parts).split():
             element, text = self._open[self._open[-1].block_depth], " ".join(words)
             where = element.place, element.container, element.style
-            what = 2 * self._linked > len(text), element.name == "h1"
+            what = 2 * self._linked > len(text), element.name
             self.page.blocks.append(Block(text, len(self.page.tokens), len(words), *where, *what))
             self.page.tokens.extend(words)
         self._parts, self._linked = [], 0
