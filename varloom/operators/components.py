@@ -1,12 +1,12 @@
 """Connected components by random contraction.
 
-In each pass every node moves to the member of its neighbourhood with the least hash, and nodes
-that move to the same place become one. The graph shrinks by a constant factor per pass, even along
-a chain, and a pass needs only a minimum per node, so hubs are harmless (Bögeholz, Brand and Todor,
-"In-database connected component analysis", 2020).
+In each pass every node picks the member of its neighbourhood with the least hash, and nodes with
+the same pick become one. The graph shrinks by a constant factor per pass, even along a chain, and a
+pass needs only a minimum per node, so hubs are harmless (Bögeholz, Brand and Todor, "In-database
+connected component analysis", 2020).
 
-That rule only halves a star. So the first passes move towards one end of the edges alone, which
-collapses a star at once.
+That rule only halves a star. So here a node takes over the pick of its least neighbour instead,
+which collapses a star at once and reaches twice as far along a chain.
 """
 
 from __future__ import annotations
@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 from varloom.operators.joins import join_lookup
 from varloom.session import materialize
 
-# The moves that an edge offers, as pairs of a node and a place: in the first passes, and after.
-_STAR_OFFERS = ("a, b, b, b", "b, a, a, a")
-_OFFERS = "a, b, b, a"
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node with an edge to another; a member names each component.
@@ -55,13 +51,12 @@ def _moves(edges: DataFrame, number: int) -> DataFrame:
     def ranked(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(number), name).alias("rank"), F.col(name).alias("node"))
 
-    if number < len(_STAR_OFFERS):
-        offers, best = _STAR_OFFERS[number], F.col("least")
-    else:
-        offers, best = _OFFERS, F.least("least", ranked("node"))
-    return (
-        edges.selectExpr(f"stack(2, {offers}) AS (node, place)")
+    least = (
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         .groupBy(F.xxhash64("node"), "node")
-        .agg(F.min(ranked("place")).alias("least"))
-        .select("node", best["node"].alias("moved"))
+        .agg(F.min(ranked("neighbour")).alias("least"))
     )
+    pick = F.least("least", ranked("node"))["node"]
+    picks = least.select(F.col("node").alias("neighbour"), pick.alias("moved"))
+    nodes = least.select("node", F.col("least.node").alias("neighbour"))
+    return join_lookup(nodes, picks, ["neighbour"], "inner").select("node", "moved")
