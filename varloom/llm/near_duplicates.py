@@ -98,9 +98,8 @@ def _grouped(docs: DataFrame, likeness: Likeness) -> DataFrame:
         prefixes = _prefixes(_contested(followers, groups), sets, likeness)
         last_tries = _prefix_pairs(tables.store(prefixes, "prefixes"), likeness)
         bridges = tables.store(_confirmed(last_tries, sets, likeness), "bridges")
-        if not bridges.isEmpty():
-            groups = connected_components(groups.union(bridges)).toDF("key", "group")
-            groups = tables.store(groups, "groups")
+        members = _with_group(nodes.select("key", "doc_id"), groups)
+        members = tables.store(_bridged(members, bridges, groups), "members")
 
         members = _with_group(nodes.select("key", "doc_id"), groups)
         least = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
@@ -180,6 +179,15 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return join_lookup(rows, groups, ["key"]).withColumn("group", F.coalesce("group", "key"))
 
 
+def _bridged(members: DataFrame, bridges: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members again, after the groups that links ``(a, b)`` join have been united."""
+    for end in ("a", "b"):
+        moved = join_lookup(bridges, groups.toDF(end, "group"), [end])
+        bridges = moved.withColumn(end, F.coalesce("group", end)).drop("group")
+    united = join_lookup(members, connected_components(bridges).toDF("group", "union"), ["group"])
+    return united.withColumn("group", F.coalesce("union", "group")).drop("union")
+
+
 def _contested(followers: DataFrame, groups: DataFrame) -> DataFrame:
     """``(key, group)`` for the leaders and followers among whom a link may still be missing."""
     leaders = followers.select(F.col("leader").alias("key"), "leader", F.lit(0)).distinct()
