@@ -15,7 +15,7 @@ from tests.llm.brute_force import least_linked_ids, shingles_of
 from tests.llm.corpus import ODD_TEXTS, by_sql, documents, edited, prose, table, with_clashes
 from tests.support import assert_same_table, rows_of
 from varloom.llm import near_duplicates
-from varloom.llm.minhash import Banding, shingle_sets
+from varloom.llm.minhash import Banding, parity_bits, shingle_sets
 from varloom.llm.near_duplicates import Likeness, drop_near_duplicates, group_near_duplicates
 from varloom.llm.queries import near_duplicate_groups
 
@@ -47,6 +47,9 @@ def test_hashed_shingles_overlap_as_the_real_ones_do(texts, width):
     real = [shingles_of(text, width) for text in texts]
     assert list(map(len, hashed)) == list(map(len, real))
     assert [len(set(own) & set(hashed[0])) for own in hashed] == [len(s & real[0]) for s in real]
+    parity = parity_bits(hashes, offsets)
+    flips = np.unpackbits((parity ^ parity[0]).view(np.uint8), axis=1).sum(axis=1)
+    assert all(flips <= [len(own ^ real[0]) for own in real])
 
 
 @pytest.mark.parametrize(("shared", "similarity"), [(60, 3 / 7), (80, 2 / 3), (90, 9 / 11)])

@@ -14,10 +14,12 @@ import numpy as np
 import pyarrow as pa
 
 from varloom.llm.hashing import mixed, word_grams, word_hashes
-from varloom.llm.texts import Texts, Words, offsets_of, reduce_runs, remaining, run_starts
+from varloom.llm.texts import Texts, Words, offsets_of, owners, reduce_runs, remaining, run_starts
 
 _LOWER_CASE = bytes(range(256)).lower()
 
+PARITY_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -55,6 +57,18 @@ class Banding:
         return keys.view(np.int64)
 
 
+def parity_bits(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each set, ``PARITY_WORDS`` words in which every shingle has flipped one bit.
+
+    Two sets differ in at least as many shingles as their rows do in bits (Sandes, Teodoro and Melo,
+    "Bitmap filter", 2020).
+    """
+    words = np.zeros((len(offsets) - 1, PARITY_WORDS), np.int64)
+    cells = owners(offsets) * PARITY_WORDS + (shingles >> 6) % PARITY_WORDS
+    np.bitwise_xor.at(words.ravel(), cells, 1 << (shingles & 63))
+    return words
+
+
 def shingle_sets(strings: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct 64-bit hashes of each text's shingles, laid end to end, and their offsets.
 

@@ -6,7 +6,7 @@ confirmed on the full sets. No step lists the pairs of a bucket, which may hold
 1. Identical texts become one node.
 2. Each bucket is led by its most typical member, and each node is compared with its best leaders.
 3. A leader whose followers have all joined its group needs no more work. Among the followers of
-   the others, an exact prefix filter finds every remaining link between different groups.
+   the others, exact filters find every remaining link between different groups.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varloom.errors import InputError
+from varloom.functions.profiles import list_array
 from varloom.llm.frames import WorkingTables, other_columns, text_key, with_text_results
-from varloom.llm.minhash import Banding, shingle_sets
+from varloom.llm.minhash import PARITY_WORDS, Banding, parity_bits, shingle_sets
 from varloom.operators.components import connected_components
 from varloom.operators.joins import join_lookup
 
@@ -101,7 +102,6 @@ def _grouped(docs: DataFrame, likeness: Likeness) -> DataFrame:
         members = _with_group(nodes.select("key", "doc_id"), groups)
         members = tables.store(_bridged(members, bridges, groups), "members")
 
-        members = _with_group(nodes.select("key", "doc_id"), groups)
         least = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
         named = join_lookup(members, least, ["group"]).select("key", "component_id")
         rows = join_lookup(sketches.drop("halves"), named, ["key"])
@@ -115,8 +115,7 @@ def _sketched(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     def sketch(strings: pa.Array) -> dict:
         shingles, offsets = shingle_sets(strings, likeness.shingle_words)
-        keys = banding.half_keys(shingles, offsets)
-        halves = pa.ListArray.from_arrays(np.arange(len(offsets)) * banding.halves, keys.ravel())
+        halves = list_array(banding.half_keys(shingles, offsets))
         return {"n_shingles": np.diff(offsets), "halves": halves}
 
     return with_text_results(texts, sketch, "n_shingles long, halves array<long>").drop("text")
@@ -155,20 +154,22 @@ def _followers(entries: DataFrame) -> DataFrame:
 
 
 def _sets(texts: DataFrame, followers: DataFrame, likeness: Likeness) -> DataFrame:
-    """``(key, shingles)`` for the nodes that share a bucket with another."""
+    """``(key, shingles, parity)`` for the nodes that share a bucket with another."""
 
     def shingle(strings: pa.Array) -> dict:
         shingles, offsets = shingle_sets(strings, likeness.shingle_words)
-        return {"shingles": pa.ListArray.from_arrays(offsets, shingles)}
+        parity = list_array(parity_bits(shingles, offsets))
+        return {"shingles": pa.ListArray.from_arrays(offsets, shingles), "parity": parity}
 
     involved = followers.select(F.explode(F.array("key", "leader")).alias("key")).distinct()
     wanted = texts.select("key", "text").dropDuplicates(["key"]).join(involved, "key", "inner")
-    return with_text_results(wanted, shingle, "shingles array<long>").drop("text")
+    schema = "shingles array<long>, parity array<long>"
+    return with_text_results(wanted, shingle, schema).drop("text")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Those pairs of nodes whose full sets are similar enough."""
-    pairs = pairs.toDF("a", "b")
+    pairs, sets = pairs.toDF("a", "b"), sets.select("key", "shingles")
     for end in ("a", "b"):
         pairs = join_lookup(pairs, sets.toDF(end, f"of_{end}"), [end], "inner")
     overlap = F.size(F.array_intersect("of_a", "of_b"))
@@ -214,11 +215,12 @@ def _prefixes(contested: DataFrame, sets: DataFrame, likeness: Likeness) -> Data
         join_lookup(entries, uses.where("spread"), ["shingle"], "inner")
         .select("shingle", "key", "group", "size", rest.alias("rest"))
         .where(likeness.suffices(F.col("rest"), F.col("rest"), F.col("size")))
+        .join(sets.select("key", "parity"), "key")
     )
 
 
 def _prefix_pairs(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs of nodes from different groups that pass the prefix and position filters.
+    """Pairs of nodes from different groups that pass the prefix, position and parity filters.
 
     See Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008.
     The members of a shingle's largest group are never paired with each other, not even in passing.
@@ -228,17 +230,20 @@ def _prefix_pairs(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
     entries = join_lookup(prefixes, largest, ["shingle"], "inner").select(
         "shingle",
         (F.col("group") == F.col("largest.group")).alias("inside"),
-        F.struct("key", "group", "size", "rest").alias("large"),
+        F.struct("key", "group", "size", "rest", "parity").alias("large"),
     )
     visited = F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))
     size, rest = F.col("large.size"), F.col("large.rest")
     smaller = entries.where(likeness.suffices(rest, size, size)).select(
         "shingle", F.explode(visited).alias("inside"), F.col("large").alias("small")
     )
+    flips = (f"bit_count(small.parity[{n}] ^ large.parity[{n}])" for n in range(PARITY_WORDS))
+    unflipped = (F.col("small.size") + size - F.expr(" + ".join(flips))) / 2
     return (
         smaller.join(entries, ["shingle", "inside"])
         .where((F.col("small.group") != F.col("large.group")) & (F.col("small.size") <= size))
         .where(likeness.suffices(F.least("small.rest", rest), F.col("small.size"), size))
+        .where(likeness.suffices(unflipped, F.col("small.size"), size))
         .select(F.least("small.key", "large.key"), F.greatest("small.key", "large.key"))
         .distinct()
     )
