@@ -15,7 +15,12 @@ from varloom.files import Files, literal_path
 from varloom.llm.texts import SLICE_BYTES, slices
 from varloom.session import materialize, materialized
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a working table is written, where the session has no value of its own.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both sides of a Python worker hold several copies of a batch, outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,6 +67,7 @@ def with_text_results(
     def results(strings: pa.Array) -> pa.Array:
         parts = (compute(strings[part]) for part in slices(strings, slice_bytes))
         batches = [pa.RecordBatch.from_pydict(dict(part), arrow_schema) for part in parts]
+        pa.default_memory_pool().release_unused()
         return pa.concat_batches(batches).to_struct_array()
 
     # Unlike a projection, a generator keeps later filters from evaluating the function again.
@@ -78,23 +84,24 @@ class WorkingTables(ExitStack):
 
     def store(self, rows: DataFrame, name: str) -> DataFrame:
         """A table that is removed when the ``with`` block ends."""
-        with releasing_shuffles(rows.sparkSession):
+        with step_settings(rows.sparkSession):
             return self.enter_context(materialized(rows, name))
 
-    def keep(self, rows: DataFrame, name: str) -> DataFrame:
-        """A table that lasts until the application ends, for results to be read from."""
-        with releasing_shuffles(rows.sparkSession):
-            return materialize(rows, name)
+
+def lasting_table(rows: DataFrame, name: str) -> DataFrame:
+    """A working table that lasts until the application ends, for results to be read from."""
+    with step_settings(rows.sparkSession):
+        return materialize(rows, name)
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, a finished write frees its shuffle files, unless the session forbids it."""
-    if spark.conf.get(_RELEASE_SHUFFLES, None) is not None:
-        yield
-        return
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Arrow batches are small and a finished write frees its shuffle files."""
+    unset = [name for name in _STEP_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STEP_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_RELEASE_SHUFFLES)
+        for name in unset:
+            spark.conf.unset(name)

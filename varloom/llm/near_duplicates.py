@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 
 from varloom.errors import InputError
 from varloom.functions.profiles import list_array
-from varloom.llm.frames import WorkingTables, other_columns, text_key, with_text_results
+from varloom.llm.frames import (
+    WorkingTables,
+    lasting_table,
+    other_columns,
+    text_key,
+    with_text_results,
+)
 from varloom.llm.minhash import PARITY_WORDS, Banding, parity_bits, shingle_sets
 from varloom.operators.components import connected_components
 from varloom.operators.joins import join_lookup
@@ -107,7 +113,7 @@ def _grouped(docs: DataFrame, likeness: Likeness) -> DataFrame:
         rows = join_lookup(sketches.drop("halves"), named, ["key"])
         rows = rows.withColumn("component_id", F.coalesce("component_id", "doc_id"))
         kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-        return tables.keep(rows.withColumn("kept", kept), "near_duplicates")
+        return lasting_table(rows.withColumn("kept", kept), "near_duplicates")
 
 
 def _sketched(texts: DataFrame, likeness: Likeness) -> DataFrame:

@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom.errors import InputError
-from varloom.llm.frames import other_columns, row_hash
+from varloom.llm.frames import lasting_table, other_columns, row_hash
 from varloom.llm.texts import offsets_of, owners, remaining, slices
 from varloom.llm.tokens import ENCODED_BYTES, Vocabulary, id_column
 from varloom.operators.joins import join_listing
-from varloom.session import materialize
 
 SEQUENCE_TOKENS = 2048
 
@@ -81,7 +80,7 @@ def pack_pieces(
     length = F.col("length").cast("long")
     length = F.when(length.between(1, capacity), length).alias("length")
     lots = row_hash(row).alias("lot"), F.monotonically_increasing_id().alias("serial")
-    stored = materialize(pieces.select(row.alias("row"), length, *lots), "pieces")
+    stored = lasting_table(pieces.select(row.alias("row"), length, *lots), "pieces")
     pools = max(math.ceil(stored.count() / pool_pieces), 1)
     floods = stored.groupBy("lot").count().where(F.col("count") > pool_pieces // 8)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.llm.extraction import extract_main_text
-from varloom.llm.frames import read_table
+from varloom.llm.frames import lasting_table, read_table
 from varloom.llm.language import fit_language_model, identify_languages
 from varloom.llm.mixing import Level, mix_documents
 from varloom.llm.near_duplicates import Likeness, group_near_duplicates
@@ -23,7 +23,7 @@ from varloom.llm.records import read_records, write_records
 from varloom.llm.repeats import remove_repeats
 from varloom.llm.search import quantize, top_matches
 from varloom.llm.tokens import Vocabulary, with_token_counts
-from varloom.session import materialize, new_folder
+from varloom.session import new_folder
 
 # The standard mix: the domain of each source, and the target weights of domains and languages.
 # Sources of one domain and language weigh the same, and those not listed are of the web.
@@ -48,7 +48,7 @@ def standard_mix(counted: DataFrame, share: float, max_epochs: int) -> DataFrame
     """Mix rows that have ``n_tokens`` by ``MIX``, to that share of all their tokens."""
     pairs = ((source, domain) for domain, sources in DOMAINS.items() for source in sources)
     domain = F.coalesce(F.create_map(*map(F.lit, chain(*pairs)))[F.col("source")], F.lit("web"))
-    counted = materialize(counted.withColumn("domain", domain), "counted")
+    counted = lasting_table(counted.withColumn("domain", domain), "counted")
     supply = counted.agg(F.sum("n_tokens")).first()[0] or 0
     return mix_documents(counted, MIX, round(share * supply), max_epochs)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from varloom.errors import InputError
 from varloom.files import Files
-from varloom.llm.frames import WorkingTables, other_columns, text_key
+from varloom.llm.frames import WorkingTables, lasting_table, other_columns, text_key
 from varloom.llm.passages import RANKED_BYTES, list_passages
 from varloom.llm.suffix_index import SuffixIndex
 from varloom.operators.joins import in_full_waves, join_lookup
@@ -89,7 +89,7 @@ def find_repeats(docs: DataFrame, window: int, batches: int) -> DataFrame:
             if pieces.isEmpty():
                 break
         repeats += _indexed(reduce(DataFrame.union, unsettled), window, batches, tables)
-        return tables.keep(_united(reduce(DataFrame.union, repeats)), "repeats")
+        return lasting_table(_united(reduce(DataFrame.union, repeats)), "repeats")
 
 
 def _sift(

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from varloom.errors import InputError
 from varloom.files import Files, literal_path
-from varloom.llm.frames import releasing_shuffles
+from varloom.llm.frames import step_settings
 from varloom.llm.texts import Texts, remaining, run_starts
 from varloom.operators.names import small_table
 
@@ -90,7 +90,7 @@ class SuffixIndex:
         shard = F.pmod("anchor", F.lit(self._shards)).alias("shard")
         batch = passages.select(shard, "key", "start", "data").groupBy("shard")
         updated = batch.cogroup(self._levels().groupBy("shard")).applyInArrow(update, schema)
-        with releasing_shuffles(self._spark):
+        with step_settings(self._spark):
             updated.write.parquet(self._table(self.batches + 1))
         self.batches += 1
         return self._read(self.batches).select(F.inline("repeats"))

@@ -99,6 +99,7 @@ class Encoder:
         ids = self._ids_of(pieces.dictionary).take(pieces.indices)
         offsets = ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)]
         ended = np.insert(ids.values.to_numpy(), offsets[1:], self._end_id)
+        pa.default_memory_pool().release_unused()
         return ended.astype(ID_TYPE, copy=False), offsets + np.arange(len(offsets))
 
     def _cuts(self, texts: Texts) -> np.ndarray:
