@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.llm.frames import WorkingTables, read_table
+from varloom.llm.frames import WorkingTables, lasting_table, read_table
 from varloom.llm.language import fit_language_model, identify_languages
 from varloom.llm.near_duplicates import drop_near_duplicates
 from varloom.llm.packing import cut_pieces, pack_pieces
@@ -89,4 +89,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with WorkingTables() as tables:
         for name, stage in cleaning:
             docs = tables.store(stage(spark, docs, sf_dir), name)
-        return tables.keep(last_stage(spark, docs, sf_dir), last_name)
+        return lasting_table(last_stage(spark, docs, sf_dir), last_name)
