@@ -24,13 +24,16 @@ from pyspark.sql import functions as F
 from varloom.llm.frames import other_columns, row_hash, with_text_results
 from varloom.llm.markup import FURNITURE, UNMARKED, Block, read_page
 from varloom.llm.texts import covered_by, offsets_of, owners, run_starts
-from varloom.operators.joins import join_lookup
+from varloom.operators.joins import join_lookup, tasks_for
 from varloom.session import materialize
 
 # A larger host is dealt at random into shares of this size, each of which shows its template.
 SHARE_PAGES = 256
 SHARE_BYTES = 16 << 20
 
+# Reading markup is slow work, so a task takes only this much of the compressed input.
+TASK_BYTES = 2 << 20
+
 # A block is boilerplate if repeated runs cover this much of its words.
 COVERED_SHARE = 0.8
 
@@ -79,6 +82,7 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
     return (
         join_lookup(packed, materialize(large, "hosts"), ["host"])
         .select("host", share.alias("share"), "row", "html")
+        .repartition(tasks_for(pages, TASK_BYTES), "host", "share")
         .groupBy("host", "share")
         .applyInArrow(extract, rows.select("row").schema.add("text", "string"))
         .select("row.*", "text", F.length("text").cast("long").alias("n_chars"))
