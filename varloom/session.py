@@ -88,13 +88,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/varloom/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
+def materialize(rows: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a working table that lasts until the application ends.
 
     Unlike a cache, the table outlives lost executors, cuts the lineage and gives the optimizer a
-    true size.
+    true size. ``compression`` names a Parquet codec other than the session's.
     """
-    return _working_table(rows, name)[0]
+    return _working_table(rows, name, compression)[0]
 
 
 @contextmanager
@@ -133,9 +133,11 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
-def _working_table(rows: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
+def _working_table(
+    rows: DataFrame, name: str, compression: str | None = None
+) -> tuple[DataFrame, Callable[[], None]]:
     spark = rows.sparkSession
     folder = new_folder(spark, f"scratch/{name}")
     remove = Files(spark).make_scratch_folder(folder)
-    rows.write.parquet(f"{folder}/rows")
+    rows.write.parquet(f"{folder}/rows", compression=compression)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows"), remove
