@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
@@ -13,6 +14,7 @@ import pytest
 from tests.awkward_data import MARCH
 from tests.support import arrow_table, rows_of, write_tables
 from tests.worked_example import TABLES, list_row
+from varloom.sinks import stores
 from varloom.sinks.outputs import Outputs
 from varloom.streaming import lists, tracks
 from varloom.streaming.arrivals import Arrivals
@@ -145,6 +147,24 @@ def test_a_batch_neither_reads_nor_rewrites_unrelated_history(spark, tables, tmp
     assert second == pytest.approx(size, rel=0.5)
 
 
+@pytest.mark.parametrize("number", range(4))
+def test_merging_stored_batches_changes_no_result(spark, tables, tmp_path, monkeypatch, number):
+    deliveries = [arrow_table("list_revisions", rows) for rows in (*REVISIONS, REVISIONS[0])]
+    if number == 2:
+        deliveries = [arrow_table("track_intervals", [("B_cell", "chr1", 150, 250)])] * 3
+    (tmp_path / "inbox").mkdir()
+    for batch, rows in enumerate(deliveries):
+        pq.write_table(rows, path := tmp_path / f"inbox/{batch}.parquet")
+        os.utime(path, (time.time() - 60 + batch,) * 2)
+
+    monkeypatch.setattr(stores, "MERGED_BATCHES", 2)
+    job = partial(all_jobs(tables)[number], spark)
+    merged = job(Arrivals(f"{tmp_path}/inbox", 1), output=f"{tmp_path}/merged")
+    at_once = job(Arrivals(f"{tmp_path}/inbox"), output=f"{tmp_path}/at_once")
+    assert list(tmp_path.glob("merged/_history/*/merges/2.settled"))
+    assert rows_of(merged) == rows_of(at_once) != []
+
+
 def test_a_watching_job_takes_up_files_that_come_later(spark, tmp_path):
     inbox, outputs = tmp_path / "inbox", Outputs(spark, tmp_path / "out")
     inbox.mkdir()

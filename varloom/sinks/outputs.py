@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 from varloom.session import new_folder
@@ -26,8 +28,8 @@ class Outputs:
     def partitioned(self, name: str, key: str = "block_id") -> PartitionedStore:
         return PartitionedStore(self.spark, f"{self.folder}/{name}", key)
 
-    def log(self, name: str, schema: str, sharded: bool = False) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/{name}", schema, sharded)
+    def log(self, name: str, schema: str, **options: Any) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/{name}", schema, **options)
 
     def quarantine(self, name: str) -> TableStore:
         """Where the rows or lines of an input that could not be used are kept, with a reason."""

@@ -36,6 +36,9 @@ _log = logging.getLogger(__name__)
 # Spark's folder name for a partition whose value is empty.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# So many folders of a stream's log are merged into one.
+MERGED_BATCHES = 32
+
 Condition = Literal["missing", "outdated", "damaged", "current"]
 
 
@@ -277,25 +280,42 @@ class PartitionedStore(_Store):
 
 
 class BatchLog(_Folder):
-    """A Parquet table that only grows, by a folder ``batch=N`` for each batch of a stream.
+    """A Parquet table that grows by a folder ``batch=N`` for each batch of a stream.
 
-    Adding a batch touches nothing that is stored, so it costs the same however many came before.
     With ``sharded``, rows have an integer ``shard``, and each shard has its own batch folders.
+
+    Every ``MERGED_BATCHES`` batches are merged into the folder of their last, and so are as many
+    such folders in turn. Both the number of folders and the times that a row is rewritten thus grow
+    with the logarithm of the number of batches. ``combine`` may condense the rows of a merge.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, sharded: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        sharded: bool = False,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         super().__init__(spark, root)
         self._schema = StructType.fromDDL(schema)
         self._shard = ["shard"] if sharded else []
+        self._combine = combine or (lambda rows: rows)
+        self._merges = f"{self.history}/merges"
+        for batch_id in self._recorded_merges()[-1:]:
+            self._settle(batch_id)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch. Folders that an earlier attempt at it completed are kept."""
-        draft = f"{self.history}/batch-{batch_id}-{uuid.uuid4().hex}"
-        rows.select(*self._schema.names, *self._shard).write.parquet(draft, partitionBy=self._shard)
-        shards = [name for name in self._files.names(draft) if name.startswith("shard=")]
-        for name in shards if self._shard else ["."]:
-            if not self._files.exists(final := f"{self.root}/{name}/batch={batch_id}"):
-                self._files.move(f"{draft}/{name}", final)
+        self._publish(self._draft(rows, f"batch-{batch_id}"), batch_id)
+        # Only the newest batch can come again, so all before it are final.
+        if batch_id and batch_id % MERGED_BATCHES == 0:
+            self._merge_before(batch_id)
+
+    def superseded(self) -> list[str]:
+        """Folders that hold only batches which have since been merged."""
+        folders = (f"{self._merges}/{batch_id}" for batch_id in self._recorded_merges())
+        return list(filter(self._files.exists, folders))
 
     def read(self, shards: Iterable[int] | None = None) -> DataFrame:
         """The rows of all batches; with ``shards``, no other folders are even listed."""
@@ -305,6 +325,61 @@ class BatchLog(_Folder):
             return self._nothing(self._schema)
         return self.spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
+    def _draft(self, rows: DataFrame, purpose: str) -> str:
+        """Write rows out of readers' sight, and return their folder's name in the history."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        rows = rows.select(*self._schema.names, *self._shard)
+        rows.write.parquet(f"{self.history}/{name}", partitionBy=self._shard)
+        return name
+
+    def _publish(self, draft: str, batch_id: int) -> None:
+        for shard in self._shards_of(f"{self.history}/{draft}"):
+            if not self._files.exists(final := f"{self.root}{shard}/batch={batch_id}"):
+                self._files.move(f"{self.history}/{draft}{shard}", final)
+
+    def _shards_of(self, folder: str) -> list[str]:
+        """What to add to the folder's path to reach each of its shards."""
+        if not self._shard:
+            return [""]
+        return [f"/{name}" for name in self._files.names(folder) if name.startswith("shard=")]
+
+    def _recorded_merges(self) -> list[int]:
+        names = self._files.names(self._merges)
+        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+
+    def _merge_before(self, batch_id: int) -> None:
+        if self._files.exists(record := f"{self._merges}/{batch_id}.json"):
+            return
+        span = MERGED_BATCHES
+        while batch_id % (span * MERGED_BATCHES) == 0:
+            span *= MERGED_BATCHES
+        merged = []
+        for shard in self._shards_of(self.root):
+            names = (n for n in self._files.names(self.root + shard) if n.startswith("batch="))
+            due = [n for n in names if batch_id - span <= int(partition_value(n)) < batch_id]
+            if len(due) > 1:
+                merged += [f"{shard}/{name}" for name in due]
+        if not merged:
+            return
+        folders = (literal_path(self.root + folder) for folder in merged)
+        rows = self.spark.read.schema(self._schema).option("basePath", self.root).parquet(*folders)
+        rows = self._combine(rows.drop("batch")).hint("rebalance", *self._shard)
+        plan = {"draft": self._draft(rows, f"merge-{batch_id}"), "merged": merged}
+        self._files.publish_text(record, json.dumps(plan))
+        self._settle(batch_id)
+
+    def _settle(self, batch_id: int) -> None:
+        """Exchange the folders of a recorded merge, as far as that has not been done."""
+        files, merge = self._files, f"{self._merges}/{batch_id}"
+        if files.exists(f"{merge}.settled"):
+            return
+        plan = json.loads(files.read_text(f"{merge}.json"))
+        for folder in plan["merged"]:
+            if not files.exists(merge + folder):
+                files.move(self.root + folder, merge + folder)
+        self._publish(plan["draft"], batch_id - 1)
+        files.publish_text(f"{merge}.settled", "")
+
 
 def partition_value(folder_name: str) -> str:
     """The value that Spark encoded in a ``column=value`` folder name."""

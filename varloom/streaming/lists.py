@@ -88,12 +88,13 @@ def keep_current_lists(spark: SparkSession, arrivals: Arrivals, output: str) ->
     """
     schema = """block_id string, chrom string, pos bigint, variant_id string, ref_allele string,
         alt_allele string, revision_id bigint, first_received_at timestamp"""
-    log = Outputs(spark, output).log("list_changes", schema)
 
     def merged(rows: DataFrame) -> DataFrame:
         distinct = of_newest_revisions(rows).groupBy("block_id", *LIST_FIELDS, "revision_id")
         return distinct.agg(F.min("first_received_at").alias("first_received_at"))
 
+    log = Outputs(spark, output).log("list_changes", schema, combine=merged)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         log.append(merged(batch.withColumnRenamed("received_at", "first_received_at")), batch_id)
 
@@ -110,7 +111,6 @@ def register_novel_variants(
     """
     schema = """chrom string, pos bigint, ref_allele string, alt_allele string,
         first_revision_id bigint, last_revision_id bigint, first_written_at timestamp"""
-    log = Outputs(spark, output).log("novel_variant_sightings", schema)
     original = Tables(spark, tables_dir)["block_variants"].where(null_free(*CHANGE))
     # With the lengths in it, no text in a chromosome or allele can make two changes look alike.
     change = F.concat_ws("_", F.length("chrom"), F.length("ref_allele"), *CHANGE)
@@ -123,6 +123,8 @@ def register_novel_variants(
             F.min("first_written_at").alias("first_written_at"),
         )
 
+    log = Outputs(spark, output).log("novel_variant_sightings", schema, combine=entries)
+
     def register(batch: DataFrame, batch_id: int) -> None:
         sightings = batch.where(null_free(*CHANGE)).select(
             *CHANGE,

@@ -26,7 +26,7 @@ def keep_track_counts(
     """
     tables, outputs = Tables(spark, tables_dir), Outputs(spark, output)
     schema = "chrom string, pos bigint, track string, overlap_count bigint"
-    log = outputs.log("track_count_changes", schema)
+    log = outputs.log("track_count_changes", schema, combine=_totals)
     sites = outputs.table("sites").refresh(
         tables.fingerprint("block_variants"),
         lambda: distinct_complete(tables["block_variants"], *SITE).orderBy(*SITE),
@@ -39,4 +39,8 @@ def keep_track_counts(
         log.append(depths.withColumnRenamed("depth", "overlap_count"), batch_id)
 
     arrivals.feed(arrivals.read(spark, "track_intervals"), log, add)
-    return log.read().groupBy(*SITE, "track").agg(F.sum("overlap_count").alias("overlap_count"))
+    return _totals(log.read())
+
+
+def _totals(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*SITE, "track").agg(F.sum("overlap_count").alias("overlap_count"))
