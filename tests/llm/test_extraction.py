@@ -98,6 +98,29 @@ def test_rotating_adverts_inside_articles_go_and_other_insets_stay():
     assert insets[10] in found[10]
 
 
+@pytest.mark.parametrize("share_pages", [12, 1_000])
+def test_rare_insets_are_judged_alike_however_a_host_is_split(spark, monkeypatch, share_pages):
+    def page(lead: str, inset: str, rest: str) -> str:
+        return f"<article><p>{lead}<div>{inset}</div><p>{rest}</article>"
+
+    def story(at: int, inset: str) -> tuple[str, str, str]:
+        return prose(at, 60), inset, prose(1_000 + at, 60)
+
+    # Each advert is on two or three pages, and ends in a word of the page's own.
+    adverts = [story(at, f"{prose(2_000 + at % 25, 20)} offer{at}") for at in range(60)]
+    captions = [story(100 + at, prose(3_000 + at, 20)) for at in range(20)]
+    captions += [(edited(lead, 1, 1), *others) for lead, *others in captions[:8]] + captions[8:12]
+    captions += [story(200 + at, f"{prose(4_000, 10)} {prose(4_001 + at, 10)}") for at in range(6)]
+    rows = [(at, "http://big.example/", page(*own)) for at, own in enumerate(adverts + captions)]
+    elsewhere = story(300, captions[-7][1])
+    rows.append((len(rows), "http://other.example/", page(*elsewhere)))
+
+    monkeypatch.setattr(extraction, "SHARE_PAGES", share_pages)
+    found = extract_main_text(table(spark, rows, PAGES)).orderBy("page_id").collect()
+    expected = [*(own[::2] for own in adverts), *captions, elsewhere]
+    assert [row.text for row in found] == list(map(" ".join, expected))
+
+
 def test_tables_stay_although_several_articles_share_their_cells():
     cells = "<table><tr><td>year</td><td>count</td></tr><tr><td>1</td><td>2</td></tr></table>"
     pages = [f"<article><p>{prose(at, 40)}</p>{cells * (at < 3)}</article>" for at in range(9)]

@@ -7,6 +7,8 @@ boilerplate only if most of the host's pages have it.
 
 Repetition cannot expose a reader's comment, or the menu of a host with one page. So what the markup
 sets apart from the article goes as well, and what lies before its headline or after its last part.
+
+A host too large for one task is dealt into shares, whose findings ``insets`` then puts together.
 """
 
 from __future__ import annotations
@@ -15,13 +17,17 @@ import zlib
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from varloom.llm.frames import other_columns, row_hash, with_text_results
+from varloom.llm.frames import lasting_table, other_columns, row_hash, with_text_results
+from varloom.llm.insets import COVERED_SHARE, REPORT, JudgedPage, report, without_repeated_insets
 from varloom.llm.markup import FURNITURE, UNMARKED, Block, read_page
 from varloom.llm.texts import covered_by, offsets_of, owners, run_starts
 from varloom.operators.joins import join_lookup, tasks_for
@@ -34,8 +40,8 @@ SHARE_BYTES = 16 << 20
 # Reading markup is slow work, so a task takes only this much of the compressed input.
 TASK_BYTES = 2 << 20
 
-# A block is boilerplate if repeated runs cover this much of its words.
-COVERED_SHARE = 0.8
+# Shares are judged in so many turns, so the disks never hold all shuffled pages and all results.
+TURNS = 2
 
 # Comments may outweigh the paragraphs that follow a headline, but those have at least this share.
 PARAGRAPH_SHARE = 0.35
@@ -71,22 +77,35 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
     def compress(strings: pa.Array) -> dict[str, list[bytes]]:
         return {"html": [zlib.compress(page, 1) for page in strings.cast(pa.binary()).to_pylist()]}
 
-    def extract(share: pa.Table) -> pa.Table:
+    carried, reported = rows.drop("html").schema, StructType.fromDDL(REPORT)
+    report_schema = to_arrow_schema(reported)
+
+    def judge(share: pa.Table) -> pa.Table:
         sources = [zlib.decompress(page).decode() for page in share["html"].to_pylist()]
-        texts = pa.array(main_texts(sources, repetition), pa.string())
-        return pa.table({"row": share["row"], "text": texts})
+        judged = judge_pages(sources, repetition)
+        if share["shares"][0].as_py() == 1:
+            judged = [page._replace(insets=[]) for page in judged]
+        found = pa.table(report(judged, repetition.run_tokens), report_schema)
+        columns = *share.select(carried.names).columns, *found.columns
+        return pa.table(list(columns), carried.names + reported.names)
 
     # Pages cross the network deflated, which packs prose far tighter than the shuffle's own codec.
     packed = with_text_results(rows, compress, "html binary", column="html")
-    share = F.pmod("lot", F.coalesce("shares", F.lit(1)))
-    return (
+    dealt = (
         join_lookup(packed, materialize(large, "hosts"), ["host"])
-        .select("host", share.alias("share"), "row", "html")
-        .repartition(tasks_for(pages, TASK_BYTES), "host", "share")
+        .fillna({"shares": 1})
+        .withColumn("share", F.pmod("lot", "shares"))
+    )
+    turns = (
+        dealt.where(F.pmod(F.xxhash64("host", "share"), F.lit(TURNS)) == turn)
+        .repartition(tasks_for(pages, TASK_BYTES * TURNS), "host", "share")
         .groupBy("host", "share")
-        .applyInArrow(extract, rows.select("row").schema.add("text", "string"))
-        .select("row.*", "text", F.length("text").cast("long").alias("n_chars"))
+        .applyInArrow(judge, StructType([*carried, *reported]))
+        for turn in range(TURNS)
     )
+    reports = reduce(DataFrame.union, (lasting_table(turn, "pages", "zstd") for turn in turns))
+    texts = without_repeated_insets(reports).select("row", F.array_join("parts", " ").alias("text"))
+    return texts.select("row.*", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def host_of(url: str) -> Column:
@@ -97,6 +116,12 @@ def host_of(url: str) -> Column:
 
 def main_texts(sources: Sequence[str], repetition: Repetition) -> list[str]:
     """The main text of each of some pages of one host."""
+    judged = judge_pages(sources, repetition)
+    return [" ".join(block.text for block in page.kept) for page in judged]
+
+
+def judge_pages(sources: Sequence[str], repetition: Repetition) -> list[JudgedPage]:
+    """Which blocks of each page stay, by a suffix array over these pages of one host."""
     streams, pages = [], []
     for tokens, blocks in map(read_page, sources):
         # No word holds a space, so this ending is unique and keeps runs within their pages.
@@ -105,11 +130,16 @@ def main_texts(sources: Sequence[str], repetition: Repetition) -> list[str]:
     runs = _Runs(streams, pages, repetition.run_tokens)
 
     # A page that only copies another is no witness to what the host repeats.
-    shared = runs.covered_blocks(np.ones(len(pages), bool), 2)
+    shared = runs.covered_blocks(runs.starts(np.ones(len(pages), bool), 2))
     original = np.array([_has_own_text(*page, repetition) for page in zip(pages, shared)])
     most = max(repetition.template_pages, repetition.template_share * runs.count(original))
-    on_several, on_most = (runs.covered_blocks(original, least) for least in (2, most))
-    return list(map(_main_text, pages, on_several, on_most))
+    repeated = runs.starts(original, 2)
+    on_several, on_most = map(runs.covered_blocks, (repeated, runs.starts(original, most)))
+    verdicts = map(_main_blocks, pages, on_several, on_most)
+    return [
+        JudgedPage(*blocks, stream[:-1], starts, own)
+        for blocks, stream, starts, own in zip(verdicts, streams, runs.by_page(repeated), original)
+    ]
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -149,13 +179,20 @@ class _Runs:
         """How many different pages are among the marked ones."""
         return len(np.unique(self._identities[witnesses]))
 
-    def covered_blocks(self, witnesses: np.ndarray, least: float) -> list[list[bool]]:
-        """For each block of each page: is it covered by runs that ``least`` witnesses have?"""
+    def by_page(self, marks: np.ndarray) -> list[np.ndarray]:
+        return np.split(marks, self._offsets[1:-1])
+
+    def starts(self, witnesses: np.ndarray, least: float) -> np.ndarray:
+        """Marks the first token of every run that ``least`` different witnesses have."""
         sightings = (self._runs << 32 | self._identities[self._page_of])[witnesses[self._page_of]]
         sightings.sort()
         spread = np.bincount(sightings[run_starts(sightings)] >> 32, minlength=self._offsets[-1])
         starts = np.zeros(self._offsets[-1], bool)
         starts[self._starts] = spread[self._runs] >= least
+        return starts
+
+    def covered_blocks(self, starts: np.ndarray) -> list[list[bool]]:
+        """For each block of each page: is it covered by the runs that begin at those marks?"""
         before = offsets_of(covered_by(starts, self._width))
 
         def is_covered(block: Block, offset: int) -> bool:
@@ -184,7 +221,10 @@ def _has_own_text(blocks: Sequence[Block], shared: Sequence[bool], repetition: R
     return own >= repetition.run_tokens
 
 
-def _main_text(blocks: list[Block], on_several: Sequence[bool], on_most: Sequence[bool]) -> str:
+def _main_blocks(
+    blocks: list[Block], on_several: Sequence[bool], on_most: Sequence[bool]
+) -> tuple[list[Block], list[Block]]:
+    """The blocks that stay, and the insets: those that stay only if no other page has them."""
     left = [(b, shared) for b, shared, common in zip(blocks, on_several, on_most) if not common]
     headline = next((block for block, _ in left if block.is_headline), None)
     later = [(b, shared) for b, shared in left if not headline or b.first > headline.first]
@@ -199,7 +239,8 @@ def _main_text(blocks: list[Block], on_several: Sequence[bool], on_most: Sequenc
         # The cells of tables are alike on many pages, and belong to their articles all the same.
         return inside and not block.is_link and (not shared or block.tag in ("td", "th"))
 
-    return " ".join(block.text for block, shared in left if is_kept(block, shared))
+    kept = [block for block, shared in left if is_kept(block, shared)]
+    return kept, [block for block, _ in left if is_kept(block, False) and not is_kept(block, True)]
 
 
 def _paragraph_style(blocks: Sequence[tuple[Block, bool]], share: float) -> int | None:

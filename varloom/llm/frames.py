@@ -88,10 +88,10 @@ class WorkingTables(ExitStack):
             return self.enter_context(materialized(rows, name))
 
 
-def lasting_table(rows: DataFrame, name: str) -> DataFrame:
+def lasting_table(rows: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """A working table that lasts until the application ends, for results to be read from."""
     with step_settings(rows.sparkSession):
-        return materialize(rows, name)
+        return materialize(rows, name, compression)
 
 
 @contextmanager

@@ -1,0 +1,100 @@
+"""Boilerplate that is too rare for any one share of a large host to show it.
+
+An inset is a block within an article but outside its paragraphs: a caption, say, or an advert. It
+goes if two different pages have it, and those may lie in different shares. So each share reports
+the runs of tokens that touch its insets, and these are counted over the whole host.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
+
+from varloom.llm.markup import Block
+from varloom.llm.minhash import Banding, shingle_sets
+from varloom.operators.joins import join_lookup
+
+# A block is boilerplate if repeated runs cover this much of its words.
+COVERED_SHARE = 0.8
+
+# Pages tell different stories if their paragraphs agree in none of these minhashes.
+STORY_HASHES = 8
+STORY_SHINGLE_WORDS = 5
+
+# ``parts`` are a page's kept blocks. A run covers the words ``first`` to ``last`` of an inset of
+# ``n_words``, which is the kept block number ``part``, or null if the share has dropped it.
+REPORT = """parts array<string>, story array<long>,
+    runs array<struct<run long, repeated boolean, part int, first int, last int, n_words int>>"""
+
+
+class JudgedPage(NamedTuple):
+    """A page as its share sees it. ``repeated`` marks the tokens at which repeated runs start."""
+
+    kept: list[Block]
+    insets: list[Block]
+    tokens: pa.Array
+    repeated: np.ndarray
+    has_own_text: bool
+
+
+def report(pages: Sequence[JudgedPage], run_tokens: int) -> dict[str, list]:
+    """The columns of ``REPORT``. Only a page with insets and text of its own has a ``story``."""
+    witnesses = [bool(page.insets) and page.has_own_text for page in pages]
+    paragraphs = [_paragraphs(page) if counts else "" for page, counts in zip(pages, witnesses)]
+    shingles = shingle_sets(pa.array(paragraphs, pa.large_string()), STORY_SHINGLE_WORDS)
+    stories = Banding(STORY_HASHES, hashes_per_half=1).half_keys(*shingles).tolist()
+    return {
+        "parts": [[block.text for block in page.kept] for page in pages],
+        "story": [story if counts else None for story, counts in zip(stories, witnesses)],
+        "runs": [list(_inset_runs(page, run_tokens)) for page in pages],
+    }
+
+
+def without_repeated_insets(reports: DataFrame) -> DataFrame:
+    """``(row, parts)`` for stored reports that also have each page's ``row``, ``host`` and ``lot``.
+
+    Only pages that still have an inset are shuffled.
+    """
+    runs = reports.select("host", "lot", "story", F.inline("runs"))
+    hashes = (F.col("story")[number] for number in range(STORY_HASHES))
+    recurs = F.bool_or("repeated") | reduce(and_, (F.min(own) != F.max(own) for own in hashes))
+    recurring = runs.groupBy("host", "run").agg(recurs.alias("recurs")).where("recurs")
+    dropped = (
+        join_lookup(runs.where("part IS NOT NULL"), recurring, ["host", "run"], "left_semi")
+        .withColumn("word", F.explode(F.sequence("first", "last")))
+        .groupBy("host", "lot", "part", "n_words")
+        .agg(F.count_distinct("word").alias("covered"))
+        .where(F.col("covered") >= COVERED_SHARE * F.col("n_words"))
+        .groupBy("host", "lot")
+        .agg(F.collect_list("part").alias("dropped"))
+    )
+
+    is_open = F.exists("runs.part", F.isnotnull)
+    left = F.filter("parts", lambda _, at: ~F.array_contains("dropped", at).eqNullSafe(True))
+    revised = join_lookup(reports.where(is_open), dropped, ["host", "lot"]).select("row", left)
+    return reports.where(~is_open).select("row", "parts").union(revised)
+
+
+def _paragraphs(page: JudgedPage) -> str:
+    insets = {block.first for block in page.insets}
+    return " ".join(block.text for block in page.kept if block.first not in insets)
+
+
+def _inset_runs(page: JudgedPage, width: int) -> Iterator[tuple]:
+    parts = {block.first: number for number, block in enumerate(page.kept)}
+    for block in page.insets:
+        low = max(block.first - width + 1, 0)
+        tokens = page.tokens[low : block.first + block.n_words + width - 1].to_pylist()
+        for at in range(len(tokens) - width + 1):
+            run = xxh3_64_intdigest(" ".join(tokens[at : at + width]).encode()) - 2**63
+            first = low + at - block.first
+            words = max(first, 0), min(first + width, block.n_words) - 1
+            yield run, bool(page.repeated[low + at]), parts.get(block.first), *words, block.n_words
