@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from varloom.llm.additive import AdditiveModel, fit_additive
 from varloom.llm.frames import WorkingTables, with_text_results
 from varloom.llm.hashing import word_hashes
-from varloom.llm.sampling import draw_labelled, first_drawn, population_weights, quality_labels
+from varloom.llm.sampling import draw_labelled, population_weights, quality_labels
 from varloom.llm.signals import text_signals
 from varloom.llm.texts import Texts, Words, owners, reduce_runs
 
@@ -67,7 +67,7 @@ def fit_quality_model(
             with_text_results(sample.where(f"fold = {n}"), partial(_signals, lexicon=own), schema)
             for n, own in enumerate(lexicons)
         )
-        rows = first_drawn(reduce(DataFrame.union, measured).drop("text"), rows_per_label).toArrow()
+        rows = reduce(DataFrame.union, measured).drop("text").toArrow()
     rows = rows.sort_by([("label", "ascending"), ("lot", "ascending")])
     known = rows["label"].to_numpy()
     values = np.column_stack([rows[name].to_numpy() for name in signal_names()])

@@ -21,12 +21,13 @@ MAX_LABELS = 256
 def draw_labelled(
     docs: DataFrame, labels: DataFrame, rows_per_label: int
 ) -> tuple[DataFrame, dict]:
-    """``(label, text, lot)`` for up to so many ids of each label, and how many rows each label has.
+    """``(label, text, lot)`` for up to so many ids of each label, and how many ids each label has.
 
     ``labels`` has the columns ``doc_id`` and ``label``; rows in which either is null teach nothing.
-    ``lot`` is the order of drawing.
+    ``lot`` is the order of drawing. An id counts once for a label, however many rows it has in
+    either table, and stands for the greatest of its texts.
     """
-    labels = labels.select("doc_id", "label").dropna()
+    labels = labels.select("doc_id", "label").dropna().distinct()
     sizes = dict(labels.groupBy("label").count().take(MAX_LABELS + 1))
     if len(sizes) > MAX_LABELS:
         raise InputError(f"there are more than {MAX_LABELS} different labels")
@@ -37,6 +38,7 @@ def draw_labelled(
     likely = labels.withColumn("lot", F.xxhash64("doc_id") / 2.0**64 + 0.5)
     drawn = first_drawn(likely.where(F.col("lot") <= rate), rows_per_label)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    texts = texts.groupBy(*drawn.columns).agg(F.max("text").alias("text"))
     return texts.select("label", "text", F.xxhash64("lot", "text").alias("lot")), sizes
 
 
