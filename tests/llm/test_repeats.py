@@ -65,6 +65,14 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark, monkeypatc
     assert_exact(found.orderBy("doc_id").collect(), texts, 40)
 
 
+def test_long_texts_with_thousands_of_spans(spark):
+    long = prose(5, 150_000)
+    texts = [long, edited(long, 1, 5_000)]
+    found = remove_repeats(documents(spark, texts), window=40).orderBy("doc_id").collect()
+    assert_exact(found, texts, 40)
+    assert len(found[0].spans) > 3_000
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", "short", prose(1, 300)]])
 def test_a_corpus_without_repeats_is_unchanged(spark, texts):
     assert_exact(remove_repeats(documents(spark, texts)).orderBy("doc_id").collect(), texts, 200)

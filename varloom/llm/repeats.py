@@ -13,7 +13,8 @@ corpus is known beforehand, passages are counted first, by their hashes and with
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,10 +61,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, batches: int = 4
     gaps = F.array_prepend("end", 0), F.array_append("start", size)
     spans = F.arrays_zip("start", "end")
     removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
-    text = F.zip_with(*gaps, lambda a, b: _between(_on_character(a, 1), _on_character(b, -1)))
+
+    def joined(part: Callable[[Column, Column, Column], Column]) -> Column:
+        parts = _from_data(lambda data: F.zip_with(*gaps, partial(part, data)))
+        return F.array_join(parts.cast("array<string>"), "")
+
     results = F.struct(
-        F.when(F.col("data").isNotNull(), F.array_join(text, "")).alias("text"),
-        F.array_join(F.zip_with(*gaps, _between), "").cast("binary").alias("kept"),
+        F.when(F.col("data").isNotNull(), joined(_characters_between)).alias("text"),
+        joined(_between).cast("binary").alias("kept"),
         spans.alias("spans"),
         size.cast("long").alias("n_bytes"),
         removed.cast("long").alias("n_removed"),
@@ -123,9 +128,14 @@ def _with_bytes(wanted: DataFrame, pieces: DataFrame) -> DataFrame:
     keys = ["key", "origin"]
     sources = pieces.select("key", F.col("start").alias("origin"), "data")
     sources = join_lookup(sources, wanted.select(keys), keys, "left_semi").dropDuplicates(keys)
-    data = F.substring("data", F.col("start") - F.col("origin") + 1, F.col("length"))
-    listed = sources.join(wanted, keys).select(*keys, "data", F.inline("wanted"))
-    return listed.select("key", "start", data.alias("data"), "anchor", "crowded")
+
+    def filled(data: Column, passage: Column) -> Column:
+        start = passage["start"] - F.col("origin")
+        return passage.withField("data", _between(data, start, start + passage["length"]))
+
+    passages = _from_data(lambda data: F.transform("wanted", partial(filled, data)))
+    listed = sources.join(wanted, keys).select("key", F.inline(passages))
+    return listed.select("key", "start", "data", "anchor", "crowded")
 
 
 def _indexed(
@@ -163,15 +173,28 @@ def _united(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _between(start: Column, end: Column) -> Column:
-    return F.substring("data", start + 1, F.greatest(end - start, F.lit(0))).cast("string")
+def _from_data(compute: Callable[[Column], Column]) -> Column:
+    """What ``compute`` makes of the row's ``data``, which is fetched only once.
+
+    Spark copies a binary column whenever it is read, so reading it for each span would take time
+    that grows with the square of a text's length. The variable of a lambda is not copied.
+    """
+    return F.transform(F.array("data"), compute)[0]
+
+
+def _between(data: Column, start: Column, end: Column) -> Column:
+    return F.substring(data, start + 1, F.greatest(end - start, F.lit(0)))
+
+
+def _characters_between(data: Column, start: Column, end: Column) -> Column:
+    return _between(data, _on_character(data, start, 1), _on_character(data, end, -1))
 
 
-def _on_character(place: Column, direction: int) -> Column:
+def _on_character(data: Column, place: Column, direction: int) -> Column:
     """The nearest place in that direction which is not inside a character."""
     moved = place + 3 * direction
     for step in (2, 1, 0):
         nearer = place + step * direction
-        continues = F.substring("data", nearer + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+        continues = F.substring(data, nearer + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
         moved = F.when(continues, moved).otherwise(nearer)
     return moved
