@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from varloom.llm.texts import Texts, Words, remaining
+from varloom.llm.texts import SLICE_BYTES, Texts, Words, remaining
 
 # The odd numbers nearest to 2**64 and 2**32 over the golden ratio, as in Fibonacci hashing.
 GOLDEN_64 = np.uint64(0x9E3779B97F4A7C15)
 GOLDEN_32 = np.uint32(0x9E3779B9)
 
+# The n-grams of at most so many bytes are held at once, however long a text is.
+STRETCH_BYTES = 2 * SLICE_BYTES
+
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of 64-bit values, in which every bit affects every other."""
@@ -50,5 +53,15 @@ def byte_grams(texts: Texts, widths: Sequence[int], bits: int) -> np.ndarray:
     return buckets
 
 
+def byte_gram_stretches(
+    texts: Texts, widths: Sequence[int], bits: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of ``byte_grams`` a stretch at a time, with the offsets of each text's share."""
+    for low in range(0, len(texts.data), STRETCH_BYTES):
+        offsets, reach = texts.offsets - low, STRETCH_BYTES + max(widths) - 1
+        grams = byte_grams(Texts(texts.data[low:][:reach], offsets.clip(0, reach)), widths, bits)
+        yield grams[:STRETCH_BYTES], offsets.clip(0, STRETCH_BYTES)
+
+
 def _low_bytes(count: int) -> np.uint32:
     return np.uint32(256**count - 1)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom.llm.frames import WorkingTables, with_text_results
-from varloom.llm.hashing import byte_grams
+from varloom.llm.hashing import byte_gram_stretches, byte_grams
 from varloom.llm.linear import SparseRows, fit_linear, sigmoid, squared_hinge
 from varloom.llm.sampling import draw_labelled, first_drawn
 from varloom.llm.texts import Texts, offsets_of, reduce_runs, slices
@@ -53,26 +53,27 @@ class LanguageModel:
     seen: np.ndarray
 
     def predict(self, strings: pa.Array) -> dict[str, np.ndarray]:
-        features = _features(strings)
         languages = np.full(len(strings), UNDETERMINED, object)
         scores = np.zeros(len(strings))
         if self.families:
+            letters = _letters(strings)
             lettered = pc.match_substring_regex(strings, r"\pL").to_numpy(zero_copy_only=False)
-            chosen, certainty = self._vote(self.families, features)
-            certainty *= np.minimum(features.dot(self.seen) * features.scales, 1)
+            chosen, certainty = self._vote(self.families, letters)
+            certainty *= _weight_sums(letters, [self.seen])[0] / _gram_counts(letters)
             for number, family in enumerate(self.families):
                 own = lettered & (chosen == number)
-                member, within = self._vote(_singly(family), features.select(own))
+                member, within = self._vote(_singly(family), letters.select(own))
                 languages[own] = np.array(family, object)[member]
                 scores[own] = certainty[own] * within
         return {"lang_pred": languages, "score": scores}
 
-    def _vote(self, sides: Sequence[Side], features: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+    def _vote(self, sides: Sequence[Side], letters: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The side that wins most duels, and how surely it wins its closest one."""
-        margins = np.full((len(features.scales), len(sides), len(sides)), np.inf)
-        for first, second in combinations(range(len(sides)), 2):
-            margins[:, first, second] = features.dot(self.machines[sides[first], sides[second]])
-            margins[:, second, first] = -margins[:, first, second]
+        sums = _weight_sums(letters, [self.machines[duel] for duel in combinations(sides, 2)])
+        margins = np.full((len(letters.lengths), len(sides), len(sides)), np.inf)
+        first, second = np.triu_indices(len(sides), 1)
+        margins[:, first, second] = (sums / np.sqrt(_gram_counts(letters))).T
+        margins[:, second, first] = -margins[:, first, second]
         certainty = sigmoid(_MARGIN_SLOPE * margins.min(axis=2))
         winners = ((margins > 0).sum(axis=2) + certainty / 2).argmax(axis=1)
         return winners, certainty[np.arange(len(winners)), winners]
@@ -120,17 +121,36 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_text_results(docs, model.predict, "lang_pred string, score double")
 
 
-def _features(strings: pa.Array) -> SparseRows:
-    """The n-grams of the lower-cased words, with one space for whatever lies between those."""
+def _letters(strings: pa.Array) -> Texts:
+    """The lower-cased words, with one space for whatever lies before, between and after them."""
     space, nothing = (pa.scalar(text, strings.type) for text in (" ", ""))
     spaced = pc.binary_join_element_wise(space, pc.utf8_lower(strings), space, nothing)
     texts = Texts.of(spaced).translated(_LETTERS_ONLY)
     letter = texts.data != 0x20
     wanted = letter | np.roll(letter, 1)
     wanted[texts.offsets[:-1]] = True
-    texts = Texts(texts.data[wanted], offsets_of(reduce_runs(wanted, texts.offsets)))
-    buckets = byte_grams(texts, GRAM_WIDTHS, BUCKET_BITS)
-    return SparseRows.normalized(buckets.ravel(), texts.offsets * len(GRAM_WIDTHS))
+    lengths = [np.count_nonzero(wanted[a:b]) for a, b in pairwise(texts.offsets.tolist())]
+    return Texts(texts.data[wanted], offsets_of(lengths))
+
+
+def _features(strings: pa.Array) -> SparseRows:
+    letters = _letters(strings)
+    buckets = byte_grams(letters, GRAM_WIDTHS, BUCKET_BITS)
+    return SparseRows.normalized(buckets.ravel(), letters.offsets * len(GRAM_WIDTHS))
+
+
+def _gram_counts(letters: Texts) -> np.ndarray:
+    return letters.lengths * len(GRAM_WIDTHS)
+
+
+def _weight_sums(letters: Texts, vectors: Sequence[np.ndarray]) -> np.ndarray:
+    """For each vector of weights, their sum over the n-grams of each text."""
+    sums = np.zeros((len(vectors), len(letters.lengths)))
+    for buckets, offsets in byte_gram_stretches(letters, GRAM_WIDTHS, BUCKET_BITS):
+        for total, weights in zip(sums, vectors):
+            found = weights.take(buckets.ravel())
+            total += reduce_runs(found, offsets * len(GRAM_WIDTHS), dtype=float)
+    return sums
 
 
 def _singly(family: Side) -> list[Side]:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from varloom.llm.texts import offsets_of, reduce_runs
+from varloom.llm.texts import reduce_runs
 
 # Takes signed margins, and returns their losses and the slopes of those.
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -34,11 +34,6 @@ class SparseRows(NamedTuple):
         values = np.repeat(factors * self.scales, np.diff(self.offsets))
         return np.bincount(self.columns, values, width)
 
-    def select(self, wanted: np.ndarray) -> SparseRows:
-        lengths = np.diff(self.offsets)
-        columns = self.columns[np.repeat(wanted, lengths)]
-        return SparseRows(columns, offsets_of(lengths[wanted]), self.scales[wanted])
-
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)

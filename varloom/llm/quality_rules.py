@@ -8,6 +8,7 @@ outputs for support vector machines", 1999), so a threshold means the same for e
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom.llm.frames import or_empty, with_text_results
-from varloom.llm.hashing import byte_grams, word_grams, word_hashes
+from varloom.llm.hashing import byte_gram_stretches, word_grams, word_hashes
 from varloom.llm.linear import SparseRows, fit_linear, logistic_loss, minimize, sigmoid
 from varloom.llm.sampling import draw_labelled, first_drawn, population_weights, quality_labels
 from varloom.llm.signals import base_counts
-from varloom.llm.texts import Texts, Words, owners, run_starts, slices
+from varloom.llm.texts import Texts, Words, owners, slices, tally
 
 WORD_WIDTHS = (1, 2)
 BYTE_WIDTHS = (2, 3)
@@ -144,14 +145,12 @@ def _blocks(strings: pa.Array) -> list[SparseRows]:
 def _features(texts: Texts, words: Words) -> SparseRows:
     """The n-grams of each text, each counted ``1 + log2(uses)`` times, rounded down."""
     hashes, high_bits = word_hashes(words), np.uint64(64 - BUCKET_BITS)
-    of_words = [word_grams(hashes, words.offsets, width) >> high_bits for width in WORD_WIDTHS]
-    kinds = (
-        (words.offsets, np.column_stack(of_words).astype(np.int64)),
-        (texts.offsets, byte_grams(texts, BYTE_WIDTHS, BUCKET_BITS)),
+    of_words = (word_grams(hashes, words.offsets, width) >> high_bits for width in WORD_WIDTHS)
+    parts = chain(
+        ((grams.view(np.int64)[:, None], words.offsets) for grams in of_words),
+        byte_gram_stretches(texts, BYTE_WIDTHS, BUCKET_BITS),
     )
-    cells = [(owners(offsets)[:, None] << BUCKET_BITS | grams).ravel() for offsets, grams in kinds]
-    cells = np.sort(np.concatenate(cells))
-    firsts = np.flatnonzero(run_starts(cells))
-    cells = np.repeat(cells[firsts], np.frexp(np.diff(firsts, append=len(cells)))[1])
+    cells, uses = tally(owners(offsets)[:, None] << BUCKET_BITS | grams for grams, offsets in parts)
+    cells = np.repeat(cells, np.frexp(uses)[1])
     offsets = np.searchsorted(cells, np.arange(len(texts.offsets)) << BUCKET_BITS)
     return SparseRows.normalized((cells & (BUCKETS - 1)).astype(np.int32), offsets)

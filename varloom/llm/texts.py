@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -37,6 +38,9 @@ class Texts(NamedTuple):
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
 
+    def select(self, wanted: np.ndarray) -> Texts:
+        return Texts(self.data[np.repeat(wanted, self.lengths)], offsets_of(self.lengths[wanted]))
+
     def translated(self, table: bytes) -> Texts:
         """The texts with each byte replaced by its entry in a table of 256."""
         return Texts(np.frombuffer(self.data.tobytes().translate(table), np.uint8), self.offsets)
@@ -112,6 +116,18 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return fresh
 
 
+def tally(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of one or more arrays in order, and how often each occurs in them all."""
+
+    def united(first: tuple, second: tuple) -> tuple[np.ndarray, np.ndarray]:
+        values, counts = map(np.concatenate, zip(first, second))
+        order = np.argsort(values, kind="stable")
+        firsts = np.flatnonzero(run_starts(values[order]))
+        return values[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+    return reduce(united, (np.unique(part, return_counts=True) for part in parts))
+
+
 def covered_by(starts: np.ndarray, width: int) -> np.ndarray:
     """Marks the elements inside windows of ``width`` that begin at the marked ``starts``."""
     begun = np.cumsum(starts, dtype=np.int64)
