@@ -219,6 +219,16 @@ def test_a_flipped_bit_is_noticed(spark, tmp_path, suffix, place):
         read_records(spark, str(folder)).collect()
 
 
+@pytest.mark.parametrize("texts", [["same"] * 300, [prose(at, 5) for at in range(300)]])
+def test_the_rows_of_one_id_spread_over_shards(spark, tmp_path, texts):
+    docs = table(spark, [(None, text) for text in texts], "doc_id long, text string")
+    write_records(docs, f"{tmp_path}/set", Vocabulary.named(WORD_LEVEL, 1), shards=3)
+    shards = spark.read.parquet(f"{tmp_path}/set/manifest").collect()
+    assert max(shard.n_records for shard in shards) < 220
+    found = [row.ids for row in read_records(spark, f"{tmp_path}/set").collect()]
+    assert found == [as_bytes(ids_of(text, WORD_LEVEL, 1)) for text in sorted(texts)]
+
+
 def test_an_existing_data_set_is_not_written_over(spark, records):
     with pytest.raises(InputError, match="already exists"):
         write_records(documents(spark, ["a"]), str(records[0]), Vocabulary.named(WORD_LEVEL, 1))

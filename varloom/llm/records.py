@@ -47,6 +47,9 @@ _CHECKSUM_BYTES = 4
 _HEADER = "<q?B"
 _ENTRY = np.dtype([("offset", "<i8"), ("start", "<i8")])
 
+# Rows of one id are ordered by so many of their first characters, and then by a hash of them all.
+_ORDERING_CHARACTERS = 64
+
 _BUFFER_BYTES = 1 << 20
 _RECORDS_PER_BATCH = 512
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
@@ -59,8 +62,8 @@ def write_records(
 
     ``folder`` must be new, and reachable by all executors. ``shards`` defaults to a number that
     suits the input's size. A null or empty text is just the end id. Null ids come first, and rows
-    of one id are all written, ordered by text. Other columns are ignored, and an empty table gives
-    a data set without shards.
+    of one id are all written, in an order that only their texts decide and over as many shards as
+    they fill. Other columns are ignored, and an empty table gives a data set without shards.
     """
     files = Files(docs.sparkSession)
     if files.exists(folder):
@@ -74,11 +77,18 @@ def write_records(
             counts = _write_shard(_shard_path(folder, shard), chain([first], batches), encoder())
             yield pa.RecordBatch.from_pylist([{"shard": shard, **counts}])
 
+    ties = {
+        "opening": F.substring("text", 1, _ORDERING_CHARACTERS),
+        "lot": F.xxhash64("text"),
+        # Copies of one row are told apart by the partition they come from, which a retry keeps.
+        "origin": F.spark_partition_id(),
+    }
     written = (
         docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange(shards or tasks_for(docs), "doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .withColumn("text", F.make_valid_utf8("text"))
+        .withColumns(ties)
+        .repartitionByRange(shards or tasks_for(docs), "doc_id", *ties)
+        .sortWithinPartitions("doc_id", *ties)
+        .select("doc_id", F.make_valid_utf8("text").alias("text"))
         .mapInArrow(write, "shard long, n_records long, n_tokens long")
     )
     with WorkingTables() as tables:
