@@ -12,6 +12,7 @@ equal windows always meet in one shard, and a task holds one shard at a time.
 from __future__ import annotations
 
 import json
+import uuid
 from functools import reduce
 from typing import NamedTuple
 
@@ -37,8 +38,9 @@ _PLACE = np.dtype("<i4")
 class SuffixIndex:
     """The index in ``folder``, begun if there is none, which finds repeats of ``window`` bytes.
 
-    Choose ``shards`` so that each will hold about 100,000 windows. Batch n writes the table
-    ``batch-n``, so an index can be opened again later and continued.
+    Choose ``shards`` so that each will hold about 100,000 windows. Batch n writes a table of
+    its own, and counts once the file ``batch-n`` names it. So an index can be opened again later
+    and continued, also after a stop in the middle of a batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, window: int, shards: int):
@@ -50,7 +52,7 @@ class SuffixIndex:
         elif files.read_text(path) != settings:
             raise InputError(f"the index in {folder} was made with {files.read_text(path)}")
         self.batches = 0
-        while files.exists(f"{self._table(self.batches + 1)}/_SUCCESS"):
+        while files.exists(self._record(self.batches + 1)):
             self.batches += 1
 
     def level_sizes(self) -> list[int]:
@@ -90,8 +92,10 @@ class SuffixIndex:
         shard = F.pmod("anchor", F.lit(self._shards)).alias("shard")
         batch = passages.select(shard, "key", "start", "data").groupBy("shard")
         updated = batch.cogroup(self._levels().groupBy("shard")).applyInArrow(update, schema)
+        table = f"level-{uuid.uuid4().hex}"
         with step_settings(self._spark):
-            updated.write.parquet(self._table(self.batches + 1))
+            updated.write.parquet(f"{self._folder}/{table}")
+        Files(self._spark).publish_text(self._record(self.batches + 1), table)
         self.batches += 1
         return self._read(self.batches).select(F.inline("repeats"))
 
@@ -102,9 +106,10 @@ class SuffixIndex:
         return levels.drop("repeats")
 
     def _read(self, batch: int) -> DataFrame:
-        return self._spark.read.schema(_LEVEL).parquet(literal_path(self._table(batch)))
+        table = Files(self._spark).read_text(self._record(batch))
+        return self._spark.read.schema(_LEVEL).parquet(literal_path(f"{self._folder}/{table}"))
 
-    def _table(self, batch: int) -> str:
+    def _record(self, batch: int) -> str:
         return f"{self._folder}/batch-{batch}"
 
 
