@@ -1,4 +1,4 @@
-"""The n-gram models read a long text in stretches, which bounds their memory and changes nothing."""
+"""The n-gram models read a long text in stretches, which saves memory and changes no score."""
 
 from __future__ import annotations
 
