@@ -82,6 +82,30 @@ def test_repetition_alone_finds_the_boilerplate_of_a_large_host(spark, monkeypat
     assert [row.text for row in found] == [" ".join(story) for story in stories]
 
 
+@pytest.mark.parametrize("share_pages", [16, 1_000])
+def test_templates_are_counted_over_the_whole_host(spark, monkeypatch, share_pages):
+    notice = prose(8_000, 20)
+
+    def noticed(host: str, pages: int) -> list[tuple[str, str, str]]:
+        stories = [(prose(100 + at, 40), *[notice] * (at < pages)) for at in range(80)]
+        return [
+            (host, f"<article><p>{'<p>'.join(own)}", own[0] if pages >= 60 else " ".join(own))
+            for own in stories
+        ]
+
+    stories = [prose(10 + min(at, 20), 40) for at in range(340)]
+    pages = [("copies", unmarked_page(at, story), story) for at, story in enumerate(stories)]
+    pages += noticed("enough", 60) + noticed("too-few", 59)
+    # Copies that differ only in their menus must not supply the one page that is missing.
+    host, source, text = pages[-80]
+    pages += [(host, f"<nav>visit {at}</nav>{source}", text) for at in range(100)]
+    rows = [(at, f"http://{host}.example/", source) for at, (host, source, _) in enumerate(pages)]
+
+    monkeypatch.setattr(extraction, "SHARE_PAGES", share_pages)
+    found = extract_main_text(table(spark, rows, PAGES)).orderBy("page_id").collect()
+    assert [row.text for row in found] == [text for *_, text in pages]
+
+
 def test_hosts_do_not_judge_each_other(spark):
     rows = [(at, f"http://{at}.example/", unmarked_page(0, prose(9 + at, 30))) for at in range(6)]
     found = extract_main_text(table(spark, rows, PAGES))

@@ -8,41 +8,64 @@ boilerplate only if most of the host's pages have it.
 Repetition cannot expose a reader's comment, or the menu of a host with one page. So what the markup
 sets apart from the article goes as well, and what lies before its headline or after its last part.
 
-A host too large for one task is dealt into shares, whose findings ``insets`` then puts together.
+A host too large for one task is dealt into shares, whose counts of every run ``run_counts`` adds
+up. All rules are applied to the host's totals, so the text does not depend on the dealing.
 """
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from xxhash import xxh3_128_hexdigest
 
 from varloom.llm.frames import lasting_table, other_columns, row_hash, with_text_results
-from varloom.llm.insets import COVERED_SHARE, REPORT, JudgedPage, report, without_repeated_insets
 from varloom.llm.markup import FURNITURE, UNMARKED, Block, read_page
-from varloom.llm.texts import covered_by, offsets_of, owners, run_starts
+from varloom.llm.run_counts import (
+    COUNTS,
+    PAGE_END,
+    SHARE_KEY,
+    count_rows,
+    different_pages,
+    host_totals,
+    range_of,
+    run_hashes,
+    unpacked_totals,
+    within_pages,
+)
+from varloom.llm.texts import covered_by, offsets_of, run_starts
 from varloom.operators.joins import join_lookup, tasks_for
 from varloom.session import materialize
 
-# A larger host is dealt at random into shares of this size, each of which shows its template.
+# A larger host is dealt into shares of about this size.
 SHARE_PAGES = 256
 SHARE_BYTES = 16 << 20
 
+# So many pages are drawn for each share, to find those whose copies would overfill one.
+SHARE_DRAWS = 8
+
 # Reading markup is slow work, so a task takes only this much of the compressed input.
 TASK_BYTES = 2 << 20
 
-# Shares are judged in so many turns, so the disks never hold all shuffled pages and all results.
+# Hosts are dealt in so many turns, so the disks seldom hold all shuffled pages and all shares.
 TURNS = 2
 
+# The hashes of all runs outweigh the pages, so they are counted in so many turns, a range in each.
+COUNT_TURNS = 4
+
+# A block is boilerplate if repeated runs cover this much of its words.
+COVERED_SHARE = 0.8
+
 # Comments may outweigh the paragraphs that follow a headline, but those have at least this share.
 PARAGRAPH_SHARE = 0.35
 
@@ -71,40 +94,29 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
     row = F.struct(*other_columns(pages, ["html", "text", "n_chars"]))
     lot = F.xxhash64(row_hash(row), "html").alias("lot")
     rows = pages.select(row.alias("row"), host_of("url").alias("host"), lot, "html")
-    load = F.greatest(F.count("*") / SHARE_PAGES, F.sum(F.octet_length("html")) / SHARE_BYTES)
-    large = rows.groupBy("host").agg(F.ceil(load).alias("shares")).where(F.col("shares") > 1)
-
-    def compress(strings: pa.Array) -> dict[str, list[bytes]]:
-        return {"html": [zlib.compress(page, 1) for page in strings.cast(pa.binary()).to_pylist()]}
-
-    carried, reported = rows.drop("html").schema, StructType.fromDDL(REPORT)
-    report_schema = to_arrow_schema(reported)
-
-    def judge(share: pa.Table) -> pa.Table:
-        sources = [zlib.decompress(page).decode() for page in share["html"].to_pylist()]
-        judged = judge_pages(sources, repetition)
-        if share["shares"][0].as_py() == 1:
-            judged = [page._replace(insets=[]) for page in judged]
-        found = pa.table(report(judged, repetition.run_tokens), report_schema)
-        columns = *share.select(carried.names).columns, *found.columns
-        return pa.table(list(columns), carried.names + reported.names)
-
-    # Pages cross the network deflated, which packs prose far tighter than the shuffle's own codec.
-    packed = with_text_results(rows, compress, "html binary", column="html")
-    dealt = (
-        join_lookup(packed, materialize(large, "hosts"), ["host"])
-        .fillna({"shares": 1})
-        .withColumn("share", F.pmod("lot", "shares"))
-    )
-    turns = (
-        dealt.where(F.pmod(F.xxhash64("host", "share"), F.lit(TURNS)) == turn)
-        .repartition(tasks_for(pages, TASK_BYTES * TURNS), "host", "share")
-        .groupBy("host", "share")
-        .applyInArrow(judge, StructType([*carried, *reported]))
-        for turn in range(TURNS)
-    )
-    reports = reduce(DataFrame.union, (lasting_table(turn, "pages", "zstd") for turn in turns))
-    texts = without_repeated_insets(reports).select("row", F.array_join("parts", " ").alias("text"))
+    tasks = tasks_for(pages, TASK_BYTES * TURNS)
+    adding_tasks = tasks_for(pages, TASK_BYTES * TURNS * COUNT_TURNS)
+    shares = _shares(rows, tasks)
+    split = shares.where("buckets IS NOT NULL")
+
+    def totals_of(counts: DataFrame, of_witnesses: bool) -> DataFrame:
+        totals = lasting_table(host_totals(counts, adding_tasks), "runs", "zstd")
+        return totals.withColumn("of_witnesses", F.lit(of_witnesses))
+
+    def with_totals(
+        own: DataFrame, totals: DataFrame, step: Callable, schema: StructType | str
+    ) -> DataFrame:
+        left, right = (t.repartition(tasks, *SHARE_KEY).groupBy(*SHARE_KEY) for t in (own, totals))
+        return left.cogroup(right).applyInArrow(
+            lambda share, answers: step(share.to_pylist()[0], answers, repetition), schema
+        )
+
+    # Which pages are witnesses follows from the counts over all pages, so there are two countings.
+    turns = (partial(_count_pages, turn, repetition) for turn in range(COUNT_TURNS))
+    seen = reduce(DataFrame.union, (totals_of(split.mapInArrow(t, COUNTS), False) for t in turns))
+    witnessed = totals_of(with_totals(split, seen, _count_witnesses, COUNTS), True)
+    judged = StructType([rows.schema["row"]]).add("text", "string")
+    texts = with_totals(shares, seen.union(witnessed), _judge, judged)
     return texts.select("row.*", "text", F.length("text").cast("long").alias("n_chars"))
 
 
@@ -116,30 +128,7 @@ def host_of(url: str) -> Column:
 
 def main_texts(sources: Sequence[str], repetition: Repetition) -> list[str]:
     """The main text of each of some pages of one host."""
-    judged = judge_pages(sources, repetition)
-    return [" ".join(block.text for block in page.kept) for page in judged]
-
-
-def judge_pages(sources: Sequence[str], repetition: Repetition) -> list[JudgedPage]:
-    """Which blocks of each page stay, by a suffix array over these pages of one host."""
-    streams, pages = [], []
-    for tokens, blocks in map(read_page, sources):
-        # No word holds a space, so this ending is unique and keeps runs within their pages.
-        streams.append(pa.array([*tokens, f"end {len(pages)}"], pa.large_string()))
-        pages.append(_eligible(blocks))
-    runs = _Runs(streams, pages, repetition.run_tokens)
-
-    # A page that only copies another is no witness to what the host repeats.
-    shared = runs.covered_blocks(runs.starts(np.ones(len(pages), bool), 2))
-    original = np.array([_has_own_text(*page, repetition) for page in zip(pages, shared)])
-    most = max(repetition.template_pages, repetition.template_share * runs.count(original))
-    repeated = runs.starts(original, 2)
-    on_several, on_most = map(runs.covered_blocks, (repeated, runs.starts(original, most)))
-    verdicts = map(_main_blocks, pages, on_several, on_most)
-    return [
-        JudgedPage(*blocks, stream[:-1], starts, own)
-        for blocks, stream, starts, own in zip(verdicts, streams, runs.by_page(repeated), original)
-    ]
+    return _texts_of_whole_host(_Pages(pa.table(_read(sources)), repetition))
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,47 +149,177 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
             return order, ranks
 
 
-class _Runs:
-    """The runs of ``width`` tokens that occur more than once in some pages."""
-
-    def __init__(self, streams: Sequence[pa.Array], pages: Sequence[list[Block]], width: int):
-        self._pages, self._width = pages, width
-        self._offsets = offsets_of([len(stream) for stream in streams])
-        tokens = pa.concat_arrays(streams).dictionary_encode().indices.to_numpy()
-        order, ranks = suffix_array(tokens, width)
-        first_of_run = run_starts(ranks[order])
-        self._starts = order[~(first_of_run & np.roll(first_of_run, -1))]
-        self._runs = ranks[self._starts]
-        self._page_of = owners(self._offsets)[self._starts]
-        contents = pa.array([" ".join(block.text for block in blocks) for blocks in pages])
-        self._identities = contents.dictionary_encode().indices.to_numpy()
-
-    def count(self, witnesses: np.ndarray) -> int:
-        """How many different pages are among the marked ones."""
-        return len(np.unique(self._identities[witnesses]))
-
-    def by_page(self, marks: np.ndarray) -> list[np.ndarray]:
-        return np.split(marks, self._offsets[1:-1])
-
-    def starts(self, witnesses: np.ndarray, least: float) -> np.ndarray:
-        """Marks the first token of every run that ``least`` different witnesses have."""
-        sightings = (self._runs << 32 | self._identities[self._page_of])[witnesses[self._page_of]]
-        sightings.sort()
-        spread = np.bincount(sightings[run_starts(sightings)] >> 32, minlength=self._offsets[-1])
-        starts = np.zeros(self._offsets[-1], bool)
-        starts[self._starts] = spread[self._runs] >= least
-        return starts
-
-    def covered_blocks(self, starts: np.ndarray) -> list[list[bool]]:
-        """For each block of each page: is it covered by the runs that begin at those marks?"""
-        before = offsets_of(covered_by(starts, self._width))
+def _read(sources: Sequence[str]) -> dict[str, list]:
+    """Each page's tokens, the layout of its eligible blocks, and an identity that copies share."""
+    read: dict[str, list] = {"stream": [], "layout": [], "identity": []}
+    for tokens, blocks in map(read_page, sources):
+        blocks = _eligible(blocks)
+        # No token is empty or holds a space, so an empty one can close the page.
+        read["stream"].append(" ".join([*tokens, ""]).encode())
+        read["layout"].append(json.dumps([block[1:] for block in blocks]))
+        read["identity"].append(xxh3_128_hexdigest(" ".join(b.text for b in blocks).encode()))
+    return read
+
+
+def _read_deflated(rows: DataFrame) -> DataFrame:
+    # Pages cross the network deflated, which packs prose far tighter than the shuffle's own codec.
+    def read(sources: pa.Array) -> dict[str, list]:
+        found = _read(sources.to_pylist())
+        return found | {"stream": [zlib.compress(stream, 1) for stream in found["stream"]]}
+
+    schema = "stream binary, layout string, identity string"
+    return with_text_results(rows, read, schema, column="html").drop("html")
+
+
+def _shares(rows: DataFrame, tasks: int) -> DataFrame:
+    """A stored row for each share, with its ``pages``. ``buckets`` is null for a whole host."""
+    by_bytes = F.sum(F.octet_length("html")) / SHARE_BYTES
+    sizes = rows.groupBy("host").agg(
+        F.ceil(F.greatest(F.count("*") / SHARE_PAGES, by_bytes)).alias("shares"),
+        (F.greatest(F.ceil(by_bytes), F.lit(1)) * COUNT_TURNS).alias("buckets"),
+    )
+    large, crowds = materialize(sizes.where("shares > 1"), "hosts"), _crowds(rows)
+    crowded = F.isnotnull("shares") & F.isnotnull("own_shares")
+    by_content = F.pmod(F.xxhash64("identity"), F.coalesce("shares", F.lit(1)))
+    schema = "host string, crowd string, share long, buckets long, pages binary"
+
+    def dealt(turn: int) -> DataFrame:
+        read = _read_deflated(rows.where(F.pmod(F.xxhash64("host"), F.lit(TURNS)) == turn))
+        shares = (
+            join_lookup(join_lookup(read, large, ["host"]), crowds, ["host", "identity"])
+            .withColumn("crowd", F.when(crowded, F.col("identity")).otherwise(""))
+            .withColumn("share", F.when(crowded, F.pmod("lot", "own_shares")).otherwise(by_content))
+            .drop("lot", "shares", "own_shares")
+            .repartition(tasks, *SHARE_KEY)
+            .groupBy(*SHARE_KEY)
+            .applyInArrow(_pack, schema)
+        )
+        return lasting_table(shares, "pages", "uncompressed")
+
+    return reduce(DataFrame.union, map(dealt, range(TURNS)))
+
+
+def _crowds(rows: DataFrame) -> DataFrame:
+    """The pages whose copies fill several shares. This estimate evens out tasks, and no more."""
+    load = F.greatest(F.lit(1 / SHARE_PAGES), F.octet_length("html") / SHARE_BYTES)
+    chance = F.least(load * SHARE_DRAWS, F.lit(1.0))
+    drawn = rows.where(F.rand(0) < chance).select("host", (load / chance).alias("load"), "html")
+    loads = _read_deflated(drawn).groupBy("host", "identity")
+    crowds = loads.agg(F.ceil(F.sum("load")).alias("own_shares")).where("own_shares > 1")
+    return lasting_table(crowds, "crowds")
+
+
+def _pack(share: pa.Table) -> pa.Table:
+    streams = pa.array(map(zlib.decompress, share["stream"].to_pylist()), pa.large_binary())
+    pages = share.select(["row", "layout", "identity"]).append_column("stream", streams)
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
+    with pa.ipc.new_stream(sink, pages.schema, options=options) as writer:
+        writer.write_table(pages.combine_chunks())
+    packed = pa.array([sink.getvalue().to_pybytes()])
+    return share.select([*SHARE_KEY, "buckets"]).slice(0, 1).append_column("pages", packed)
+
+
+def _unpack(share: Mapping) -> pa.Table:
+    return pa.ipc.open_stream(share["pages"]).read_all()
+
+
+def _count_pages(
+    turn: int, repetition: Repetition, shares: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For every run in one range of hashes, how many different pages of a share have it."""
+    for share in (share for batch in shares for share in batch.to_pylist()):
+        pages = _Pages(_unpack(share), repetition)
+        hashes = pages.hashed_runs()
+        due = np.flatnonzero(range_of(hashes, COUNT_TURNS) == turn)
+        distinct, runs = np.unique(hashes[due], return_inverse=True)
+        counts = different_pages(runs, pages.identities[due], len(distinct))
+        yield from count_rows(share, distinct, counts).to_batches()
+
+
+def _count_witnesses(share: Mapping, totals: pa.Table, repetition: Repetition) -> pa.Table:
+    """For each run that the host repeats, how many different witnesses of a share have it."""
+    pages = _Pages(_unpack(share), repetition)
+    distinct, runs = np.unique(pages.hashed_runs(), return_inverse=True)
+    shared = unpacked_totals(totals) > 1
+    return count_rows(share, distinct[shared], pages.witnesses(runs, shared)[shared])
+
+
+def _judge(share: Mapping, totals: pa.Table, repetition: Repetition) -> pa.Table:
+    table = _unpack(share)
+    pages = _Pages(table, repetition)
+    if share["buckets"] is None:
+        texts = _texts_of_whole_host(pages)
+    else:
+        shared = unpacked_totals(totals.filter(pc.invert(totals["of_witnesses"]))) > 1
+        witnesses = np.zeros(len(shared), np.int64)
+        witnesses[shared] = unpacked_totals(totals.filter(totals["of_witnesses"]))
+        texts = pages.texts(np.unique(pages.hashed_runs(), return_inverse=True)[1], witnesses)
+    return pa.table({"row": table["row"], "text": pa.array(texts, pa.string())})
+
+
+def _texts_of_whole_host(pages: _Pages) -> list[str]:
+    runs = pages.ranked_runs()
+    shared = different_pages(runs, pages.identities, runs.max() + 1) > 1
+    return pages.texts(runs, pages.witnesses(runs, shared))
+
+
+class _Pages:
+    """Read pages of one host, end to end. ``runs`` numbers the run that starts at each token."""
+
+    def __init__(self, read: pa.Table, repetition: Repetition):
+        self._repetition, self._width = repetition, repetition.run_tokens
+        self._streams, self._layouts = read["stream"].to_pylist(), read["layout"]
+        self._lengths = [stream.count(b" ") + 1 for stream in self._streams]
+        self._offsets = offsets_of(self._lengths)
+        identities = read["identity"].combine_chunks().dictionary_encode().indices.to_numpy()
+        self.identities = np.repeat(identities, self._lengths)
+
+    def ranked_runs(self) -> np.ndarray:
+        """Numbers the runs by their ranks in a suffix array."""
+        tokens = pc.split_pattern(pa.array(self._streams, pa.large_binary()), " ").flatten()
+        _, ranks = suffix_array(tokens.dictionary_encode().indices.to_numpy(), self._width)
+        return within_pages(ranks + 1, self._offsets, self._width)
+
+    def hashed_runs(self) -> np.ndarray:
+        """Names the runs by their hashes, which unlike ranks mean the same in every share."""
+        return run_hashes(self._streams, self._offsets, self._width)
+
+    def witnesses(self, runs: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        """How many different pages have each run, and text of their own beside ``shared`` runs."""
+        # A page that only copies another is no witness to what the host repeats.
+        covered = zip(self._blocks, self._covered_blocks(runs, shared))
+        own = np.repeat([_has_own_text(*page, self._repetition) for page in covered], self._lengths)
+        return different_pages(runs[own], self.identities[own], len(shared))
+
+    def texts(self, runs: np.ndarray, witnesses: np.ndarray) -> list[str]:
+        """Each page's main text, given how many witnesses in the whole host have each run."""
+        rule = self._repetition
+        most = max(2, rule.template_pages, rule.template_share * witnesses[PAGE_END])
+        on_several, on_most = (self._covered_blocks(runs, witnesses >= n) for n in (2, most))
+
+        def text(stream: bytes, kept: list[Block]) -> str:
+            tokens = stream.split(b" ")
+            parts = (b" ".join(tokens[b.first : b.first + b.n_words]) for b in kept)
+            return b" ".join(parts).decode()
+
+        return list(map(text, self._streams, map(_main_blocks, self._blocks, on_several, on_most)))
+
+    @cached_property
+    def _blocks(self) -> list[list[Block]]:
+        """The eligible blocks of each page. Their words stay in the streams."""
+        layouts = map(json.loads, self._layouts.to_pylist())
+        return [[Block("", *fields) for fields in layout] for layout in layouts]
+
+    def _covered_blocks(self, runs: np.ndarray, marked: np.ndarray) -> list[list[bool]]:
+        """For each block of each page: is it covered by the marked runs?"""
+        before = offsets_of(covered_by(marked[runs] & (runs != PAGE_END), self._width))
 
         def is_covered(block: Block, offset: int) -> bool:
             first = offset + block.first
             return before[first + block.n_words] - before[first] >= COVERED_SHARE * block.n_words
 
         offsets = self._offsets.tolist()
-        return [[is_covered(b, at) for b in blocks] for blocks, at in zip(self._pages, offsets)]
+        return [[is_covered(b, at) for b in blocks] for blocks, at in zip(self._blocks, offsets)]
 
 
 def _eligible(blocks: Sequence[Block]) -> list[Block]:
@@ -223,8 +342,8 @@ def _has_own_text(blocks: Sequence[Block], shared: Sequence[bool], repetition: R
 
 def _main_blocks(
     blocks: list[Block], on_several: Sequence[bool], on_most: Sequence[bool]
-) -> tuple[list[Block], list[Block]]:
-    """The blocks that stay, and the insets: those that stay only if no other page has them."""
+) -> list[Block]:
+    """The blocks that stay. An inset, such as a caption, stays only if no other page has it."""
     left = [(b, shared) for b, shared, common in zip(blocks, on_several, on_most) if not common]
     headline = next((block for block, _ in left if block.is_headline), None)
     later = [(b, shared) for b, shared in left if not headline or b.first > headline.first]
@@ -239,8 +358,7 @@ def _main_blocks(
         # The cells of tables are alike on many pages, and belong to their articles all the same.
         return inside and not block.is_link and (not shared or block.tag in ("td", "th"))
 
-    kept = [block for block, shared in left if is_kept(block, shared)]
-    return kept, [block for block, _ in left if is_kept(block, False) and not is_kept(block, True)]
+    return [block for block, shared in left if is_kept(block, shared)]
 
 
 def _paragraph_style(blocks: Sequence[tuple[Block, bool]], share: float) -> int | None:
