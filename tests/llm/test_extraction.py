@@ -132,6 +132,11 @@ def test_rare_insets_are_judged_alike_however_a_host_is_split(spark, monkeypatch
 
     # Each advert is on two or three pages, and ends in a word of the page's own.
     adverts = [story(at, f"{prose(2_000 + at % 25, 20)} offer{at}") for at in range(60)]
+    # Pairs of different articles that quote the same passage and carry the same advert.
+    adverts += [
+        (prose(5_000 + at, 140), prose(6_000 + at // 2, 20), prose(7_000 + at // 2, 60))
+        for at in range(16)
+    ]
     captions = [story(100 + at, prose(3_000 + at, 20)) for at in range(20)]
     captions += [(edited(lead, 1, 1), *others) for lead, *others in captions[:8]] + captions[8:12]
     captions += [story(200 + at, f"{prose(4_000, 10)} {prose(4_001 + at, 10)}") for at in range(6)]
@@ -145,6 +150,24 @@ def test_rare_insets_are_judged_alike_however_a_host_is_split(spark, monkeypatch
     assert [row.text for row in found] == list(map(" ".join, expected))
 
 
+def test_a_split_host_gets_the_texts_of_one_suffix_array(spark, monkeypatch):
+    random = np.random.default_rng(0)
+
+    def part() -> str:
+        tag, seed = random.choice(["p", "p", "div", "nav", "h1"]), int(random.integers(250))
+        return f"<{tag}>{prose(seed, 3 + seed % 20)}</{tag}>"
+
+    # The same passage may be one page's paragraph, another's inset and a third one's menu.
+    sources = ["<article>" * (at % 2) + "".join(part() for _ in range(at % 7)) for at in range(120)]
+    sources += [f"<nav>{part()}</nav>{sources[at % 3 + 4]}" for at in range(30)]
+    rows = [(at, "http://big.example/", source) for at, source in enumerate(sources)]
+    rows += [(len(rows) + at, "http://blank.example/", None) for at in range(12)]
+
+    monkeypatch.setattr(extraction, "SHARE_PAGES", 5)
+    found = extract_main_text(table(spark, rows, PAGES)).orderBy("page_id").collect()
+    assert [row.text for row in found] == main_texts(sources, Repetition()) + [""] * 12
+
+
 def test_tables_stay_although_several_articles_share_their_cells():
     cells = "<table><tr><td>year</td><td>count</td></tr><tr><td>1</td><td>2</td></tr></table>"
     pages = [f"<article><p>{prose(at, 40)}</p>{cells * (at < 3)}</article>" for at in range(9)]
