@@ -7,13 +7,16 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, edited, prose, stored, table, with_clashes
-from varloom.llm import extraction
+from tests.support import plan_of
+from varloom.llm import extraction, run_counts
+from varloom.llm.ascending import pack_ascending, unpack_ascending
 from varloom.llm.extraction import Repetition, extract_main_text, main_texts, suffix_array
 from varloom.llm.queries import page_texts
 
@@ -168,6 +171,41 @@ def test_a_split_host_gets_the_texts_of_one_suffix_array(spark, monkeypatch):
     assert [row.text for row in found] == main_texts(sources, Repetition()) + [""] * 12
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1), min_size=1).map(sorted))
+def test_ascending_integers_survive_packing(values):
+    assert unpack_ascending(pack_ascending(np.array(values, np.uint64))).tolist() == values
+
+
+def test_tokens_of_any_length_get_the_same_hash_only_if_they_are_equal():
+    tokens = [b"\0" * size for size in range(20)]
+    tokens += [token[:at] + b"x" + token[at + 1 :] for token in tokens for at in range(len(token))]
+    hashes = run_counts._token_hashes(b" ".join([*tokens, *tokens[::-1], b""])).tolist()
+    assert hashes == hashes[::-1] and len(set(hashes)) == len(tokens)
+
+
+def test_outlines_are_short_and_miss_no_run_that_two_shares_have(spark):
+    hashes = np.random.default_rng(0).integers(0, 2**64, 390_000, np.uint64)
+    sent = [np.sort(hashes[:200_000]), np.sort(hashes[190_000:])]
+    host = {"host": "big.example", "crowd": "", "host_bytes": 24 << 20}
+    outlines = pa.concat_tables(
+        run_counts.outline_rows(host | {"share": at}, runs) for at, runs in enumerate(sent)
+    )
+    assert outlines.num_rows == 12 and outlines.nbytes < 1.5 * 400_000
+
+    answers = run_counts.shared_cells(spark.createDataFrame(outlines), 2)
+    for at, runs in enumerate(sent):
+        marks = run_counts.unpacked_marks(answers.where(F.col("share") == at).toArrow())
+        assert marks[np.isin(runs, hashes[190_000:200_000])].all() and marks.sum() < 11_000
+
+
+def test_stored_pages_are_not_shuffled_again(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "SHARE_PAGES", 4)
+    rows = [(at, "http://big.example/", unmarked_page(at, prose(at, 30))) for at in range(12)]
+    assert plan_of(extract_main_text(table(spark, rows, PAGES))).count("Exchange") == 1
+    assert not [found for found in spark.catalog.listTables() if "varloom" in found.name]
+
+
 def test_tables_stay_although_several_articles_share_their_cells():
     cells = "<table><tr><td>year</td><td>count</td></tr><tr><td>1</td><td>2</td></tr></table>"
     pages = [f"<article><p>{prose(at, 40)}</p>{cells * (at < 3)}</article>" for at in range(9)]

@@ -19,7 +19,8 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,17 +30,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_hexdigest
 
-from varloom.llm.frames import lasting_table, other_columns, row_hash, with_text_results
+from varloom.llm.frames import (
+    bucketed_table,
+    lasting_table,
+    other_columns,
+    row_hash,
+    with_text_results,
+)
 from varloom.llm.markup import FURNITURE, UNMARKED, Block, read_page
 from varloom.llm.run_counts import (
     COUNTS,
+    OUTLINES,
     PAGE_END,
     SHARE_KEY,
     count_rows,
     different_pages,
     host_totals,
-    range_of,
+    outline_rows,
     run_hashes,
+    shared_cells,
+    unpacked_marks,
     unpacked_totals,
     within_pages,
 )
@@ -60,9 +70,6 @@ TASK_BYTES = 2 << 20
 # Hosts are dealt in so many turns, so the disks seldom hold all shuffled pages and all shares.
 TURNS = 2
 
-# The hashes of all runs outweigh the pages, so they are counted in so many turns, a range in each.
-COUNT_TURNS = 4
-
 # A block is boilerplate if repeated runs cover this much of its words.
 COVERED_SHARE = 0.8
 
@@ -95,28 +102,29 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
     lot = F.xxhash64(row_hash(row), "html").alias("lot")
     rows = pages.select(row.alias("row"), host_of("url").alias("host"), lot, "html")
     tasks = tasks_for(pages, TASK_BYTES * TURNS)
-    adding_tasks = tasks_for(pages, TASK_BYTES * TURNS * COUNT_TURNS)
     shares = _shares(rows, tasks)
-    split = shares.where("buckets IS NOT NULL")
+    split = shares.where("host_bytes IS NOT NULL")
 
-    def totals_of(counts: DataFrame, of_witnesses: bool) -> DataFrame:
-        totals = lasting_table(host_totals(counts, adding_tasks), "runs", "zstd")
-        return totals.withColumn("of_witnesses", F.lit(of_witnesses))
+    def stored(answers: DataFrame, topic: str) -> DataFrame:
+        return lasting_table(answers, "runs", "zstd").withColumn("topic", F.lit(topic))
 
-    def with_totals(
-        own: DataFrame, totals: DataFrame, step: Callable, schema: StructType | str
+    def with_answers(
+        own: DataFrame, answers: DataFrame, step: Callable, schema: StructType | str
     ) -> DataFrame:
-        left, right = (t.repartition(tasks, *SHARE_KEY).groupBy(*SHARE_KEY) for t in (own, totals))
-        return left.cogroup(right).applyInArrow(
-            lambda share, answers: step(share.to_pylist()[0], answers, repetition), schema
+        # The shares are bucketed by this key, so only the answers are shuffled.
+        both = own.groupBy(*SHARE_KEY).cogroup(answers.groupBy(*SHARE_KEY))
+        return both.applyInArrow(
+            lambda share, told: step(share.to_pylist()[0], told, repetition), schema
         )
 
+    outlines = split.mapInArrow(partial(_outline, repetition), OUTLINES)
+    answers = stored(shared_cells(outlines, tasks), "elsewhere")
     # Which pages are witnesses follows from the counts over all pages, so there are two countings.
-    turns = (partial(_count_pages, turn, repetition) for turn in range(COUNT_TURNS))
-    seen = reduce(DataFrame.union, (totals_of(split.mapInArrow(t, COUNTS), False) for t in turns))
-    witnessed = totals_of(with_totals(split, seen, _count_witnesses, COUNTS), True)
+    for topic, count in (("pages", _count_pages), ("witnesses", _count_witnesses)):
+        counts = with_answers(split, answers, count, COUNTS)
+        answers = answers.union(stored(host_totals(counts, tasks), topic))
     judged = StructType([rows.schema["row"]]).add("text", "string")
-    texts = with_totals(shares, seen.union(witnessed), _judge, judged)
+    texts = with_answers(shares, answers, _judge, judged)
     return texts.select("row.*", "text", F.length("text").cast("long").alias("n_chars"))
 
 
@@ -172,20 +180,20 @@ def _read_deflated(rows: DataFrame) -> DataFrame:
 
 
 def _shares(rows: DataFrame, tasks: int) -> DataFrame:
-    """A stored row for each share, with its ``pages``. ``buckets`` is null for a whole host."""
+    """A stored row for each share, with its ``pages``. ``host_bytes`` is null for a whole host."""
     by_bytes = F.sum(F.octet_length("html")) / SHARE_BYTES
     sizes = rows.groupBy("host").agg(
         F.ceil(F.greatest(F.count("*") / SHARE_PAGES, by_bytes)).alias("shares"),
-        (F.greatest(F.ceil(by_bytes), F.lit(1)) * COUNT_TURNS).alias("buckets"),
+        F.greatest(F.sum(F.octet_length("html")), F.lit(1)).alias("host_bytes"),
     )
     large, crowds = materialize(sizes.where("shares > 1"), "hosts"), _crowds(rows)
     crowded = F.isnotnull("shares") & F.isnotnull("own_shares")
     by_content = F.pmod(F.xxhash64("identity"), F.coalesce("shares", F.lit(1)))
-    schema = "host string, crowd string, share long, buckets long, pages binary"
+    schema = "host string, crowd string, share long, host_bytes long, pages binary"
 
     def dealt(turn: int) -> DataFrame:
         read = _read_deflated(rows.where(F.pmod(F.xxhash64("host"), F.lit(TURNS)) == turn))
-        shares = (
+        return (
             join_lookup(join_lookup(read, large, ["host"]), crowds, ["host", "identity"])
             .withColumn("crowd", F.when(crowded, F.col("identity")).otherwise(""))
             .withColumn("share", F.when(crowded, F.pmod("lot", "own_shares")).otherwise(by_content))
@@ -194,9 +202,8 @@ def _shares(rows: DataFrame, tasks: int) -> DataFrame:
             .groupBy(*SHARE_KEY)
             .applyInArrow(_pack, schema)
         )
-        return lasting_table(shares, "pages", "uncompressed")
 
-    return reduce(DataFrame.union, map(dealt, range(TURNS)))
+    return bucketed_table(list(map(dealt, range(TURNS))), "pages", SHARE_KEY, tasks, "uncompressed")
 
 
 def _crowds(rows: DataFrame) -> DataFrame:
@@ -216,44 +223,40 @@ def _pack(share: pa.Table) -> pa.Table:
     with pa.ipc.new_stream(sink, pages.schema, options=options) as writer:
         writer.write_table(pages.combine_chunks())
     packed = pa.array([sink.getvalue().to_pybytes()])
-    return share.select([*SHARE_KEY, "buckets"]).slice(0, 1).append_column("pages", packed)
+    return share.select([*SHARE_KEY, "host_bytes"]).slice(0, 1).append_column("pages", packed)
 
 
 def _unpack(share: Mapping) -> pa.Table:
     return pa.ipc.open_stream(share["pages"]).read_all()
 
 
-def _count_pages(
-    turn: int, repetition: Repetition, shares: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """For every run in one range of hashes, how many different pages of a share have it."""
+def _outline(repetition: Repetition, shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for share in (share for batch in shares for share in batch.to_pylist()):
-        pages = _Pages(_unpack(share), repetition)
-        hashes = pages.hashed_runs()
-        due = np.flatnonzero(range_of(hashes, COUNT_TURNS) == turn)
-        distinct, runs = np.unique(hashes[due], return_inverse=True)
-        counts = different_pages(runs, pages.identities[due], len(distinct))
-        yield from count_rows(share, distinct, counts).to_batches()
+        hashes = np.sort(_Pages(_unpack(share), repetition).hashed_runs())
+        yield from outline_rows(share, hashes[run_starts(hashes)]).to_batches()
+
 
+def _count_pages(share: Mapping, answers: pa.Table, repetition: Repetition) -> pa.Table:
+    """For each run that other shares may have too, how many different pages of a share have it."""
+    runs = _ShareRuns(_Pages(_unpack(share), repetition), answers)
+    return count_rows(share, runs.hashes[runs.elsewhere], runs.own_pages[runs.elsewhere])
 
-def _count_witnesses(share: Mapping, totals: pa.Table, repetition: Repetition) -> pa.Table:
-    """For each run that the host repeats, how many different witnesses of a share have it."""
-    pages = _Pages(_unpack(share), repetition)
-    distinct, runs = np.unique(pages.hashed_runs(), return_inverse=True)
-    shared = unpacked_totals(totals) > 1
-    return count_rows(share, distinct[shared], pages.witnesses(runs, shared)[shared])
 
+def _count_witnesses(share: Mapping, answers: pa.Table, repetition: Repetition) -> pa.Table:
+    """For those of them that the host repeats, how many different witnesses of a share have it."""
+    runs = _ShareRuns(_Pages(_unpack(share), repetition), answers)
+    witnesses, sent = runs.own_witnesses()
+    return count_rows(share, runs.hashes[sent], witnesses[sent])
 
-def _judge(share: Mapping, totals: pa.Table, repetition: Repetition) -> pa.Table:
+
+def _judge(share: Mapping, answers: pa.Table, repetition: Repetition) -> pa.Table:
     table = _unpack(share)
     pages = _Pages(table, repetition)
-    if share["buckets"] is None:
+    if share["host_bytes"] is None:
         texts = _texts_of_whole_host(pages)
     else:
-        shared = unpacked_totals(totals.filter(pc.invert(totals["of_witnesses"]))) > 1
-        witnesses = np.zeros(len(shared), np.int64)
-        witnesses[shared] = unpacked_totals(totals.filter(totals["of_witnesses"]))
-        texts = pages.texts(np.unique(pages.hashed_runs(), return_inverse=True)[1], witnesses)
+        runs = _ShareRuns(pages, answers)
+        texts = pages.texts(runs.numbers, runs.host_witnesses())
     return pa.table({"row": table["row"], "text": pa.array(texts, pa.string())})
 
 
@@ -263,6 +266,30 @@ def _texts_of_whole_host(pages: _Pages) -> list[str]:
     return pages.texts(runs, pages.witnesses(runs, shared))
 
 
+class _ShareRuns:
+    """The runs of one share. Its own count of a run is the host's, unless that is ``elsewhere``."""
+
+    def __init__(self, pages: _Pages, answers: pa.Table):
+        self._pages, self._answers = pages, answers
+        self.hashes, self.numbers = np.unique(pages.hashed_runs(), return_inverse=True)
+        self.own_pages = different_pages(self.numbers, pages.identities, len(self.hashes))
+        self.elsewhere = unpacked_marks(self._told("elsewhere"))
+
+    def own_witnesses(self) -> tuple[np.ndarray, np.ndarray]:
+        """The share's witnesses of each run, and the runs to which other shares may add theirs."""
+        shared = self.own_pages > 1
+        shared[self.elsewhere] = unpacked_totals(self._told("pages")) > 1
+        return self._pages.witnesses(self.numbers, shared), shared & self.elsewhere
+
+    def host_witnesses(self) -> np.ndarray:
+        witnesses, sent = self.own_witnesses()
+        witnesses[sent] = unpacked_totals(self._told("witnesses"))
+        return witnesses
+
+    def _told(self, topic: str) -> pa.Table:
+        return self._answers.filter(pc.equal(self._answers["topic"], topic))
+
+
 class _Pages:
     """Read pages of one host, end to end. ``runs`` numbers the run that starts at each token."""
 
@@ -313,13 +340,12 @@ class _Pages:
     def _covered_blocks(self, runs: np.ndarray, marked: np.ndarray) -> list[list[bool]]:
         """For each block of each page: is it covered by the marked runs?"""
         before = offsets_of(covered_by(marked[runs] & (runs != PAGE_END), self._width))
-
-        def is_covered(block: Block, offset: int) -> bool:
-            first = offset + block.first
-            return before[first + block.n_words] - before[first] >= COVERED_SHARE * block.n_words
-
-        offsets = self._offsets.tolist()
-        return [[is_covered(b, at) for b in blocks] for blocks, at in zip(self._blocks, offsets)]
+        blocks = [block for page in self._blocks for block in page]
+        firsts = np.repeat(self._offsets[:-1], list(map(len, self._blocks)))
+        firsts += np.array([block.first for block in blocks], np.int64)
+        words = np.array([block.n_words for block in blocks], np.int64)
+        covered = iter((before[firsts + words] - before[firsts] >= COVERED_SHARE * words).tolist())
+        return [list(islice(covered, len(page))) for page in self._blocks]
 
 
 def _eligible(blocks: Sequence[Block]) -> list[Block]:

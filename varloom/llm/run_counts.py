@@ -1,40 +1,51 @@
 """On how many different pages of a host each run of tokens occurs, over all the host's shares.
 
-A share counts its own pages for each run, and sends these counts in the order of the runs' 64-bit
-hashes, packed into one row for each range of hashes. The totals come back in the same order, so
-the hashes need not travel twice.
+Most runs occur in one share only, where they are counted already. So a share first sends just an
+outline: the *cell* that each run's hash falls in, at about a dozen bits a run. Equal runs have the
+same cell. Only for cells that several shares name do the 64-bit hashes and the counts follow.
+
+Everything is sent in the order of the hashes, packed into one row for each range of them. The
+answers come back in the same order, so they need not name the runs.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from itertools import chain
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
+from varloom.llm.ascending import pack_ascending, unpack_ascending
+from varloom.llm.hashing import mixed
 from varloom.llm.texts import offsets_of, run_starts
 
 # Copies of a page lie in one share, so the counts of shares add up. A page with too many copies for
 # that is a ``crowd``: it has shares of its own, which together count as one page.
 SHARE_KEY = ["host", "crowd", "share"]
-TOTALS = "host string, crowd string, share long, bucket long, counts binary"
-COUNTS = f"{TOTALS}, runs binary"
+_ADDRESS = "host string, crowd string, share long, bucket long"
+OUTLINES = f"{_ADDRESS}, cells binary"
+COUNTS = f"{_ADDRESS}, runs binary, counts binary"
+ANSWERS = f"{_ADDRESS}, answer binary"
+
+# With so many cells for each byte of a host's pages, few runs of prose meet in one by chance.
+BYTE_CELLS = 6
+
+# A bucket is a range of cells, with the runs of about this much of a host's pages.
+BUCKET_BYTES = 4 << 20
 
 # Stands where a page has no room left for a run. All pages have it, so its count is theirs.
 PAGE_END = 0
 
-_COUNT = np.uint32
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def run_hashes(streams: Sequence[bytes], offsets: np.ndarray, width: int) -> np.ndarray:
     """The hash of the run that starts at each token of some streams, whose tokens spaces divide."""
-    tokens = chain.from_iterable(stream.split(b" ") for stream in streams)
-    singles = np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, offsets[-1])
+    singles = _token_hashes(b" ".join([*streams, b""]))
     hashes = singles.copy()
     for step in range(1, width):
         hashes *= _MULTIPLIER
@@ -56,48 +67,121 @@ def different_pages(runs: np.ndarray, identities: np.ndarray, n_runs: int) -> np
     return np.bincount(sightings[run_starts(sightings)] >> 32, minlength=n_runs)
 
 
-def range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
-    """In which of so many equal ranges each hash lies."""
-    half = np.uint64(32)
-    return (hashes >> half) * np.uint64(ranges) >> half
+def outline_rows(share: Mapping, runs: np.ndarray) -> pa.Table:
+    """The rows of ``OUTLINES`` for a share's sorted, distinct run hashes."""
+    cells = _cells(share, runs)
+    return _rows(share, cells, cells=lambda part: pack_ascending(cells[part]))
 
 
 def count_rows(share: Mapping, runs: np.ndarray, counts: np.ndarray) -> pa.Table:
     """The rows of ``COUNTS`` for a share's sorted, distinct run hashes."""
-    buckets = range_of(runs, share["buckets"])
-    firsts = np.flatnonzero(run_starts(buckets))
+    return _rows(
+        share,
+        _cells(share, runs),
+        runs=lambda part: pack_ascending(runs[part]),
+        counts=lambda part: _pack_counts(counts[part]),
+    )
 
-    def packed(values: np.ndarray) -> pa.Array:
-        return pa.array([part.tobytes() for part in np.split(values, firsts)[1:]], pa.binary())
 
-    key = {name: pa.repeat(share[name], len(firsts)) for name in SHARE_KEY}
-    key["bucket"] = buckets[firsts].astype(np.int64)
-    return pa.table({**key, "counts": packed(counts.astype(_COUNT)), "runs": packed(runs)})
+def shared_cells(outlines: DataFrame, tasks: int) -> DataFrame:
+    """Answer each row of ``OUTLINES``: which of its cells another share of the host has too."""
+    return _answered(outlines, _find_shared, tasks)
 
 
 def host_totals(counts: DataFrame, tasks: int) -> DataFrame:
-    """Answer each row of ``COUNTS`` by one of ``TOTALS``: the whole host's counts of its runs."""
-    buckets = counts.repartition(tasks, "host", "bucket").groupBy("host", "bucket")
-    return buckets.applyInArrow(_add_up, TOTALS)
+    """Answer each row of ``COUNTS`` by the whole host's counts of its runs."""
+    return _answered(counts, _add_up, tasks)
+
+
+def unpacked_marks(answers: pa.Table) -> np.ndarray:
+    """One share's rows of ``shared_cells`` as a flag for each of its runs."""
+
+    def marks(answer: bytes) -> np.ndarray:
+        places = unpack_ascending(answer)
+        marked = np.zeros(places[-1], bool)
+        marked[places[:-1]] = True
+        return marked
+
+    return np.concatenate(list(map(marks, _in_order(answers))))
+
+
+def unpacked_totals(answers: pa.Table) -> np.ndarray:
+    """One share's rows of ``host_totals`` as a count for each run that it sent."""
+    return np.concatenate([np.empty(0, np.int64), *map(_unpack_counts, _in_order(answers))])
+
+
+def _token_hashes(text: bytes) -> np.ndarray:
+    """A hash of each token that a space closes. Those of up to 16 bytes are hashed all at once."""
+    data = np.frombuffer(text + bytes(16), np.uint8)
+    ends = np.flatnonzero(data == ord(" "))
+    starts = np.append(0, ends[:-1] + 1)
+    lengths = ends - starts
+    ahead = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    hashes = mixed(lengths.astype(np.uint64) + _MULTIPLIER)
+    for skipped in (0, 8):
+        part = ahead[starts + skipped] & _LOW_BYTES.take(lengths - skipped, mode="clip")
+        hashes = mixed(hashes + part)
+    long = np.flatnonzero(lengths > 16)
+    tokens = (text[start:end] for start, end in zip(starts[long].tolist(), ends[long].tolist()))
+    hashes[long] = np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(long))
+    return hashes
+
 
+def _cells(share: Mapping, runs: np.ndarray) -> np.ndarray:
+    return runs // np.uint64(2**64 // (share["host_bytes"] * BYTE_CELLS) + 1)
 
-def unpacked_totals(totals: pa.Table) -> np.ndarray:
-    """One share's rows of ``TOTALS`` as a count for each run that it sent."""
-    return np.frombuffer(b"".join(totals.sort_by("bucket")["counts"].to_pylist()), _COUNT)
 
+def _rows(share: Mapping, cells: np.ndarray, /, **columns: Callable[[slice], bytes]) -> pa.Table:
+    """A row for each bucket of the sorted cells, with what ``columns`` make of its part of them."""
+    buckets = cells.astype(np.int64) // (BUCKET_BYTES * BYTE_CELLS)
+    firsts = np.flatnonzero(run_starts(buckets))
+    parts = list(map(slice, firsts, [*firsts[1:], None]))
+    key = {name: pa.repeat(share[name], len(firsts)) for name in SHARE_KEY}
+    packed = {name: pa.array(map(pack, parts), pa.binary()) for name, pack in columns.items()}
+    return pa.table({**key, "bucket": buckets[firsts], **packed})
+
+
+def _answered(rows: DataFrame, answer: Callable[[pa.Table], list[bytes]], tasks: int) -> DataFrame:
+    def addressed(bucket: pa.Table) -> pa.Table:
+        answers = pa.array(answer(bucket), pa.binary())
+        return bucket.select([*SHARE_KEY, "bucket"]).append_column("answer", answers)
+
+    buckets = rows.repartition(tasks, "host", "bucket").groupBy("host", "bucket")
+    return buckets.applyInArrow(addressed, ANSWERS)
+
+
+def _in_order(answers: pa.Table) -> list[bytes]:
+    return answers.sort_by("bucket")["answer"].to_pylist()
 
-def _add_up(bucket: pa.Table) -> pa.Table:
-    sent = [np.frombuffer(runs, np.uint64) for runs in bucket["runs"].to_pylist()]
+
+def _find_shared(bucket: pa.Table) -> list[bytes]:
+    """For each row, the places of its shared cells, and then the number of all its cells."""
+    sent = list(map(unpack_ascending, bucket["cells"].to_pylist()))
+    named = np.sort(np.concatenate([cells[run_starts(cells)] for cells in sent]))
+    shared = named[~run_starts(named)]
+    marks = (shared.searchsorted(cells) < shared.searchsorted(cells, "right") for cells in sent)
+    return [pack_ascending(np.flatnonzero(np.append(marked, True))) for marked in marks]
+
+
+def _add_up(bucket: pa.Table) -> list[bytes]:
+    sent = list(map(unpack_ascending, bucket["runs"].to_pylist()))
     runs, numbers = np.unique(np.concatenate(sent), return_inverse=True)
     asked = np.split(numbers, offsets_of(list(map(len, sent)))[1:-1])
-    totals, crowds = np.zeros(len(runs), _COUNT), defaultdict(list)
+    totals, crowds = np.zeros(len(runs), np.int64), defaultdict(list)
     for own, crowd, packed in zip(asked, bucket["crowd"].to_pylist(), bucket["counts"].to_pylist()):
-        counts = np.frombuffer(packed, _COUNT)
+        counts = _unpack_counts(packed)
         if crowd:
             crowds[crowd].append(own[counts > 0])
         else:
             totals[own] += counts
     for seen in crowds.values():
         totals[np.unique(np.concatenate(seen))] += 1
-    answers = pa.array([totals[own].tobytes() for own in asked], pa.binary())
-    return bucket.select([*SHARE_KEY, "bucket"]).append_column("counts", answers)
+    return [_pack_counts(totals[own]) for own in asked]
+
+
+def _pack_counts(counts: np.ndarray) -> bytes:
+    return pack_ascending(offsets_of(counts))
+
+
+def _unpack_counts(packed: bytes) -> np.ndarray:
+    return np.diff(unpack_ascending(packed)).astype(np.int64)
