@@ -221,6 +221,19 @@ def test_stored_tables_are_described_compared_and_searched(spark, finished, tmp_
     ]
 
 
+def test_a_comparison_is_cut_into_tasks_by_its_values(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("varloom.plans.stored.TASK_VALUES", 900)
+    variant = ["'chr1'", "id", "id + 1", "'v'", "'A'", "'C'"]
+    for name, count in (("old", 300), ("new", 556)):
+        rows = spark.range(3_000).selectExpr(*variant, "1Y", f"{count}S", "0Y")
+        rows.toDF(*BED_FIELDS, "B_cell", "RoCC", "UCE").write.parquet(f"{tmp_path}/{name}")
+    compared = compare_annotated_tables(spark, f"{tmp_path}/old", f"{tmp_path}/new")
+    changes = compared.select("end_pos", "annotation", "old_value", "new_value")
+    assert rows_of(changes) == [(pos, "rocc", 300.0, 556.0) for pos in range(1, 3_001)]
+    loads = compared.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(size for _, size in loads.collect()) < 400
+
+
 def test_source_names_that_clash_stop_the_run(spark, tmp_path):
     folder = write_tables(tmp_path, **TABLES | {"cell_types": [("ca-tf",)]})
     with pytest.raises(InputError, match="name of another column: ca-tf"):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from varloom.functions.values import literal, quoted
 from varloom.operators.intervals import join_covering
+from varloom.operators.joins import in_full_waves
 from varloom.operators.names import small_table
 from varloom.schema import BED_FIELDS, CONSERVATION_TRACKS, DEFAULT_FREQUENCY
 from varloom.sinks import layout
@@ -17,6 +18,9 @@ from varloom.sources.tables import read_parquet, require_columns
 # Regions are mostly genes and their surroundings, which a bin of this width about holds.
 REGION_BIN_BITS = 16
 
+# A task compares about this many values of each table, all of which it holds in memory.
+TASK_VALUES = 6_000_000
+
 _REGION = ("region_name", "region_start", "region_end")
 _IDENTITY = ["chrom", "end_pos", "variant_id", "ref_allele", "alt_allele"]
 
@@ -48,11 +52,15 @@ def compare_annotated_tables(spark: SparkSession, old: str, new: str) -> DataFra
     sides = [AnnotatedTable(spark, path) for path in (old, new)]
     columns = [_values_by_name(side) for side in sides]
     names = list(columns[0] | columns[1])
+    cells = max(side.stored.count() for side in sides) * len(names)
+    tasks = in_full_waves(sides[0].stored, cells / TASK_VALUES)
 
     def per_variant(table: AnnotatedTable, own: dict[str, str], alias: str) -> DataFrame:
         values = (own.get(name, "0" if name.startswith("track:") else "NULL") for name in names)
         greatest = F.expr(f"array({', '.join(f'double({value})' for value in values)})")
-        return table.rows.groupBy(*_IDENTITY).agg(greatest.alias(alias))
+        # Most variants have one row, so grouping before the shuffle would only widen and spill it.
+        narrow = table.rows.withColumn("counts", F.col("counts").cast(_counts_type(table)))
+        return narrow.repartition(tasks, *_IDENTITY).groupBy(*_IDENTITY).agg(greatest.alias(alias))
 
     before, after = map(per_variant, sides, columns, ("old", "new"))
     changes = f"""CASE
@@ -64,7 +72,7 @@ def compare_annotated_tables(spark: SparkSession, old: str, new: str) -> DataFra
         END"""
     kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     return (
-        before.join(after, _IDENTITY, "full")
+        before.join(after.hint("shuffle_hash"), _IDENTITY, "full")
         .where("NOT old <=> new")
         .select("*", F.inline(F.expr(changes)).alias("annotation", "old_value", "new_value"))
         .select(*_IDENTITY, "annotation", kind.alias("change_kind"), "old_value", "new_value")
@@ -92,6 +100,12 @@ def extract_annotated_regions(
     return layout.with_cell_counts(rows, annotated.cell_types)
 
 
+def _counts_type(table: AnnotatedTable) -> str:
+    """The narrowest array type that holds all of a table's count columns."""
+    stored = {kind for _, kind in table.stored.dtypes[len(BED_FIELDS) :][: len(table.tracks)]}
+    return f"array<{max(stored, key=('tinyint', 'smallint', 'int', 'bigint').index)}>"
+
+
 def _values_by_name(table: AnnotatedTable) -> dict[str, str]:
     """For each annotation of a table, the aggregate that gives a variant's value."""
     counted = [f"track:{name}" for name in table.cell_types]
