@@ -44,7 +44,8 @@ def shared_rows(profiles: DataFrame, slots: int) -> DataFrame:
 
 def shared_bases(coverage: Coverage) -> DataFrame:
     """Like ``shared_rows``, counting the bases that the intervals of each slot cover."""
-    return _summed(coverage.sweep(partial(_base_triangle, slots=coverage.slots), _PAIR_SCHEMA))
+    triangle = partial(_base_triangle, slots=coverage.slots)
+    return _summed(coverage.sweep(triangle, _PAIR_SCHEMA, _as_one_triangle))
 
 
 def track_pairs(pairs: DataFrame, tracks: Sequence[str]) -> DataFrame:
@@ -101,5 +102,13 @@ def _triangle(shared: np.ndarray, everything: int) -> pa.RecordBatch:
     return pa.record_batch([a, b, *sums], names=["slot_a", "slot_b", *_SUMS])
 
 
+def _as_one_triangle(triangles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums, triangle = 0, None
+    for triangle in triangles:
+        sums += np.stack([triangle[name].to_numpy() for name in _SUMS])
+    if triangle is not None:
+        yield pa.record_batch([*triangle.columns[:2], *sums], names=triangle.schema.names)
+
+
 def _summed(triangles: DataFrame) -> DataFrame:
     return triangles.groupBy("slot_a", "slot_b").agg(*(F.sum(name).alias(name) for name in _SUMS))
