@@ -7,9 +7,10 @@ from collections import Counter
 from itertools import combinations, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain_facts
-from tests.support import in_folders, rows_of, write_tables
+from tests.support import in_folders, plan_of, rows_of, write_tables
 from varloom.analysis import sketches
 from varloom.schema import POPULATIONS
 from varloom.sinks.outputs import Outputs
@@ -61,6 +62,16 @@ def test_a_track_sketched_later_compares_as_if_it_had_been_there(spark, broad_di
     assert rows_of(sketches.compare_sketches(added)) == together
 
 
+def test_all_pairs_are_compared_without_broadcasting_a_sketch(spark):
+    names = [f"track{number:02}" for number in range(35)]
+    keys = spark.createDataFrame([(name, 1) for name in names], "track string, key bigint")
+    stored = keys.groupBy("track").agg(F.theta_sketch_agg("key").alias("sketch"))
+    compared = sketches.compare_sketches(stored)
+    assert sorted(compared.collect()) == [(*pair, 1.0) for pair in combinations(names, 2)]
+    joins = [line for line in plan_of(compared).splitlines() if "BroadcastHashJoin" in line]
+    assert all("BroadcastHashJoin [track#" in line and "BuildRight" in line for line in joins)
+
+
 @in_folders("awkward_dir", "larger_dir", "empty_dir")
 def test_quantiles_are_within_one_percent_of_their_rank(spark, folder):
     covered, variants = plain_facts.covered_variants(folder), plain_facts.variants(folder)

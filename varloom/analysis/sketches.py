@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from varloom.functions.depths import SLOTS
 from varloom.functions.values import null_free
 from varloom.operators.coverage import Coverage
+from varloom.operators.joins import TASK_TILES, in_full_waves
 from varloom.operators.keyed import Side
 from varloom.operators.lookups import best_frequencies, with_best
 from varloom.operators.names import distinct_names, slot_table
@@ -23,6 +24,9 @@ COUNT_SKETCH_BITS = 14
 # The 2 ** 12 least site hashes of a track give a Jaccard index a standard error below 0.008.
 SITE_SKETCH_BITS = 12
 
+# Sketches are compared in groups of this many tracks, and travel once for each other group.
+TILE_TRACKS = 16
+
 # The rank of a quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
 
@@ -75,13 +79,21 @@ def compare_sketches(sketches: DataFrame) -> DataFrame:
     tracks = distinct_names(sketches, "track")
     slots = F.broadcast(slot_table(sketches.sparkSession, tracks))
     numbered = sketches.join(slots, "track").select("slot", "track", "sketch")
-    later_slots = F.sequence(F.col("slot_a") + 1, F.lit(len(tracks)))
-    pairs = (
-        numbered.toDF("slot_a", "track_a", "sketch_a")
-        .repartition(sketches.sparkSession.sparkContext.defaultParallelism, "slot_a")
-        .withColumn("slot_b", F.explode(later_slots))
-        .join(numbered.toDF("slot_b", "track_b", "sketch_b"), "slot_b")
-    )
+    last = max(len(tracks) - 1, 0) // TILE_TRACKS
+    tasks = in_full_waves(sketches, (last + 1) * (last + 2) / 2 / TASK_TILES)
+
+    def dealt(side: str, other: str, partners: str) -> DataFrame:
+        return (
+            numbered.toDF(*(f"{name}_{side}" for name in numbered.columns))
+            .selectExpr("*", f"int(slot_{side} div {TILE_TRACKS}) AS group_{side}")
+            .selectExpr("*", f"explode({partners}) AS group_{other}")
+            .repartition(tasks, "group_a", "group_b")
+        )
+
+    earlier = dealt("a", "b", f"sequence(group_a, {last})")
+    # Spark does not see that exploding multiplies the sketches, and would broadcast them.
+    later = dealt("b", "a", "sequence(0, group_b)").hint("shuffle_hash")
+    pairs = earlier.join(later, ["group_a", "group_b"]).where("slot_a < slot_b")
     # Cutting the intersection down to the union's sample makes the ratio a plain proportion.
     either = F.theta_union("sketch_a", "sketch_b", SITE_SKETCH_BITS)
     both = F.theta_intersection(F.theta_intersection("sketch_a", "sketch_b"), either)
