@@ -183,3 +183,22 @@ def test_a_watching_job_takes_up_files_that_come_later(spark, tmp_path):
             query.processAllAvailable()
             query.stop()
     assert rows_of(job.result().select("variant_id")) == [("chr1_200_C_A",), ("chr1_7_A_C",)]
+
+
+def test_the_tasks_that_group_sites_and_counts_follow_the_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tracks, "TASK_ROWS", 500)
+    spark.range(12_000).selectExpr(
+        "'chr1' AS chrom", "id % 6000 AS pos", "'a' AS track", "2L AS overlap_count"
+    ).write.parquet(f"{tmp_path}/changes")
+    changes = spark.read.parquet(f"{tmp_path}/changes")
+    sites, totals = tracks._sites_in_order(changes), tracks._totals(changes)
+    assert sites.collect() == [("chr1", pos) for pos in range(6_000)]
+    assert rows_of(totals) == [("chr1", pos, "a", 4) for pos in range(6_000)]
+    for grouped in (sites, totals):
+        loads = grouped.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        assert max(size for _, size in loads.collect()) <= 500
+
+
+def test_a_flood_of_one_site_is_stored_once(spark, as_if_large):
+    variants = spark.range(600).selectExpr("'chr1' AS chrom", "if(id < 500, 7, id) AS pos")
+    assert [row.pos for row in tracks._sites_in_order(variants).collect()] == [7, *range(500, 600)]

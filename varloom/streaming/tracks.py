@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.functions.depths import OVERLAPS
+from varloom.functions.values import null_free
 from varloom.operators.coverage import Coverage
 from varloom.operators.intervals import sites_within_reach
+from varloom.operators.joins import in_full_waves, tasks_for
 from varloom.operators.names import distinct_names
-from varloom.operators.variants import distinct_complete
+from varloom.operators.tiling import Tiling
 from varloom.schema import SITE
 from varloom.sinks.outputs import Outputs
 from varloom.sources.tables import Tables
 from varloom.streaming.arrivals import Arrivals
 
+# The rows that one task groups in memory.
+TASK_ROWS = 500_000
+
+# A stored count takes about this few bytes. Earlier batches are sized by it, and so stay unread.
+STORED_ROW_BYTES = 2
+
 
 def keep_track_counts(
     spark: SparkSession, arrivals: Arrivals, tables_dir: str, output: str
@@ -28,8 +36,7 @@ def keep_track_counts(
     schema = "chrom string, pos bigint, track string, overlap_count bigint"
     log = outputs.log("track_count_changes", schema, combine=_totals)
     sites = outputs.table("sites").refresh(
-        tables.fingerprint("block_variants"),
-        lambda: distinct_complete(tables["block_variants"], *SITE).orderBy(*SITE),
+        tables.fingerprint("block_variants"), lambda: _sites_in_order(tables["block_variants"])
     )
 
     def add(batch: DataFrame, batch_id: int) -> None:
@@ -42,5 +49,16 @@ def keep_track_counts(
     return _totals(log.read())
 
 
+def _sites_in_order(variants: DataFrame) -> DataFrame:
+    sites = variants.where(null_free(*SITE)).select(*SITE)
+    tasks, tiling = in_full_waves(sites, sites.count() / TASK_ROWS), Tiling(sites)
+    if tiling.crowded:
+        sites = tiling.distribute(sites).distinct()
+    return sites.repartitionByRange(tasks, *SITE).distinct().sortWithinPartitions(*SITE)
+
+
 def _totals(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*SITE, "track").agg(F.sum("overlap_count").alias("overlap_count"))
+    # A batch holds each site and track once, so there is next to nothing to add before the shuffle.
+    tasks = tasks_for(changes, TASK_ROWS * STORED_ROW_BYTES)
+    groups = changes.repartition(tasks, *SITE).groupBy(*SITE, "track")
+    return groups.agg(F.sum("overlap_count").alias("overlap_count"))
