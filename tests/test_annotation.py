@@ -109,6 +109,13 @@ def test_each_block_has_an_annotated_bed_and_all_have_a_combined_one(finished):
     assert {part.suffix for part in combined.glob("part-*")} == {".gz"}
 
 
+def test_outputs_with_a_count_per_track_are_compressed(finished):
+    output = Path(finished[1].folder)
+    assert {part.suffix for part in output.glob("annotated_bed/*/part-*")} == {".gz"}
+    for part in (*output.glob("blocks/*/part-*"), *output.glob("collated/part-*")):
+        assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
+
+
 def test_lookups_are_stored_and_unusable_rows_set_aside(finished):
     outputs = finished[1]
     assert outputs.table("keyed_evidence").read().count() == 4
@@ -173,6 +180,30 @@ def test_a_rerun_redoes_only_edited_and_damaged_blocks(spark, tmp_path):
     assert pq.read_table(tmp_path / "out/blocks").num_rows == 9
 
 
+@pytest.mark.parametrize("names", ["plain", "source"])
+def test_changed_tracks_are_counted_without_repeating_the_lookups(spark, tmp_path, names):
+    def looks_up() -> bool:
+        with written_plans() as plans:
+            rows = annotate_variants(spark, folder, str(output), names=names)
+        assert_same_table(rows, expected_by_sql(annotate_variants, folder))
+        return any("maf_eur" in plan for plan in plans)
+
+    folder, output = write_tables(tmp_path / "tables", **TABLES), tmp_path / "out"
+    assert looks_up()
+    pile = [("A.cell", "chr1", 109, 110)] * 128
+    write_table(folder, "cell_types", [*TABLES["cell_types"], ("A.cell",)])
+    write_table(folder, "track_intervals", TABLES["track_intervals"][1:] + pile)
+    assert not looks_up()
+    recounted = pq.read_table(output / "blocks/block_id=chr1_0_1000")
+    assert recounted[1].to_pylist() == [99, 109, 109, 199, 199, 299, 399, 399, 499]
+
+    # The damage is made up for the test: such a block cannot lend its lookups.
+    next(output.glob("blocks/block_id=chr2_0_1000/part-*")).write_bytes(b"")
+    write_table(folder, "track_intervals", TABLES["track_intervals"] + pile)
+    assert looks_up()
+    assert pq.read_table(output / "blocks/block_id=chr1_0_1000").schema == recounted.schema
+
+
 def test_counts_widen_and_narrow_again_with_the_current_lists(spark, tmp_path):
     pile = [("B_cell", "chr2", 59, 60)] * 128
     tables = TABLES | {"track_intervals": TABLES["track_intervals"] + pile}

@@ -8,6 +8,8 @@ from itertools import starmap
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varloom.functions.depths import OVERLAPS
+from varloom.functions.values import quoted
 from varloom.operators.coverage import Coverage
 from varloom.operators.elements import EdgePolicy
 from varloom.operators.enrichment import Sources, enrich
@@ -20,7 +22,7 @@ from varloom.plans.ingest import TEXT_TABLES, delivered_cell_types, ingest, with
 from varloom.plans.lookups import EVIDENCE_TABLES, stored_keyed_evidence, stored_keyed_scores
 from varloom.plans.overlaps import listed_variants, set_aside_variants, stored_overlaps
 from varloom.plans.stamps import list_checksums, stamped_with
-from varloom.schema import BED_FIELDS
+from varloom.schema import BED_FIELDS, LIST_FIELDS
 from varloom.session import concurrent_steps, run_together
 from varloom.sinks import layout, text
 from varloom.sinks.layout import Naming
@@ -40,6 +42,10 @@ _ENRICHED_FROM = (
     "regulatory_elements",
 )
 
+# Every variant is written four times with a count per track, and replaced files are kept.
+_TEXT_CODEC = "gzip"
+_PARQUET_CODEC = "zstd"
+
 
 def annotate_variants(
     spark: SparkSession,
@@ -164,6 +170,9 @@ class AnnotationRun:
         variants --+-> overlaps --+-> annotated BED per block
                    |              +-> combined BED
         tracks ----+              +-> elements and lookups -> Parquet per block -> collated table
+
+    If only the tracks have changed, the stored blocks keep their elements and lookups, and just
+    have their rows counted anew.
     """
 
     def __init__(
@@ -189,11 +198,12 @@ class AnnotationRun:
         if names == "source":
             populations = population_columns(tables["allele_frequencies"])
             layout.require_unique_source_names(self._tracks, populations)
+        self._lists, self._counted_from, self._enriched_from = lists, counted_from, enriched_from
         bed_stamps = stamped_with(lists, self._tracks, counted_from)
-        block_stamps = stamped_with(bed_stamps, enriched_from, edges, names)
+        block_stamps = self._block_stamps(self._tracks, counted_from)
         self._counts_stamp = digest(self._tracks, bed_stamps)
         self._stamps = {
-            "block_bed": bed_stamps,
+            "block_bed": stamped_with(bed_stamps, _TEXT_CODEC),
             "block_parquet": block_stamps,
             "keyed_evidence": {"": tables.fingerprint(*EVIDENCE_TABLES)},
             "keyed_scores": {"": tables.fingerprint("missense_scores")},
@@ -250,14 +260,19 @@ class AnnotationRun:
 
     def _open_stores(self) -> dict[str, PartitionedStore | TableStore]:
         return {
-            "block_bed": self._outputs.text_per_block("annotated_bed"),
-            "block_parquet": self._outputs.partitioned("blocks"),
+            "block_bed": self._outputs.text_per_block("annotated_bed", _TEXT_CODEC),
+            "block_parquet": self._outputs.partitioned("blocks", compression=_PARQUET_CODEC),
             "keyed_evidence": self._outputs.table("keyed_evidence"),
             "keyed_scores": self._outputs.table("keyed_scores"),
-            "combined_bed": self._outputs.text("combined_bed", "gzip"),
-            "collated": self._outputs.collated(),
+            "combined_bed": self._outputs.text("combined_bed", _TEXT_CODEC),
+            "collated": self._outputs.collated(compression=_PARQUET_CODEC),
         }
 
+    def _block_stamps(self, tracks: list[str], counted_from: str) -> dict[str, str]:
+        """The stamps of Parquet blocks made from these tracks and the present other inputs."""
+        counted = stamped_with(self._lists, tracks, counted_from)
+        return stamped_with(counted, self._enriched_from, self._edges, self._names)
+
     def _work(self, kind: str) -> dict[str, str]:
         """The stamps of those parts of an output that are not current."""
         return {k: s for k, s in self._stamps[kind].items() if self._found[kind][k] != "current"}
@@ -287,7 +302,8 @@ class AnnotationRun:
             blocks = {*self._work("block_bed"), *self._work("block_parquet")}
             intervals = within_reach(intervals, listed_variants(self._tables, blocks))
         coverage = Coverage.of_tracks(intervals, self._tracks)
-        return stored_overlaps(listed_variants(self._tables, blocks), blocks, coverage)
+        variants = listed_variants(self._tables, blocks)
+        return stored_overlaps(variants, blocks, coverage, in_bundles=True)
 
     def _write_beds(self, counted: DataFrame, tiling: Tiling) -> None:
         work = self._work("block_bed")
@@ -306,22 +322,53 @@ class AnnotationRun:
         if (store.stamp or {}).get("type") != count_type:
             # Blocks share one width, or a plain read of them all would let large counts wrap.
             work = self._stamps["block_parquet"]
-        sources = Sources(
-            frequencies=self._tables["allele_frequencies"],
-            evidence=evidence_versions(evidence),
-            keyed_scores=scores,
-            elements=self._tables["regulatory_elements"],
-        )
-        enriched, tiling = enrich(in_blocks(counted, work), sources, self._edges, tiling)
-        rows = as_intervals(tiling.in_order(tiling.distribute(enriched)))
+        if self._only_tracks_changed():
+            rows = as_intervals(self._recounted())
+        else:
+            rows = as_intervals(self._enriched(in_blocks(counted, work), tiling, evidence, scores))
         if self._names == "source":
             rows = layout.with_source_names(rows)
         rows = layout.with_dense_counts(rows, self._tracks)
         last_of_variant = rows.drop("block_id").columns[len(BED_FIELDS) - 1]
         wide = layout.with_track_columns(rows, last_of_variant, self._tracks, count_type)
         chosen = {"counts": self._counts_stamp, "type": count_type}
+        chosen |= {"tracks": self._tracks, "counted_from": self._counted_from}
         store.replace(wide, work, chosen, dropping=self._delisted("block_parquet"))
 
+    def _enriched(
+        self, counted: DataFrame, tiling: Tiling, evidence: DataFrame, scores: DataFrame
+    ) -> DataFrame:
+        """The counted variants with their elements and lookups, in order."""
+        sources = Sources(
+            frequencies=self._tables["allele_frequencies"],
+            evidence=evidence_versions(evidence),
+            keyed_scores=scores,
+            elements=self._tables["regulatory_elements"],
+        )
+        enriched, tiling = enrich(counted, sources, self._edges, tiling)
+        return tiling.in_order(tiling.in_bundles().distribute(enriched))
+
+    def _only_tracks_changed(self) -> bool:
+        """Whether every stored block is outdated, and would be current with the former tracks."""
+        store = self._stores["block_parquet"]
+        former = [(store.stamp or {}).get(name) for name in ("tracks", "counted_from")]
+        if None in former or former == [self._tracks, self._counted_from]:
+            return False
+        stamps = self._block_stamps(*former)
+        return all(store.condition(stamp, block) == "current" for block, stamp in stamps.items())
+
+    def _recounted(self) -> DataFrame:
+        """The stored blocks with the present ``overlaps`` in place of their counts, in order."""
+        store = self._stores["block_parquet"]
+        stored = store.read(self._tables.blocks)
+        columns = [quoted(name) for name in stored.drop("block_id").columns]
+        looked_up = F.struct(*columns[len(BED_FIELDS) + len(store.stamp["tracks"]) :])
+        rows = stored.select("block_id", *columns[: len(BED_FIELDS)], looked_up)
+        rows = rows.toDF("block_id", *BED_FIELDS, "looked_up").withColumnRenamed("end_pos", "pos")
+        tiling, coverage = Tiling(rows, "block_id"), self._tables.coverage(self._tracks)
+        counted = coverage.measure(rows.drop("start_pos"), OVERLAPS, tiling.in_bundles())
+        return tiling.in_order(counted).select("block_id", *LIST_FIELDS, "overlaps", "looked_up.*")
+
     def _collate(self) -> DataFrame:
         blocks, stamp = self._stores["block_parquet"], self._stamps["collated"][""]
         collated = self._stores["collated"].refresh(stamp, lambda: blocks.read().drop("block_id"))
