@@ -37,3 +37,23 @@ def test_bundles_are_small_and_few_rows_are_held_at_once():
             rows, total = rows + len(arrived), total + arrived["pos"].to_numpy().sum()
     assert (rows, total) == (4_000_000, sum(range(4_000_000)))
     assert size < 3 * rows
+
+
+def test_a_receiver_gets_narrow_rows_however_large_the_bundles(spark, monkeypatch):
+    def row_bytes(batches):
+        for batch in batches:
+            yield pa.record_batch({"_0": [batch.nbytes // len(batch)]})
+
+    placed = spark.range(20_000).selectExpr("xxhash64(id) AS incompressible", "0 AS task")
+    assert_same_table(bundles.sent_in_bundles(placed, 2), placed.drop("task"))
+    monkeypatch.setattr(bundles, "_unbundle", row_bytes)
+    assert bundles.sent_in_bundles(placed, 2).groupBy().max().first()[0] < 300
+
+
+def test_a_sender_bundles_a_batch_of_wide_rows_bit_by_bit():
+    pos = np.arange(10_000)
+    wide = {"task": (pos % 5).astype(np.int32), "pos": pos, "pack": [bytes(2_000)] * len(pos)}
+    sent = list(bundles._bundle(iter([pa.record_batch(wide)])))
+    assert max(sum(part["size"].to_pylist()) for part in sent) < 1.5 * bundles.GATHERED_BYTES
+    arrived = pa.Table.from_batches(bundles._unbundle(iter(sent)))
+    assert arrived.sort_by("pos") == pa.table(wide).drop_columns("task")
